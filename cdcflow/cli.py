@@ -1,0 +1,382 @@
+"""The command line: one subcommand per job.
+
+A command is a function of the session and its options. Its docstring is its help, and each of its
+parameters is described once, in :data:`OPTIONS`; those without a default are required.
+"""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cdcflow.audits.feeds import integrity_problems
+from cdcflow.audits.landing import audit_files
+from cdcflow.audits.replicas import reconcile
+from cdcflow.errors import CdcFlowError, TableNotFoundError
+from cdcflow.operators import merge as merges
+from cdcflow.operators.compaction import latest_change_per_key
+from cdcflow.operators.feed import preview
+from cdcflow.operators.history import table_as_of
+from cdcflow.plans import maintenance, recipient, sender, shares
+from cdcflow.plans.catch_up import catch_up
+from cdcflow.plans.derived import History
+from cdcflow.plans.merges import merge_batch
+from cdcflow.schema import ORIGIN_KEY, ROUTE_KEY, TRAFFIC_SCHEMA, Key
+from cdcflow.session import build_session
+from cdcflow.sources.feeds import StoredFeed
+from cdcflow.sources.landing import read_lines, stream_parquet
+from cdcflow.sources.opening import open_feed, open_rows
+from cdcflow.sources.publication import Publication
+from cdcflow.sources.tables import StoredTable
+from cdcflow.streaming.folds import FoldedTable, replica_fold
+from cdcflow.streaming.ingest import Ingest
+from cdcflow.streaming.sinks import TRIGGER_SECONDS
+
+SYNC_MODES = {
+    "guarded": recipient.incremental_sync,
+    "unguarded": recipient.unguarded_sync,
+    "soft-delete": recipient.soft_delete_sync,
+}
+MERGE_CLAUSES = {
+    "all": merges.merge_changes,
+    "updates": merges.merge_updates,
+    "deletes": merges.merge_deletes,
+    "inserts": merges.merge_inserts,
+    "forced-upserts": merges.upsert_changes,
+    "forced-deletes": merges.delete_by_key,
+}
+
+
+def _key(text: str) -> Key:
+    columns, _, tiebreak = text.partition(":")
+    return Key(tuple(columns.split(",")), tuple(filter(None, tiebreak.split(","))))
+
+
+def _trigger(text: str) -> float | None:
+    return None if text == "once" else float(text)
+
+
+OPTIONS = {
+    "landing": {"help": "folder that CSV files land in"},
+    "inbox": {"help": "folder that Parquet files of feed rows are delivered to"},
+    "table": {"help": "path of the table"},
+    "feed": {"help": "path of the change feed; to read, also a publication or plain Parquet"},
+    "share": {"help": "path of the publication"},
+    "source": {"help": "the current snapshot: a publication, stored table or plain Parquet"},
+    "replica": {"help": "path of the incremental replica"},
+    "copy": {"help": "path of the full copy"},
+    "staging": {"help": "path of the staged changes"},
+    "quarantine": {"help": "path of the table for malformed lines"},
+    "checkpoint": {"help": "folder for the stream's progress, on shared storage"},
+    "snapshots": {"help": "exports of the table, told apart by snapshot_version"},
+    "commits": {"help": "table of commit_version and commit_timestamp"},
+    "grants": {"help": "table of recipient_name and share_name"},
+    "catalog": {"help": "table of table_id, share_name, schema_name, table_name and with_feed"},
+    "destination": {"help": "path of the table to write"},
+    "data": {"help": "folder with the traffic dataset's Parquet files"},
+    "name": {"help": "name of the recipient, load or query"},
+    "schema": {"help": "the table's columns (default: 'origin string, amount bigint')"},
+    "key": {"type": _key, "help": "key columns, then tiebreak columns: a,b:c"},
+    "version": {"type": int, "help": "commit version"},
+    "instant": {"type": datetime.fromisoformat, "help": "UTC time, as 2024-01-16T00:00"},
+    "visible": {"help": "SQL condition on the rows that may be seen"},
+    "files_per_batch": {"type": int, "help": "files in each batch (default: %(default)s)"},
+    "commits_per_step": {"type": int, "help": "commits in each step (default: %(default)s)"},
+    "trigger": {
+        "type": _trigger,
+        "help": "seconds between batches, or 'once' to stop when done (default: %(default)s)",
+    },
+    "mode": {"choices": SYNC_MODES, "help": "how changes are applied (default: %(default)s)"},
+    "clauses": {"choices": MERGE_CLAUSES, "help": "which changes act (default: %(default)s)"},
+}
+
+COMMANDS: dict[str, Callable] = {}
+
+
+def command(name: str) -> Callable[[Callable], Callable]:
+    """Register a function as a subcommand."""
+    return lambda function: COMMANDS.setdefault(name, function)
+
+
+@command("ingest")
+def _ingest(
+    spark,
+    landing,
+    table,
+    checkpoint,
+    feed=None,
+    schema=TRAFFIC_SCHEMA,
+    files_per_batch=1,
+    trigger=TRIGGER_SECONDS,
+):
+    """Stream landing CSV files into a table and, with --feed, as one commit each into its feed."""
+    ingest = Ingest(landing, StoredTable(spark, table), checkpoint, schema, files_per_batch, trigger)
+    if feed is None:
+        ingest.start().awaitTermination()
+    else:
+        ingest.run_with_feed(StoredFeed(spark, feed))
+
+
+@command("ingest-upserts")
+def _ingest_upserts(spark, landing, table, feed, schema=TRAFFIC_SCHEMA, key=ORIGIN_KEY):
+    """Publish new landing files by key, so that a known key becomes an update in the feed."""
+    sender.publish_upserts(landing, StoredTable(spark, table), StoredFeed(spark, feed), key, schema)
+
+
+@command("backfill")
+def _backfill(spark, landing, table, quarantine, name, schema=TRAFFIC_SCHEMA):
+    """Load a backlog of landing files once under --name, and set malformed lines aside."""
+    targets = StoredTable(spark, table), StoredTable(spark, quarantine)
+    sender.backfill(read_lines(spark, landing), *targets, name, schema)
+    return targets[1].read()
+
+
+@command("capture")
+def _capture(spark, snapshots, commits, feed, key=ORIGIN_KEY):
+    """Add a commit to the feed for each full export that it lacks."""
+    inputs = open_rows(spark, snapshots), open_rows(spark, commits)
+    return sender.capture_snapshots(*inputs, StoredFeed(spark, feed), key)
+
+
+@command("publish")
+def _publish(spark, table, share, version=None, feed=None):
+    """Offer recipients a table's snapshot, as of --version, and with --feed its changes too."""
+    changes = None if feed is None else open_feed(spark, feed)
+    Publication(spark, share).publish(open_rows(spark, table), version, changes)
+
+
+@command("publish-commits")
+def _publish_commits(spark, feed, share):
+    """Add the commits that a publication's feed lacks."""
+    sender.publish_new_commits(open_feed(spark, feed), Publication(spark, share))
+
+
+@command("publish-filtered")
+def _publish_filtered(spark, feed, visible, destination, key=ORIGIN_KEY):
+    """Write the changes for a recipient who may only see some rows."""
+    changes, shared = open_feed(spark, feed).read(), StoredTable(spark, destination)
+    sender.publish_filtered(changes, key, F.expr(visible), shared)
+
+
+@command("reset-source")
+def _reset_source(spark, table, share=None, feed=None, schema=TRAFFIC_SCHEMA):
+    """Withdraw and recreate a source table, so that the next ingest reloads every file."""
+    publication = None if share is None else Publication(spark, share)
+    own_feed = None if feed is None else StoredFeed(spark, feed)
+    sender.reset_source(StoredTable(spark, table), publication, own_feed, schema)
+
+
+@command("setup")
+def _setup(spark, replica, copy, schema=TRAFFIC_SCHEMA):
+    """Create a recipient's incremental replica and full copy, if they are absent."""
+    recipient.setup_replicas(StoredTable(spark, replica), StoredTable(spark, copy), schema)
+
+
+@command("reset")
+def _reset(spark, replica, copy, schema=TRAFFIC_SCHEMA):
+    """Drop a recipient's incremental replica and full copy, and create them empty."""
+    recipient.reset_replicas(StoredTable(spark, replica), StoredTable(spark, copy), schema)
+
+
+@command("refresh")
+def _refresh(spark, source, copy):
+    """Overwrite the full copy with the source's current snapshot."""
+    recipient.full_refresh(open_rows(spark, source), StoredTable(spark, copy))
+
+
+@command("sync")
+def _sync(spark, feed, replica, key=ORIGIN_KEY, mode="guarded"):
+    """Merge the changes since the replica's high-water mark into it."""
+    return SYNC_MODES[mode](open_feed(spark, feed), StoredTable(spark, replica), key)
+
+
+@command("rebuild")
+def _rebuild(spark, feed, staging, replica, key=ORIGIN_KEY):
+    """Discard the replica and replay the whole feed."""
+    tables = StoredTable(spark, staging), StoredTable(spark, replica)
+    return recipient.rebuild_replica(open_feed(spark, feed), *tables, key)
+
+
+@command("bootstrap")
+def _bootstrap(spark, share, replica, key=ORIGIN_KEY):
+    """Load a replica from a publication's snapshot, and sync the commits after it."""
+    edition = Publication(spark, share).open()
+    if edition.feed is None or edition.version is None:
+        raise TableNotFoundError(f"{share} is published without its feed or its version")
+    target = StoredTable(spark, replica)
+    return recipient.bootstrap_replica(edition.snapshot, edition.version, edition.feed, target, key)
+
+
+@command("catch-up")
+def _catch_up(spark, feed, replica, key=ORIGIN_KEY, commits_per_step=25):
+    """Work off a long backlog in bounded steps, storing the replica after each."""
+    return catch_up(open_feed(spark, feed), StoredTable(spark, replica), key, commits_per_step)
+
+
+@command("merge")
+def _merge(spark, staging, replica, key=ORIGIN_KEY, clauses="all"):
+    """Merge a staged batch of changes into a replica."""
+    merge_batch(StoredTable(spark, replica), open_rows(spark, staging), key, MERGE_CLAUSES[clauses])
+
+
+@command("dry-run")
+def _dry_run(spark, staging, replica, key=ORIGIN_KEY):
+    """Count what merging a staged batch would do."""
+    changes = latest_change_per_key(open_rows(spark, staging), key)
+    return merges.dry_run(open_rows(spark, replica), changes, key)
+
+
+@command("follow")
+def _follow(
+    spark, inbox, replica, checkpoint, key=ORIGIN_KEY, files_per_batch=1, trigger=TRIGGER_SECONDS
+):
+    """Keep a replica current from feed files that may come late, out of order or twice."""
+    schema = spark.read.parquet(inbox, recursiveFileLookup=True).schema
+    target = FoldedTable(StoredTable(spark, replica), replica_fold(key))
+    target.follow(stream_parquet(spark, inbox, schema, files_per_batch), checkpoint, trigger)
+    return target.read()
+
+
+@command("list-tables")
+def _list_tables(spark, name, grants, catalog):
+    """List the shares, schemas and tables that recipient --name may read."""
+    return shares.list_tables(name, open_rows(spark, grants), open_rows(spark, catalog))
+
+
+@command("sync-share")
+def _sync_share(spark, name, grants, catalog, feed, replica, key=ROUTE_KEY):
+    """Sync every table that recipient --name may follow, each from its own mark."""
+    inputs = [open_rows(spark, path) for path in (grants, catalog, feed)]
+    return shares.sync_recipient(name, *inputs, shares.per_table(spark, replica), key)
+
+
+@command("deliver")
+def _deliver(spark, grants, catalog, feed, destination, key=ROUTE_KEY):
+    """Write each recipient the current rows of the tables that their grants cover."""
+    inputs = [open_rows(spark, path) for path in (grants, catalog, feed)]
+    shares.deliver(*inputs, key, shares.per_recipient(spark, destination))
+
+
+@command("history")
+def _history(spark, feed, destination, key=ORIGIN_KEY):
+    """Extend a type 2 history table by the commits that it lacks."""
+    History(spark, destination, key).load(open_feed(spark, feed))
+
+
+@command("as-of")
+def _as_of(spark, feed, commits, instant, key=ORIGIN_KEY):
+    """Reconstruct the keyed table as it stood at a past instant."""
+    return table_as_of(open_feed(spark, feed).read(), open_rows(spark, commits), key, instant)
+
+
+@command("compact")
+def _compact(spark, feed):
+    """Pack a stored feed's small files while it is in use."""
+    return f"replaced {maintenance.compact_files(StoredFeed(spark, feed))} files"
+
+
+@command("retain")
+def _retain(spark, feed, version, key=ORIGIN_KEY):
+    """Collapse a stored feed's commits up to --version to one row per live key."""
+    maintenance.apply_retention(StoredFeed(spark, feed), key, version)
+
+
+@command("purge")
+def _purge(spark, feed, version, key=ORIGIN_KEY):
+    """Remove from a stored feed the keys that were deleted for good by --version."""
+    maintenance.purge_deleted(StoredFeed(spark, feed), key, version)
+
+
+@command("restore")
+def _restore(spark, feed, version):
+    """Append a commit that undoes everything after --version."""
+    return f"committed version {maintenance.restore_version(StoredFeed(spark, feed), version)}"
+
+
+@command("unused-files")
+def _unused_files(spark, table):
+    """List the data files that a stored table or feed no longer uses."""
+    return StoredTable(spark, table).unused_files()
+
+
+@command("audit-landing")
+def _audit_landing(spark, landing, schema=TRAFFIC_SCHEMA):
+    """Check landing files for wrong headers, missing data and double uploads."""
+    return audit_files(read_lines(spark, landing), schema)
+
+
+@command("audit-feed")
+def _audit_feed(spark, feed, key=ORIGIN_KEY):
+    """Check a feed for unknown types, unpaired images, repeats and baseless removals."""
+    return integrity_problems(open_feed(spark, feed).read(), key)
+
+
+@command("reconcile")
+def _reconcile(spark, source, replica, key=ORIGIN_KEY):
+    """List the keys on which a replica has drifted from a snapshot."""
+    return reconcile(open_rows(spark, source), open_rows(spark, replica), key)
+
+
+@command("preview")
+def _preview(spark, feed, key=ORIGIN_KEY):
+    """Show a feed's first five changes."""
+    return preview(open_feed(spark, feed).read(), key)
+
+
+@command("show")
+def _show(spark, table):
+    """Show a stored table, a publication's snapshot or plain Parquet."""
+    return open_rows(spark, table)
+
+
+@command("query")
+def _query(spark, name, data):
+    """Run a query on the traffic dataset, such as --name recipient.incremental_sync."""
+    module, _, function = name.partition(".")
+    return getattr(importlib.import_module(f"cdcflow.queries.{module}"), function)(spark, data)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("cdcflow", description="Publish and replicate tables.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in COMMANDS.items():
+        sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        _, *options = inspect.signature(function).parameters.values()
+        for option in options:
+            required = option.default is option.empty
+            presence = {"required": True} if required else {"default": option.default}
+            sub.add_argument(f"--{option.name.replace('_', '-')}", **OPTIONS[option.name], **presence)
+        sub.add_argument("--output", help="write resulting rows to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, and return the exit status."""
+    options = vars(build_parser().parse_args(argv))
+    function, output = COMMANDS[options.pop("command")], options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    spark = spark or build_session()
+    if isinstance(options.get("schema"), str):
+        options["schema"] = StructType.fromDDL(options["schema"])
+    try:
+        result = function(spark, **options)
+    except CdcFlowError as error:
+        print(f"cdcflow: {error}", file=sys.stderr)
+        return 1
+
+    if isinstance(result, DataFrame) and output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=False)
+    elif result is not None:
+        print(result)
+    return 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.changes import is_delete, winning_change
 from cdcflow.operators.feed import effective_changes, normalize_changes
 from cdcflow.operators.grouping import group_by_key
-from cdcflow.operators.joins import join_on_key
+from cdcflow.operators.joins import salted_join
 from cdcflow.schema import (
     DELETE,
     FEED_TYPE,
@@ -44,7 +44,7 @@ def earliest_change_per_key(changes: DataFrame, key: Key) -> DataFrame:
     rather than by a ranking window, which would gather them in one task.
     """
     first = changes.groupBy(*key.columns).agg(F.min(VERSION).alias(VERSION))
-    return join_on_key(changes, first, [*key.columns, VERSION], "left_semi")
+    return salted_join(changes, first, [*key.columns, VERSION], "left_semi")
 
 
 def compact_changes(feed: DataFrame, key: Key) -> DataFrame:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcflow.settings import SKEW_CHECK_BYTES, SKEW_ROWS_PER_TASK
+
 MAX_SUMMARY_ROWS = 100_000
+MAX_SALTED_KEYS = 1000
+# A sample has about this many rows for each task's worth of a key's rows.
+SAMPLED_PER_TASK = 100
 
 
 def join_on_key(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
@@ -24,6 +30,33 @@ def join_on_key(left: DataFrame, right: DataFrame, columns: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """:func:`join_on_key` for a left side that may hold any number of copies of a row.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are all
+    alike. A large left side is therefore sampled first. Its hot keys' rows are dealt out by the
+    task that read them, and their partners are repeated to match. The sample only decides where
+    rows meet, never which.
+    """
+    left_hash = key_hash(left, columns)
+    pieces = _pieces_per_hot_key(left, left_hash)
+    if not pieces:
+        return join_on_key(left, right, columns, how)
+    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
+    count = F.when(left_hash.isin(list(pieces)), by_hash[left_hash]).otherwise(1)
+    return join_on_key(
+        left.withColumn("_salt", F.spark_partition_id() % count),
+        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))),
+        [*columns, "_salt"],
+        how,
+    ).drop("_salt")
+
+
+def key_hash(like: DataFrame, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the key in the types that ``like`` has, so that both sides agree on it."""
+    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in columns))
+
+
 def as_of_join(rows: DataFrame, timeline: DataFrame, columns: Sequence[str], at: str) -> DataFrame:
     """Give each row the values of its key's last ``timeline`` entry at or before its own ``at``.
 
@@ -46,7 +79,7 @@ def as_of_join(rows: DataFrame, timeline: DataFrame, columns: Sequence[str], at:
         .where(entry.isNull())
         .select(*instant, "_found.*")
     )
-    return join_on_key(rows, answers, instant, "left")
+    return salted_join(rows, answers, instant, "left")
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
@@ -61,3 +94,23 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) ->
     if head.num_rows == 0:
         return summary.limit(0)
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def _pieces_per_hot_key(rows: DataFrame, row_hash: Column) -> dict[int, int]:
+    """How many tasks each of the hottest keys needs, by its hash. Lesser keys are left to Spark."""
+    spark = rows.sparkSession
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size < SKEW_CHECK_BYTES.get(spark):
+        return {}
+    rows_per_task = SKEW_ROWS_PER_TASK.get(spark)
+    fraction = min(1.0, SAMPLED_PER_TASK / rows_per_task)
+    hottest = (
+        rows.select(row_hash.alias("hash"))
+        .sample(fraction, seed=0)
+        .groupBy("hash")
+        .agg((F.count("*") / fraction / rows_per_task).alias("tasks"))
+        .where("tasks > 1")
+        .orderBy(F.desc("tasks"))
+        .take(MAX_SALTED_KEYS)
+    )
+    return {row.hash: math.ceil(row.tasks) for row in hottest}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.operators.feed import rename_change_columns
-from cdcflow.operators.joins import as_of_join, join_on_key
+from cdcflow.operators.joins import as_of_join, salted_join
 from cdcflow.schema import CHANGE_TYPE, POSTIMAGE, PREIMAGE, VERSION
 from cdcflow.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def find_renames(feed: DataFrame, key: str, witness: str) -> DataFrame:
         .where("_one_sided")
     )
     return (
-        join_on_key(images.where(F.col(witness).isNotNull()), one_sided, [key, VERSION], "left_semi")
+        salted_join(images.where(F.col(witness).isNotNull()), one_sided, [key, VERSION], "left_semi")
         .distinct()
         .groupBy(VERSION, witness)
         .agg(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import change_images, is_delete, is_newer
-from cdcflow.operators.joins import join_on_key
+from cdcflow.operators.joins import join_on_key, salted_join
 from cdcflow.schema import (
     CHANGE_TYPE,
     FEED_TYPE,
@@ -67,7 +67,7 @@ def merge(
         merged = merged.select(*replica.columns)
     if insert is None:
         return merged
-    return merged.union(_new_rows(changes.where(insert), replica, key))
+    return merged.union(_as_rows_of(replica, _unmatched(changes.where(insert), replica, key)))
 
 
 def merge_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -110,7 +110,7 @@ def upsert_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFram
 def delete_by_key(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
     """Remove every row of each deleted key, even rows that are newer than the delete."""
     deleted = changes.where(is_delete()).select(*key.columns)
-    return join_on_key(replica, deleted, key.columns, "left_anti")
+    return salted_join(replica, deleted, key.columns, "left_anti")
 
 
 def merge_unguarded(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -133,8 +133,8 @@ def merge_with_tombstones(replica: DataFrame, changes: DataFrame, key: Key) -> D
         IS_DELETED: F.when(applies, is_delete()).otherwise(F.col(IS_DELETED)),
     }
     kept = _with_change(replica, changes, key, payload).withColumns(values)
-    added = _new_rows(changes.withColumn(IS_DELETED, is_delete()), replica, key)
-    return kept.select(*replica.columns).union(added)
+    added = _unmatched(changes, replica, key).withColumn(IS_DELETED, is_delete())
+    return kept.select(*replica.columns).union(_as_rows_of(replica, added))
 
 
 def merge_literally(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -155,8 +155,9 @@ def merge_literally(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame
     newer = F.col(ROW_VERSION) < F.col(VERSION)
     is_update = F.col(CHANGE_TYPE) == UPDATE
     kept = merge(replica, single, key, update=is_update & newer, delete=is_delete() & newer)
-    matchable = replica.dropna(subset=list(key.columns))
-    return kept.union(_new_rows(batch.where(~is_delete()), matchable, key))
+    matchable = _keys(replica, key).dropna()
+    unmatched = salted_join(batch.where(~is_delete()), matchable, key.columns, "left_anti")
+    return kept.union(_as_rows_of(replica, unmatched))
 
 
 def ambiguous_changes(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -168,7 +169,7 @@ def ambiguous_changes(replica: DataFrame, batch: DataFrame, key: Key) -> DataFra
         .where(F.col("_changes") > 1)
     )
     contested = join_on_key(repeated, _keys(replica, key), key.columns, "inner")
-    return join_on_key(batch, _keys(contested, key), key.columns, "left_semi")
+    return salted_join(batch, _keys(contested, key), key.columns, "left_semi")
 
 
 def merge_outcomes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -235,7 +236,7 @@ def _payload_of(matched: DataFrame) -> list[str]:
 
 
 def _with_change(replica: DataFrame, changes: DataFrame, key: Key, payload: list[str]) -> DataFrame:
-    return join_on_key(replica, _packed(changes, key, payload), key.columns, "left")
+    return salted_join(replica, _packed(changes, key, payload), key.columns, "left")
 
 
 def _new_values(condition: Column, payload: list[str]) -> dict[str, Column]:
@@ -251,6 +252,5 @@ def _unmatched(changes: DataFrame, replica: DataFrame, key: Key) -> DataFrame:
     return join_on_key(changes, _keys(replica, key), key.columns, "left_anti")
 
 
-def _new_rows(changes: DataFrame, replica: DataFrame, key: Key) -> DataFrame:
-    lacking = _unmatched(changes, replica, key)
-    return lacking.withColumn(ROW_VERSION, F.col(VERSION)).select(*replica.columns)
+def _as_rows_of(replica: DataFrame, changes: DataFrame) -> DataFrame:
+    return changes.withColumn(ROW_VERSION, F.col(VERSION)).select(*replica.columns)

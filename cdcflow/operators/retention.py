@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.changes import is_delete
 from cdcflow.operators.compaction import latest_change_per_key
 from cdcflow.operators.feed import changes_between, effective_changes
-from cdcflow.operators.joins import join_on_key
+from cdcflow.operators.joins import salted_join
 from cdcflow.schema import CHANGE_TYPE, DELETE, INSERT, VERSION, Key
 
 
@@ -36,4 +36,4 @@ def purge_deleted_keys(feed: DataFrame, key: Key, cutoff: int) -> DataFrame:
         )
         .where((last_delete <= cutoff) & (last_write.isNull() | (last_write < last_delete)))
     )
-    return join_on_key(feed, gone.select(*key.columns), key.columns, "left_anti")
+    return salted_join(feed, gone.select(*key.columns), key.columns, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import row_sign, utc_now
 from cdcflow.operators.compaction import latest_change_per_key
-from cdcflow.operators.joins import join_on_key
+from cdcflow.operators.joins import key_hash, salted_join
 from cdcflow.operators.merge import (
     ambiguous_changes,
     merge_changes,
@@ -19,15 +19,12 @@ from cdcflow.operators.merge import (
     resulting_changes,
 )
 from cdcflow.schema import FEED_TIME, FEED_VERSION, ROW_VERSION, TIME, Key
+from cdcflow.settings import LARGE_REPLICA_BYTES, MAX_BROADCAST_KEYS
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files, plain_path
 from cdcflow.sources.scratch import materialize
 from cdcflow.sources.tables import Generation, Part, StoredTable
 
-# Session settings, with their defaults.
-LARGE_REPLICA_BYTES = ("spark.cdcflow.merge.largeReplicaBytes", 1024**3)
-MAX_BROADCAST_KEYS = ("spark.cdcflow.merge.maxBroadcastKeys", 5_000_000)
-
 Merge = Callable[[DataFrame, DataFrame, Key], DataFrame]
 
 
@@ -48,9 +45,10 @@ def merge_into(
     """
     spark, seen = replica.spark, replica.current()
     parts = seen.parts if within is None else within
-    if _exceeds(spark, parts, _setting(spark, *LARGE_REPLICA_BYTES)):
+    divisible = not any(part.own_layout for part in parts)
+    if divisible and _exceeds(spark, parts, LARGE_REPLICA_BYTES.get(spark)):
         changes = materialize(changes, "changes")
-        if changes.count() <= _setting(spark, *MAX_BROADCAST_KEYS):
+        if changes.count() <= MAX_BROADCAST_KEYS.get(spark):
             add, remove = _merge_touched_files(replica, seen, parts, changes, key, merge)
             replica.switch(seen, add=add, remove=remove, **notes)
             return
@@ -103,7 +101,7 @@ def _apply_relayed(replica: StoredTable, relay: StoredFeed, key: Key) -> None:
         row_id = [*key.columns, ROW_VERSION]
         removed = commit.where(row_sign() == -1).select(*row_id).distinct()
         added = commit.where(row_sign() == 1).select(*rows.columns)
-        return join_on_key(rows, removed, row_id, "left_anti").union(added)
+        return salted_join(rows, removed, row_id, "left_anti").union(added)
 
     progress = f"relayed-{relay.current().identity}"
     for version in range(replica.note(progress, 0) + 1, (relay.head() or 0) + 1):
@@ -122,18 +120,19 @@ def _merge_touched_files(
 
     A hash collision only sends an unchanged row through the merge, which compares real keys.
     """
-    key_hash = F.xxhash64(*(F.col(name).cast(seen.schema[name].dataType) for name in key.columns))
-    changed = F.broadcast(changes.select(key_hash.alias("_changed")))
-    is_changed = key_hash == F.col("_changed")
     located = replica.read_parts(parts, seen.schema).select(
         *key.columns, F.col("_metadata.file_path").alias("_file")
     )
+    hashed = key_hash(located, key.columns)
+    changed = F.broadcast(changes.select(hashed.alias("_changed")))
+    is_changed = hashed == F.col("_changed")
     hits = located.join(changed, is_changed, "left_semi").select("_file").distinct()
     touched = {plain_path(row[0]) for row in hits.collect()}
 
     rows = replica.read_parts([Part(path) for path in sorted(touched)], seen.schema)
     merged = merge(rows.join(changed, is_changed, "left_semi"), changes, key)
-    written = replica.write(rows.join(changed, is_changed, "left_anti").union(merged).to(seen.schema))
+    unchanged = rows.join(changed, is_changed, "left_anti")
+    written = replica.write(unchanged.unionByName(merged).to(seen.schema))
     reopened = _parts_holding(parts, touched)
     spared = [
         part._replace(path=path)
@@ -156,7 +155,3 @@ def _parts_holding(parts: Sequence[Part], files: Collection[str]) -> list[Part]:
 def _exceeds(spark: SparkSession, parts: Sequence[Part], limit: int) -> bool:
     sizes = (Files(spark, part.path).size(part.path) for part in parts)
     return any(total > limit for total in accumulate(sizes))
-
-
-def _setting(spark: SparkSession, name: str, default: int) -> int:
-    return int(spark.conf.get(name, str(default)))

@@ -83,7 +83,8 @@ SELECT split_part(file_path, '/', 1) AS folder, origin, amount FROM {_PARSED_LIN
 def stream_multi_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table fed by a stream per landing folder, each with a checkpoint of its own."""
     work = Workspace(spark, data_dir)
-    arrivals, table = replay_landing(work.read("landing_lines")), work.new_table("source")
+    arrivals = replay_landing(work.read("landing_lines"), by_folder=True)
+    table = work.new_table("source")
     table.create(StructType.fromDDL(f"folder string, {TRAFFIC}"))
     options = {"files_per_batch": arrivals.files_per_batch(BATCHES), "trigger_seconds": None}
     for _ in arrivals.waves(2):

@@ -34,7 +34,7 @@ def publish_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     snapshots, publication = work.read("source_snapshots"), Publication(spark, work.path("share"))
     version = greatest_value(snapshots, SNAPSHOT_VERSION)
-    publication.publish(snapshot_at(snapshots, version), version, work.read("change_feed"))
+    publication.publish(snapshot_at(snapshots, version), version, work.change_feed())
 
     edition = publication.open()
     snapshot = edition.snapshot.withColumn(VERSION, F.lit(edition.version).cast("long"))

@@ -32,12 +32,12 @@ class Publication:
     def exists(self) -> bool:
         return self._snapshot.exists()
 
+    def was_created(self) -> bool:
+        """Whether the path holds a publication, even one that has been withdrawn."""
+        return self._snapshot.was_created()
+
     def publish(
-        self,
-        snapshot: DataFrame,
-        version: int | None,
-        feed: DataFrame | None = None,
-        **feed_notes: int | None,
+        self, snapshot: DataFrame, version: int | None, feed: StoredFeed | None = None
     ) -> None:
         """Offer a snapshot, and optionally a feed, in place of whatever was offered before.
 
@@ -47,7 +47,10 @@ class Publication:
         feed_name = None
         if feed is not None:
             feed_name = f"changes-{uuid.uuid4().hex}"
-            StoredFeed(self.spark, f"{self.path}/{feed_name}").overwrite(feed, **feed_notes)
+            head = feed.head()
+            StoredFeed(self.spark, f"{self.path}/{feed_name}").overwrite(
+                feed.read(end=head), head=head, rebuild_below=feed.note("rebuild_below")
+            )
         self._snapshot.overwrite(snapshot, version=version, feed=feed_name)
 
     def withdraw(self) -> None:

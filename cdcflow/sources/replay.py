@@ -65,35 +65,33 @@ def replay_deliveries(rows: DataFrame, deliveries: int) -> Arrivals:
     return Arrivals(files, f"{work}/inbox", moves, files.usage(f"{work}/waiting").files)
 
 
-def replay_landing(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Arrivals:
+def replay_landing(
+    lines: DataFrame, by_folder: bool = False, lines_per_part: int = LINES_PER_PART
+) -> Arrivals:
     """Restore archived lines (``file_path, modified_at, line_no, line_text``) as CSV uploads.
 
     A file of more than ``lines_per_part`` lines becomes a folder of parts, so that no task has
-    to write all of it. Names are generated rather than taken from the archive, and the uploads
-    keep their order by landing time and path.
+    to write all of it. No path is taken from the archive: uploads are named by their place in
+    the order of landing time and original path. With ``by_folder``, each of the archive's top
+    folders gets a folder of its own.
     """
     spark = lines.sparkSession
     work = work_folder(spark, "landing")
     files, inbox = Files(spark, work), f"{work}/inbox"
     uploads = _write_parts(lines, lines_per_part, f"{work}/waiting")
 
-    folders: dict[str, str] = {}
-    targets = {}
-    for number, name in enumerate(sorted(uploads)):
-        folder = folders.setdefault(name.partition("/")[0], f"{inbox}/folder-{len(folders):06d}")
-        targets[name] = f"{folder}/upload-{number:09d}.csv"
+    names = sorted({name.partition("/")[0] for name in uploads}) if by_folder else []
+    folders = {name: f"{inbox}/folder-{number:06d}" for number, name in enumerate(names)}
     for folder in (inbox, *folders.values()):
         files.make_folder(folder)
 
-    moves, clock, previous = [], 0, ""
+    moves = []
     order = sorted((max(p.modified_at for p in parts), name) for name, parts in uploads.items())
-    for landed_at, name in order:
-        # File times have whole milliseconds; an upload that would lose its place gets the next.
-        earliest = clock if targets[name] > previous else clock + 1
-        clock = max(earliest, (landed_at - EPOCH) // timedelta(milliseconds=1))
-        previous = targets[name]
-        written = f"{work}/waiting/upload={uploads[name][0].upload}"
-        moves.append((_assemble(files, written, clock), targets[name]))
+    for number, (landed_at, name) in enumerate(order):
+        modified_ms = max((landed_at - EPOCH) // timedelta(milliseconds=1), 0)
+        upload = _assemble(files, f"{work}/waiting/upload={uploads[name][0].upload}", modified_ms)
+        folder = folders.get(name.partition("/")[0], inbox)
+        moves.append((upload, f"{folder}/upload-{number:09d}.csv"))
     return Arrivals(files, inbox, moves, sum(map(len, uploads.values())), folders)
 
 

@@ -35,13 +35,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Part(NamedTuple):
     """A Parquet folder or file that belongs to a table.
 
-    ``covers`` is the partition or the range of versions that it holds. A ``streamed`` folder is
-    the output of a streaming file sink, and grows by itself.
+    ``covers`` is the partition or the range of versions that it holds. A folder has its
+    ``own_layout`` if it is partitioned or is the output of a streaming file sink; Spark honours
+    either only when the folder is read by itself.
     """
 
     path: str
     covers: tuple = ()
-    streamed: bool = False
+    own_layout: bool = False
 
 
 @dataclasses.dataclass(frozen=True)
@@ -70,6 +71,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest()[1] is not None
 
+    def was_created(self) -> bool:
+        """Whether the path holds a stored table, even one that has been dropped."""
+        return self._latest()[0] > 0
+
     def current(self) -> Generation:
         generation = self._latest()[1]
         if generation is None:
@@ -86,21 +91,20 @@ class StoredTable:
         return self.read_parts(generation.parts, generation.schema)
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        # Spark honours a file sink's record of finished batches only if it is read on its own.
         frames = [
             self.spark.read.schema(schema).parquet(part.path).select(*schema.names)
             for part in parts
-            if part.streamed
+            if part.own_layout
         ]
-        if paths := [literal_path(part.path) for part in parts if not part.streamed]:
+        if paths := [literal_path(part.path) for part in parts if not part.own_layout]:
             frames.append(self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True))
         return reduce(DataFrame.union, frames) if frames else empty_frame(self.spark, schema)
 
     def create(self, schema: StructType, location: str | None = None) -> bool:
         """Create the table unless it exists, and say whether it was created.
 
-        It starts empty, or with the unpartitioned Parquet data at ``location``, which is read
-        where it lies and never written to.
+        It starts empty, or with the Parquet data at ``location``, which is read where it lies
+        and never written to.
         """
         number, generation = self._latest()
         if generation is not None:
@@ -108,9 +112,8 @@ class StoredTable:
         parts = ()
         if location is not None:
             files = Files(self.spark, location)
-            if files.last_name(location, "*=*"):
-                raise ValueError(f"{location} is partitioned: read it and call overwrite() instead")
-            parts = (Part(files.qualified(location)),)
+            own_layout = files.last_name(location, "{*=*,_spark_metadata}") is not None
+            parts = (Part(files.qualified(location), own_layout=own_layout),)
         return self._point(number + 1, Generation(uuid.uuid4().hex, schema.toNullable(), parts))
 
     def drop(self) -> None:
@@ -249,8 +252,8 @@ class StoredTable:
         if (fields := json.loads(text)) is None:
             return None
         parts = tuple(
-            Part(self.path + path[1:] if path.startswith("./") else path, tuple(covers), streamed)
-            for path, covers, streamed in fields["parts"]
+            Part(self.path + path[1:] if path.startswith("./") else path, tuple(covers), own_layout)
+            for path, covers, own_layout in fields["parts"]
         )
         schema = StructType.fromJson(fields["schema"])
         return Generation(fields["identity"], schema, parts, fields["notes"])

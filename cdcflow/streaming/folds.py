@@ -28,11 +28,11 @@ from cdcflow.schema import (
     VERSION,
     Key,
 )
+from cdcflow.settings import LARGE_FOLD_BYTES
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.journal import apply_batches
 from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
-REWRITE_BYTES = 256 * 1024**2
 MAX_ADDED_SHARE = 0.25
 MAX_ADDED_PARTS = 32
 
@@ -57,14 +57,13 @@ class Fold:
 class FoldedTable:
     """A stored table that a :class:`Fold` keeps current.
 
-    Up to ``rewrite_bytes`` every batch is merged into the whole table. Beyond that a batch is
-    reduced and added beside it, and the table is rewritten only once the additions reach a
-    quarter of its size, so a small batch never pays for a large table.
+    While the table is small, every batch is merged into all of it. Once it is large, a batch is
+    reduced and added beside it, and the table is rewritten only when the additions reach a
+    quarter of its size, so the work stays in proportion to the stream.
     """
 
     table: StoredTable
     fold: Fold
-    rewrite_bytes: int = REWRITE_BYTES
 
     def follow(
         self,
@@ -87,7 +86,7 @@ class FoldedTable:
     def _absorb(self, batch: DataFrame, notes: Mapping[str, str]) -> None:
         seen = self.table.current()
         base, *added = [self.table.files.size(part.path) for part in seen.parts] or [0]
-        if base <= self.rewrite_bytes or sum(added) >= MAX_ADDED_SHARE * base:
+        if base <= LARGE_FOLD_BYTES.get(self.table.spark) or sum(added) >= MAX_ADDED_SHARE * base:
             merged = seen.parts
         else:
             merged = seen.parts[1:] if len(added) >= MAX_ADDED_PARTS else ()

@@ -66,7 +66,7 @@ class Ingest:
         claim = {"checkpoint": checkpoint, "with_feed": by_file}
         if name not in seen.notes:
             self.table.files.make_folder(sink)
-            self.table.switch(seen, add=[Part(sink, streamed=True)], **{name: claim})
+            self.table.switch(seen, add=[Part(sink, own_layout=True)], **{name: claim})
         elif seen.notes[name] != claim:
             raise CheckpointMismatchError(f"{self.landing} is already read with {seen.notes[name]}")
 
