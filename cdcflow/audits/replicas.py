@@ -46,7 +46,7 @@ def range_checksums(rows: DataFrame, key_range: Column) -> DataFrame:
 
 
 def compare_checksums(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Two results of :func:`range_checksums` side by side, and whether each range is ``in_sync``."""
+    """Two results of :func:`range_checksums` side by side, with ``in_sync`` for each range."""
     joined = source.alias("source").join(
         copy.alias("copy"), F.col("source.key_range").eqNullSafe(F.col("copy.key_range")), "full"
     )
@@ -89,7 +89,7 @@ def estimate_drift(
 
 
 def _copies_per_side(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """How often each distinct row occurs on either side. Nothing is joined, so repeats are cheap."""
+    """How often each distinct row occurs on either side, without a join to multiply repeats."""
     columns, is_source = data_columns(source), F.col("_is_source")
     return (
         source.select(*columns, F.lit(True).alias("_is_source"))

@@ -46,7 +46,7 @@ def hot_keys(rows: DataFrame, column: str, min_share: float = 0.002) -> DataFram
 
 
 def sync_backlog(feed: DataFrame, key: Key) -> DataFrame:
-    """For a sync from each ``start_version``: its ``change_rows`` and about how many keys they touch.
+    """For a sync from each ``start_version``: its ``change_rows`` and their ``approx_keys``.
 
     Each commit is reduced to one sketch, and the sketches are united from the newest backwards.
     """

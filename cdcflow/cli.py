@@ -45,6 +45,7 @@ SYNC_MODES = {
     "guarded": recipient.incremental_sync,
     "unguarded": recipient.unguarded_sync,
     "soft-delete": recipient.soft_delete_sync,
+    "oldest-first": recipient.oldest_first_sync,
 }
 MERGE_CLAUSES = {
     "all": merges.merge_changes,
@@ -119,7 +120,8 @@ def _ingest(
     trigger=TRIGGER_SECONDS,
 ):
     """Stream landing CSV files into a table and, with --feed, as one commit each into its feed."""
-    ingest = Ingest(landing, StoredTable(spark, table), checkpoint, schema, files_per_batch, trigger)
+    target = StoredTable(spark, table)
+    ingest = Ingest(landing, target, checkpoint, schema, files_per_batch, trigger)
     if feed is None:
         ingest.start().awaitTermination()
     else:
@@ -354,7 +356,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             required = option.default is option.empty
             presence = {"required": True} if required else {"default": option.default}
-            sub.add_argument(f"--{option.name.replace('_', '-')}", **OPTIONS[option.name], **presence)
+            flag = f"--{option.name.replace('_', '-')}"
+            sub.add_argument(flag, **OPTIONS[option.name], **presence)
         sub.add_argument("--output", help="write resulting rows to this new Parquet folder")
     return parser
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cdcflow.functions.ranking import best_row
 from cdcflow.schema import (
     CHANGE_TYPE,
     DELETE,
@@ -45,15 +46,10 @@ def winning_change(key: Key, columns: Sequence[str], among: Column | None = None
     """Aggregate to the struct of ``columns`` from the change that prevails in a group.
 
     The highest version wins, then a write over a delete, then the key's tiebreak columns, the
-    change type and, if it is asked for, the commit time. ``among`` limits the candidates. As an
-    aggregate this is reduced within each task first, so a hot key costs the shuffle one row per
-    task.
+    change type and, if it is asked for, the commit time. ``among`` limits the candidates.
     """
     last_resort = [CHANGE_TYPE, TIME] if TIME in columns else [CHANGE_TYPE]
-    precedence = F.struct(VERSION, ~is_delete(), *key.tiebreak, *last_resort)
-    if among is not None:
-        precedence = F.when(among, precedence)
-    return F.max_by(F.struct(*columns), precedence)
+    return best_row(columns, [VERSION, ~is_delete(), *key.tiebreak, *last_resort], among)
 
 
 def change_images(before: Column, after: Column, is_update: Column) -> Column:

@@ -52,7 +52,7 @@ class ChangeLikelihood:
         return cls(horizon, model.intercept, dict(zip(features, map(float, model.coefficients))))
 
     def score(self, feed: DataFrame, key: Key, cutoff: int) -> DataFrame:
-        """Each key known by ``cutoff`` with its ``score``, and whether it ``changed`` afterwards."""
+        """Each key known by ``cutoff`` with its ``score``, and whether it ``changed`` later."""
         features = _features(self.horizon)
         terms = (features[name] * weight for name, weight in self.weights.items())
         score = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

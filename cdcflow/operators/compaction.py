@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import is_delete, winning_change
+from cdcflow.functions.ranking import best_row
 from cdcflow.operators.feed import effective_changes, normalize_changes
 from cdcflow.operators.grouping import group_by_key
 from cdcflow.operators.joins import salted_join
@@ -81,7 +82,7 @@ def live_rows_following_keys(feed: DataFrame, key: Key) -> DataFrame:
 def dedupe_replica(replica: DataFrame, key: Key) -> DataFrame:
     """Each key's newest replica row, with the number of others in ``removed_rows``."""
     others = [name for name in replica.columns if name not in key.columns]
-    newest = F.max_by(F.struct(*others), F.struct(ROW_VERSION, *key.tiebreak))
+    newest = best_row(others, [ROW_VERSION, *key.tiebreak])
     return (
         group_by_key(replica, key.columns)
         .agg(newest.alias("_kept"), (F.count("*") - 1).alias("removed_rows"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,37 +19,38 @@ SAMPLED_PER_TASK = 100
 
 
 def join_on_key(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null; keys come from the left.
+    """An equi-join in which null equals null, with the key columns once in the result.
 
-    Give ``right`` one row per key. A hot key on the left then multiplies nothing, and adaptive
-    execution can split its partition over many tasks, which it cannot do for a full outer join.
+    Give ``right`` one row per key. A hot key on the left then multiplies nothing, and unless the
+    join is a full one, adaptive execution can split its partition over many tasks.
     """
     twins = {name: f"_right_{name}" for name in columns}
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), reduce(operator.and_, matches), how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
 def salted_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """:func:`join_on_key` for a left side that may hold any number of copies of a row.
+    """:func:`join_on_key` for a left side in which one key may hold a large share of the rows.
 
-    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are all
+    Adaptive execution judges skew by compressed bytes, so it overlooks a key whose rows are all
     alike. A large left side is therefore sampled first. Its hot keys' rows are dealt out by the
     task that read them, and their partners are repeated to match. The sample only decides where
     rows meet, never which.
+
+    Nothing can split a full join, so one is run only if the sample shows no hot key. Otherwise
+    it becomes a left join, plus an anti join against the left side's distinct keys.
     """
-    left_hash = key_hash(left, columns)
-    pieces = _pieces_per_hot_key(left, left_hash)
-    if not pieces:
-        return join_on_key(left, right, columns, how)
-    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
-    count = F.when(left_hash.isin(list(pieces)), by_hash[left_hash]).otherwise(1)
-    return join_on_key(
-        left.withColumn("_salt", F.spark_partition_id() % count),
-        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))),
-        [*columns, "_salt"],
-        how,
-    ).drop("_salt")
+    hashed = key_hash(left, columns)
+    is_sampled = _planned_bytes(left) >= SKEW_CHECK_BYTES.get(left.sparkSession)
+    pieces = _pieces_per_hot_key(left, hashed) if is_sampled else {}
+    if how != "full" or (is_sampled and not pieces):
+        return _join_in_pieces(left, right, columns, how, hashed, pieces)
+    matched = _join_in_pieces(left, right, columns, "left", hashed, pieces)
+    unmatched = join_on_key(right, left.select(*columns).distinct(), columns, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def key_hash(like: DataFrame, columns: Sequence[str]) -> Column:
@@ -96,13 +97,31 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) ->
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def _join_in_pieces(
+    left: DataFrame,
+    right: DataFrame,
+    columns: Sequence[str],
+    how: str,
+    hashed: Column,
+    pieces: Mapping[int, int],
+) -> DataFrame:
+    if not pieces:
+        return join_on_key(left, right, columns, how)
+    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
+    count = F.when(hashed.isin(list(pieces)), by_hash[hashed]).otherwise(1)
+    dealt = left.withColumn("_salt", F.spark_partition_id() % count)
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return join_on_key(dealt, repeated, [*columns, "_salt"], how).drop("_salt")
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _pieces_per_hot_key(rows: DataFrame, row_hash: Column) -> dict[int, int]:
     """How many tasks each of the hottest keys needs, by its hash. Lesser keys are left to Spark."""
-    spark = rows.sparkSession
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size < SKEW_CHECK_BYTES.get(spark):
-        return {}
-    rows_per_task = SKEW_ROWS_PER_TASK.get(spark)
+    rows_per_task = SKEW_ROWS_PER_TASK.get(rows.sparkSession)
     fraction = min(1.0, SAMPLED_PER_TASK / rows_per_task)
     hottest = (
         rows.select(row_hash.alias("hash"))

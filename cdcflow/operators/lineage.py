@@ -26,7 +26,7 @@ def find_renames(feed: DataFrame, key: str, witness: str) -> DataFrame:
         .where("_one_sided")
     )
     return (
-        salted_join(images.where(F.col(witness).isNotNull()), one_sided, [key, VERSION], "left_semi")
+        salted_join(images.dropna(subset=[witness]), one_sided, [key, VERSION], "left_semi")
         .distinct()
         .groupBy(VERSION, witness)
         .agg(
@@ -62,7 +62,8 @@ def _first_hops(renames: DataFrame, witness: str) -> DataFrame:
     exits = (
         renames.groupBy(F.col("old_key").alias("new_key"), VERSION)
         .agg(F.min(witness).alias(witness))
-        .select("new_key", (-F.col(VERSION)).alias("_at"), F.struct(VERSION, witness).alias("_next"))
+        .withColumns({"_at": -F.col(VERSION), "_next": F.struct(VERSION, witness)})
+        .drop(VERSION, witness)
     )
     linked = as_of_join(renames.withColumn("_at", -F.col(VERSION) - 1), exits, ["new_key"], "_at")
     return linked.drop("_at").withColumns(

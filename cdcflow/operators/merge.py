@@ -5,9 +5,7 @@ Unless a function says otherwise, ``changes`` has one row per key, as
 any number of times; each of its rows is judged alone. Its columns decide what is carried over, so
 the changes may have more.
 
-A merge is a left join for the rows that the replica has, plus an anti join against its distinct
-keys for those that it lacks. Unlike one full outer join, that can broadcast a small change set
-and can split a hot key.
+A merge is an outer join, a filter and a projection. Keys that are hot in the replica are salted.
 """
 
 from __future__ import annotations
@@ -38,6 +36,7 @@ UNMATCHED_DELETE = "unmatched_delete"
 OUTCOMES = (INSERTED, UPDATED, DELETED, STALE, UNTOUCHED, UNMATCHED_DELETE)
 
 _NEW = "_new"
+_HELD = "_held"
 
 
 def merge(
@@ -55,19 +54,17 @@ def merge(
     ``change_type`` and ``commit_version``. ``insert`` is tested on unmatched changes. Updated and
     inserted rows take the change's whole payload, nulls included, and its version.
     """
-    payload = key.payload(replica)
-    merged = replica
-    if update is not None or delete is not None:
-        merged = _with_change(replica, changes, key, payload)
-        has_change = F.col(CHANGE_TYPE).isNotNull()
-        if delete is not None:
-            merged = merged.where(~F.coalesce(has_change & delete, F.lit(False)))
-        if update is not None:
-            merged = merged.withColumns(_new_values(has_change & update, payload))
-        merged = merged.select(*replica.columns)
-    if insert is None:
-        return merged
-    return merged.union(_as_rows_of(replica, _unmatched(changes.where(insert), replica, key)))
+    never = F.lit(False)
+    how = "left" if insert is None else "full"
+    update, delete, insert = (never if c is None else c for c in (update, delete, insert))
+    held, has_change = F.col(_HELD).isNotNull(), F.col(CHANGE_TYPE).isNotNull()
+    is_kept = F.when(held, ~F.coalesce(has_change & delete, never)).otherwise(insert)
+    return (
+        _matched(replica, changes, key, how)
+        .where(is_kept)
+        .withColumns(_new_values(~held | (has_change & update), key.payload(replica)))
+        .select(*replica.columns)
+    )
 
 
 def merge_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -97,8 +94,9 @@ def merge_deletes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame
 
 
 def merge_inserts(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
-    """Add the keys that the replica lacks, and leave its rows alone."""
-    return merge(replica, changes, key, insert=~is_delete())
+    """Add the keys that the replica lacks. Its rows are neither changed nor shuffled."""
+    lacking = join_on_key(changes, _keys(replica, key), key.columns, "left_anti")
+    return replica.union(_as_rows_of(replica, lacking))
 
 
 def upsert_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -125,16 +123,13 @@ def merge_with_tombstones(replica: DataFrame, changes: DataFrame, key: Key) -> D
     A tombstone keeps its last values and takes the delete's version, so deletes advance the
     replica's mark, and only a still newer write brings the key back.
     """
-    payload = key.payload(replica)
     applies = F.col(CHANGE_TYPE).isNotNull() & is_newer()
     values = {
-        **_new_values(applies & ~is_delete(), payload),
+        **_new_values(F.col(_HELD).isNull() | (applies & ~is_delete()), key.payload(replica)),
         ROW_VERSION: F.when(applies, F.col(VERSION)).otherwise(F.col(ROW_VERSION)),
         IS_DELETED: F.when(applies, is_delete()).otherwise(F.col(IS_DELETED)),
     }
-    kept = _with_change(replica, changes, key, payload).withColumns(values)
-    added = _unmatched(changes, replica, key).withColumn(IS_DELETED, is_delete())
-    return kept.select(*replica.columns).union(_as_rows_of(replica, added))
+    return _matched(replica, changes, key).withColumns(values).select(*replica.columns)
 
 
 def merge_literally(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -155,9 +150,8 @@ def merge_literally(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame
     newer = F.col(ROW_VERSION) < F.col(VERSION)
     is_update = F.col(CHANGE_TYPE) == UPDATE
     kept = merge(replica, single, key, update=is_update & newer, delete=is_delete() & newer)
-    matchable = _keys(replica, key).dropna()
-    unmatched = salted_join(batch.where(~is_delete()), matchable, key.columns, "left_anti")
-    return kept.union(_as_rows_of(replica, unmatched))
+    lacking = salted_join(batch, _keys(replica, key).dropna(), key.columns, "left_anti")
+    return kept.union(_as_rows_of(replica, lacking))
 
 
 def ambiguous_changes(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
@@ -174,18 +168,14 @@ def ambiguous_changes(replica: DataFrame, batch: DataFrame, key: Key) -> DataFra
 
 def merge_outcomes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
     """What :func:`merge_changes` does: an ``outcome`` per replica row and per unmatched change."""
-    payload = key.payload(replica)
-    held = _with_change(replica, changes, key, payload).withColumn(
-        OUTCOME,
-        F.when(F.col(CHANGE_TYPE).isNull(), UNTOUCHED)
+    outcome = (
+        F.when(F.col(_HELD).isNull(), F.when(is_delete(), UNMATCHED_DELETE).otherwise(INSERTED))
+        .when(F.col(CHANGE_TYPE).isNull(), UNTOUCHED)
         .when(~is_newer(), STALE)
         .when(is_delete(), DELETED)
-        .otherwise(UPDATED),
-    )
-    lacking = _unmatched(_packed(changes, key, payload), replica, key).withColumn(
-        OUTCOME, F.when(is_delete(), UNMATCHED_DELETE).otherwise(INSERTED)
+        .otherwise(UPDATED)
     )
-    return held.unionByName(lacking, allowMissingColumns=True)
+    return _matched(replica, changes, key).withColumn(OUTCOME, outcome).drop(_HELD)
 
 
 def outcome_counts() -> list[Column]:
@@ -195,10 +185,10 @@ def outcome_counts() -> list[Column]:
 
 def apply_outcomes(outcomes: DataFrame) -> DataFrame:
     """The merged replica, from :func:`merge_outcomes`."""
-    outcome = F.col(OUTCOME)
+    outcome, payload = F.col(OUTCOME), outcomes.schema[_NEW].dataType.names
     return (
         outcomes.where(~outcome.isin(DELETED, UNMATCHED_DELETE))
-        .withColumns(_new_values(outcome.isin(INSERTED, UPDATED), _payload_of(outcomes)))
+        .withColumns(_new_values(outcome.isin(INSERTED, UPDATED), payload))
         .drop(OUTCOME, _NEW, CHANGE_TYPE, VERSION)
     )
 
@@ -227,16 +217,11 @@ def resulting_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataF
     )
 
 
-def _packed(changes: DataFrame, key: Key, payload: list[str]) -> DataFrame:
-    return changes.select(*key.columns, F.struct(*payload).alias(_NEW), CHANGE_TYPE, VERSION)
-
-
-def _payload_of(matched: DataFrame) -> list[str]:
-    return matched.schema[_NEW].dataType.names
-
-
-def _with_change(replica: DataFrame, changes: DataFrame, key: Key, payload: list[str]) -> DataFrame:
-    return salted_join(replica, _packed(changes, key, payload), key.columns, "left")
+def _matched(replica: DataFrame, changes: DataFrame, key: Key, how: str = "full") -> DataFrame:
+    """Replica rows, marked ``_held``, beside their key's change, whose payload is ``_new``."""
+    new = F.struct(*key.payload(replica)).alias(_NEW)
+    packed = changes.select(*key.columns, new, CHANGE_TYPE, VERSION)
+    return salted_join(replica.withColumn(_HELD, F.lit(True)), packed, key.columns, how)
 
 
 def _new_values(condition: Column, payload: list[str]) -> dict[str, Column]:
@@ -248,9 +233,6 @@ def _keys(rows: DataFrame, key: Key) -> DataFrame:
     return rows.select(*key.columns).distinct()
 
 
-def _unmatched(changes: DataFrame, replica: DataFrame, key: Key) -> DataFrame:
-    return join_on_key(changes, _keys(replica, key), key.columns, "left_anti")
-
-
 def _as_rows_of(replica: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes.withColumn(ROW_VERSION, F.col(VERSION)).select(*replica.columns)
+    writes = changes.where(~is_delete()).withColumn(ROW_VERSION, F.col(VERSION))
+    return writes.select(*replica.columns)

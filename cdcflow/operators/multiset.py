@@ -29,6 +29,13 @@ def undoing_changes(feed: DataFrame) -> DataFrame:
     return repeat_rows(net_copies(feed).withColumns(opposite))
 
 
+def correcting_changes(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The inserts and deletes that make a replay of ``feed`` come out as ``snapshot``."""
+    columns = data_columns(feed)
+    taken_away = snapshot.select(*columns, F.lit(DELETE).alias(FEED_TYPE))
+    return undoing_changes(feed.select(*columns, FEED_TYPE).union(taken_away))
+
+
 def repeat_rows(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its ``_copies`` says, and not at all unless that is positive.
 

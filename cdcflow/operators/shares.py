@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import is_delete, winning_change
 from cdcflow.functions.compare import comparable
+from cdcflow.operators.compaction import live_rows
 from cdcflow.operators.feed import effective_changes
 from cdcflow.operators.grouping import group_by_key
 from cdcflow.operators.joins import broadcast_if_small
@@ -18,6 +19,7 @@ from cdcflow.schema import (
     CHANGE_TYPE,
     DELETE,
     FEED_TIME,
+    FEED_TYPE,
     FEED_VERSION,
     INSERT,
     ROW_VERSION,
@@ -40,6 +42,21 @@ def with_full_names(catalog: DataFrame) -> DataFrame:
     )
 
 
+def table_listing(grants: DataFrame, catalog: DataFrame, feed: DataFrame, key: Key) -> DataFrame:
+    """What each recipient may read, with the ``current_rows`` that a full refresh would fetch."""
+    sizes = (
+        live_rows(feed.select(*key.columns, *key.tiebreak, FEED_TYPE, FEED_VERSION), key)
+        .groupBy(TABLE_ID)
+        .agg(F.count("*").alias("current_rows"))
+    )
+    return (
+        granted_tables(grants, catalog)
+        .join(sizes, TABLE_ID, "left")
+        .fillna(0, ["current_rows"])
+        .select("recipient_name", "full_name", TABLE_ID, "with_feed", "current_rows")
+    )
+
+
 def table_marks(replicas: DataFrame) -> DataFrame:
     """The high-water ``mark`` of each table that has replica rows; 0 if none has a version."""
     return replicas.groupBy(TABLE_ID).agg(F.coalesce(F.max(ROW_VERSION), F.lit(0)).alias("mark"))
@@ -63,7 +80,7 @@ def table_positions(feed: DataFrame, replicas: DataFrame) -> DataFrame:
 
 
 def changes_from_marks(feed: DataFrame, marks: Mapping[int, int]) -> DataFrame:
-    """The feed rows of a few tables, each from its own mark on, as a filter that reaches the scan."""
+    """A few tables' feed rows, each from its own mark on, by a filter that reaches the scan."""
     wanted = [
         (F.col(TABLE_ID) == table_id) & (F.col(FEED_VERSION) >= mark)
         for table_id, mark in marks.items()

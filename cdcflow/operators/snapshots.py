@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import change_images
 from cdcflow.functions.compare import differs
+from cdcflow.functions.ranking import best_row
 from cdcflow.operators.grouping import group_by_key
 from cdcflow.schema import FEED_TYPE, FEED_VERSION, SNAPSHOT_VERSION, Key, data_columns
 from cdcflow.sources.frames import local_frame
@@ -32,7 +33,7 @@ def one_row_per_key(rows: DataFrame, key: Key) -> DataFrame:
     others = [name for name in rows.columns if name not in key.columns]
     return (
         group_by_key(rows, key.columns)
-        .agg(_best_row(key, others).alias("_row"))
+        .agg(best_row(others, key.tiebreak).alias("_row"))
         .select(*key.columns, "_row.*")
         .select(*rows.columns)
     )
@@ -63,8 +64,8 @@ def capture_changes(
         local_frame(snapshots.sparkSession, roles, role_columns), SNAPSHOT_VERSION
     )
     states = group_by_key(placed, [*key.columns, FEED_VERSION]).agg(
-        _best_row(key, payload, ~is_after).alias("_before"),
-        _best_row(key, payload, is_after).alias("_after"),
+        best_row(payload, key.tiebreak, ~is_after).alias("_before"),
+        best_row(payload, key.tiebreak, is_after).alias("_after"),
     )
     return _feed_rows(states, key).select(*data_columns(snapshots), FEED_TYPE, FEED_VERSION)
 
@@ -86,13 +87,6 @@ def upserts_as_changes(table: DataFrame, upserts: DataFrame, key: Key) -> DataFr
     return _feed_rows(states, key).select(*data_columns(table), FEED_TYPE, FEED_VERSION)
 
 
-def _best_row(key: Key, columns: Sequence[str], among: Column | None = None) -> Column:
-    precedence = F.struct(*key.tiebreak) if key.tiebreak else F.lit(0)
-    if among is not None:
-        precedence = F.when(among, precedence)
-    return F.max_by(F.struct(*columns), precedence)
-
-
 def _feed_rows(states: DataFrame, key: Key) -> DataFrame:
     before, after = F.col("_before"), F.col("_after")
     images = change_images(before, after, differs(before, after, states.schema["_after"].dataType))

@@ -104,12 +104,12 @@ class JoinedView:
         return rows
 
     def _affected(self, fact_changes: DataFrame, lookup_changes: DataFrame) -> DataFrame:
-        causes = [fact_changes.select(*self.fact_key.columns)]
-        causes += [lookup_changes.select(F.col(self._lookup_column).alias(c)) for c in self.via]
+        changed_lookups = lookup_changes.select(self._lookup_column).distinct()
+        causes = [fact_changes.select(*self.fact_key.columns).distinct()]
+        causes += [changed_lookups.toDF(column) for column in self.via]
         facts, flags = self._facts.read(), [f"_cause_{n}" for n in range(len(causes))]
-        for changed, flag in zip(causes, flags):
-            marked = changed.distinct().withColumn(flag, F.lit(True))
-            facts = join_on_key(facts, marked, changed.columns, "left")
+        for keys, flag in zip(causes, flags):
+            facts = join_on_key(facts, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
         return facts.where(F.coalesce(*flags)).drop(*flags)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcflow.errors import ConcurrentChangeError
 from cdcflow.functions.changes import utc_now
-from cdcflow.operators.multiset import undoing_changes
+from cdcflow.operators.multiset import correcting_changes, undoing_changes
 from cdcflow.operators.retention import collapse_history, purge_deleted_keys
 from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import FEED_TIME, FEED_VERSION, Key
@@ -15,7 +17,7 @@ from cdcflow.sources.feeds import StoredFeed, parts_between
 from cdcflow.sources.files import Files, Usage
 from cdcflow.sources.tables import Generation, Part
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 def file_usage(feed: StoredFeed, generation: Generation) -> dict[Part, Usage]:
@@ -52,7 +54,7 @@ def compact_files(feed: StoredFeed, target_bytes: int = TARGET_FILE_BYTES) -> in
 
 
 def apply_retention(feed: StoredFeed, key: Key, cutoff: int) -> None:
-    """Collapse the commits up to ``cutoff`` to one row per live key; later folders stay as they are.
+    """Collapse the commits up to ``cutoff`` to one row per live key, sparing later folders.
 
     The deletes among them are gone afterwards, so the cutoff is recorded, and syncs refuse
     replicas that are behind it.
@@ -78,16 +80,37 @@ def restore_version(feed: StoredFeed, version: int) -> int:
     """Append one commit that undoes all those after ``version``, and return its number."""
     check_retention(feed, version)
     head = feed.head() or 0
-    undo = undoing_changes(feed.read(version + 1, head)).withColumns(
-        {FEED_VERSION: F.lit(head + 1).cast("long"), FEED_TIME: utc_now()}
-    )
-    if not feed.commit(undo, through=head + 1):
-        return restore_version(feed, version)
+    return _commit_after(feed, head, undoing_changes(feed.read(version + 1, head)))
+
+
+def correct_from_snapshot(feed: StoredFeed, snapshot: DataFrame, version: int) -> int:
+    """Append one commit that makes up for rows lost or repeated up to a trusted snapshot.
+
+    Replaying the feed as a bag of rows then gives the snapshot plus the commits after
+    ``version``. Earlier corrections are taken into account, so a repeat commits no rows. Returns
+    the commit's number. It is for consumers that count rows; one that keeps the newest change
+    per key would take a correction for news.
+    """
+    head, earlier = feed.head() or 0, feed.note("corrections", [])
+    if version > head or any(corrected > version for corrected, _ in earlier):
+        raise ValueError(f"snapshot {version} is beyond the feed or older than its last correction")
+    replayed = feed.read(end=version)
+    for _, commit in earlier:
+        if commit > version:
+            replayed = replayed.union(feed.read(commit, commit))
+    changes = correcting_changes(replayed, snapshot)
+    return _commit_after(feed, head, changes, corrections=[*earlier, [version, head + 1]])
+
+
+def _commit_after(feed: StoredFeed, head: int, changes: DataFrame, **notes: object) -> int:
+    stamp = {FEED_VERSION: F.lit(head + 1).cast("long"), FEED_TIME: utc_now()}
+    if not feed.commit(changes.withColumns(stamp), through=head + 1, **notes):
+        raise ConcurrentChangeError(f"another job committed to {feed.path}; run this one again")
     return head + 1
 
 
 def _shortened(feed: StoredFeed, seen: Generation, cutoff: int) -> dict[str, int | None]:
-    """The notes of a feed that loses rows: its cutoff, and a head that no longer depends on rows."""
+    """The notes of a feed that loses rows: its cutoff, and a head that outlasts its rows."""
     head = feed.head()
     notes = {"rebuild_below": max(min(cutoff, head or 0), seen.notes.get("rebuild_below") or 0)}
     if seen.notes.get("head") is None:

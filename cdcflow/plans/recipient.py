@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cdcflow.audits.replicas import compare_checksums, range_checksums
 from cdcflow.errors import RebuildRequiredError
-from cdcflow.operators.compaction import compact_changes, dedupe_replica, final_changes
-from cdcflow.operators.feed import high_water_mark, normalize_change_type
-from cdcflow.operators.merge import merge_unguarded, merge_with_tombstones
+from cdcflow.operators.compaction import (
+    compact_changes,
+    dedupe_replica,
+    earliest_change_per_key,
+    final_changes,
+)
+from cdcflow.operators.feed import high_water_mark, normalize_change_type, normalize_changes
+from cdcflow.operators.joins import salted_join
+from cdcflow.operators.merge import merge_literally, merge_unguarded, merge_with_tombstones
 from cdcflow.operators.snapshots import one_row_per_key
 from cdcflow.plans.merges import merge_into
 from cdcflow.schema import (
@@ -27,6 +34,7 @@ from cdcflow.schema import (
     replica_schema,
 )
 from cdcflow.sources.feeds import StoredFeed
+from cdcflow.sources.scratch import materialize
 from cdcflow.sources.tables import StoredTable
 
 CHANGES_VIEW = "replica_changes"
@@ -74,6 +82,26 @@ def full_refresh(published: DataFrame, copy: StoredTable) -> None:
     copy.overwrite(published)
 
 
+def refresh_ranges(
+    published: DataFrame, published_checksums: DataFrame, copy: StoredTable, key_range: Column
+) -> int:
+    """Refresh only the key ranges whose checksums differ, and return how many those are.
+
+    The sender computes ``published_checksums`` once for all recipients, with the same
+    ``key_range``. If they all match, the snapshot is not read and the copy is not written.
+    """
+    held = copy.read()
+    compared = compare_checksums(published_checksums, range_checksums(held, key_range))
+    stale = materialize(compared.where(~F.col("in_sync")).select("key_range"), "ranges")
+    if ranges := stale.count():
+        kept, fetched = (
+            salted_join(rows.withColumn("key_range", key_range), stale, ["key_range"], how)
+            for rows, how in ((held, "left_anti"), (published, "left_semi"))
+        )
+        copy.overwrite(kept.unionByName(fetched).drop("key_range"))
+    return ranges
+
+
 def incremental_sync(
     feed: StoredFeed, replica: StoredTable, key: Key, view: str | None = CHANGES_VIEW
 ) -> SyncReport:
@@ -102,6 +130,19 @@ def unguarded_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncRepo
     return report
 
 
+def oldest_first_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncReport:
+    """Merge each key's *oldest* changes since the mark, with plain SQL ``MERGE`` semantics.
+
+    This is what a hand-written sync does if it ranks by ascending version. It is right only
+    while each key changes once between syncs, and is here to reproduce replicas built that way.
+    """
+    report, backlog = _backlog(feed, replica)
+    changes = earliest_change_per_key(normalize_changes(backlog), key)
+    staged = materialize(changes, "changes")
+    merge_into(replica, staged, key, merge_literally, synced_through=report.head)
+    return report
+
+
 def soft_delete_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncReport:
     """Sync, keeping deleted keys as rows flagged ``is_deleted``. The first run adds that column."""
     report, backlog = _backlog(feed, replica)

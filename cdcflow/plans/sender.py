@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from cdcflow.operators.history import filtered_changes
 from cdcflow.operators.joins import join_on_key
 from cdcflow.operators.snapshots import capture_changes, upserts_as_changes
 from cdcflow.plans.merges import merge_into
-from cdcflow.plans.recipient import check_retention
+from cdcflow.plans.recipient import check_retention, incremental_sync
 from cdcflow.schema import (
     FEED_TIME,
     FEED_VERSION,
@@ -24,7 +26,7 @@ from cdcflow.schema import (
     feed_schema,
 )
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.landing import parse_lines, read_csv
+from cdcflow.sources.landing import FILE_ID, file_id, parse_lines, read_csv
 from cdcflow.sources.ledger import UploadLedger, entries_frame
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.tables import StoredTable
@@ -73,11 +75,11 @@ def publish_upserts(
     pending = UploadLedger(feed).pending(landing)
     if not pending:
         return
-    commits = entries_frame(table.spark, pending)
+    commits = entries_frame(table.spark, pending).drop("file_path")
     upserts = (
         read_csv(table.spark, [entry.location for entry in pending], schema)
-        .select("*", "_metadata.file_path")
-        .join(commits, "file_path")
+        .select("*", file_id())
+        .join(commits, FILE_ID)
         .select(*schema.names, FEED_VERSION)
     )
     times = commits.select(FEED_VERSION, FEED_TIME).distinct()
@@ -118,6 +120,16 @@ def publish_new_commits(feed: StoredFeed, publication: Publication) -> bool:
     return head is not None and shared.commit(feed.read(published, head), through=head)
 
 
+def replicate_in_stages(
+    changes: DataFrame, stages: Sequence[int], feed: StoredFeed, replica: StoredTable, key: Key
+) -> None:
+    """Commit raw ``changes`` to a feed up to each version in ``stages``, syncing after each."""
+    feed.create(changes.schema)
+    for version in stages:
+        feed.commit(changes, through=version)
+        incremental_sync(feed, replica, key)
+
+
 def publish_filtered(feed: DataFrame, key: Key, visible: Column, shared: StoredTable) -> None:
     """Store the changes for a recipient who may only see the rows for which ``visible`` holds."""
     shared.overwrite(filtered_changes(feed, key, visible))

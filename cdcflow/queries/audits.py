@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcflow.audits import feeds, keys, replicas
 from cdcflow.operators.feed import high_water_mark
 from cdcflow.operators.snapshots import newest_snapshot
-from cdcflow.queries.sql import NEWEST_SNAPSHOT, REPLICA_MARK, SIGNED_FEED
+from cdcflow.queries.sql import REPLICA_MARK, SIGNED_FEED
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import ORIGIN_KEY, ROUTE_KEY
 from cdcflow.session import run_together

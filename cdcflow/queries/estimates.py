@@ -22,7 +22,7 @@ def approx_hot_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each start version, the changes that a sync reads and about how many origins it touches."""
+    """For each start version, the changes that a sync reads and about how many origins."""
     backlog = sketches.sync_backlog(read_table(spark, data_dir, "change_feed"), ORIGIN_KEY)
     return backlog.withColumnRenamed("approx_keys", "approx_origins")
 

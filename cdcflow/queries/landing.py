@@ -23,6 +23,7 @@ from cdcflow.sources.publication import Publication
 from cdcflow.sources.replay import Arrivals, replay_landing
 from cdcflow.streaming.ingest import Ingest, start_folders
 from cdcflow.streaming.live import LiveRun, Poller
+from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
 BATCHES = 4
 
@@ -125,17 +126,17 @@ def files_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_publish_and_poll(
-    spark: SparkSession, data_dir: str, trigger_seconds: float = 1.0
+    spark: SparkSession, data_dir: str, trigger_seconds: float = TRIGGER_SECONDS
 ) -> DataFrame:
     """How stale each poll leaves two recipients while the sender's stream is running.
 
-    One polls four times per trigger and the other every other trigger. The clock runs thirty
-    times faster than the sender's usual 30-second trigger; pass 30 to run in real time.
+    The stream takes half of the files at once and the rest on its next trigger, up to 30 seconds
+    later. Meanwhile one recipient polls every 2 seconds and the other every 5.
     """
     work = Workspace(spark, data_dir)
-    arrivals, ingest = _ingest(work)
+    arrivals, ingest = _ingest(work, batches=2)
     arrivals.all_at_once()
-    pauses = {"frequent_poller": trigger_seconds / 4, "occasional_poller": trigger_seconds * 2}
+    pauses = {"frequent_poller": trigger_seconds / 15, "occasional_poller": trigger_seconds / 6}
     pollers = {name: Poller(work.new_table(name), pause) for name, pause in pauses.items()}
     sender = replace(ingest, trigger_seconds=trigger_seconds)
     return LiveRun(sender, work.new_feed(), ORIGIN_KEY).until_current(pollers)

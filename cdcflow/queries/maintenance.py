@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.compare import rows_checksum
+from cdcflow.operators.feed import greatest_value
+from cdcflow.operators.snapshots import snapshot_at
 from cdcflow.plans import maintenance
 from cdcflow.queries.sql import ORIGIN_PRECEDENCE, SIGNED_FEED, origin_winners
 from cdcflow.queries.workspace import Workspace
-from cdcflow.schema import FEED_TIME, FEED_VERSION, ORIGIN_KEY
+from cdcflow.schema import FEED_TIME, FEED_VERSION, ORIGIN_KEY, SNAPSHOT_VERSION
 from cdcflow.sources.feeds import StoredFeed
 
 RETENTION_CUTOFF = 90
@@ -61,6 +63,34 @@ def restore_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read(start=maintenance.restore_version(feed, RESTORED_VERSION)).drop(FEED_TIME)
 
 
+CORRECTING_COMMIT_SQL = f"""
+WITH head AS (SELECT coalesce(max(_commit_version), 0) AS version FROM change_feed),
+trusted AS (
+    SELECT coalesce(max(snapshot_version), -1) AS version FROM source_snapshots
+    WHERE snapshot_version <= (SELECT version FROM head)),
+shortfall AS (
+    SELECT origin, amount, 1 AS copies FROM source_snapshots
+    WHERE snapshot_version = (SELECT version FROM trusted)
+    UNION ALL
+    SELECT origin, amount, -sign FROM {SIGNED_FEED}
+    WHERE _commit_version <= (SELECT version FROM trusted))
+SELECT origin, amount, if(net > 0, 'insert', 'delete') AS _change_type,
+       (SELECT version + 1 FROM head) AS _commit_version
+FROM (
+    SELECT origin, amount, sum(copies) AS net, unnest(range(CAST(abs(sum(copies)) AS BIGINT)))
+    FROM shortfall GROUP BY origin, amount)"""
+
+
+def feed_correcting_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commit that makes up for the rows that the feed lost or repeated before its snapshot."""
+    work = Workspace(spark, data_dir)
+    feed = work.change_feed()
+    snapshots = work.read("source_snapshots").where(F.col(SNAPSHOT_VERSION) <= (feed.head() or 0))
+    version = greatest_value(snapshots, SNAPSHOT_VERSION, default=-1)
+    commit = maintenance.correct_from_snapshot(feed, snapshot_at(snapshots, version), version)
+    return feed.read(start=commit).drop(FEED_TIME)
+
+
 def compact_streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's files, rows and checksum ``before`` and ``after`` its small files are packed.
 

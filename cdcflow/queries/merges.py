@@ -8,7 +8,7 @@ from cdcflow.operators import merge
 from cdcflow.operators.compaction import latest_change_per_key
 from cdcflow.plans.merges import Merge, merge_and_relay, merge_batch, merge_rejecting_ambiguous
 from cdcflow.queries.feeds import LATEST_STAGED_CHANGES_SQL
-from cdcflow.queries.sql import IS_NEWER, merged_replica
+from cdcflow.queries.sql import IS_NEWER, literally_merged_replica, merged_replica
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import FEED_TIME, FEED_VERSION, ORIGIN_KEY, TIME
 
@@ -68,19 +68,7 @@ def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_merge(spark, data_dir, merge.delete_by_key)
 
 
-LITERAL_MERGE_SQL = """
-WITH single AS (
-    SELECT * FROM staged_changes QUALIFY count(*) OVER (PARTITION BY origin) = 1)
-SELECT r.origin,
-       if(c.change_type = 'update', c.amount, r.amount) AS amount,
-       if(c.change_type = 'update', c.commit_version, r.latest_version) AS latest_version
-FROM sync_replica r
-LEFT JOIN single c ON r.origin = c.origin AND r.latest_version < c.commit_version
-WHERE c.change_type IS DISTINCT FROM 'delete'
-UNION ALL
-SELECT origin, amount, commit_version
-FROM staged_changes c ANTI JOIN sync_replica r ON r.origin = c.origin
-WHERE change_type <> 'delete'"""
+LITERAL_MERGE_SQL = f"SELECT * FROM {literally_merged_replica('staged_changes')}"
 
 
 def merge_changes_literal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.audits.replicas import range_checksums
 from cdcflow.functions.changes import exact_amount
 from cdcflow.operators.compaction import live_rows_following_keys
 from cdcflow.operators.feed import greatest_value
@@ -14,12 +15,14 @@ from cdcflow.operators.multiset import replay_without_key
 from cdcflow.operators.snapshots import newest_snapshot, snapshot_at
 from cdcflow.plans import recipient
 from cdcflow.plans.catch_up import catch_up
+from cdcflow.queries.feeds import NORMALIZED_CHANGES_SQL
 from cdcflow.queries.sql import (
     IS_NEWER,
     NEWEST_SNAPSHOT,
     ORIGIN_PRECEDENCE,
     REPLICA_MARK,
     SIGNED_FEED,
+    literally_merged_replica,
     live_origins,
     merged_replica,
     origin_winners,
@@ -40,6 +43,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.read()
 
 
+def refresh_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full copy after refetching just the ranges of origins whose checksums were off."""
+    work = Workspace(spark, data_dir)
+    snapshot = newest_snapshot(work.read("source_snapshots"))
+    copy, key_range = work.table_from("refresh_replica"), F.substring("origin", 1, 2)
+    recipient.refresh_ranges(snapshot, range_checksums(snapshot, key_range), copy, key_range)
+    return copy.read()
+
+
 SYNCED_REPLICA_SQL = f"SELECT * FROM {merged_replica(_BACKLOG)}"
 
 
@@ -65,6 +77,19 @@ def incremental_sync_unguarded(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read()
 
 
+OLDEST_FIRST_REPLICA_SQL = "SELECT * FROM " + literally_merged_replica(f"""(
+    SELECT * FROM ({NORMALIZED_CHANGES_SQL}) WHERE commit_version >= {REPLICA_MARK}
+    QUALIFY rank() OVER (PARTITION BY origin ORDER BY commit_version) = 1)""")
+
+
+def incremental_sync_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica that an ascending rank and a plain SQL merge make of the same backlog."""
+    work = Workspace(spark, data_dir)
+    replica = work.table_from("sync_replica")
+    recipient.oldest_first_sync(work.change_feed(), replica, ORIGIN_KEY)
+    return replica.read()
+
+
 REPLICA_WITH_TOMBSTONES_SQL = f"""
 WITH backlog AS {_BACKLOG}
 SELECT r.origin,

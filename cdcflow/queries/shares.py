@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.operators.shares import sync_lag
+from cdcflow.operators.shares import sync_lag, table_listing
 from cdcflow.plans import shares
 from cdcflow.plans.derived import JoinedView
 from cdcflow.queries.sql import live_origins, route_winners
@@ -34,6 +34,20 @@ UNION ALL BY NAME
 SELECT * FROM route_replica r ANTI JOIN winners w ON {_SAME_ROUTE} AND {newer}"""
 
 
+TABLE_LISTING_SQL = f"""
+SELECT recipient_name, concat_ws('.', share_name, schema_name, table_name) AS full_name,
+       table_id, with_feed,
+       (SELECT count(*) FROM {route_winners()} w
+        WHERE w.table_id = t.table_id AND _change_type <> 'delete') AS current_rows
+FROM share_grants JOIN share_tables t USING (share_name)"""
+
+
+def share_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each recipient may read, by share, schema and name, with their sizes."""
+    tables = map(Workspace(spark, data_dir).read, ("share_grants", "share_tables", "route_feed"))
+    return table_listing(*tables, ROUTE_KEY)
+
+
 RECIPIENT_REPLICAS_SQL = _synced_routes(
     _VALUES,
     tables=f"""table_id IN (

@@ -64,3 +64,19 @@ def merged_replica(
     WHERE CASE WHEN c.change_type IS NULL THEN TRUE
                WHEN r.held THEN NOT ({delete})
                ELSE {insert} END)"""
+
+
+def literally_merged_replica(batch: str) -> str:
+    """The incremental replica after a three-clause merge of a batch, less its ambiguous matches."""
+    return f"""(
+    WITH single AS (SELECT * FROM {batch} QUALIFY count(*) OVER (PARTITION BY origin) = 1)
+    SELECT r.origin,
+           if(c.change_type = 'update', c.amount, r.amount) AS amount,
+           if(c.change_type = 'update', c.commit_version, r.latest_version) AS latest_version
+    FROM sync_replica r
+    LEFT JOIN single c ON r.origin = c.origin AND r.latest_version < c.commit_version
+    WHERE c.change_type IS DISTINCT FROM 'delete'
+    UNION ALL
+    SELECT origin, amount, commit_version
+    FROM {batch} c ANTI JOIN sync_replica r ON r.origin = c.origin
+    WHERE change_type <> 'delete')"""

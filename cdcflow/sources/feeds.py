@@ -41,7 +41,15 @@ class StoredFeed(StoredTable):
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         super().overwrite(rows, **{"head": None, **notes})
 
-    def commit(self, rows: DataFrame, through: int, *, skip_empty: bool = False) -> bool:
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows of any version, such as late ones. Unlike a commit, a retry adds them again."""
+        seen = self.current()
+        heads = {self._head(seen), greatest_value(rows, FEED_VERSION)} - {None}
+        self.replace(seen, (), rows, head=max(heads, default=None), **notes)
+
+    def commit(
+        self, rows: DataFrame, through: int, *, skip_empty: bool = False, **notes: Any
+    ) -> bool:
         """Append the commits in ``rows`` that follow the head, up to version ``through``.
 
         Versions that the feed already has are passed over, so a retry repeats nothing. With
@@ -56,7 +64,7 @@ class StoredFeed(StoredTable):
         parts = [_clipped(part, start, through) for part in self.write(fresh)]
         if skip_empty and not parts:
             return False
-        self.switch(seen, add=parts, head=through)
+        self.switch(seen, add=parts, head=through, **notes)
         return True
 
     def write(self, rows: DataFrame) -> list[Part]:

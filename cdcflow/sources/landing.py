@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cdcflow.functions.text import typed_field
 
+FILE_ID = "landing_file_id"
+
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 CSV_FILES = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
@@ -51,14 +53,20 @@ def stream_parquet(
     return reader.parquet(inbox)
 
 
+def file_id() -> Column:
+    """A 64-bit hash of the path of a row's file, which is cheaper to carry than the path."""
+    return F.xxhash64("_metadata.file_path").alias(FILE_ID)
+
+
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Each landed file's ``file_path``, ``upload`` and ``modified_ms``. No file is opened."""
+    """Each landed file's ``file_path``, id, ``upload`` and ``modified_ms``. No file is opened."""
     path = F.col("_metadata.file_path")
     return (
         spark.read.format("binaryFile")
         .load(landing, recursiveFileLookup=True)
         .select(
             path.alias("file_path"),
+            file_id(),
             F.regexp_replace(path, r"(?<=\.csv)/part-[^/]*\z", "").alias("upload"),
             F.unix_millis("modificationTime").alias("modified_ms"),
         )
@@ -110,9 +118,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     verdict = F.when(fields["_malformed"].isNotNull(), "field_count")
     for name in schema.names:
         verdict = verdict.when((fields[name] != "") & F.col(name).isNull(), f"bad_{name}")
+    # Behind a generator the line is parsed once, not again for every use in a later filter.
+    parsed_once = F.explode(F.array(F.from_csv("line_text", layout.toDDL(), options)))
     return (
         lines.where(is_data_line())
-        .withColumn("_fields", F.from_csv("line_text", layout.toDDL(), options))
+        .withColumn("_fields", parsed_once)
         .withColumns(values)
         .withColumn("verdict", verdict.otherwise("ok"))
         .drop("_fields")

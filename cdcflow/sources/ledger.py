@@ -15,10 +15,10 @@ from cdcflow.schema import FEED_TIME, FEED_VERSION
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import literal_path, plain_path
 from cdcflow.sources.frames import local_frame
-from cdcflow.sources.landing import list_files
+from cdcflow.sources.landing import FILE_ID, list_files
 from cdcflow.sources.tables import StoredTable
 
-LEDGER_COLUMNS = f"file_path string, {FEED_VERSION} long, {FEED_TIME} timestamp_ntz"
+LEDGER_COLUMNS = f"file_path string, {FILE_ID} long, {FEED_VERSION} long, {FEED_TIME} timestamp_ntz"
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -26,6 +26,7 @@ class Entry(NamedTuple):
     """A landed file with the number and time of its commit."""
 
     file_path: str
+    file_id: int
     version: int
     committed_at: datetime
 
@@ -57,12 +58,12 @@ class UploadLedger:
         version = F.col(FEED_VERSION)
         waiting = (
             list_files(self._table.spark, landing)
-            .join(self._table.read(), "file_path", "full")
+            .join(self._table.read(), ["file_path", FILE_ID], "full")
             .where(version.isNull() | (version > head))
             .collect()
         )
         numbered = [
-            Entry(row.file_path, row[FEED_VERSION], row[FEED_TIME])
+            Entry(row.file_path, row[FILE_ID], row[FEED_VERSION], row[FEED_TIME])
             for row in waiting
             if row[FEED_VERSION] is not None
         ]
@@ -83,12 +84,13 @@ class UploadLedger:
         for modified_ms, name in order:
             version, clock = version + 1, max(clock, modified_ms)
             committed_at = EPOCH + timedelta(milliseconds=clock)
-            entries += [Entry(row.file_path, version, committed_at) for row in uploads[name]]
+            for row in uploads[name]:
+                entries.append(Entry(row.file_path, row[FILE_ID], version, committed_at))
         rows = entries_frame(self._table.spark, entries).coalesce(1)
         self._table.replace(seen, (), rows, last_version=version, last_millis=clock)
         return entries
 
 
 def entries_frame(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
-    """Ledger entries as a DataFrame to join on ``file_path``."""
+    """Ledger entries as a DataFrame to join on the file id."""
     return local_frame(spark, entries, LEDGER_COLUMNS)

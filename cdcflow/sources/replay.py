@@ -16,7 +16,7 @@ from cdcflow.sources.frames import local_frame
 from cdcflow.sources.ledger import EPOCH
 from cdcflow.sources.scratch import work_folder
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)

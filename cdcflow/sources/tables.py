@@ -192,8 +192,7 @@ class StoredTable:
     def _write_split(self, rows: DataFrame, labels: Mapping[str, Column]) -> list[Part]:
         """Write one folder per combination of labels; all columns stay inside the files."""
         folder = self._new_folder()
-        encoded = {name: F.url_encode(label.cast("string")) for name, label in labels.items()}
-        rows.withColumns(encoded).write.partitionBy(*labels).parquet(folder)
+        rows.withColumns(dict(labels)).write.partitionBy(*labels).parquet(folder)
         paths = self.files.find(folder, "/".join(f"{name}=*" for name in labels))
         return [
             Part(path, tuple(map(_label_value, path.split("/")[-len(labels) :]))) for path in paths
@@ -271,7 +270,9 @@ class PartitionedTable(StoredTable):
         self.by = tuple(by)
 
     def write(self, rows: DataFrame) -> list[Part]:
-        return self._write_split(rows, {f"for_{name}": F.col(name) for name in self.by})
+        texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+        labels = {f"for_{n}": F.url_encode(n) if n in texts else F.col(n) for n in self.by}
+        return self._write_split(rows, labels)
 
     def read_partitions(self, seen: Generation, values: Iterable[object]) -> DataFrame:
         return self.read_parts(self.parts_of(seen, values), seen.schema)

@@ -34,7 +34,7 @@ def follow_into_logs(
     """
     change = key.per(FEED_TYPE, FEED_VERSION)
 
-    def append_new(batch: DataFrame, notes: Mapping[str, str]) -> None:
+    def append_new(batch: DataFrame, notes: Mapping[str, object]) -> None:
         seen = logs.current()
         fresh = one_row_per_key(batch, change)
         if seen.parts:

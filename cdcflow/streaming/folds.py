@@ -83,7 +83,7 @@ class FoldedTable:
         rows = self.table.read_parts(seen.parts, seen.schema)
         return self.fold.present(self.fold.combine(rows) if len(seen.parts) > 1 else rows)
 
-    def _absorb(self, batch: DataFrame, notes: Mapping[str, str]) -> None:
+    def _absorb(self, batch: DataFrame, notes: Mapping[str, object]) -> None:
         seen = self.table.current()
         base, *added = [self.table.files.size(part.path) for part in seen.parts] or [0]
         if base <= LARGE_FOLD_BYTES.get(self.table.spark) or sum(added) >= MAX_ADDED_SHARE * base:

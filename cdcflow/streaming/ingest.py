@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
 import threading
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cdcflow.errors import CheckpointMismatchError
 from cdcflow.schema import FEED_TYPE, INSERT, TRAFFIC_SCHEMA, feed_schema
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files
-from cdcflow.sources.landing import read_csv, stream_csv
+from cdcflow.sources.landing import FILE_ID, file_id, read_csv, stream_csv
 from cdcflow.sources.ledger import Entry, UploadLedger, entries_frame
 from cdcflow.sources.tables import Part, StoredTable
 from cdcflow.streaming.sinks import TRIGGER_SECONDS, files_by_partition, start_file_sink, watch
 
-FILE_ID = "from_file"
-
 
 @dataclass(frozen=True)
 class Ingest:
@@ -72,29 +69,30 @@ class Ingest:
 
         rows = stream_csv(spark, self.landing, self.schema, self.files_per_batch)
         rows = rows.withColumns({name: F.lit(text) for name, text in self.labels.items()})
-        file_id = [_file_id(F.col("_metadata.file_path"))] if by_file else []
-        rows = rows.select(*seen.schema.names, *file_id)
-        return start_file_sink(
-            rows, sink, checkpoint, self.trigger_seconds, FILE_ID if by_file else None
-        )
+        if by_file:
+            rows = rows.select(*seen.schema.names, file_id())
+            return start_file_sink(rows, sink, checkpoint, self.trigger_seconds, FILE_ID)
+        return start_file_sink(rows.to(seen.schema), sink, checkpoint, self.trigger_seconds)
 
     def _commit_ready(self, feed: StoredFeed, ledger: UploadLedger) -> None:
         spark = self.table.spark
         pending = ledger.pending(self.landing)
-        layout = self._table_schema().add(FILE_ID, StringType())
+        layout = self._table_schema().add(FILE_ID, LongType())
         taken = spark.read.schema(layout).parquet(self._sink())
         if ready := self._ready(pending, files_by_partition(taken)):
-            numbers = entries_frame(spark, ready).select("*", _file_id(F.col("file_path")))
-            rows = taken.where(F.col(FILE_ID).isin([_digest(entry.file_path) for entry in ready]))
-            inserts = rows.join(numbers, FILE_ID).withColumn(FEED_TYPE, F.lit(INSERT))
+            inserts = (
+                taken.where(F.col(FILE_ID).isin([entry.file_id for entry in ready]))
+                .join(entries_frame(spark, ready).drop("file_path"), FILE_ID)
+                .withColumn(FEED_TYPE, F.lit(INSERT))
+            )
             feed.commit(inserts, through=ready[-1].version)
 
-    def _ready(self, pending: Sequence[Entry], taken: Collection[str]) -> list[Entry]:
+    def _ready(self, pending: Sequence[Entry], taken: Collection[int]) -> list[Entry]:
         """The leading uploads whose files have all been taken in or have no rows to wait for."""
 
         def is_done(entry: Entry) -> bool:
             return (
-                _digest(entry.file_path) in taken
+                entry.file_id in taken
                 or read_csv(self.table.spark, entry.location, self.schema).isEmpty()
             )
 
@@ -112,7 +110,8 @@ class Ingest:
 
     def _sink(self) -> str:
         landing = Files(self.table.spark, self.landing).qualified(self.landing)
-        return f"{self.table.path}/data/stream-{_digest(self.table.current().identity + landing)}"
+        stream = uuid.uuid5(uuid.UUID(self.table.current().identity), landing)
+        return f"{self.table.path}/data/stream-{stream.hex}"
 
 
 def start_folders(
@@ -132,11 +131,3 @@ def start_folders(
             query.stop()
         raise
     return queries
-
-
-def _file_id(file_path: Column) -> Column:
-    return F.md5(file_path).alias(FILE_ID)
-
-
-def _digest(text: str) -> str:
-    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()

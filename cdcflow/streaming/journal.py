@@ -15,16 +15,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cdcflow.errors import CheckpointMismatchError
 from cdcflow.sources.files import Files, literal_path
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.sinks import files_by_partition, start_file_sink, watch
 
-BATCH = "from_batch"
+BATCH = "batch_time"
+# Batches are known by their start time. Noting several tolerates a clock that is set back.
+REMEMBERED_BATCHES = 256
 
-ApplyBatch = Callable[[DataFrame, Mapping[str, str]], None]
+ApplyBatch = Callable[[DataFrame, Mapping[str, object]], None]
 
 
 def apply_batches(
@@ -43,28 +45,22 @@ def apply_batches(
     spark = table.spark
     files = Files(spark, checkpoint)
     home = f"{files.qualified(checkpoint)}/{table.current().identity}"
-    if table.note("checkpoint", home) != home or (table.note("batch") and not files.exists(home)):
-        raise CheckpointMismatchError(f"{table.path} needs its checkpoint {table.note('checkpoint')}")
+    if (used := table.note("checkpoint")) and not (used == home and files.exists(home)):
+        raise CheckpointMismatchError(f"{table.path} can only be continued from {used}")
     journal = f"{home}/journal"
-    layout = StructType([*stream.schema, StructField(BATCH, StringType())])
-
-    def finished_batches() -> dict[str, list[str]]:
-        if not files.exists(journal):
-            return {}
-        return files_by_partition(spark.read.schema(layout).parquet(journal))
+    layout = StructType([*stream.schema, StructField(BATCH, LongType())])
 
     def apply_new_batches() -> None:
-        applied = table.note("batch", "")
-        for name, paths in sorted(finished_batches().items()):
-            if name > applied:
+        applied = table.note("batches", [])
+        oldest = applied[0] if len(applied) == REMEMBERED_BATCHES else 0
+        finished = files_by_partition(spark.read.schema(layout).parquet(journal))
+        for batch, paths in sorted(finished.items()):
+            if batch > oldest and batch not in applied:
+                applied = sorted([*applied, batch])[-REMEMBERED_BATCHES:]
                 rows = spark.read.schema(stream.schema).parquet(*map(literal_path, paths))
-                apply(rows, {"batch": name, "checkpoint": home})
+                apply(rows, {"batches": applied, "checkpoint": home})
 
-    # In a stream the current time is the batch's. The prefix keeps the names in order even if
-    # the clock is set back between two runs.
-    run = f"{len(finished_batches()):012d}"
-    name = F.format_string(f"{run}-%015d", F.unix_millis(F.current_timestamp()))
-    query = start_file_sink(
-        stream.withColumn(BATCH, name), journal, f"{home}/progress", trigger_seconds, BATCH
-    )
+    # In a stream the current time is the batch's, and is the same again if it is retried.
+    stamped = stream.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
+    query = start_file_sink(stamped, journal, f"{home}/progress", trigger_seconds, BATCH)
     watch(query, apply_new_batches, stop)

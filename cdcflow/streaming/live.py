@@ -1,4 +1,4 @@
-"""A sender and polling recipients at the same time, to see how stale a poll interval leaves them."""
+"""A sender and polling recipients at the same time, to see how stale polling leaves them."""
 
 from __future__ import annotations
 

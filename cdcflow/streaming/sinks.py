@@ -28,7 +28,7 @@ def start_file_sink(
     # With a fresh checkpoint the sink would take the first batches for retries and skip them.
     has_batches = Files(spark, folder).last_name(f"{folder}/_spark_metadata", "[0-9]*")
     if has_batches and not Files(spark, checkpoint).exists(checkpoint):
-        raise CheckpointMismatchError(f"{folder} has rows but {checkpoint} is gone; reset the table")
+        raise CheckpointMismatchError(f"{folder} has rows, but {checkpoint} is gone")
 
     writer = rows.writeStream.format("parquet").outputMode("append")
     if trigger_seconds is None:
@@ -38,11 +38,11 @@ def start_file_sink(
     return writer.start(folder, partitionBy=partition_by, checkpointLocation=checkpoint)
 
 
-def files_by_partition(written: DataFrame) -> dict[str, list[str]]:
-    """The files of a sink's finished batches by the value of its one partition column."""
+def files_by_partition(written: DataFrame) -> dict[int, list[str]]:
+    """The files of a sink's finished batches by the number in its one partition column."""
     partitions = defaultdict(list)
     for path in map(plain_path, written.inputFiles()):
-        partitions[path.split("/")[-2].partition("=")[2]].append(path)
+        partitions[int(path.split("/")[-2].partition("=")[2])].append(path)
     return dict(partitions)
 
 

@@ -25,8 +25,11 @@ def data_dir(request):
 
 
 def effective(data_dir):
-    rows = records(data_dir, "change_feed")
-    return [(r["origin"], r["_commit_version"]) for r in rows if r["_change_type"] not in (None, PRE)]
+    return [
+        (row["origin"], row["_commit_version"])
+        for row in records(data_dir, "change_feed")
+        if row["_change_type"] not in (None, PRE)
+    ]
 
 
 def source_and_copy(data_dir, group):
@@ -175,7 +178,7 @@ def test_change_likelihood_on_held_out_commits(spark, data_dir):
         assert area_under_curve(learned) >= area_under_curve(busy) - 0.03
 
 
-def test_later_commits_influence_no_score_and_the_model_can_be_reloaded(spark, small_data, tmp_path):
+def test_later_commits_influence_no_score_and_the_model_reloads(spark, small_data, tmp_path):
     feed, saved = read_table(spark, small_data, "change_feed"), StoredTable(spark, str(tmp_path))
     ChangeLikelihood.fit(feed, ORIGIN_KEY, 90).save(saved)
     known = feed.where("_commit_version <= 90")

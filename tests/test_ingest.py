@@ -224,7 +224,7 @@ def test_upserts_skip_published_files_and_keep_one_row_per_key(landing, table, f
 
 def test_polling_recipients_catch_up_with_a_live_sender(spark, awkward_data):
     uploads = len({row["file_path"] for row in records(awkward_data, "landing_lines")})
-    polls = live_publish_and_poll(spark, awkward_data).orderBy("poll_no").collect()
+    polls = live_publish_and_poll(spark, awkward_data, 3).orderBy("poll_no").collect()
     for name in ("frequent_poller", "occasional_poller"):
         own = [poll for poll in polls if poll.recipient_name == name]
         assert [poll.synced_version for poll in own] == sorted(poll.synced_version for poll in own)

@@ -63,7 +63,8 @@ def test_outcomes_and_resulting_changes_describe_the_guarded_merge(replica, chan
 
 def test_repeated_rows_are_judged_alone_and_null_is_a_key(spark):
     replica = replica_of(spark, [(None, 1, None), (None, 2, 3), (None, 2, 3), (None, 3, 9)])
-    merged = merge.merge_changes(replica, changes_of(spark, [(None, None, "update", 4)]), ORIGIN_KEY)
+    changes = changes_of(spark, [(None, None, "update", 4)])
+    merged = merge.merge_changes(replica, changes, ORIGIN_KEY)
     assert bag(merged) == bag([(None, None, 4)] * 3 + [(None, 3, 9)])
 
 

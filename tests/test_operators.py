@@ -22,7 +22,8 @@ def test_maps_compare_by_content_at_any_depth(spark):
         return local_frame(spark, [(n, [item]) for n, item in enumerate(maps)], columns)
 
     old = table({"counts": [("a", 1), ("b", 2)]}, {"counts": [("a", 1)]}, {"counts": []}, None)
-    new = table({"counts": [("b", 2), ("a", 1)]}, {"counts": [("a", None)]}, *[{"counts": None}] * 2)
+    no_map = {"counts": None}
+    new = table({"counts": [("b", 2), ("a", 1)]}, {"counts": [("a", None)]}, no_map, no_map)
     diff = diff_snapshots(old, new, Key(("id",)))
     assert bag(diff.select("id", "_change_type")) == bag(
         (number, image) for number in (1, 2, 3) for image in (PRE, POST)

@@ -42,8 +42,10 @@ CASES = [
     (feeds.high_water_mark, feeds.HIGH_WATER_MARK_SQL),
     (feeds.compact_changes, feeds.PENDING_CHANGES_SQL),
     (recipient.full_refresh, publishing.CURRENT_SNAPSHOT_SQL),
+    (recipient.refresh_changed_ranges, publishing.CURRENT_SNAPSHOT_SQL),
     (recipient.incremental_sync, recipient.SYNCED_REPLICA_SQL),
     (recipient.incremental_sync_unguarded, recipient.UNGUARDED_REPLICA_SQL),
+    (recipient.incremental_sync_oldest_first, recipient.OLDEST_FIRST_REPLICA_SQL),
     (recipient.soft_delete_sync, recipient.REPLICA_WITH_TOMBSTONES_SQL),
     (recipient.replica_rebuild, recipient.REBUILT_REPLICA_SQL),
     (recipient.recipient_setup_reset, recipient.REPLICA_STAGES_SQL),
@@ -70,9 +72,11 @@ CASES = [
     (maintenance.feed_retention_compact, maintenance.RETAINED_FEED_SQL),
     (maintenance.purge_deleted_origins, maintenance.PURGED_FEED_SQL),
     (maintenance.restore_to_version, maintenance.COMPENSATING_COMMIT_SQL),
+    (maintenance.feed_correcting_commit, maintenance.CORRECTING_COMMIT_SQL),
     (shares.share_sync_all_tables, shares.RECIPIENT_REPLICAS_SQL),
     (shares.sync_with_added_column, shares.WIDENED_REPLICAS_SQL),
     (shares.share_sync_lag, shares.SYNC_LAG_SQL),
+    (shares.share_table_listing, shares.TABLE_LISTING_SQL),
     (shares.source_reset_recovery, shares.REBUILT_TABLES_SQL),
     (shares.replica_repair_changes, shares.REPAIR_SET_SQL),
     (shares.recipient_fanout, shares.DELIVERED_ROWS_SQL),

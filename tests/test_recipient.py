@@ -1,7 +1,9 @@
 """The recipient's jobs across several runs, stops and resets."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cdcflow.audits.replicas import range_checksums
 from cdcflow.errors import RebuildRequiredError
 from cdcflow.plans import maintenance, recipient
 from cdcflow.plans.catch_up import catch_up
@@ -15,6 +17,7 @@ from tests.helpers import (
     bag,
     changes_of,
     commit,
+    failing,
     replica_of,
     stopped_before_switch,
     stored,
@@ -81,6 +84,16 @@ def test_a_stopped_refresh_leaves_the_old_copy(spark, replica):
     assert bag(replica) == bag([("a", 1), ("a", 1)])
 
 
+def test_only_ranges_with_other_checksums_are_refreshed(spark, replica):
+    replica.overwrite(table_of(spark, [("a1", 1), ("b1", 1), ("c1", 1), (None, 1)]))
+    source = table_of(spark, [("a1", 1), ("b1", 1), ("b1", 1), (None, 2)])
+    initial = F.substring("origin", 1, 1)
+    checksums = range_checksums(source, initial)
+    assert recipient.refresh_ranges(source, checksums, replica, initial) == 3
+    assert recipient.refresh_ranges(failing(source), checksums, replica, initial) == 0
+    assert bag(replica) == bag(source)
+
+
 def test_reset_works_on_nothing_and_drops_the_view(spark, feed, replica, tmp_path):
     copy = StoredTable(spark, str(tmp_path / "copy"))
     recipient.reset_replicas(replica, copy)
@@ -163,7 +176,9 @@ def test_a_relay_publishes_a_batch_once_even_if_stopped_halfway(spark, replica,
 
     assert merge_and_relay(replica, batch, ORIGIN_KEY, relay) is None
     assert bag(replica) == bag([("a", 5, 5), ("a", 2, 9)])
-    assert bag(relay) == bag([("a", 1, 1, PRE, 1), ("a", 5, 5, POST, 1), ("b", 1, None, "delete", 1)])
+    assert bag(relay) == bag(
+        [("a", 1, 1, PRE, 1), ("a", 5, 5, POST, 1), ("b", 1, None, "delete", 1)]
+    )
 
     later = changes_of(spark, [("c", 1, "insert", 7)])
     assert merge_and_relay(replica, later, ORIGIN_KEY, relay) == 2

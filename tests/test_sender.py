@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from cdcflow.errors import RebuildRequiredError
+from cdcflow.operators.multiset import replay_without_key
 from cdcflow.plans import maintenance, sender
 from cdcflow.queries.maintenance import compact_streamed_files
 from cdcflow.schema import ORIGIN_KEY
@@ -112,3 +113,13 @@ def test_a_restore_appends_one_commit_and_leaves_the_others(feed):
     assert bag(feed.read(7)) == bag([("key 5", 5, "delete", 7), ("key 6", 6, "delete", 7)])
     assert before < set(feed.read().inputFiles())
     assert not bag(feed.read(maintenance.restore_version(feed, 4)))
+
+
+def test_a_correction_makes_the_feed_agree_with_a_snapshot_once(spark, feed):
+    snapshot = [("key 1", 1), ("lost", None), ("lost", None)]
+    assert maintenance.correct_from_snapshot(feed, table_of(spark, snapshot), 2) == 7
+    assert maintenance.correct_from_snapshot(feed, table_of(spark, snapshot), 2) == 8
+    assert not bag(feed.read(8))
+    assert bag(replay_without_key(feed.read())) == bag(snapshot + [row[:2] for row in INSERTS[2:]])
+    with pytest.raises(ValueError, match="snapshot 1"):
+        maintenance.correct_from_snapshot(feed, table_of(spark, []), 1)

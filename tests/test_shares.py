@@ -29,7 +29,11 @@ def replicas(spark, work):
 
 @pytest.fixture
 def catalog(spark):
-    rows = [(1, "s", "air", "one", True), (1, "t", "air", "one", False), (2, "t", "sea", "two", True)]
+    rows = [
+        (1, "s", "air", "one", True),
+        (1, "t", "air", "one", False),
+        (2, "t", "sea", "two", True),
+    ]
     return local_frame(spark, rows, TABLES["share_tables"])
 
 
@@ -76,7 +80,7 @@ def test_repaired_replicas_need_no_further_repair(work, replicas):
     assert repairs.read().isEmpty()
 
 
-def test_a_delivery_has_a_folder_per_recipient_and_table_and_replaces_the_last(spark, work, catalog):
+def test_a_delivery_replaces_the_folders_per_recipient_and_table(spark, work, catalog):
     delivery, feed = shares.per_recipient(spark, work.path("delivery")), work.read("route_feed")
 
     def folders_after(*grants):
