@@ -32,6 +32,7 @@ from cdcflow.plans.derived import History
 from cdcflow.plans.merges import merge_batch
 from cdcflow.schema import ORIGIN_KEY, ROUTE_KEY, TRAFFIC_SCHEMA, Key
 from cdcflow.session import build_session
+from cdcflow.sources.deliveries import Deliveries
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.landing import read_lines, stream_parquet
 from cdcflow.sources.opening import open_feed, open_rows
@@ -82,7 +83,7 @@ OPTIONS = {
     "commits": {"help": "table of commit_version and commit_timestamp"},
     "grants": {"help": "table of recipient_name and share_name"},
     "catalog": {"help": "table of table_id, share_name, schema_name, table_name and with_feed"},
-    "destination": {"help": "path of the table to write"},
+    "destination": {"help": "path to write to"},
     "data": {"help": "folder with the traffic dataset's Parquet files"},
     "name": {"help": "name of the recipient, load or query"},
     "schema": {"help": "the table's columns (default: 'origin string, amount bigint')"},
@@ -265,7 +266,7 @@ def _sync_share(spark, name, grants, catalog, feed, replica, key=ROUTE_KEY):
 def _deliver(spark, grants, catalog, feed, destination, key=ROUTE_KEY):
     """Write each recipient the current rows of the tables that their grants cover."""
     inputs = [open_rows(spark, path) for path in (grants, catalog, feed)]
-    shares.deliver(*inputs, key, shares.per_recipient(spark, destination))
+    shares.deliver(*inputs, key, Deliveries(spark, destination))
 
 
 @command("history")
@@ -306,8 +307,9 @@ def _restore(spark, feed, version):
 
 @command("unused-files")
 def _unused_files(spark, table):
-    """List the data files that a stored table or feed no longer uses."""
-    return StoredTable(spark, table).unused_files()
+    """List the data files that a stored table, feed or publication no longer uses."""
+    publication = Publication(spark, table)
+    return (publication if publication.was_created() else StoredTable(spark, table)).unused_files()
 
 
 @command("audit-landing")

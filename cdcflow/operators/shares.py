@@ -22,6 +22,7 @@ from cdcflow.schema import (
     FEED_TYPE,
     FEED_VERSION,
     INSERT,
+    RECIPIENT,
     ROW_VERSION,
     TABLE_ID,
     UPDATE,
@@ -53,7 +54,7 @@ def table_listing(grants: DataFrame, catalog: DataFrame, feed: DataFrame, key: K
         granted_tables(grants, catalog)
         .join(sizes, TABLE_ID, "left")
         .fillna(0, ["current_rows"])
-        .select("recipient_name", "full_name", TABLE_ID, "with_feed", "current_rows")
+        .select(RECIPIENT, "full_name", TABLE_ID, "with_feed", "current_rows")
     )
 
 
@@ -181,5 +182,5 @@ def repair_changes(feed: DataFrame, replicas: DataFrame, key: Key) -> DataFrame:
 
 def rows_per_recipient(grants: DataFrame, catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Each table's ``rows`` once for every recipient whom some share gives that table."""
-    readers = granted_tables(grants, catalog).select("recipient_name", TABLE_ID).distinct()
-    return rows.join(broadcast_if_small(readers), TABLE_ID).select("recipient_name", *rows.columns)
+    readers = granted_tables(grants, catalog).select(RECIPIENT, TABLE_ID).distinct()
+    return rows.join(broadcast_if_small(readers), TABLE_ID).select(RECIPIENT, *rows.columns)

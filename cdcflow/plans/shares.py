@@ -21,7 +21,8 @@ from cdcflow.operators.shares import (
     table_positions,
 )
 from cdcflow.plans.merges import merge_into
-from cdcflow.schema import TABLE_ID, Key, replica_schema, table_schema
+from cdcflow.schema import RECIPIENT, TABLE_ID, Key, replica_schema, table_schema
+from cdcflow.sources.deliveries import Deliveries
 from cdcflow.sources.tables import PartitionedTable, StoredTable
 
 TABLES_PER_JOB = 64
@@ -34,14 +35,9 @@ def per_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, by=[TABLE_ID])
 
 
-def per_recipient(spark: SparkSession, path: str) -> PartitionedTable:
-    """A stored table with one folder for each recipient and shared table."""
-    return PartitionedTable(spark, path, by=["recipient_name", TABLE_ID])
-
-
 def list_tables(recipient: str, grants: DataFrame, catalog: DataFrame) -> DataFrame:
     """The shares, schemas and tables that a recipient may read, and whether with their feed."""
-    return granted_tables(grants.where(F.col("recipient_name") == recipient), catalog).select(
+    return granted_tables(grants.where(F.col(RECIPIENT) == recipient), catalog).select(
         "share_name", "schema_name", "table_name", "full_name", TABLE_ID, "with_feed"
     )
 
@@ -129,16 +125,16 @@ def repair_replicas(
 
 
 def deliver(
-    grants: DataFrame, catalog: DataFrame, feed: DataFrame, key: Key, delivery: PartitionedTable
+    grants: DataFrame, catalog: DataFrame, feed: DataFrame, key: Key, deliveries: Deliveries
 ) -> None:
-    """Replace ``delivery`` with the current rows of each recipient's tables.
+    """Replace ``deliveries`` with the current rows of each recipient's tables.
 
     A table's rows are worked out once, however many recipients it has, and not at all if none.
     """
     granted = broadcast_if_small(granted_tables(grants, catalog).select(TABLE_ID).distinct())
     current = live_rows(feed.join(granted, TABLE_ID, "left_semi"), key)
     rows = current.select(*table_schema(feed.schema).names)
-    delivery.overwrite(rows_per_recipient(grants, catalog, rows))
+    deliveries.replace(rows_per_recipient(grants, catalog, rows))
 
 
 def _table_ids(rows: DataFrame) -> list[int]:

@@ -11,6 +11,7 @@ from cdcflow.plans.derived import JoinedView
 from cdcflow.queries.sql import live_origins, route_winners
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import FEED_TIME, ORIGIN_KEY, ROUTE_KEY
+from cdcflow.sources.deliveries import Deliveries
 from cdcflow.sources.tables import PartitionedTable
 
 RECIPIENT = "north_desk"
@@ -149,10 +150,10 @@ WHERE _change_type <> 'delete'"""
 def recipient_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current routes delivered to each recipient, of just the tables granted to them."""
     work = Workspace(spark, data_dir)
-    delivery = shares.per_recipient(spark, work.path("delivery"))
+    deliveries = Deliveries(spark, work.path("deliveries"))
     grants, catalog, feed = map(work.read, ("share_grants", "share_tables", "route_feed"))
-    shares.deliver(grants, catalog, feed, ROUTE_KEY, delivery)
-    return delivery.read()
+    shares.deliver(grants, catalog, feed, ROUTE_KEY, deliveries)
+    return deliveries.read()
 
 
 FIRST_BUILD_BEFORE = "2024-01-21"

@@ -24,6 +24,7 @@ ROW_VERSION = "latest_version"
 IS_DELETED = "is_deleted"
 SNAPSHOT_VERSION = "snapshot_version"
 TABLE_ID = "table_id"
+RECIPIENT = "recipient_name"
 
 INSERT = "insert"
 UPDATE = "update"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcflow.errors import TableNotFoundError
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.tables import StoredTable, data_files
 
 
 @dataclass(frozen=True)
@@ -73,3 +73,10 @@ class Publication:
         if feed is None:
             raise TableNotFoundError(f"{self.path} is published without its change feed")
         return feed
+
+    def unused_files(self) -> DataFrame:
+        """The data files of earlier editions; see :meth:`StoredTable.unused_files`."""
+        feed = self.open().feed if self.exists() else None
+        folders = self._snapshot.files.find(self.path, "changes-*")
+        earlier = [folder for folder in folders if feed is None or folder != feed.path]
+        return self._snapshot.unused_files().union(data_files(self.spark, earlier))

@@ -40,7 +40,7 @@ class Arrivals:
         """Let the files arrive in ``count`` waves, yielding after each how many have arrived."""
         arrived = 0
         for wave in range(1, count + 1):
-            due = math.ceil(len(self.moves) * wave / count)
+            due = len(self.moves) * wave // count
             for source, target in self.moves[arrived:due]:
                 self.files.move(source, target)
             arrived = due

@@ -123,8 +123,16 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace rows and schema, creating the table if need be. ``rows`` may read the table."""
-        number, before = self._latest()
-        self._replace_all(number, before, rows.schema, self.write(rows), notes)
+        self._replace_all(self._latest(), self.write(rows), rows.schema, notes)
+
+    def take_over(self, parts: Iterable[Part], schema: StructType) -> None:
+        """:meth:`overwrite` with freshly written folders, which are moved in rather than copied."""
+        latest, moved = self._latest(), []
+        self.files.make_folder(f"{self.path}/data")
+        for part in parts:
+            moved.append(part._replace(path=self._new_folder()))
+            self.files.move(part.path, moved[-1].path)
+        self._replace_all(latest, moved, schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.replace(self.current(), (), rows, **notes)
@@ -177,17 +185,11 @@ class StoredTable:
         Running readers and writers may still need the recent ones, so whoever removes them
         should wait until the jobs that were running at the time of this listing have ended.
         """
-        listing = "file_path string, file_size long"
-        if not self.files.exists(f"{self.path}/data"):
-            return local_frame(self.spark, [], listing)
         in_use = [(path,) for path in self.read().inputFiles()] if self.exists() else []
-        stored = (
-            self.spark.read.format("binaryFile")
-            .load(literal_path(f"{self.path}/data"), recursiveFileLookup=True)
-            .select("_metadata.file_path", "_metadata.file_size")
-        )
         same_path = F.parse_url("file_path", F.lit("PATH")) == F.parse_url("used", F.lit("PATH"))
-        return stored.join(local_frame(self.spark, in_use, "used string"), same_path, "left_anti")
+        return data_files(self.spark, self.files.find(self.path, "data")).join(
+            local_frame(self.spark, in_use, "used string"), same_path, "left_anti"
+        )
 
     def _write_split(self, rows: DataFrame, labels: Mapping[str, Column]) -> list[Part]:
         """Write one folder per combination of labels; all columns stay inside the files."""
@@ -203,13 +205,12 @@ class StoredTable:
 
     def _replace_all(
         self,
-        number: int,
-        before: Generation | None,
-        schema: StructType,
+        latest: tuple[int, Generation | None],
         parts: Sequence[Part],
+        schema: StructType,
         notes: Mapping[str, Any],
     ) -> None:
-        before = before or Generation(uuid.uuid4().hex, schema)
+        number, before = latest[0], latest[1] or Generation(uuid.uuid4().hex, schema)
         after = Generation(
             before.identity, schema.toNullable(), tuple(parts), {**before.notes, **notes}
         )
@@ -290,6 +291,17 @@ class PartitionedTable(StoredTable):
         return [part for part in seen.parts if part.covers[0] in wanted]
 
 
+def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``file_size`` of every data file below some folders."""
+    if not folders:
+        return local_frame(spark, [], "file_path string, file_size long")
+    return (
+        spark.read.format("binaryFile")
+        .load([literal_path(folder) for folder in folders], recursiveFileLookup=True)
+        .select("_metadata.file_path", "_metadata.file_size")
+    )
+
+
 def _label_value(folder_name: str) -> str:
     """Undo Spark's escaping of a partition folder's name, and then our own."""
     value = folder_name.partition("=")[2]

@@ -95,12 +95,12 @@ def test_commands_on_plain_parquet(spark, run, rows_at, awkward_data, tmp_path):
     assert "untouched" in run("dry-run --staging @staged_changes --replica @sync_replica")
     assert "problem" in run("audit-feed --feed @change_feed")
     run(f"sync-share --name north_desk {sharing} --feed @route_feed --replica ~/routes")
-    run(f"deliver {sharing} --feed @route_feed --destination ~/delivery")
+    run(f"deliver {sharing} --feed @route_feed --destination ~/out")
     run("capture --snapshots @source_snapshots --commits @commit_history --feed ~/captured")
     run("publish-filtered --feed @change_feed --visible 'amount > 5' --destination ~/filtered")
     run("history --feed @change_feed --destination ~/history")
     run("as-of --feed @change_feed --commits @commit_history --instant 2024-01-16 --output ~/then")
-    for name in ("routes", "delivery", "captured", "filtered", "history", "then"):
+    for name in ("routes", "out/recipient=north_desk", "captured", "filtered", "history", "then"):
         assert not open_rows(spark, str(tmp_path / name)).isEmpty()
 
     run("refresh --source @sync_replica --copy ~/r")

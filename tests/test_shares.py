@@ -10,6 +10,7 @@ from cdcflow.queries.shares import ROUTES_WITH_PLACES_SQL, WIDENED_REPLICAS_SQL
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import ORIGIN_KEY, ROUTE_KEY
 from cdcflow.sources.datasets import TABLES
+from cdcflow.sources.deliveries import Deliveries
 from cdcflow.sources.frames import local_frame
 from tests.comparison import assert_matches_sql
 from tests.helpers import bag, stopped_before_switch
@@ -81,14 +82,21 @@ def test_repaired_replicas_need_no_further_repair(work, replicas):
 
 
 def test_a_delivery_replaces_the_folders_per_recipient_and_table(spark, work, catalog):
-    delivery, feed = shares.per_recipient(spark, work.path("delivery")), work.read("route_feed")
+    deliveries, feed = Deliveries(spark, work.path("deliveries")), work.read("route_feed")
 
     def folders_after(*grants):
-        shares.deliver(grants_of(spark, *grants), catalog, feed, ROUTE_KEY, delivery)
-        return sorted(part.covers for part in delivery.current().parts)
-
-    assert folders_after(("x", "s"), ("x", "t"), ("y", "s")) == [("x", "1"), ("x", "2"), ("y", "1")]
-    assert folders_after(("y", "s")) == [("y", "1")]
+        shares.deliver(grants_of(spark, *grants), catalog, feed, ROUTE_KEY, deliveries)
+        return {
+            name: [part.covers for part in deliveries.of(name).current().parts]
+            for name in deliveries.recipients()
+        }
+
+    folders = folders_after(("x", "s"), ("x", "t"), ("../y", "s"))
+    assert folders == {"x": [("1",), ("2",)], "../y": [("1",)]}
+    own = deliveries.of("x").read()
+    assert all("/recipient=x/" in path for path in own.inputFiles())
+    assert set(bag(own.select("recipient_name"))) == {("x",)}
+    assert folders_after(("../y", "t")) == {"../y": [("1",), ("2",)]}
 
 
 def test_a_history_loaded_in_many_runs_keeps_its_closed_rows_in_place(spark, work):

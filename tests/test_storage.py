@@ -158,6 +158,11 @@ def test_recipients_see_all_of_one_edition_or_of_the_next(spark, tmp_path):
         publication.publish(both, 2, feed)
     assert bag(publication.open().snapshot) == bag(both) and bag(publication.feed()) == bag(feed)
 
+    unused = {Path(row.file_path).name for row in publication.unused_files().collect()}
+    offered = [*publication.open().snapshot.inputFiles(), *publication.feed().read().inputFiles()]
+    everything = {path.name for path in (tmp_path / "share").rglob("part-*.parquet")}
+    assert unused == everything - {Path(path).name for path in offered}
+
 
 def test_what_is_not_shared_cannot_be_opened(spark, tmp_path):
     publication = Publication(spark, str(tmp_path))
