@@ -369,6 +369,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(build_parser().parse_args(argv))
     function, output = COMMANDS[options.pop("command")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cdcflow").setLevel(logging.INFO)
     spark = spark or build_session()
     if isinstance(options.get("schema"), str):
         options["schema"] = StructType.fromDDL(options["schema"])

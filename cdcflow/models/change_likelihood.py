@@ -49,7 +49,9 @@ class ChangeLikelihood:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features")
         learner = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
         model = learner.fit(vectors.transform(labelled))
-        return cls(horizon, model.intercept, dict(zip(features, map(float, model.coefficients))))
+        # Rounding hides the order in which tasks added their gradients, so reruns agree exactly.
+        intercept, *weights = (round(float(n), 8) for n in (model.intercept, *model.coefficients))
+        return cls(horizon, intercept, dict(zip(features, weights)))
 
     def score(self, feed: DataFrame, key: Key, cutoff: int) -> DataFrame:
         """Each key known by ``cutoff`` with its ``score``, and whether it ``changed`` later."""

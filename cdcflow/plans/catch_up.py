@@ -15,6 +15,7 @@ from cdcflow.operators.merge import (
     merge_outcomes,
     outcome_counts,
 )
+from cdcflow.plans.merges import write_merge
 from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import ROW_VERSION, Key, replica_schema
 from cdcflow.sources.feeds import StoredFeed
@@ -60,24 +61,25 @@ def catch_up(
 def _apply_step(
     feed: StoredFeed, replica: StoredTable, key: Key, first: int, last: int, cutoff: int | None
 ) -> None:
-    """Merge some commits. The log's figures are observed during the write, at no extra pass."""
-    seen = replica.current()
+    """Merge some commits, counting the outcomes during the write rather than in another join."""
+    seen, applied = replica.current(), Observation()
+
+    def counted_merge(rows: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
+        outcomes = merge_outcomes(rows, changes, key)
+        return apply_outcomes(outcomes.observe(applied, *outcome_counts()))
+
     changes = final_changes(feed.read(first, last), key)
-    applied, result = Observation(), Observation()
-    outcomes = merge_outcomes(replica.read_parts(seen.parts, seen.schema), changes, key)
-    merged = apply_outcomes(outcomes.observe(applied, *outcome_counts())).observe(
-        result, F.count("*").alias("rows"), F.coalesce(F.max(ROW_VERSION), F.lit(0)).alias("mark")
-    )
-    written = replica.write(merged)
+    add, remove = write_merge(replica, seen, changes, key, counted_merge)
+    result = replica.read_parts(sorted({*seen.parts, *add} - {*remove}), seen.schema)
+    ((rows, mark),) = result.agg(F.count("*"), F.max(ROW_VERSION)).collect()
 
-    log = seen.notes.get("catch_up_log", [])
-    figures = {**applied.get, **result.get}
-    counts = [figures[name] for name in (INSERTED, UPDATED, DELETED, "rows", "mark")]
+    log, counts = seen.notes.get("catch_up_log", []), applied.get
+    figures = [counts[INSERTED], counts[UPDATED], counts[DELETED], rows, mark or 0]
     replica.switch(
         seen,
-        add=written,
-        remove=seen.parts,
+        add=add,
+        remove=remove,
         synced_through=last,
         catch_up_cutoff=cutoff,
-        catch_up_log=[*log, [len(log) + 1, first, last, *counts]],
+        catch_up_log=[*log, [len(log) + 1, first, last, *figures]],
     )

@@ -14,42 +14,28 @@ from cdcflow.operators.retention import collapse_history, purge_deleted_keys
 from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import FEED_TIME, FEED_VERSION, Key
 from cdcflow.sources.feeds import StoredFeed, parts_between
-from cdcflow.sources.files import Files, Usage
-from cdcflow.sources.tables import Generation, Part
+from cdcflow.sources.files import Files
+from cdcflow.sources.tables import Generation, StoredTable
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def file_usage(feed: StoredFeed, generation: Generation) -> dict[Part, Usage]:
-    """The number and size of the files in each part of a generation."""
-    return {part: Files(feed.spark, part.path).usage(part.path) for part in generation.parts}
+def compact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Pack a feed's or a table's folders of small files into files of about ``target_bytes``.
 
-
-def compact_files(feed: StoredFeed, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Pack the folders of small files into files of about ``target_bytes``, ordered by version.
-
-    Returns the number of files replaced. Well-sized folders are not touched, commits that arrive
-    meanwhile are kept, and readers go on with the old files until they next ask for the feed.
+    Returns the number of files replaced. Well-sized folders and those that a stream writes are
+    not touched, commits that arrive meanwhile are kept, and readers go on with the old files
+    until they next ask for the table.
     """
-    seen = feed.current()
-    small = {
-        part: usage
-        for part, usage in file_usage(feed, seen).items()
-        if usage.size < usage.files * target_bytes / 4
-    }
-    files = sum(usage.files for usage in small.values())
-    wanted = math.ceil(sum(usage.size for usage in small.values()) / target_bytes)
+    seen = table.current()
+    parts = [part for part in seen.parts if not part.own_layout]
+    usages = {part: Files(table.spark, part.path).usage(part.path) for part in parts}
+    small = {part: use for part, use in usages.items() if use.size < use.files * target_bytes / 4}
+    files = sum(use.files for use in small.values())
+    wanted = math.ceil(sum(use.size for use in small.values()) / target_bytes)
     if wanted >= files:
         return 0
-    # The row id lets one large commit be cut into several files.
-    packed = (
-        feed.read_parts(list(small), seen.schema)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .repartitionByRange(wanted, FEED_VERSION, "_row_id")
-        .drop("_row_id")
-        .sortWithinPartitions(FEED_VERSION)
-    )
-    feed.pack(seen, list(small), packed)
+    table.pack(seen, list(small), wanted)
     return files
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from itertools import accumulate
 from typing import Any
@@ -22,6 +23,7 @@ from cdcflow.schema import FEED_TIME, FEED_VERSION, ROW_VERSION, TIME, Key
 from cdcflow.settings import LARGE_REPLICA_BYTES, MAX_BROADCAST_KEYS
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files, plain_path
+from cdcflow.sources.frames import conformed
 from cdcflow.sources.scratch import materialize
 from cdcflow.sources.tables import Generation, Part, StoredTable
 
@@ -38,22 +40,36 @@ def merge_into(
 ) -> None:
     """Store ``merge(replica, changes, key)``: all of it, or if the job stops, none of it.
 
-    ``within`` names the only parts that can hold the changed keys. A large replica is not
-    shuffled if the changes, once counted, are few enough to broadcast their keys' 8-byte hashes.
-    Only files with such a key are then rewritten, so new keys alone rewrite nothing. Otherwise
-    the whole replica goes through the merge's joins.
+    ``within`` names the only parts that can hold the changed keys.
     """
-    spark, seen = replica.spark, replica.current()
-    parts = seen.parts if within is None else within
+    seen = replica.current()
+    add, remove = write_merge(replica, seen, changes, key, merge, within)
+    # Two merges that only add the same new key replace no common part. The note makes them clash.
+    replica.switch(seen, add=add, remove=remove, last_merge=uuid.uuid4().hex, **notes)
+
+
+def write_merge(
+    replica: StoredTable,
+    seen: Generation,
+    changes: DataFrame,
+    key: Key,
+    merge: Merge,
+    within: Sequence[Part] | None = None,
+) -> tuple[Sequence[Part], Sequence[Part]]:
+    """Write a merge's result, and return the parts to add to the replica and to remove from it.
+
+    A large replica is not shuffled if the changes, once counted, are few enough to broadcast
+    their keys' 8-byte hashes. Only files with such a key are then rewritten, so new keys alone
+    rewrite nothing. Otherwise the whole replica goes through the merge's joins.
+    """
+    spark, parts = replica.spark, seen.parts if within is None else within
     divisible = not any(part.own_layout for part in parts)
     if divisible and _exceeds(spark, parts, LARGE_REPLICA_BYTES.get(spark)):
         changes = materialize(changes, "changes")
         if changes.count() <= MAX_BROADCAST_KEYS.get(spark):
-            add, remove = _merge_touched_files(replica, seen, parts, changes, key, merge)
-            replica.switch(seen, add=add, remove=remove, **notes)
-            return
+            return _merge_touched_files(replica, seen, parts, changes, key, merge)
     merged = merge(replica.read_parts(parts, seen.schema), changes, key)
-    replica.replace(seen, parts, merged, **notes)
+    return replica.write(conformed(merged, seen.schema)), parts
 
 
 def merge_batch(
@@ -132,7 +148,7 @@ def _merge_touched_files(
     rows = replica.read_parts([Part(path) for path in sorted(touched)], seen.schema)
     merged = merge(rows.join(changed, is_changed, "left_semi"), changes, key)
     unchanged = rows.join(changed, is_changed, "left_anti")
-    written = replica.write(unchanged.unionByName(merged).to(seen.schema))
+    written = replica.write(unchanged.union(conformed(merged, seen.schema)))
     reopened = _parts_holding(parts, touched)
     spared = [
         part._replace(path=path)

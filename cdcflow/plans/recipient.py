@@ -88,7 +88,8 @@ def refresh_ranges(
     """Refresh only the key ranges whose checksums differ, and return how many those are.
 
     The sender computes ``published_checksums`` once for all recipients, with the same
-    ``key_range``. If they all match, the snapshot is not read and the copy is not written.
+    ``key_range``. If they all match, the snapshot is not read and the copy is not written. If
+    the snapshot is partitioned by ``key_range``, only the differing partitions need be read.
     """
     held = copy.read()
     compared = compare_checksums(published_checksums, range_checksums(held, key_range))

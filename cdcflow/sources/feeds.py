@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cdcflow.operators.feed import changes_between, greatest_value
 from cdcflow.schema import FEED_VERSION
-from cdcflow.sources.tables import Generation, Part, StoredTable
+from cdcflow.sources.frames import conformed
+from cdcflow.sources.tables import Generation, Part, StoredTable, clustered
 
 VERSIONS_PER_FOLDER = 32
 
@@ -60,7 +61,7 @@ class StoredFeed(StoredTable):
         if head is not None and through <= head:
             return False
         start = None if head is None else head + 1
-        fresh = changes_between(rows, start, through).select(*seen.schema.names).to(seen.schema)
+        fresh = conformed(changes_between(rows, start, through), seen.schema)
         parts = [_clipped(part, start, through) for part in self.write(fresh)]
         if skip_empty and not parts:
             return False
@@ -72,8 +73,9 @@ class StoredFeed(StoredTable):
         parts = self._write_split(rows, {"from_version": version - F.pmod(version, F.lit(span))})
         return [Part(path, (int(first), int(first) + span - 1)) for path, (first,), _ in parts]
 
-    def pack(self, seen: Generation, parts: Sequence[Part], rows: DataFrame) -> None:
-        """Put ``rows``, the same changes in another layout, in the place of several parts."""
+    def pack(self, seen: Generation, parts: Sequence[Part], files: int) -> None:
+        """Rewrite some parts as one folder for their whole range, ordered by version."""
+        rows = clustered(self.read_parts(parts, seen.schema), [FEED_VERSION], files)
         (packed,) = super().write(rows)
         if all(part.covers for part in parts):
             firsts, lasts = zip(*(part.covers for part in parts))

@@ -1,4 +1,4 @@
-"""Small DataFrames that are built in place, so that the planner knows their exact size."""
+"""DataFrames of a given schema: empty ones, small local ones, and others made to fit."""
 
 from __future__ import annotations
 
@@ -24,3 +24,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     if not records:
         return empty_frame(spark, schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns that ``schema`` names, in its order and types. A missing one is an error."""
+    rows = rows.select(*schema.names)
+    return rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)

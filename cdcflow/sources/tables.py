@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from cdcflow.errors import ConcurrentChangeError, TableNotFoundError
 from cdcflow.sources.files import Files, literal_path
-from cdcflow.sources.frames import empty_frame, local_frame
+from cdcflow.sources.frames import conformed, empty_frame, local_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -76,6 +76,7 @@ class StoredTable:
         return self._latest()[0] > 0
 
     def current(self) -> Generation:
+        """The generation in force, to read consistently from and to base a change on."""
         generation = self._latest()[1]
         if generation is None:
             raise TableNotFoundError(f"there is no table at {self.path}")
@@ -91,6 +92,7 @@ class StoredTable:
         return self.read_parts(generation.parts, generation.schema)
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """The rows of some parts. Columns that their files lack are null."""
         frames = [
             self.spark.read.schema(schema).parquet(part.path).select(*schema.names)
             for part in parts
@@ -135,14 +137,18 @@ class StoredTable:
         self._replace_all(latest, moved, schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows to the table, all of them or none."""
         self.replace(self.current(), (), rows, **notes)
 
     def replace(
         self, seen: Generation, parts: Iterable[Part], rows: DataFrame, **notes: Any
     ) -> None:
         """Put ``rows`` in the place of some parts of generation ``seen``, keeping all others."""
-        conformed = rows.select(*seen.schema.names).to(seen.schema)
-        self.switch(seen, add=self.write(conformed), remove=parts, **notes)
+        self.switch(seen, add=self.write(conformed(rows, seen.schema)), remove=parts, **notes)
+
+    def pack(self, seen: Generation, parts: Sequence[Part], files: int) -> None:
+        """Rewrite some parts, with the same rows, as about that many ``files``."""
+        self.replace(seen, parts, self.read_parts(parts, seen.schema).repartition(files))
 
     def write(self, rows: DataFrame) -> list[Part]:
         """Write rows beside the table's data. They stay unseen until :meth:`switch` adds them."""
@@ -275,7 +281,11 @@ class PartitionedTable(StoredTable):
         labels = {f"for_{n}": F.url_encode(n) if n in texts else F.col(n) for n in self.by}
         return self._write_split(rows, labels)
 
+    def pack(self, seen: Generation, parts: Sequence[Part], files: int) -> None:
+        self.replace(seen, parts, clustered(self.read_parts(parts, seen.schema), self.by, files))
+
     def read_partitions(self, seen: Generation, values: Iterable[object]) -> DataFrame:
+        """The rows of the named partitions; no other folder is listed."""
         return self.read_parts(self.parts_of(seen, values), seen.schema)
 
     def replace_partitions(
@@ -285,12 +295,20 @@ class PartitionedTable(StoredTable):
         self.replace(seen, self.parts_of(seen, values), rows, **notes)
 
     def parts_of(self, seen: Generation, values: Iterable[object]) -> list[Part]:
+        """The parts that hold the named partitions."""
         if not all(part.covers for part in seen.parts):
             raise ValueError(f"{self.path} was not written in partitions of {self.by}")
         wanted = {str(value) for value in values}
         return [part for part in seen.parts if part.covers[0] in wanted]
 
 
+def clustered(rows: DataFrame, columns: Sequence[str], pieces: int) -> DataFrame:
+    """Rows from files, sorted into equal pieces. A row id lets one frequent value span several."""
+    numbered = rows.withColumn("_row_id", F.monotonically_increasing_id())
+    pieced = numbered.repartitionByRange(pieces, *columns, "_row_id")
+    return pieced.drop("_row_id").sortWithinPartitions(*columns)
+
+
 def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``file_path`` and ``file_size`` of every data file below some folders."""
     if not folders:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -16,11 +17,14 @@ from cdcflow.errors import CheckpointMismatchError
 from cdcflow.schema import FEED_TYPE, INSERT, TRAFFIC_SCHEMA, feed_schema
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files
+from cdcflow.sources.frames import conformed
 from cdcflow.sources.landing import FILE_ID, file_id, read_csv, stream_csv
 from cdcflow.sources.ledger import Entry, UploadLedger, entries_frame
-from cdcflow.sources.tables import Part, StoredTable
+from cdcflow.sources.tables import Generation, Part, StoredTable
 from cdcflow.streaming.sinks import TRIGGER_SECONDS, files_by_partition, start_file_sink, watch
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -47,37 +51,42 @@ class Ingest:
         """Run the stream, and publish each upload it has taken in as one commit of inserts.
 
         Commits follow the ledger's order. An upload that the stream takes early waits for those
-        before it, so neither batch size nor restarts affect a version.
+        before it, so neither batch size nor restarts affect a version. A feed has one such
+        producer.
         """
         feed.create(feed_schema(self._table_schema()))
         ledger = UploadLedger(feed)
         watch(self._start(by_file=True), lambda: self._commit_ready(feed, ledger), stop)
 
     def _start(self, by_file: bool) -> StreamingQuery:
-        spark = self.table.spark
         self.table.create(self._table_schema())
         seen, sink = self.table.current(), self._sink()
-        name = sink.rpartition("/")[2]
-        checkpoint = f"{Files(spark, self.checkpoint).qualified(self.checkpoint)}/{name}"
-
+        checkpoint = self._attach(seen, sink, by_file)
+        rows = stream_csv(self.table.spark, self.landing, self.schema, self.files_per_batch)
+        rows = rows.withColumns({name: F.lit(text) for name, text in self.labels.items()})
+        layout = _with_file_id(seen.schema) if by_file else seen.schema
+        rows = conformed(rows.select("*", file_id()), layout)
+        partition_by = FILE_ID if by_file else None
+        return start_file_sink(rows, sink, checkpoint, self.trigger_seconds, partition_by)
+
+    def _attach(self, seen: Generation, sink: str, by_file: bool) -> str:
+        """Make the stream's output a part of the table, and return the one checkpoint for it."""
+        name, part = sink.rpartition("/")[2], Part(sink, own_layout=True)
+        checkpoint = Files(self.table.spark, self.checkpoint).qualified(f"{self.checkpoint}/{name}")
         claim = {"checkpoint": checkpoint, "with_feed": by_file}
         if name not in seen.notes:
             self.table.files.make_folder(sink)
-            self.table.switch(seen, add=[Part(sink, own_layout=True)], **{name: claim})
+            self.table.switch(seen, add=[part], **{name: claim})
         elif seen.notes[name] != claim:
             raise CheckpointMismatchError(f"{self.landing} is already read with {seen.notes[name]}")
-
-        rows = stream_csv(spark, self.landing, self.schema, self.files_per_batch)
-        rows = rows.withColumns({name: F.lit(text) for name, text in self.labels.items()})
-        if by_file:
-            rows = rows.select(*seen.schema.names, file_id())
-            return start_file_sink(rows, sink, checkpoint, self.trigger_seconds, FILE_ID)
-        return start_file_sink(rows.to(seen.schema), sink, checkpoint, self.trigger_seconds)
+        elif part not in seen.parts:
+            raise CheckpointMismatchError(f"{self.table.path} was overwritten; reset it to ingest")
+        return checkpoint
 
     def _commit_ready(self, feed: StoredFeed, ledger: UploadLedger) -> None:
         spark = self.table.spark
         pending = ledger.pending(self.landing)
-        layout = self._table_schema().add(FILE_ID, LongType())
+        layout = _with_file_id(self.table.current().schema)
         taken = spark.read.schema(layout).parquet(self._sink())
         if ready := self._ready(pending, files_by_partition(taken)):
             inserts = (
@@ -100,6 +109,7 @@ class Ingest:
         for _, files in groupby(pending, key=lambda entry: entry.version):
             upload = list(files)
             if not all(map(is_done, upload)):
+                log.info("commit %d waits for %s", upload[0].version, upload[0].file_path)
                 break
             ready += upload
         return ready
@@ -131,3 +141,7 @@ def start_folders(
             query.stop()
         raise
     return queries
+
+
+def _with_file_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(FILE_ID, LongType())])

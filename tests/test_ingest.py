@@ -119,6 +119,14 @@ def test_progress_that_does_not_match_the_table_is_refused(ingest, landing, tmp_
         ingest.start()
 
 
+def test_a_stream_is_not_resumed_into_a_table_that_was_overwritten(ingest, landing, table):
+    land(landing, "1.csv", ["a,1"])
+    ingest.start().awaitTermination()
+    table.overwrite(table.read())
+    with pytest.raises(CheckpointMismatchError, match="overwritten"):
+        ingest.start()
+
+
 def test_a_reset_withdraws_the_table_and_reloads_every_file(
     spark, ingest, landing, table, feed, tmp_path
 ):

@@ -1,6 +1,9 @@
 """Each query against the SQL statement of its result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from cdcflow.queries import (
     audits,
@@ -97,8 +100,24 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time, since on tables this small each mostly waits."""
+
+    def compare(data_dir, query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(4), {}
+    for item in selected:
+        case = item.callspec.params
+        arguments = request.getfixturevalue(case["dataset"]), case["query"], case["sql"]
+        running[item] = pool.submit(inheritable_thread_target(spark)(compare), *arguments)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, request, dataset, query, sql):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(comparisons, request, dataset, query, sql):
+    comparisons[request.node].result()

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcflow.audits.replicas import range_checksums
-from cdcflow.errors import RebuildRequiredError
+from cdcflow.errors import ConcurrentChangeError, RebuildRequiredError
+from cdcflow.operators.merge import merge_changes
 from cdcflow.plans import maintenance, recipient
 from cdcflow.plans.catch_up import catch_up
 from cdcflow.plans.merges import merge_and_relay, merge_batch, merge_rejecting_ambiguous
@@ -167,6 +168,19 @@ def test_ambiguous_changes_go_to_the_reject_table(spark, replica, tmp_path):
     assert bag(replica) == bag([("a", 1, 1)]) and bag(rejects) == bag(twice)
 
 
+def test_of_two_overlapping_merges_that_add_a_key_the_later_is_refused(spark, replica):
+    replica.create(replica_of(spark, []).schema)
+    batch = changes_of(spark, [("a", 1, "insert", 1)])
+
+    def overtaken(rows, changes, key):
+        merge_batch(StoredTable(spark, replica.path), batch, key)
+        return merge_changes(rows, changes, key)
+
+    with pytest.raises(ConcurrentChangeError):
+        merge_batch(replica, batch, ORIGIN_KEY, overtaken)
+    assert bag(replica) == bag([("a", 1, 1)])
+
+
 def test_a_relay_publishes_a_batch_once_even_if_stopped_halfway(spark, replica, tmp_path):
     replica.overwrite(replica_of(spark, [("a", 1, 1), ("a", 2, 9), ("b", 1, None)]))
     relay = StoredFeed(spark, str(tmp_path / "relay"))

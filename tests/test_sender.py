@@ -12,6 +12,7 @@ from cdcflow.schema import ORIGIN_KEY
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.frames import local_frame
 from cdcflow.sources.publication import Publication
+from cdcflow.sources.tables import PartitionedTable, StoredTable
 from tests.helpers import (
     POST,
     PRE,
@@ -81,6 +82,17 @@ def test_compaction_leaves_well_sized_files_alone(feed):
     assert maintenance.compact_files(feed) == 0 and feed.head() == 6
 
 
+def test_plain_and_partitioned_tables_are_compacted_too(spark, tmp_path):
+    rows = table_of(spark, [(origin, n) for origin in "ab" for n in range(6)]).repartition(3)
+    plain = StoredTable(spark, str(tmp_path / "plain"))
+    partitioned = PartitionedTable(spark, str(tmp_path / "partitioned"), by=["origin"])
+    for table, files in ((plain, 1), (partitioned, 2)):
+        table.overwrite(rows)
+        assert maintenance.compact_files(table) >= 3
+        assert len(table.read().inputFiles()) == files and bag(table) == bag(rows)
+    assert partitioned.read_partitions(partitioned.current(), ["a"]).count() == 6
+
+
 def test_compacting_the_datasets_feed_keeps_every_row(spark, awkward_data):
     stages = {row.stage: row for row in compact_streamed_files(spark, awkward_data).collect()}
     rows = records(awkward_data, "change_feed")
