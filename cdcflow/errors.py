@@ -18,4 +18,4 @@ class CheckpointMismatchError(CdcFlowError):
 
 
 class RebuildRequiredError(CdcFlowError):
-    """The feed no longer holds all the changes that a replica has yet to see."""
+    """The feed was started over, or has dropped changes that a replica has yet to see."""

@@ -16,7 +16,6 @@ from cdcflow.operators.merge import (
     outcome_counts,
 )
 from cdcflow.plans.merges import write_merge
-from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import ROW_VERSION, Key, replica_schema
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.frames import local_frame
@@ -48,8 +47,8 @@ def catch_up(
         start = position = greatest_value(replica.read(), ROW_VERSION)
     # A replica that began after the feed was shortened has none of the keys whose deletes went.
     cutoff = feed.note("rebuild_below")
-    if replica.note("catch_up_cutoff") != cutoff:
-        check_retention(feed, position)
+    is_exempt = replica.note("catch_up_cutoff") == cutoff
+    feed.check_continuity(None if is_exempt else position, replica.note("follows"))
 
     versions = distinct_versions(feed.read(start))
     for offset in range(0, len(versions), commits_per_step)[:max_steps]:
@@ -80,6 +79,7 @@ def _apply_step(
         add=add,
         remove=remove,
         synced_through=last,
+        follows=feed.lineage(),
         catch_up_cutoff=cutoff,
         catch_up_log=[*log, [len(log) + 1, first, last, *figures]],
     )

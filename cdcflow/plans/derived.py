@@ -13,7 +13,6 @@ from cdcflow.operators.feed import effective_changes
 from cdcflow.operators.history import IS_CURRENT, validity_periods
 from cdcflow.operators.joins import join_on_key
 from cdcflow.plans.merges import merge_into
-from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import TIME, Key, data_columns
 from cdcflow.session import run_together
 from cdcflow.sources.feeds import StoredFeed
@@ -38,16 +37,17 @@ class History:
         """Take in the commits after the last load, up to ``through`` or else the feed's head."""
         if (head := feed.head()) is None or through is None or through > head:
             through = head
-        loaded = self.table.note("loaded_through") if self.table.exists() else None
+        progress = {"synced_through": through, "follows": feed.lineage()}
+        loaded = self.table.note("synced_through") if self.table.exists() else None
         if loaded is None:
-            periods = validity_periods(feed.read(None, through), self.key)
-            self.table.overwrite(periods, loaded_through=through)
-        elif through is not None and loaded < through:
-            check_retention(feed, loaded)
-            seen = self.table.current()
+            self.table.overwrite(validity_periods(feed.read(None, through), self.key), **progress)
+            return
+        seen = self.table.current()
+        feed.check_continuity(loaded, seen.notes["follows"])
+        if through is not None and loaded < through:
             still_open = self.table.read_partitions(seen, ["true"])
             periods = validity_periods(feed.read(loaded + 1, through), self.key, still_open)
-            self.table.replace_partitions(seen, ["true"], periods, loaded_through=through)
+            self.table.replace_partitions(seen, ["true"], periods, **progress)
 
 
 class JoinedView:

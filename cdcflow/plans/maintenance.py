@@ -11,7 +11,6 @@ from cdcflow.errors import ConcurrentChangeError
 from cdcflow.functions.changes import utc_now
 from cdcflow.operators.multiset import correcting_changes, undoing_changes
 from cdcflow.operators.retention import collapse_history, purge_deleted_keys
-from cdcflow.plans.recipient import check_retention
 from cdcflow.schema import FEED_TIME, FEED_VERSION, Key
 from cdcflow.sources.feeds import StoredFeed, parts_between
 from cdcflow.sources.files import Files
@@ -64,7 +63,7 @@ def purge_deleted(feed: StoredFeed, key: Key, cutoff: int) -> None:
 
 def restore_version(feed: StoredFeed, version: int) -> int:
     """Append one commit that undoes all those after ``version``, and return its number."""
-    check_retention(feed, version)
+    feed.check_continuity(version)
     head = feed.head() or 0
     return _commit_after(feed, head, undoing_changes(feed.read(version + 1, head)))
 
@@ -77,6 +76,7 @@ def correct_from_snapshot(feed: StoredFeed, snapshot: DataFrame, version: int) -
     the commit's number. It is for consumers that count rows; one that keeps the newest change
     per key would take a correction for news.
     """
+    feed.check_continuity(version)
     head, earlier = feed.head() or 0, feed.note("corrections", [])
     if version > head or any(corrected > version for corrected, _ in earlier):
         raise ValueError(f"snapshot {version} is beyond the feed or older than its last correction")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cdcflow.audits.replicas import compare_checksums, range_checksums
-from cdcflow.errors import RebuildRequiredError
 from cdcflow.operators.compaction import (
     compact_changes,
     dedupe_replica,
@@ -48,6 +47,11 @@ class SyncReport:
 
     mark: int
     head: int | None
+    lineage: str | None = field(default=None, repr=False, compare=False)
+
+    def progress(self) -> dict[str, object]:
+        """The notes that are stored with the synced rows."""
+        return {"synced_through": self.head, "follows": self.lineage}
 
     @property
     def mark_beyond_head(self) -> bool:
@@ -115,7 +119,7 @@ def incremental_sync(
     changes = compact_changes(backlog, key)
     if view is not None:
         changes.createOrReplaceTempView(view)
-    merge_into(replica, changes, key, synced_through=report.head)
+    merge_into(replica, changes, key, **report.progress())
     return report
 
 
@@ -127,7 +131,7 @@ def unguarded_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncRepo
     report, backlog = _backlog(feed, replica)
     known = final_changes(backlog, key).where(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE, DELETE))
     changes = normalize_change_type(known)
-    merge_into(replica, changes, key, merge_unguarded, synced_through=report.head)
+    merge_into(replica, changes, key, merge_unguarded, **report.progress())
     return report
 
 
@@ -140,7 +144,7 @@ def oldest_first_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncR
     report, backlog = _backlog(feed, replica)
     changes = earliest_change_per_key(normalize_changes(backlog), key)
     staged = materialize(changes, "changes")
-    merge_into(replica, staged, key, merge_literally, synced_through=report.head)
+    merge_into(replica, staged, key, merge_literally, **report.progress())
     return report
 
 
@@ -149,10 +153,10 @@ def soft_delete_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncRe
     report, backlog = _backlog(feed, replica)
     changes = final_changes(backlog, key)
     if IS_DELETED in replica.current().schema.names:
-        merge_into(replica, changes, key, merge_with_tombstones, synced_through=report.head)
+        merge_into(replica, changes, key, merge_with_tombstones, **report.progress())
     else:
         flagged = replica.read().withColumn(IS_DELETED, F.lit(False))
-        replica.overwrite(merge_with_tombstones(flagged, changes, key), synced_through=report.head)
+        replica.overwrite(merge_with_tombstones(flagged, changes, key), **report.progress())
     return report
 
 
@@ -178,9 +182,9 @@ def rebuild_replica(
     schema = replica_schema(feed.current().schema)
     replica.drop()
     replica.create(schema)
-    report = SyncReport(high_water_mark(replica.read()), feed.head())
+    report = SyncReport(high_water_mark(replica.read()), feed.head(), feed.lineage())
     staged = stage_changes(feed, staging, key, report.mark, report.head)
-    merge_into(replica, staged, key, synced_through=report.head)
+    merge_into(replica, staged, key, **report.progress())
     return report
 
 
@@ -189,7 +193,7 @@ def bootstrap_replica(
 ) -> SyncReport:
     """Load a replica from the snapshot taken after commit ``version``, then sync what followed."""
     loaded = one_row_per_key(snapshot, key).withColumn(ROW_VERSION, F.lit(version).cast("long"))
-    replica.overwrite(loaded, snapshot_version=version, synced_through=version)
+    replica.overwrite(loaded, snapshot_version=version, synced_through=version, follows=None)
     return incremental_sync(feed, replica, key)
 
 
@@ -203,22 +207,12 @@ def remove_duplicates(replica: StoredTable, key: Key) -> DataFrame:
     return replica.read_parts(written, kept.schema)
 
 
-def check_retention(feed: StoredFeed, position: int | None) -> None:
-    """Refuse to follow a feed on from a version whose later deletes it may have dropped."""
-    cutoff = feed.note("rebuild_below")
-    if position and cutoff is not None and position < cutoff:
-        raise RebuildRequiredError(
-            f"{feed.path} has dropped deletes up to version {cutoff}; "
-            f"what was synced only to version {position} must be rebuilt"
-        )
-
-
 def _backlog(feed: StoredFeed, replica: StoredTable) -> tuple[SyncReport, DataFrame]:
     """Where a sync stands, and the raw feed rows from the replica's mark to the head."""
     replica.create(replica_schema(feed.current().schema))
     notes = replica.current().notes
-    report = SyncReport(high_water_mark(replica.read()), feed.head())
-    check_retention(feed, max(report.mark, notes.get("synced_through") or 0))
+    report = SyncReport(high_water_mark(replica.read()), feed.head(), feed.lineage())
+    feed.check_continuity(max(report.mark, notes.get("synced_through") or 0), notes.get("follows"))
     if report.mark_beyond_head:
         log.warning("%s is beyond its feed and may need a rebuild: %s", replica.path, report)
     else:

@@ -14,7 +14,7 @@ from cdcflow.operators.history import filtered_changes
 from cdcflow.operators.joins import join_on_key
 from cdcflow.operators.snapshots import capture_changes, upserts_as_changes
 from cdcflow.plans.merges import merge_into
-from cdcflow.plans.recipient import check_retention, incremental_sync
+from cdcflow.plans.recipient import incremental_sync
 from cdcflow.schema import (
     FEED_TIME,
     FEED_VERSION,
@@ -116,7 +116,7 @@ def publish_new_commits(feed: StoredFeed, publication: Publication) -> bool:
     """Add the commits that a publication's feed lacks without copying the rest; says if any."""
     shared, head = publication.feed(), feed.head()
     published = shared.head()
-    check_retention(feed, published)
+    feed.check_continuity(published, shared.lineage())
     return head is not None and shared.commit(feed.read(published, head), through=head)
 
 
@@ -144,7 +144,7 @@ def reset_source(
     """Withdraw a table from its recipients, drop it with its feed, and recreate it empty.
 
     Ingest progress belongs to the dropped table, so the next ingest reads every landing file
-    again. Versions then restart, and recipients have to rebuild their replicas.
+    again. Versions then restart, and recipients' syncs tell them to rebuild their replicas.
     """
     if publication is not None:
         publication.withdraw()

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.errors import RebuildRequiredError
 from cdcflow.operators.feed import changes_between, greatest_value
 from cdcflow.schema import FEED_VERSION
 from cdcflow.sources.frames import conformed
@@ -39,6 +40,23 @@ class StoredFeed(StoredTable):
         """The last committed version, even if that commit has no rows; None before the first."""
         return self._head(self.current())
 
+    def lineage(self) -> str | None:
+        """A token that copies of this feed share and a restarted feed does not; None if unknown."""
+        return self.note("lineage")
+
+    def check_continuity(self, position: int | None, lineage: str | None = None) -> None:
+        """Refuse a follower that got to ``position`` in ``lineage``, if it cannot go on here."""
+        notes = self.current().notes
+        if lineage and notes.get("lineage") not in (None, lineage):
+            raise RebuildRequiredError(
+                f"{self.path} was started over; what followed the earlier feed must be rebuilt"
+            )
+        if position and position < (notes.get("rebuild_below") or position):
+            raise RebuildRequiredError(
+                f"{self.path} has dropped deletes up to version {notes['rebuild_below']}; "
+                f"what was synced only to version {position} must be rebuilt"
+            )
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         super().overwrite(rows, **{"head": None, **notes})
 
@@ -65,7 +83,8 @@ class StoredFeed(StoredTable):
         parts = [_clipped(part, start, through) for part in self.write(fresh)]
         if skip_empty and not parts:
             return False
-        self.switch(seen, add=parts, head=through, **notes)
+        lineage = seen.notes.get("lineage", seen.identity)
+        self.switch(seen, add=parts, head=through, lineage=lineage, **notes)
         return True
 
     def write(self, rows: DataFrame) -> list[Part]:

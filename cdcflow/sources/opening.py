@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.errors import TableNotFoundError
 from cdcflow.schema import FEED_VERSION
 from cdcflow.sources.feeds import StoredFeed
+from cdcflow.sources.files import Files
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.scratch import work_folder
 from cdcflow.sources.tables import StoredTable
@@ -18,7 +20,7 @@ def open_rows(spark: SparkSession, path: str) -> DataFrame:
         return publication.open().snapshot
     if (table := StoredTable(spark, path)).was_created():
         return table.read()
-    return spark.read.parquet(path)
+    return plain_parquet(spark, path)
 
 
 def open_feed(spark: SparkSession, path: str) -> StoredFeed:
@@ -27,8 +29,17 @@ def open_feed(spark: SparkSession, path: str) -> StoredFeed:
         return publication.feed()
     if (feed := StoredFeed(spark, path)).was_created():
         return feed
-    # As a partition column the version would be inferred to be a 32-bit integer.
-    rows = spark.read.parquet(path).withColumn(FEED_VERSION, F.col(FEED_VERSION).cast("long"))
     feed = StoredFeed(spark, work_folder(spark, "feed"))
-    feed.create(rows.schema, path)
+    feed.create(plain_parquet(spark, path).schema, path)
     return feed
+
+
+def plain_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet that something else wrote, with the schema that its files have."""
+    if not Files(spark, path).exists(path):
+        raise TableNotFoundError(f"there is no table at {path}")
+    rows = spark.read.parquet(path)
+    if FEED_VERSION not in rows.columns:
+        return rows
+    # As a partition column the version would be inferred to be a 32-bit integer.
+    return rows.withColumn(FEED_VERSION, F.col(FEED_VERSION).cast("long"))

@@ -49,7 +49,10 @@ class Publication:
             feed_name = f"changes-{uuid.uuid4().hex}"
             head = feed.head()
             StoredFeed(self.spark, f"{self.path}/{feed_name}").overwrite(
-                feed.read(end=head), head=head, rebuild_below=feed.note("rebuild_below")
+                feed.read(end=head),
+                head=head,
+                lineage=feed.lineage(),
+                rebuild_below=feed.note("rebuild_below"),
             )
         self._snapshot.overwrite(snapshot, version=version, feed=feed_name)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.sources.files import Files
@@ -86,60 +85,67 @@ def replay_landing(
         files.make_folder(folder)
 
     moves = []
-    order = sorted((max(p.modified_at for p in parts), name) for name, parts in uploads.items())
-    for number, (landed_at, name) in enumerate(order):
-        modified_ms = max((landed_at - EPOCH) // timedelta(milliseconds=1), 0)
-        upload = _assemble(files, f"{work}/waiting/upload={uploads[name][0].upload}", modified_ms)
+    order = sorted(uploads, key=lambda name: (uploads[name].landed_at, name))
+    for number, name in enumerate(order):
         folder = folders.get(name.partition("/")[0], inbox)
-        moves.append((upload, f"{folder}/upload-{number:09d}.csv"))
-    return Arrivals(files, inbox, moves, sum(map(len, uploads.values())), folders)
-
-
-def _write_parts(lines: DataFrame, lines_per_part: int, folder: str) -> dict[str, list[Row]]:
-    """Write each part of each file, header first, and describe the parts by original path."""
-    line_no, text = F.col("line_no"), F.col("line_text")
-    lines = lines.withColumn("part", F.floor(line_no / lines_per_part))
-    parts = (
-        lines.groupBy("file_path", "part")
-        .agg(
-            F.max("modified_at").alias("modified_at"),
-            F.max(F.when(line_no == 1, text)).alias("header"),
-        )
-        .withColumn("upload", F.md5("file_path"))
-        .collect()
-    )
-    uploads = defaultdict(list)
-    for part in parts:
-        uploads[part.file_path].append(part)
+        moves.append((_assemble(files, uploads[name]), f"{folder}/upload-{number:09d}.csv"))
+    file_count = sum(len(upload.parts) for upload in uploads.values())
+    return Arrivals(files, inbox, moves, file_count, folders)
+
+
+@dataclass
+class _Upload:
+    """What is known of an archived file, and the folder that its parts are written to."""
 
+    digest: str
+    folder: str
+    landed_at: datetime
     # A CSV reader takes the first line that is not blank for the header, so it needs some text.
-    headers = {p.file_path: p.header for p in parts if p.header and max(p.header) > " "}
-    first_lines = local_frame(
+    header: str = "header"
+    parts: set[int] = field(default_factory=set)
+
+
+def _write_parts(lines: DataFrame, lines_per_part: int, folder: str) -> dict[str, _Upload]:
+    """Write each part of each file, header first, and describe the files by original path."""
+    line_no = F.col("line_no")
+    lines = lines.withColumns(
+        {"digest": F.md5("file_path"), "part": F.floor(line_no / lines_per_part)}
+    )
+    header = F.when(line_no == 1, F.col("line_text")).alias("header")
+    summary = lines.groupBy("file_path", "digest", "part", header).agg(F.max("modified_at"))
+    uploads = {}
+    for name, digest, part, first_line, modified_at in summary.collect():
+        upload = uploads.setdefault(name, _Upload(digest, f"{folder}/digest={digest}", modified_at))
+        upload.landed_at = max(upload.landed_at, modified_at)
+        upload.parts.add(part)
+        if first_line and max(first_line) > " ":
+            upload.header = first_line
+
+    headers = local_frame(
         lines.sparkSession,
-        [(p.upload, p.part, None, headers.get(p.file_path, "header")) for p in parts],
-        "upload string, part long, line_no long, line_text string",
+        [(u.digest, part, None, u.header) for u in uploads.values() for part in u.parts],
+        "digest string, part long, line_no long, line_text string",
     )
     (
-        lines.where(line_no != 1)
-        .select(F.md5("file_path").alias("upload"), "part", line_no, text)
-        .unionByName(first_lines)
-        .repartition("upload", "part")
-        .sortWithinPartitions("upload", "part", line_no.asc_nulls_first())
+        headers.union(lines.where(line_no != 1).select(*headers.columns))
+        .repartition("digest", "part")
+        .sortWithinPartitions("digest", "part", line_no.asc_nulls_first())
         .drop("line_no")
-        .write.partitionBy("upload", "part")
+        .write.partitionBy("digest", "part")
         .text(folder, compression="none")
     )
     return uploads
 
 
-def _assemble(files: Files, written: str, modified_ms: int) -> str:
+def _assemble(files: Files, upload: _Upload) -> str:
     """Date an upload's parts, and return the one file or folder that is to arrive."""
-    parts = files.find(written, "part=*/part-*")
+    parts = files.find(upload.folder, "part=*/part-*")
     for part in parts:
-        files.set_modified(part, modified_ms)
+        files.set_modified(part, max((upload.landed_at - EPOCH) // timedelta(milliseconds=1), 0))
     if len(parts) == 1:
         return parts[0]
-    files.make_folder(f"{written}/whole")
+    whole = f"{upload.folder}/whole"
+    files.make_folder(whole)
     for number, part in enumerate(parts):
-        files.move(part, f"{written}/whole/part-{number:06d}.csv")
-    return f"{written}/whole"
+        files.move(part, f"{whole}/part-{number:06d}.csv")
+    return whole

@@ -134,10 +134,8 @@ def hourly_rates_fold() -> Fold:
     """A feed's ``change_rows`` and range of versions per hour of commit time and raw type."""
 
     def prepare(feed: DataFrame) -> DataFrame:
-        # date_trunc would pass through the session's time zone and its skipped hours.
-        fields = [part(FEED_TIME) for part in (F.year, F.month, F.day, F.hour)]
         return feed.select(
-            F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0)).alias("window_start"),
+            F.window(FEED_TIME, "1 hour").start.alias("window_start"),
             F.col(FEED_TYPE).alias(CHANGE_TYPE),
             F.lit(1).cast("long").alias("change_rows"),
             F.col(FEED_VERSION).alias("first_version"),

@@ -5,6 +5,8 @@ import shlex
 import pytest
 
 from cdcflow import cli
+from cdcflow.plans.shares import per_table
+from cdcflow.sources.datasets import read_table
 from cdcflow.sources.opening import open_rows
 from tests.helpers import bag, deliver, feed_of, land
 
@@ -35,7 +37,7 @@ def rows_at(spark, tmp_path):
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"])
-    assert cli.COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
+    assert cli.COMMANDS[name].run.__doc__.split()[0] in capsys.readouterr().out
 
 
 def test_from_landing_files_to_both_replicas_and_back_to_nothing(run, rows_at, tmp_path):
@@ -107,3 +109,28 @@ def test_commands_on_plain_parquet(spark, run, rows_at, awkward_data, tmp_path):
     run("merge --staging @staged_changes --replica ~/r --clauses deletes")
     run(f"query --name merges.merge_delete_only --data {awkward_data} --output ~/expected")
     assert rows_at("r") == rows_at("expected")
+
+
+def test_upkeep_of_adopted_tables(run):
+    run("adopt --source @sync_replica --table ~/r")
+    assert "exists already" in run("adopt --source @sync_replica --table ~/r")
+    assert "removed_rows" in run("dedupe --replica ~/r")
+    is_keyed = "SELECT count(origin) = count(DISTINCT origin) FROM t"
+    assert "true" in run(f"show --table ~/r --sql '{is_keyed}'")
+    relay = "relay --staging @staged_changes --replica ~/r --feed ~/relayed"
+    assert "committed version 1" in run(relay) and "nothing changed" in run(relay)
+    assert "change_type" in run("merge-sql --staging @staged_changes --replica ~/r --rejects ~/no")
+
+    run("adopt --source @change_feed --table ~/f")
+    assert "version 121" in run("correct --feed ~/f --source @refresh_replica --version 100")
+    assert "there is no table" in run("sync --feed ~/nowhere --replica ~/r", status=1)
+
+
+def test_upkeep_of_shared_tables(spark, run, awkward_data, tmp_path):
+    per_table(spark, f"{tmp_path}/r").overwrite(read_table(spark, awkward_data, "route_replica"))
+    routes = "--feed @route_feed --replica ~/r"
+    assert "ahead" in run(f"lag --catalog @share_tables {routes}")
+    assert "[4]" in run(f"recover-resets {routes}")
+    assert "ahead" not in run(f"lag --catalog @share_tables {routes}")
+    assert "remark" in run(f"widen {routes}")
+    assert "remark" in run(f"repair {routes} --destination ~/repairs")

@@ -9,8 +9,9 @@ from cdcflow.operators.merge import merge_changes
 from cdcflow.plans import maintenance, recipient
 from cdcflow.plans.catch_up import catch_up
 from cdcflow.plans.merges import merge_and_relay, merge_batch, merge_rejecting_ambiguous
-from cdcflow.schema import ORIGIN_KEY
+from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA, feed_schema
 from cdcflow.sources.feeds import StoredFeed
+from cdcflow.sources.publication import Publication
 from cdcflow.sources.tables import StoredTable
 from tests.helpers import (
     POST,
@@ -78,6 +79,27 @@ def test_a_mark_beyond_the_feed_is_reported_and_a_rebuild_cures_it(
     assert bag(replica) == bag([("a", 3, 2), (None, 2, 1)])
 
 
+def test_a_restarted_feed_is_noticed_even_after_it_has_passed_the_mark(spark, replica, tmp_path):
+    source, share = StoredFeed(spark, f"{tmp_path}/source"), Publication(spark, f"{tmp_path}/share")
+
+    def publish(rows):
+        source.create(feed_schema(TRAFFIC_SCHEMA))
+        commit(source, rows)
+        share.publish(table_of(spark, []), None, source)
+        return share.feed()
+
+    for version in (1, 2):
+        recipient.incremental_sync(publish([("old", 1, "insert", version)]), replica, ORIGIN_KEY)
+    source.drop()
+    restarted = publish([("a", 1, "insert", 1), ("b", 1, "insert", 5)])
+    with pytest.raises(RebuildRequiredError, match="started over"):
+        recipient.incremental_sync(restarted, replica, ORIGIN_KEY)
+
+    recipient.rebuild_replica(restarted, StoredTable(spark, f"{tmp_path}/s"), replica, ORIGIN_KEY)
+    recipient.incremental_sync(restarted, replica, ORIGIN_KEY)
+    assert bag(replica) == bag([("a", 1, 1), ("b", 1, 5)])
+
+
 def test_a_stopped_refresh_leaves_the_old_copy(spark, replica):
     recipient.full_refresh(table_of(spark, [("a", 1), ("a", 1)]), replica)
     with stopped_before_switch(replica):
