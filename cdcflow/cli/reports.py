@@ -1,13 +1,13 @@
 """Commands that only read."""
 
-import importlib
-
 from cdcflow.audits.feeds import integrity_problems
 from cdcflow.audits.landing import audit_files
 from cdcflow.audits.replicas import reconcile
 from cdcflow.cli.registry import command
+from cdcflow.errors import CdcFlowError
 from cdcflow.operators.feed import preview
 from cdcflow.operators.history import table_as_of
+from cdcflow.queries.catalog import find_queries
 from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA
 from cdcflow.sources.landing import read_lines
 from cdcflow.sources.opening import open_feed, open_rows
@@ -50,8 +50,16 @@ def _reconcile(spark, source, replica, key=ORIGIN_KEY):
     return reconcile(open_rows(spark, source), open_rows(spark, replica), key)
 
 
+@command("list-queries")
+def _list_queries(spark):
+    """List the queries on the traffic dataset, and what each returns."""
+    queries = find_queries().items()
+    return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries)
+
+
 @command("query")
 def _query(spark, name, data):
-    """Run a query on the traffic dataset, such as --name recipient.incremental_sync."""
-    module, _, function = name.partition(".")
-    return getattr(importlib.import_module(f"cdcflow.queries.{module}"), function)(spark, data)
+    """Run a query on the traffic dataset, such as --name incremental_sync."""
+    if (query := find_queries().get(name)) is None:
+        raise CdcFlowError(f"there is no query {name}; see list-queries")
+    return query(spark, data)

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
@@ -29,8 +30,6 @@ def folded_spelling(text: Column) -> Column:
     Spark has no Unicode normalisation, so this runs in Python on Arrow batches. Apply it to
     distinct keys rather than to rows.
     """
-    import pandas as pd
-
     spaces = re.compile(" {2,}")
 
     def fold(value: str) -> str:

@@ -35,7 +35,7 @@ def join_on_key(left: DataFrame, right: DataFrame, columns: Sequence[str], how:
 def salted_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """:func:`join_on_key` for a left side in which one key may hold a large share of the rows.
 
-    Adaptive execution judges skew by compressed bytes, so it overlooks a key whose rows are all
+    Adaptive execution measures skew by compressed bytes, so it overlooks a key whose rows are all
     alike. A large left side is therefore sampled first. Its hot keys' rows are dealt out by the
     task that read them, and their partners are repeated to match. The sample only decides where
     rows meet, never which.

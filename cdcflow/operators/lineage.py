@@ -74,7 +74,7 @@ def _first_hops(renames: DataFrame, witness: str) -> DataFrame:
 def _jump(unfinished: DataFrame, chains: DataFrame, witness: str) -> DataFrame:
     """Extend each unfinished chain by the whole chain that starts at its ``_next``."""
     onward = chains.select(
-        F.struct(VERSION, witness).alias("_start"),
+        F.struct(VERSION, witness).alias("_next"),
         F.struct("final_key", "hops", "_next").alias("_onward"),
     )
     extended = {
@@ -83,7 +83,7 @@ def _jump(unfinished: DataFrame, chains: DataFrame, witness: str) -> DataFrame:
         "_next": F.col("_onward._next"),
     }
     return (
-        unfinished.join(onward, F.col("_next") == F.col("_start"))
+        salted_join(unfinished, onward, ["_next"], "inner")
         .withColumns(extended)
         .select(*unfinished.columns)
     )

@@ -2,8 +2,8 @@
 
 Unless a function says otherwise, ``changes`` has one row per key, as
 :func:`cdcflow.operators.compaction.latest_change_per_key` leaves it. The replica may repeat a key
-any number of times; each of its rows is judged alone. Its columns decide what is carried over, so
-the changes may have more.
+any number of times; each of its rows is compared on its own. Its columns decide what is carried
+over, so the changes may have more.
 
 A merge is an outer join, a filter and a projection. Keys that are hot in the replica are salted.
 """

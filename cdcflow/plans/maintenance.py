@@ -30,8 +30,10 @@ def compact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) ->
     parts = [part for part in seen.parts if not part.own_layout]
     usages = {part: Files(table.spark, part.path).usage(part.path) for part in parts}
     small = {part: use for part, use in usages.items() if use.size < use.files * target_bytes / 4}
-    files = sum(use.files for use in small.values())
-    wanted = math.ceil(sum(use.size for use in small.values()) / target_bytes)
+    files, size = sum(use.files for use in small.values()), sum(use.size for use in small.values())
+    # Little data is still spread over the cores, in files of at least a sixteenth of the target.
+    spread = min(table.spark.sparkContext.defaultParallelism, 16 * size // target_bytes)
+    wanted = max(math.ceil(size / target_bytes), spread)
     if wanted >= files:
         return 0
     table.pack(seen, list(small), wanted)

@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Joins against a hot key are left outer, semi, anti or inner joins with the hot rows on the
-# left, which adaptive execution splits. Forcing the split keeps it even if it adds a shuffle.
 SETTINGS = {
+    # Skew that is too mild to be salted is left to adaptive execution to split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every expression slows frequent, small syncs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

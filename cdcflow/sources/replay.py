@@ -15,7 +15,7 @@ from cdcflow.sources.frames import local_frame
 from cdcflow.sources.ledger import EPOCH
 from cdcflow.sources.scratch import work_folder
 
-LINES_PER_PART = 1_000_000
+MIN_PART_LINES, MAX_PART_LINES = 100_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,19 @@ def replay_deliveries(rows: DataFrame, deliveries: int) -> Arrivals:
 
 
 def replay_landing(
-    lines: DataFrame, by_folder: bool = False, lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, by_folder: bool = False, lines_per_part: int | None = None
 ) -> Arrivals:
     """Restore archived lines (``file_path, modified_at, line_no, line_text``) as CSV uploads.
 
-    A file of more than ``lines_per_part`` lines becomes a folder of parts, so that no task has
-    to write all of it. No path is taken from the archive: uploads are named by their place in
-    the order of landing time and original path. With ``by_folder``, each of the archive's top
-    folders gets a folder of its own.
+    A file of more than ``lines_per_part`` lines, by default about half a core's share, becomes a
+    folder of parts, so that no task has to write all of it. No path is taken from the archive:
+    uploads are named by their place in the order of landing time and original path. With
+    ``by_folder``, each of the archive's top folders gets a folder of its own.
     """
     spark = lines.sparkSession
+    if lines_per_part is None:
+        share = lines.count() // (2 * spark.sparkContext.defaultParallelism)
+        lines_per_part = min(max(share, MIN_PART_LINES), MAX_PART_LINES)
     work = work_folder(spark, "landing")
     files, inbox = Files(spark, work), f"{work}/inbox"
     uploads = _write_parts(lines, lines_per_part, f"{work}/waiting")

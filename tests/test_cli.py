@@ -107,7 +107,9 @@ def test_commands_on_plain_parquet(spark, run, rows_at, awkward_data, tmp_path):
 
     run("refresh --source @sync_replica --copy ~/r")
     run("merge --staging @staged_changes --replica ~/r --clauses deletes")
-    run(f"query --name merges.merge_delete_only --data {awkward_data} --output ~/expected")
+    assert "merge_delete_only: The replica" in run("list-queries")
+    assert "no query" in run("query --name nothing --data ~/", status=1)
+    run(f"query --name merge_delete_only --data {awkward_data} --output ~/expected")
     assert rows_at("r") == rows_at("expected")
 
 

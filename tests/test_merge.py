@@ -61,7 +61,7 @@ def test_outcomes_and_resulting_changes_describe_the_guarded_merge(replica, chan
     assert bag(replica) - removed + added == merged
 
 
-def test_repeated_rows_are_judged_alone_and_null_is_a_key(spark):
+def test_repeated_rows_are_compared_singly_and_null_is_a_key(spark):
     replica = replica_of(spark, [(None, 1, None), (None, 2, 3), (None, 2, 3), (None, 3, 9)])
     changes = changes_of(spark, [(None, None, "update", 4)])
     merged = merge.merge_changes(replica, changes, ORIGIN_KEY)
