@@ -14,6 +14,7 @@ from cdcflow.cli import receiving, reports, sending, sharing, upkeep
 from cdcflow.cli.registry import COMMANDS, add_options
 from cdcflow.errors import CdcFlowError
 from cdcflow.session import build_session
+from cdcflow.sources.opening import CATALOG_PREFIX
 
 ROLES = [module.__name__ for module in (sending, receiving, sharing, upkeep, reports)]
 
@@ -26,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = COMMANDS[name].run.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
         add_options(options, COMMANDS[name])
-        options.add_argument("--output", help="write resulting rows to this new Parquet folder")
+        options.add_argument("--output", help="new Parquet folder or table:<name> for the rows")
     return parser
 
 
@@ -44,11 +45,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except CdcFlowError as error:
         print(f"cdcflow: {error}", file=sys.stderr)
         return 1
-
-    if isinstance(result, DataFrame) and output:
-        result.write.parquet(output)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+    if isinstance(result, DataFrame):
+        _emit(result, output)
     elif result is not None:
         print(result)
     return 0
+
+
+def _emit(rows: DataFrame, output: str | None) -> None:
+    if output is None:
+        rows.show(truncate=False)
+    elif output.startswith(CATALOG_PREFIX):
+        rows.write.saveAsTable(output.removeprefix(CATALOG_PREFIX))
+    else:
+        rows.write.parquet(output)

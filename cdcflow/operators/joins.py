@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cdcflow.settings import SKEW_CHECK_BYTES, SKEW_ROWS_PER_TASK
 
 MAX_SUMMARY_ROWS = 100_000
+MAX_SUMMARY_BYTES = 16 * 1024**2
 MAX_SALTED_KEYS = 1000
 # A sample has about this many rows for each task's worth of a key's rows.
 SAMPLED_PER_TASK = 100
@@ -84,13 +85,13 @@ def as_of_join(rows: DataFrame, timeline: DataFrame, columns: Sequence[str], at:
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
-    """Compute a summary of a few numbers per row now, and broadcast it if it has few rows.
+    """Compute a summary with short rows now, and broadcast it if it turns out to be small.
 
     The planner takes an aggregate of a large table to be large, and would shuffle the other side
-    of the join before finding out. A summary beyond ``max_rows`` is returned as it came.
+    of the join before finding out. A summary beyond the bounds is returned as it came.
     """
     head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_SUMMARY_BYTES:
         return summary
     if head.num_rows == 0:
         return summary.limit(0)

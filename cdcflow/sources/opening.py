@@ -13,9 +13,13 @@ from cdcflow.sources.publication import Publication
 from cdcflow.sources.scratch import work_folder
 from cdcflow.sources.tables import StoredTable
 
+CATALOG_PREFIX = "table:"
+
 
 def open_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at a path; of a publication, its snapshot."""
+    """The rows at a path; of a publication, its snapshot. ``table:<name>`` is a catalog table."""
+    if path.startswith(CATALOG_PREFIX):
+        return spark.table(path.removeprefix(CATALOG_PREFIX))
     if (publication := Publication(spark, path)).was_created():
         return publication.open().snapshot
     if (table := StoredTable(spark, path)).was_created():

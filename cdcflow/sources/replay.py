@@ -129,8 +129,11 @@ def _write_parts(lines: DataFrame, lines_per_part: int, folder: str) -> dict[str
         [(u.digest, part, None, u.header) for u in uploads.values() for part in u.parts],
         "digest string, part long, line_no long, line_text string",
     )
+    # A CSV reader would also skip a line of only tabs. In quotes it is the same field, and stays.
+    text = F.regexp_replace("line_text", r"\A(?! *\z)[\x00- ]+\z", '"$0"')
+    body = lines.where(line_no != 1).withColumn("line_text", text)
     (
-        headers.union(lines.where(line_no != 1).select(*headers.columns))
+        headers.union(body.select(*headers.columns))
         .repartition("digest", "part")
         .sortWithinPartitions("digest", "part", line_no.asc_nulls_first())
         .drop("line_no")

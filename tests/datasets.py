@@ -136,7 +136,7 @@ def _route_values(rng: random.Random) -> tuple:
 def _landing_lines(rng: random.Random) -> list[tuple]:
     def body(count: int) -> list[str]:
         rows = [rng.choice(CSV_ORIGINS) + rng.choice(CSV_TAILS) for _ in range(count)]
-        return [*rows, "", "   ", "origin,amount", rows[0]]
+        return [*rows, "", "   ", " \t", "origin,amount", rows[0]]
 
     twice = ["origin,amount", *body(8)]
     later = START + timedelta(days=20)

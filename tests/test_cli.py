@@ -136,3 +136,9 @@ def test_upkeep_of_shared_tables(spark, run, awkward_data, tmp_path):
     assert "ahead" not in run(f"lag --catalog @share_tables {routes}")
     assert "remark" in run(f"widen {routes}")
     assert "remark" in run(f"repair {routes} --destination ~/repairs")
+
+
+def test_rows_go_to_and_come_from_catalog_tables(spark, run, rows_at):
+    run("show --table @refresh_replica --output table:traffic_copy")
+    run("refresh --source table:traffic_copy --copy ~/copy")
+    assert rows_at("copy") == bag(spark.table("traffic_copy")) != bag([])

@@ -9,7 +9,7 @@ import pytest
 
 from cdcflow.errors import CheckpointMismatchError
 from cdcflow.plans import sender
-from cdcflow.queries.landing import VERSIONED_FEED_SQL, live_publish_and_poll
+from cdcflow.queries.landing import REPLICA_OF_FILES_SQL, VERSIONED_FEED_SQL, live_publish_and_poll
 from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA
 from cdcflow.session import run_together
 from cdcflow.sources.datasets import read_table
@@ -19,7 +19,7 @@ from cdcflow.sources.publication import Publication
 from cdcflow.sources.replay import replay_landing
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.ingest import Ingest, start_folders
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
 from tests.helpers import POST, PRE, bag, land, records, stopped_before_switch
 
 LINES = {
@@ -232,11 +232,13 @@ def test_upserts_skip_published_files_and_keep_one_row_per_key(landing, table, f
 
 def test_polling_recipients_catch_up_with_a_live_sender(spark, awkward_data):
     uploads = len({row["file_path"] for row in records(awkward_data, "landing_lines")})
+    with connect(awkward_data) as connection:
+        origins = len(connection.sql(REPLICA_OF_FILES_SQL).fetchall())
     polls = live_publish_and_poll(spark, awkward_data, 3).orderBy("poll_no").collect()
     for name in ("frequent_poller", "occasional_poller"):
         own = [poll for poll in polls if poll.recipient_name == name]
         assert [poll.synced_version for poll in own] == sorted(poll.synced_version for poll in own)
-        assert (own[-1].synced_version, own[-1].replica_rows) == (uploads, 11)
+        assert (own[-1].synced_version, own[-1].replica_rows) == (uploads, origins)
     for poll in polls:
         assert 0 <= poll.commits_behind <= poll.uploads_behind == uploads - poll.synced_version
         assert (poll.stale_seconds > 0) == (poll.uploads_behind > 0)
