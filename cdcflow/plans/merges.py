@@ -14,7 +14,9 @@ from cdcflow.functions.changes import row_sign, utc_now
 from cdcflow.operators.compaction import latest_change_per_key
 from cdcflow.operators.joins import key_hash, salted_join
 from cdcflow.operators.merge import (
+    GUARDED_MERGES,
     ambiguous_changes,
+    drop_stale_changes,
     merge_changes,
     merge_literally,
     resulting_changes,
@@ -132,22 +134,22 @@ def _merge_touched_files(
     key: Key,
     merge: Merge,
 ) -> tuple[list[Part], list[Part]]:
-    """Rewrite the files that may hold a changed key; returns the parts to add and to remove.
-
-    A hash collision only sends an unchanged row through the merge, which compares real keys.
-    """
-    located = replica.read_parts(parts, seen.schema).select(
-        *key.columns, F.col("_metadata.file_path").alias("_file")
-    )
-    hashed = key_hash(located, key.columns)
-    changed = F.broadcast(changes.select(hashed.alias("_changed")))
-    is_changed = hashed == F.col("_changed")
-    hits = located.join(changed, is_changed, "left_semi").select("_file").distinct()
-    touched = {plain_path(row[0]) for row in hits.collect()}
+    """Rewrite the files that may hold a changed key; returns the parts to add and to remove."""
+    stored = replica.read_parts(parts, seen.schema)
+    located = stored.withColumn("_file", F.col("_metadata.file_path"))
+    hits = _by_key_hash(located, changes, key, "left_semi")
+    if merge in GUARDED_MERGES:
+        # Every sync reads the commit at its mark again. That must not rewrite its rows again.
+        hits = materialize(hits.select(*key.columns, ROW_VERSION, "_file").distinct(), "hits")
+        changes = materialize(drop_stale_changes(hits, changes, key), "changes")
+        if changes.isEmpty():
+            return [], []
+        hits = _by_key_hash(hits, changes, key, "left_semi")
+    touched = {plain_path(row[0]) for row in hits.select("_file").distinct().collect()}
 
     rows = replica.read_parts([Part(path) for path in sorted(touched)], seen.schema)
-    merged = merge(rows.join(changed, is_changed, "left_semi"), changes, key)
-    unchanged = rows.join(changed, is_changed, "left_anti")
+    merged = merge(_by_key_hash(rows, changes, key, "left_semi"), changes, key)
+    unchanged = _by_key_hash(rows, changes, key, "left_anti")
     written = replica.write(unchanged.union(conformed(merged, seen.schema)))
     reopened = _parts_holding(parts, touched)
     spared = [
@@ -159,6 +161,16 @@ def _merge_touched_files(
     return [*spared, *written], reopened
 
 
+def _by_key_hash(rows: DataFrame, changes: DataFrame, key: Key, how: str) -> DataFrame:
+    """Pick or drop the rows that may have a change, given changes counted to be few enough.
+
+    A hash collision only sends an unchanged row through the merge, which compares real keys.
+    """
+    hashed = key_hash(rows, key.columns)
+    changed = F.broadcast(changes.select(hashed.alias("_changed")))
+    return rows.join(changed, hashed == F.col("_changed"), how)
+
+
 def _parts_holding(parts: Sequence[Part], files: Collection[str]) -> list[Part]:
     places = set()
     for path in files:

@@ -2,7 +2,7 @@
 
 The stream lands its rows in a journal through Spark's file sink, which owns the offsets and the
 exactly-once delivery. Ordinary batch jobs then apply the finished batches, and the table notes
-the last one along with its rows, so a stop at any point neither loses nor repeats a batch.
+each one along with its rows, so a stop at any point neither loses nor repeats a batch.
 
 Unlike ``foreachBatch`` this needs no callback port in the Python process, and a slow merge does
 not hold up the intake.

@@ -127,7 +127,11 @@ def test_reset_works_on_nothing_and_drops_the_view(spark, feed, replica, tmp_pat
     assert copy.read().dtypes == [("origin", "string"), ("amount", "bigint")]
 
 
-def test_a_tombstone_advances_the_mark_and_a_newer_write_revives_it(feed, replica):
+@pytest.mark.parametrize("large_from", [0, 10**9])
+def test_a_tombstone_advances_the_mark_and_a_newer_write_revives_it(
+    feed, replica, configure, large_from
+):
+    configure({"spark.cdcflow.merge.largeReplicaBytes": large_from})
     recipient.soft_delete_sync(feed, replica, ORIGIN_KEY)
     commit(feed, [("a", 99, "delete", 3)])
     recipient.soft_delete_sync(feed, replica, ORIGIN_KEY)
@@ -240,3 +244,18 @@ def test_a_large_replica_has_only_its_touched_files_rewritten(spark, tmp_path, c
     merge_batch(replica, changes_of(spark, [("new", 2, "update", 5)]), ORIGIN_KEY)
     assert not before & set(replica.read().inputFiles())
     assert bag(replica) == bag([*rows[1:-1], ("key 39", 0, 4), ("new", 2, 5)])
+
+
+def test_rereading_the_commit_at_the_mark_rewrites_nothing_of_a_large_replica(
+    feed, replica, configure
+):
+    configure({"spark.cdcflow.merge.largeReplicaBytes": 0})
+    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
+    before = replica.current().parts
+    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
+    assert replica.current().parts == before
+
+    commit(feed, [("b", 5, "insert", 3)])
+    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
+    assert set(before) < set(replica.current().parts)
+    assert bag(replica) == bag([("a", 3, 2), (None, 2, 1), ("b", 5, 3)])
