@@ -19,14 +19,16 @@ from cdcflow.sources.tables import Generation, StoredTable
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def compact_files(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact_files(
+    table: StoredTable, target_bytes: int = TARGET_FILE_BYTES, as_of: Generation | None = None
+) -> int:
     """Pack a feed's or a table's folders of small files into files of about ``target_bytes``.
 
     Returns the number of files replaced. Well-sized folders and those that a stream writes are
     not touched, commits that arrive meanwhile are kept, and readers go on with the old files
-    until they next ask for the table.
+    until they next ask for the table. ``as_of`` limits the work to an earlier generation's files.
     """
-    seen = table.current()
+    seen = as_of or table.current()
     parts = [part for part in seen.parts if not part.own_layout]
     usages = {part: Files(table.spark, part.path).usage(part.path) for part in parts}
     small = {part: use for part, use in usages.items() if use.size < use.files * target_bytes / 4}

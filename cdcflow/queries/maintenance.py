@@ -12,6 +12,7 @@ from cdcflow.plans import maintenance
 from cdcflow.queries.sql import ORIGIN_PRECEDENCE, SIGNED_FEED, origin_winners
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import FEED_TIME, FEED_VERSION, ORIGIN_KEY, SNAPSHOT_VERSION
+from cdcflow.session import run_together
 from cdcflow.sources.feeds import StoredFeed
 
 RETENTION_CUTOFF = 90
@@ -94,19 +95,31 @@ def feed_correcting_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's files, rows and checksum ``before`` and ``after`` its small files are packed.
 
-    The feed is first stored as a stream leaves it, with a folder per commit. The ``before`` row
-    comes from a reader that opened the feed before the packing and reads it only afterwards.
+    The feed is stored as a stream leaves it, with a folder per commit. The sender adds the last
+    commit during the packing, and it is reported as ``meanwhile``. The ``before`` row comes from
+    a recipient who opened the feed before the packing and reads it only afterwards.
     """
     work = Workspace(spark, data_dir)
+    changes = work.read("change_feed")
+    last = greatest_value(changes, FEED_VERSION, default=0)
     feed = StoredFeed(spark, work.path("feed"), versions_per_folder=1)
-    feed.overwrite(work.read("change_feed").hint("rebalance", FEED_VERSION))
-    before = _feed_summary("before", feed)
-    maintenance.compact_files(feed)
-    return before.union(_feed_summary("after", feed))
+    feed.create(changes.schema)
+    feed.commit(changes.hint("rebalance", FEED_VERSION), through=last - 1)
+
+    unpacked, opened_before = feed.current(), feed.read()
+    run_together(
+        spark,
+        lambda: maintenance.compact_files(feed, as_of=unpacked),
+        lambda: feed.commit(changes, through=last),
+    )
+    return (
+        _feed_summary("before", opened_before)
+        .union(_feed_summary("after", feed.read(end=last - 1)))
+        .union(_feed_summary("meanwhile", feed.read(start=last)))
+    )
 
 
-def _feed_summary(stage: str, feed: StoredFeed) -> DataFrame:
-    rows = feed.read()
+def _feed_summary(stage: str, rows: DataFrame) -> DataFrame:
     return rows.select(
         F.lit(stage).alias("stage"),
         F.lit(len(rows.inputFiles())).cast("long").alias("files"),

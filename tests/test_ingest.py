@@ -242,3 +242,8 @@ def test_polling_recipients_catch_up_with_a_live_sender(spark, awkward_data):
     for poll in polls:
         assert 0 <= poll.commits_behind <= poll.uploads_behind == uploads - poll.synced_version
         assert (poll.stale_seconds > 0) == (poll.uploads_behind > 0)
+
+
+def test_a_live_run_without_files_ends_after_one_poll_each(spark, empty_data):
+    polls = live_publish_and_poll(spark, empty_data, 3)
+    assert bag(polls.select("poll_no", "uploads_behind", "replica_rows")) == {(1, 0, 0): 2}

@@ -95,9 +95,10 @@ def test_plain_and_partitioned_tables_are_compacted_too(spark, tmp_path):
 
 def test_compacting_the_datasets_feed_keeps_every_row(spark, awkward_data):
     stages = {row.stage: row for row in compact_streamed_files(spark, awkward_data).collect()}
-    rows = records(awkward_data, "change_feed")
-    assert stages["before"].files == len({row["_commit_version"] for row in rows})
-    assert (stages["after"].files, stages["after"].feed_rows) == (1, len(rows))
+    versions = [row["_commit_version"] for row in records(awkward_data, "change_feed")]
+    assert (stages["before"].files, stages["after"].files) == (len(set(versions)) - 1, 1)
+    assert stages["meanwhile"].feed_rows == versions.count(max(versions))
+    assert stages["after"].feed_rows + stages["meanwhile"].feed_rows == len(versions)
     assert stages["before"][2:] == stages["after"][2:]
 
 
@@ -135,3 +136,8 @@ def test_a_correction_makes_the_feed_agree_with_a_snapshot_once(spark, feed):
     assert bag(replay_without_key(feed.read())) == bag(snapshot + [row[:2] for row in INSERTS[2:]])
     with pytest.raises(ValueError, match="snapshot 1"):
         maintenance.correct_from_snapshot(feed, table_of(spark, []), 1)
+
+
+def test_compacting_an_empty_feed_reports_nothing_in_each_stage(spark, empty_data):
+    stages = compact_streamed_files(spark, empty_data)
+    assert bag(stages.select("files", "feed_rows")) == {(0, 0): 3}
