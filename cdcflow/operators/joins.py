@@ -59,25 +59,36 @@ def key_hash(like: DataFrame, columns: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in columns))
 
 
-def as_of_join(rows: DataFrame, timeline: DataFrame, columns: Sequence[str], at: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame,
+    timeline: DataFrame,
+    columns: Sequence[str],
+    at: str,
+    period: Column | None = None,
+) -> DataFrame:
     """Give each row the values of its key's last ``timeline`` entry at or before its own ``at``.
 
     ``timeline`` has one row per key and ``at``. Only the distinct instants that ``rows`` ask for
-    pass through the window, so a key's share of it is bounded by the number of commits rather
-    than of rows, and no row is ever paired with all the earlier entries.
+    pass through the window, and no row is ever paired with all the earlier entries. Where a key
+    may have too many instants for one task, give a ``period`` that rises with ``at``: each period
+    then gets a window of its own, which opens with the last entry of those before it.
     """
     instant = [*columns, at]
     values = [name for name in timeline.columns if name not in instant]
-    entry = F.col("_entry")
+    entry, group = F.col("_entry"), list(columns)
+    events = timeline.select(*instant, F.struct(*values).alias("_entry")).unionByName(
+        rows.select(*instant).distinct(), allowMissingColumns=True
+    )
+    if period is not None:
+        events = _with_opening_entries(events.withColumn("_period", period), columns, at)
+        group.append("_period")
     so_far = (
-        Window.partitionBy(*columns)
-        .orderBy(at, entry.isNull())
+        Window.partitionBy(*group)
+        .orderBy(F.asc_nulls_first(at), entry.isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
-        timeline.select(*instant, F.struct(*values).alias("_entry"))
-        .unionByName(rows.select(*instant).distinct(), allowMissingColumns=True)
-        .withColumn("_found", F.last(entry, ignorenulls=True).over(so_far))
+        events.withColumn("_found", F.last(entry, ignorenulls=True).over(so_far))
         .where(entry.isNull())
         .select(*instant, "_found.*")
     )
@@ -98,6 +109,21 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) ->
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def _with_opening_entries(events: DataFrame, columns: Sequence[str], at: str) -> DataFrame:
+    """Add to each period of a key, with a null ``at``, the last entry of its earlier periods."""
+    entry = F.col("_entry")
+    earlier = (
+        Window.partitionBy(*columns).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    openings = (
+        events.groupBy(*columns, "_period")
+        .agg(F.max_by(entry, F.when(entry.isNotNull(), F.col(at))).alias("_entry"))
+        .withColumn("_entry", F.last(entry, ignorenulls=True).over(earlier))
+        .where(entry.isNotNull())
+    )
+    return events.unionByName(openings, allowMissingColumns=True)
+
+
 def _join_in_pieces(
     left: DataFrame,
     right: DataFrame,

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cdcflow.audits.feeds import changed_columns, snapshot_mismatches
@@ -41,7 +42,8 @@ def test_rows_with_many_copies_are_expanded_in_chunks(spark):
     assert sum(row.name == "many" for row in tasks) > 1
 
 
-def test_as_of_join_equals_a_search_of_the_timeline(spark):
+@pytest.mark.parametrize("period_length", [None, 1, 4])
+def test_as_of_join_equals_a_search_of_the_timeline(spark, period_length):
     rng = random.Random(3)
     instants = [(key, at) for key in (None, "a", "b") for at in range(30)]
     timeline = [(*instant, rng.choice([None, 1, 2, 3])) for instant in rng.sample(instants, 20)]
@@ -56,6 +58,7 @@ def test_as_of_join_equals_a_search_of_the_timeline(spark):
         local_frame(spark, timeline, "key string, at int, value int"),
         ["key"],
         "at",
+        F.floor(F.col("at") / period_length) if period_length else None,
     )
     assert bag(joined) == bag((*probe, value_at(*probe)) for probe in probes)
 
