@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -23,8 +24,27 @@ SETTINGS = {
 
 
 def build_session(name: str = "cdcflow") -> SparkSession:
-    """A session with :data:`SETTINGS`; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    """A session with :data:`SETTINGS`; master and resources come from ``spark-submit``.
+
+    Spark's web page stays off unless ``spark.ui.enabled`` is given there.
+    """
+    SparkContext._ensure_initialized()
+    web_page = {"spark.ui.enabled": SparkConf().get("spark.ui.enabled", "false")}
+    return SparkSession.builder.appName(name).config(map=SETTINGS | web_page).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -50,6 +50,11 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder early. Only one that :meth:`make_temporary_folder` made is touched."""
+        if self._fs.cancelDeleteOnExit(self._path(folder)):
+            self._fs.delete(self._path(folder), True)
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths in ``folder`` that match a glob pattern."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
@@ -75,14 +80,18 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole. Returns false, changing nothing, if the name is taken."""
-        draft = self._path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file under a name that is not taken."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a small file appear whole. Returns false, changing nothing, if the name is taken."""
+        draft = self._path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+        self.write_bytes(draft.toString(), text.encode())
         with _RENAME_LOCK:
             created = not self.exists(path) and self._fs.rename(draft, self._path(path))
         if not created:

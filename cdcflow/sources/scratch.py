@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcflow.errors import CdcFlowError
+from cdcflow.session import configured
 from cdcflow.sources.files import Files
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -21,12 +25,34 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return Files(spark, root).make_temporary_folder(root, f"cdcflow-{label}")
 
 
+class Scratch:
+    """A job's intermediate results, which are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark = spark
+        self._label = label
+        self._folder: str | None = None
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._folder is not None:
+            Files(self.spark, self._folder).remove_temporary_folder(self._folder)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into working space and read them from there.
+
+        This cuts the lineage, survives lost executors and tells the planner the rows' true size.
+        Nothing can need the shuffle files behind the rows afterwards, so they are freed at once.
+        """
+        self._folder = self._folder or work_folder(self.spark, self._label)
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with configured(self.spark, {FREE_SHUFFLE_FILES: "true"}):
+            rows.write.parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into working space and read them from there.
-
-    This cuts the lineage, survives lost executors and tells the planner the rows' true size.
-    """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """:meth:`Scratch.save` for a result that the caller reads; it lasts as long as the session."""
+    return Scratch(rows.sparkSession, label).save(rows)
