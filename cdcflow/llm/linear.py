@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, gram_hashes, list_column
+from cdcflow.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    bounds_of,
+    distinct,
+    first_of_equals,
+    gram_hashes,
+    list_column,
+    mixed,
+)
 from cdcflow.llm.corpus import Columns, map_texts, shuffle_partitions, texts_of
 from cdcflow.sources.scratch import Scratch
 
@@ -99,14 +108,23 @@ def grams(tokens: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[length - 1 :][within], hashes[within]
 
 
-def indicators(count: int, kinds: Iterable[tuple[np.ndarray, np.ndarray]]) -> Ragged:
-    """The distinct features of ``count`` texts, from rows and hashes of each kind of feature."""
-    keys = [
-        rows << FEATURE_BITS | ((hashes + kind) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
-        for kind, (rows, hashes) in enumerate(kinds)
-    ]
-    keys = distinct(np.concatenate(keys))
-    bounds = np.searchsorted(keys, np.arange(count + 1) << FEATURE_BITS)
+def indicators(
+    sizes: np.ndarray, kinds: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float] = ()
+) -> Ragged:
+    """The distinct features of texts of some ``sizes``, from rows and hashes of each kind.
+
+    A feature that recurs in a text brings another for each of the ``rates`` per token it reaches.
+    """
+    keys = np.sort(np.concatenate([_keys(*found, kind) for kind, found in enumerate(kinds)]))
+    firsts = np.flatnonzero(first_of_equals(keys))
+    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    rows, features = np.divmod(keys[counts > 1], 2**FEATURE_BITS)
+    recurrence = (counts[counts > 1] - 1) / sizes[rows]
+    for kind, rate in enumerate(rates):
+        often = recurrence >= rate
+        keys = np.append(keys, _keys(rows[often], mixed(features[often].view(np.uint64)), kind))
+    keys = distinct(keys) if len(keys) > len(firsts) else keys
+    bounds = np.searchsorted(keys, np.arange(len(sizes) + 1) << FEATURE_BITS)
     return Ragged((keys & 2**FEATURE_BITS - 1).astype(np.int32), bounds)
 
 
@@ -129,3 +147,8 @@ def prior_model(featurize: Featurizer, labels: np.ndarray) -> LinearModel:
     warnings.warn("a class has no labelled example, so all texts get one score", stacklevel=3)
     bias = np.log((labels.sum() + 1) / ((~labels).sum() + 1))
     return LinearModel(featurize, np.zeros(2**FEATURE_BITS, np.float32), float(bias))
+
+
+def _keys(rows: np.ndarray, hashes: np.ndarray, kind: int) -> np.ndarray:
+    """A row and the number of a feature, as one number."""
+    return rows << FEATURE_BITS | ((hashes + kind) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)

@@ -85,7 +85,7 @@ def quality_features(texts: pa.Array) -> Ragged:
     outline = _BYTE_CLASS[words.data[words.starts]] << 8 | _BYTE_CLASS[words.data[words.ends - 1]]
     shapes = Ragged((outline << 1 | (words.ends - words.starts < 4)) << 1 | repeats, words.bounds)
     kinds = [*(grams(hashes, n) for n in (1, 2)), *(grams(shapes, n) for n in (1, 2, 3))]
-    return indicators(len(texts), kinds)
+    return indicators(hashes.sizes, kinds)
 
 
 def log_count_ratios(

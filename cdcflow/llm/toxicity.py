@@ -46,6 +46,8 @@ IDENTITY_TERMS = (
     ("busy", "female", "male", "young", "elderly", "blind", "deaf", "disabled", "autistic"),
 )
 STEM_BYTES = (4, 5, 6)
+# Some words are harmless once and abusive when harped on. These are repeats per word of text.
+INSISTENT_RATES = (1 / 1024, 1 / 256, 1 / 64)
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 MAX_COUNTERFACTUALS = 100_000
 MAX_EPOCHS = 200
@@ -100,7 +102,7 @@ def toxicity_features(texts: pa.Array) -> Ragged:
         long = np.flatnonzero(words.ends - words.starts >= size)
         starts = words.starts[long]
         kinds.append((owners[long], slice_hashes(words.data, starts, starts + size)))
-    return indicators(len(texts), kinds)
+    return indicators(hashes.sizes, kinds, INSISTENT_RATES)
 
 
 def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
