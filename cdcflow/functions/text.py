@@ -27,8 +27,8 @@ def typed_field(text: Column, data_type: DataType) -> Column:
 def folded_spelling(text: Column) -> Column:
     """Text in Unicode NFC and lower case, with outer spaces removed and inner runs cut to one.
 
-    Spark has no Unicode normalisation, so this runs in Python on Arrow batches. Apply it to
-    distinct keys rather than to rows.
+    Spark has no Unicode normalisation, so text that is not ASCII is folded in Python, on Arrow
+    batches. Apply it to distinct keys rather than to rows.
     """
     spaces = re.compile(" {2,}")
 
@@ -39,4 +39,6 @@ def folded_spelling(text: Column) -> Column:
     def fold_batch(values: pd.Series) -> pd.Series:
         return values.map(fold, na_action="ignore")
 
-    return fold_batch(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    plain = F.trim(F.regexp_replace(F.lower(text), spaces.pattern, " "))
+    return F.when(is_ascii, plain).otherwise(fold_batch(F.when(~is_ascii, text)))

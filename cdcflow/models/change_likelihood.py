@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from cdcflow.functions.changes import is_delete
 from cdcflow.operators.feed import changes_between, effective_changes
 from cdcflow.schema import VERSION, Key
 from cdcflow.sources.frames import local_frame
-from cdcflow.sources.scratch import materialize
+from cdcflow.sources.scratch import Scratch
 from cdcflow.sources.tables import StoredTable
 
 ACTIVITY = ("recent_commits", "earlier_commits", "idle_commits", "is_gone")
@@ -24,11 +25,15 @@ REGULARISATION = 0.001
 
 @dataclass(frozen=True)
 class ChangeLikelihood:
-    """A logistic model of whether a key changes within the next ``horizon`` commits."""
+    """A logistic model of whether a key changes within the next ``horizon`` commits.
+
+    One that is not ``trained`` has fixed weights, and its scores are only a ranking.
+    """
 
     horizon: int
     intercept: float
     weights: Mapping[str, float]
+    trained: bool = True
 
     @classmethod
     def fit(cls, feed: DataFrame, key: Key, cutoff: int, horizon: int = 30) -> ChangeLikelihood:
@@ -36,19 +41,21 @@ class ChangeLikelihood:
 
         Nothing after ``cutoff`` is read. Keys with the same activity and outcome become one
         weighted example, so the optimiser's passes do not grow with the number of keys. With
-        nothing to learn from, the model ranks keys by their recent commits.
+        only one outcome to learn from, it warns and returns an untrained model of recent commits.
         """
         known = changes_between(feed, None, cutoff)
         activity = key_activity(known, key, cutoff - horizon, horizon)
-        examples = materialize(activity.groupBy(*ACTIVITY, "changed").count(), "examples")
-        if examples.select("changed").distinct().count() < 2:
-            return cls(horizon, -math.log(2), {"recent": 1.0})
-
         features = _features(horizon)
-        labelled = examples.withColumns({**features, "label": F.col("changed").cast("double")})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-        learner = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
-        model = learner.fit(vectors.transform(labelled))
+        with Scratch(feed.sparkSession, "examples") as scratch:
+            examples = scratch.save(activity.groupBy(*ACTIVITY, "changed").count())
+            if examples.select("changed").distinct().count() < 2:
+                warnings.warn("all keys had one outcome, so the model is untrained", stacklevel=2)
+                return cls(horizon, -math.log(2), {"recent": 1.0}, trained=False)
+
+            labelled = examples.withColumns({**features, "label": F.col("changed").cast("double")})
+            vectors = VectorAssembler(inputCols=list(features), outputCol="features")
+            learner = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
+            model = learner.fit(vectors.transform(labelled))
         # Rounding hides the order in which tasks added their gradients, so reruns agree exactly.
         intercept, *weights = (round(float(n), 8) for n in (model.intercept, *model.coefficients))
         return cls(horizon, intercept, dict(zip(features, weights)))
@@ -63,8 +70,8 @@ class ChangeLikelihood:
         )
 
     def save(self, table: StoredTable) -> None:
-        row = (self.horizon, self.intercept, list(self.weights.items()))
-        columns = "horizon long, intercept double, weights map<string,double>"
+        row = (self.horizon, self.intercept, list(self.weights.items()), self.trained)
+        columns = "horizon long, intercept double, weights map<string,double>, trained boolean"
         table.overwrite(local_frame(table.spark, [row], columns))
 
     @classmethod

@@ -178,6 +178,13 @@ def test_change_likelihood_on_held_out_commits(spark, data_dir):
         assert area_under_curve(learned) >= area_under_curve(busy) - 0.03
 
 
+def test_a_model_without_both_outcomes_warns_and_is_saved_as_untrained(spark, tmp_path):
+    feed, saved = feed_of(spark, [("a", 1, "insert", 1)]), StoredTable(spark, str(tmp_path))
+    with pytest.warns(UserWarning, match="untrained"):
+        ChangeLikelihood.fit(feed, ORIGIN_KEY, 90).save(saved)
+    assert not ChangeLikelihood.load(saved).trained
+
+
 def test_later_commits_influence_no_score_and_the_model_reloads(spark, small_data, tmp_path):
     feed, saved = read_table(spark, small_data, "change_feed"), StoredTable(spark, str(tmp_path))
     ChangeLikelihood.fit(feed, ORIGIN_KEY, 90).save(saved)
