@@ -39,7 +39,8 @@ def integrity_problems(feed: DataFrame, key: Key) -> DataFrame:
     * ``repeated``: further copies of a row.
     * ``unknown_before``: deletes and preimages of a row that no earlier commit wrote.
 
-    Copies are counted away first, so the window sees a row at most once per commit and type.
+    Copies and commit times are counted away first, so the window sees a row at most once per
+    commit and type.
     """
     copies, sign, change_type = F.col("_copies"), row_sign(), F.col(FEED_TYPE)
     same_row = Window.partitionBy(*data_columns(feed))
@@ -54,12 +55,14 @@ def integrity_problems(feed: DataFrame, key: Key) -> DataFrame:
         "unpaired": F.abs(
             rows_where(change_type == PREIMAGE) - rows_where(change_type == POSTIMAGE)
         ),
-        "repeated": F.sum(copies - 1),
+        "repeated": F.sum(copies - F.col("_distinct_rows")),
         "unknown_before": rows_where((sign == -1) & ~known),
     }
     return (
         feed.groupBy(*feed.columns)
         .agg(F.count("*").alias("_copies"))
+        .groupBy(*data_columns(feed), FEED_TYPE, FEED_VERSION)
+        .agg(F.sum(copies).alias("_copies"), F.count("*").alias("_distinct_rows"))
         .withColumn("_first_written", first_written)
         .groupBy(*key.columns, F.col(FEED_VERSION).alias(VERSION))
         .agg(*(count.alias(problem) for problem, count in counts.items()))

@@ -30,7 +30,6 @@ from cdcflow.schema import (
     Key,
     data_columns,
 )
-from cdcflow.settings import SKEW_ROWS_PER_TASK
 
 IS_CURRENT = "is_current"
 
@@ -133,12 +132,9 @@ def values_at_commit_time(
         TIME,
         *(F.when(~is_delete(), F.col(source)).alias(name) for name, source in sources.items()),
     )
-    # Rows normally share their commit's time. If they have their own, a hot key is cut into hours.
-    times = changes.select(TIME).distinct().union(feed.select(FEED_TIME))
-    instants = times.agg(F.approx_count_distinct(TIME)).collect()[0][0]
+    # Rows may have times of their own, so a hot key's window is cut into hours.
     hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), TIME)
-    period = hour if instants > SKEW_ROWS_PER_TASK.get(feed.sparkSession) else None
-    return as_of_join(changes, timeline, key.columns, TIME, period)
+    return as_of_join(changes, timeline, key.columns, TIME, hour)
 
 
 def daily_totals(feed: DataFrame, commits: DataFrame, key: Key, measure: str) -> DataFrame:

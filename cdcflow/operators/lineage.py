@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcflow.operators.feed import rename_change_columns
 from cdcflow.operators.joins import as_of_join, salted_join
 from cdcflow.schema import CHANGE_TYPE, POSTIMAGE, PREIMAGE, VERSION
-from cdcflow.sources.scratch import materialize
+from cdcflow.sources.scratch import Scratch, materialize
 
 
 def find_renames(feed: DataFrame, key: str, witness: str) -> DataFrame:
@@ -46,14 +46,15 @@ def rename_lineage(feed: DataFrame, key: str, witness: str) -> DataFrame:
     first. Chains are followed by pointer jumping (Wyllie, 1979): each pass doubles the distance
     covered, so a chain of n renames takes log2(n) passes, and only unfinished chains take part.
     """
-    renames = materialize(find_renames(feed, key, witness), "renames")
     has_next = F.col("_next").isNotNull()
-    chains = materialize(_first_hops(renames, witness), "chains")
-    finished = chains.where(~has_next)
-    while not (unfinished := chains.where(has_next)).isEmpty():
-        chains = materialize(_jump(unfinished, finished.union(unfinished), witness), "chains")
-        finished = finished.union(chains.where(~has_next))
-    return finished.drop("_next")
+    with Scratch(feed.sparkSession, "renames") as scratch:
+        renames = scratch.save(find_renames(feed, key, witness))
+        chains = scratch.save(_first_hops(renames, witness))
+        finished = chains.where(~has_next)
+        while not (unfinished := chains.where(has_next)).isEmpty():
+            chains = scratch.save(_jump(unfinished, finished.union(unfinished), witness))
+            finished = finished.union(chains.where(~has_next))
+        return materialize(finished.drop("_next"), "lineage")
 
 
 def _first_hops(renames: DataFrame, witness: str) -> DataFrame:
