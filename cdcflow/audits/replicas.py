@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.compare import EMPTY_CHECKSUM, rows_checksum
-from cdcflow.schema import Key, data_columns
+from cdcflow.functions.compare import EMPTY_CHECKSUM, comparable, differs, rows_checksum
+from cdcflow.operators.compaction import dedupe_replica
+from cdcflow.operators.grouping import group_by_key
+from cdcflow.operators.joins import salted_join
+from cdcflow.schema import (
+    DELETE,
+    FEED_TYPE,
+    FEED_VERSION,
+    INSERT,
+    POSTIMAGE,
+    PREIMAGE,
+    ROW_VERSION,
+    VERSION,
+    Key,
+    data_columns,
+)
 
 SAMPLE_SIZE = 20_000
 
@@ -38,6 +52,47 @@ def reconcile(source: DataFrame, replica: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def sync_conflicts(replica: DataFrame, backlog: DataFrame, key: Key) -> DataFrame:
+    """The keys whose newest replica row is not what their next commit in ``backlog`` expects.
+
+    The ``conflict`` is an update of a row that is not held (``update_missing``), nothing but
+    inserts of one that is (``insert_exists``), or deletes and preimages of other values than the
+    held ones (``<payload>_differs``). It comes with its ``commit_version``, and with the payload as
+    ``held_<column>`` and, from the greatest of those deletes and preimages, ``expected_<column>``.
+    """
+    payload, change_type = key.payload(replica), F.col(FEED_TYPE)
+    values, held, version = F.struct(*payload), F.col("_held"), F.col(ROW_VERSION)
+    newest = dedupe_replica(replica, key).select(*key.columns, values.alias("_held"), ROW_VERSION)
+    layout, is_before = newest.schema["_held"].dataType, change_type.isin(DELETE, PREIMAGE)
+    changes = salted_join(backlog.where(change_type.isNotNull()), newest, key.columns, "left")
+    unseen = changes.where(version.isNull() | (version < F.col(FEED_VERSION)))
+    commits = group_by_key(unseen, [*key.columns, FEED_VERSION]).agg(
+        F.first(held).alias("_held"),
+        F.max_by(values, F.when(is_before, comparable(values, layout))).alias("_expected"),
+        F.bool_or(is_before & ~differs(values, held, layout)).alias("_as_expected"),
+        F.bool_or(change_type.isin(PREIMAGE, POSTIMAGE)).alias("_updates"),
+        F.bool_and(change_type == INSERT).alias("_only_inserts"),
+    )
+    expects_other = F.col("_expected").isNotNull() & ~F.col("_as_expected")
+    conflict = (
+        F.when(held.isNull(), F.when(F.col("_updates"), "update_missing"))
+        .when(F.col("_only_inserts"), "insert_exists")
+        .when(expects_other, f"{payload[0] if len(payload) == 1 else 'row'}_differs")
+    )
+    finding = F.struct(
+        conflict.alias("conflict"),
+        F.col(FEED_VERSION).alias(VERSION),
+        *(held[name].alias(f"held_{name}") for name in payload),
+        *(F.col("_expected")[name].alias(f"expected_{name}") for name in payload),
+    )
+    return (
+        group_by_key(commits, key.columns)
+        .agg(F.min_by(finding, FEED_VERSION).alias("_next"))
+        .select(*key.columns, "_next.*")
+        .where(F.col("conflict").isNotNull())
+    )
+
+
 def range_checksums(rows: DataFrame, key_range: Column) -> DataFrame:
     """The number of ``rows`` and their ``checksum`` per ``key_range``; each side runs its own."""
     return rows.groupBy(key_range.alias("key_range")).agg(

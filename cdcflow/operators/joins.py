@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cdcflow.functions.compare import comparable
 from cdcflow.settings import SKEW_CHECK_BYTES, SKEW_ROWS_PER_TASK
 
 MAX_SUMMARY_ROWS = 100_000
@@ -17,6 +17,7 @@ MAX_SUMMARY_BYTES = 16 * 1024**2
 MAX_SALTED_KEYS = 1000
 # A sample has about this many rows for each task's worth of a key's rows.
 SAMPLED_PER_TASK = 100
+MIN_ROW_BYTES = 16
 
 
 def join_on_key(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
@@ -37,26 +38,29 @@ def salted_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how:
     """:func:`join_on_key` for a left side in which one key may hold a large share of the rows.
 
     Adaptive execution measures skew by compressed bytes, so it overlooks a key whose rows are all
-    alike. A large left side is therefore sampled first. Its hot keys' rows are dealt out by the
-    task that read them, and their partners are repeated to match. The sample only decides where
-    rows meet, never which.
-
-    Nothing can split a full join, so one is run only if the sample shows no hot key. Otherwise
-    it becomes a left join, plus an anti join against the left side's distinct keys.
+    alike, and it cannot split a full join at all. A large left side is therefore sampled first.
+    Its hot keys' rows are dealt out in turn, wherever they lie, and their partners are repeated
+    to match. The sample only decides where rows meet, never which.
     """
-    hashed = key_hash(left, columns)
-    is_sampled = _planned_bytes(left) >= SKEW_CHECK_BYTES.get(left.sparkSession)
-    pieces = _pieces_per_hot_key(left, hashed) if is_sampled else {}
-    if how != "full" or (is_sampled and not pieces):
-        return _join_in_pieces(left, right, columns, how, hashed, pieces)
-    matched = _join_in_pieces(left, right, columns, "left", hashed, pieces)
-    unmatched = join_on_key(right, left.select(*columns).distinct(), columns, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
-def key_hash(like: DataFrame, columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the key in the types that ``like`` has, so that both sides agree on it."""
-    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in columns))
+    hot = _hot_keys(left, columns, is_splittable=how != "full")
+    if hot is None:
+        return join_on_key(left, right, columns, how)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # Rows take their turns in an order of their content, so a task that is run again deals alike.
+    content = F.xxhash64(*(comparable(F.col(f.name), f.dataType) for f in left.schema))
+    dealt = (
+        join_on_key(left, hot, columns, "left")
+        .sortWithinPartitions(F.when(pieces > 1, content).asc_nulls_last())
+        .withColumn("_salt", (F.monotonically_increasing_id() + F.spark_partition_id()) % pieces)
+        .withColumnRenamed("_pieces", "_dealt")
+    )
+    repeated = join_on_key(right, hot, columns, "left")
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    joined = join_on_key(dealt, repeated, [*columns, "_salt"], how)
+    if how == "full":
+        # A hot key is known to be on the left, so a copy of its partner that met no row is spare.
+        joined = joined.where(F.col("_pieces").isNull() | F.col("_dealt").isNotNull())
+    return joined.drop("_salt", "_pieces", "_dealt")
 
 
 def as_of_join(
@@ -124,39 +128,46 @@ def _with_opening_entries(events: DataFrame, columns: Sequence[str], at: str) ->
     return events.unionByName(openings, allowMissingColumns=True)
 
 
-def _join_in_pieces(
-    left: DataFrame,
-    right: DataFrame,
-    columns: Sequence[str],
-    how: str,
-    hashed: Column,
-    pieces: Mapping[int, int],
-) -> DataFrame:
-    if not pieces:
-        return join_on_key(left, right, columns, how)
-    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
-    count = F.when(hashed.isin(list(pieces)), by_hash[hashed]).otherwise(1)
-    dealt = left.withColumn("_salt", F.spark_partition_id() % count)
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return join_on_key(dealt, repeated, [*columns, "_salt"], how).drop("_salt")
+def _hot_keys(rows: DataFrame, columns: Sequence[str], is_splittable: bool) -> DataFrame | None:
+    """The hottest keys with the ``_pieces`` that each needs, or None if there is no such key.
 
-
-def _planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the rows' size, which costs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _pieces_per_hot_key(rows: DataFrame, row_hash: Column) -> dict[int, int]:
-    """How many tasks each of the hottest keys needs, by its hash. Lesser keys are left to Spark."""
-    rows_per_task = SKEW_ROWS_PER_TASK.get(rows.sparkSession)
+    Where adaptive execution cannot step in, the sizes at which it would have done so apply too.
+    """
+    spark = rows.sparkSession
+    check_from, rows_per_task = SKEW_CHECK_BYTES.get(spark), SKEW_ROWS_PER_TASK.get(spark)
+    if not is_splittable:
+        skewed = _adaptive_bytes(spark, "skewJoin.skewedPartitionThresholdInBytes")
+        advised = _adaptive_bytes(spark, "advisoryPartitionSizeInBytes") // MIN_ROW_BYTES
+        check_from, rows_per_task = min(check_from, skewed), max(1, min(rows_per_task, advised))
+    if _planned_bytes(rows) < check_from:
+        return None
     fraction = min(1.0, SAMPLED_PER_TASK / rows_per_task)
     hottest = (
-        rows.select(row_hash.alias("hash"))
+        rows.select(*columns)
         .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg((F.count("*") / fraction / rows_per_task).alias("tasks"))
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .take(MAX_SALTED_KEYS)
+        .groupBy(*columns)
+        .agg(F.ceil(F.count("*") / fraction / rows_per_task).alias("_pieces"))
+        .where("_pieces > 1")
+        .orderBy(F.desc("_pieces"))
+        .limit(MAX_SALTED_KEYS)
     )
-    return {row.hash: math.ceil(row.tasks) for row in hottest}
+    found = hottest.toArrow()
+    while found.nbytes > MAX_SUMMARY_BYTES:
+        found = found.slice(0, len(found) // 2)
+    return F.broadcast(spark.createDataFrame(found, hottest.schema)) if len(found) else None
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which costs no job.
+
+    It takes a join to be as large as the product of its sides, so the inputs' sum is the limit.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    total = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return min(plan.stats().sizeInBytes(), total)
+
+
+def _adaptive_bytes(spark: SparkSession, setting: str) -> int:
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get(f"spark.sql.adaptive.{setting}"))

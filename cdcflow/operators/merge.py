@@ -95,8 +95,12 @@ def merge_deletes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame
 
 def merge_inserts(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
     """Add the keys that the replica lacks. Its rows are neither changed nor shuffled."""
-    lacking = join_on_key(changes, _keys(replica, key), key.columns, "left_anti")
-    return replica.union(_as_rows_of(replica, lacking))
+    return replica.union(missing_rows(replica, changes, key))
+
+
+def missing_rows(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
+    """The rows that :func:`merge_inserts` adds."""
+    return _as_rows_of(replica, join_on_key(changes, _keys(replica, key), key.columns, "left_anti"))
 
 
 def upsert_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
@@ -132,19 +136,6 @@ def merge_with_tombstones(replica: DataFrame, changes: DataFrame, key: Key) -> D
     return _matched(replica, changes, key).withColumns(values).select(*replica.columns)
 
 
-GUARDED_MERGES = (merge_changes, merge_updates, merge_deletes, merge_inserts, merge_with_tombstones)
-
-
-def drop_stale_changes(replica: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
-    """Leave out the changes that are newer than none of their key's rows.
-
-    None of the :data:`GUARDED_MERGES` would act on them.
-    """
-    oldest = F.when(F.count("*") == F.count(ROW_VERSION), F.min(ROW_VERSION))
-    versions = replica.groupBy(*key.columns).agg(oldest.alias(ROW_VERSION))
-    return join_on_key(changes, versions, key.columns, "left").where(is_newer()).drop(ROW_VERSION)
-
-
 def merge_literally(replica: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """A three-clause SQL ``MERGE`` of a batch that may repeat keys, with SQL's treatment of null.
 

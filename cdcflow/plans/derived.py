@@ -11,12 +11,12 @@ from cdcflow.functions.changes import is_delete
 from cdcflow.operators.compaction import latest_change_per_key
 from cdcflow.operators.feed import effective_changes
 from cdcflow.operators.history import IS_CURRENT, validity_periods
-from cdcflow.operators.joins import join_on_key
+from cdcflow.operators.joins import join_on_key, salted_join
 from cdcflow.plans.merges import merge_into
 from cdcflow.schema import TIME, Key, data_columns
 from cdcflow.session import run_together
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.scratch import materialize
+from cdcflow.sources.scratch import Scratch
 from cdcflow.sources.tables import PartitionedTable, StoredTable
 
 
@@ -27,7 +27,7 @@ class History:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Key) -> None:
-        self.table = PartitionedTable(spark, path, by=[IS_CURRENT])
+        self.table = PartitionedTable(spark, path, by=[IS_CURRENT], gather=False)
         self.key = key
 
     def read(self) -> DataFrame:
@@ -44,9 +44,17 @@ class History:
             return
         seen = self.table.current()
         feed.check_continuity(loaded, seen.notes["follows"])
-        if through is not None and loaded < through:
-            still_open = self.table.read_partitions(seen, ["true"])
-            periods = validity_periods(feed.read(loaded + 1, through), self.key, still_open)
+        if through is None or through <= loaded:
+            return
+        news, columns = feed.read(loaded + 1, through), self.key.columns
+        still_open = self.table.read_partitions(seen, ["true"])
+        with Scratch(self.table.spark, "changed-keys") as scratch:
+            # Once saved, few keys are seen to be few, and the open rows are not shuffled.
+            changed = scratch.save(news.select(*columns).distinct())
+            reopened, unchanged = (
+                join_on_key(still_open, changed, columns, how) for how in ("left_semi", "left_anti")
+            )
+            periods = validity_periods(news, self.key, reopened).unionByName(unchanged)
             self.table.replace_partitions(seen, ["true"], periods, **progress)
 
 
@@ -84,23 +92,25 @@ class JoinedView:
             lambda: _keep_latest(self._lookups, lookup_changes, self.lookup_key),
         )
         if not self._view.exists():
-            self._view.overwrite(self._joined(self._facts.read()))
+            self._view.overwrite(self.joined(self._facts.read()))
             return
 
         def rejoin(view: DataFrame, facts: DataFrame, key: Key) -> DataFrame:
             others = join_on_key(view, facts.select(*key.columns), key.columns, "left_anti")
-            return others.unionByName(self._joined(facts))
+            return others.unionByName(self.joined(facts))
 
-        affected = materialize(self._affected(fact_changes, lookup_changes), "facts")
-        merge_into(self._view, affected, self.fact_key, rejoin)
+        with Scratch(self._view.spark, "facts") as scratch:
+            affected = scratch.save(self._affected(fact_changes, lookup_changes))
+            merge_into(self._view, affected, self.fact_key, rejoin)
 
-    def _joined(self, facts: DataFrame) -> DataFrame:
+    def joined(self, facts: DataFrame) -> DataFrame:
+        """The view's rows for some facts, given as a change set, by the stored lookup rows."""
         lookups = self._lookups.read().where(~is_delete())
         rows = facts.where(~is_delete()).select(*data_columns(facts))
         for column in self.via:
             values = [F.col(n).alias(f"{column}_{n}") for n in self.lookup_key.payload(lookups)]
             lookup = lookups.select(F.col(self._lookup_column).alias(column), *values)
-            rows = join_on_key(rows, lookup, [column], "inner")
+            rows = salted_join(rows, lookup, [column], "inner")
         return rows
 
     def _affected(self, fact_changes: DataFrame, lookup_changes: DataFrame) -> DataFrame:
@@ -109,7 +119,7 @@ class JoinedView:
         causes += [changed_lookups.toDF(column) for column in self.via]
         facts, flags = self._facts.read(), [f"_cause_{n}" for n in range(len(causes))]
         for keys, flag in zip(causes, flags):
-            facts = join_on_key(facts, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+            facts = salted_join(facts, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
         return facts.where(F.coalesce(*flags)).drop(*flags)
 
 

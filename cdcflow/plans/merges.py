@@ -1,32 +1,34 @@
-"""Merging change sets into stored replicas, rewriting no more of them than necessary."""
+"""Merging change sets into stored replicas, one key-hash partition at a time.
+
+The changes alone say which partitions they touch, and only those are read and written again. The
+number of partitions doubles as a replica grows; one that is rewritten then splits accordingly.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.changes import row_sign, utc_now
 from cdcflow.operators.compaction import latest_change_per_key
-from cdcflow.operators.joins import key_hash, salted_join
+from cdcflow.operators.joins import salted_join
 from cdcflow.operators.merge import (
-    GUARDED_MERGES,
     ambiguous_changes,
-    drop_stale_changes,
     merge_changes,
+    merge_inserts,
     merge_literally,
+    missing_rows,
     resulting_changes,
 )
 from cdcflow.schema import FEED_TIME, FEED_VERSION, ROW_VERSION, TIME, Key
-from cdcflow.settings import LARGE_REPLICA_BYTES, MAX_BROADCAST_KEYS
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.files import Files, plain_path
 from cdcflow.sources.frames import conformed
-from cdcflow.sources.scratch import materialize
+from cdcflow.sources.partitions import HashPartitions
+from cdcflow.sources.scratch import Scratch
 from cdcflow.sources.tables import Generation, Part, StoredTable
 
 Merge = Callable[[DataFrame, DataFrame, Key], DataFrame]
@@ -60,18 +62,16 @@ def write_merge(
 ) -> tuple[Sequence[Part], Sequence[Part]]:
     """Write a merge's result, and return the parts to add to the replica and to remove from it.
 
-    A large replica is not shuffled if the changes, once counted, are few enough to broadcast
-    their keys' 8-byte hashes. Only files with such a key are then rewritten, so new keys alone
-    rewrite nothing. Otherwise the whole replica goes through the merge's joins.
+    A merge that only inserts writes just its new rows, and removes nothing.
     """
-    spark, parts = replica.spark, seen.parts if within is None else within
-    divisible = not any(part.own_layout for part in parts)
-    if divisible and _exceeds(spark, parts, LARGE_REPLICA_BYTES.get(spark)):
-        changes = materialize(changes, "changes")
-        if changes.count() <= MAX_BROADCAST_KEYS.get(spark):
-            return _merge_touched_files(replica, seen, parts, changes, key, merge)
-    merged = merge(replica.read_parts(parts, seen.schema), changes, key)
-    return replica.write(conformed(merged, seen.schema)), parts
+    partitions, only_adds = HashPartitions(replica, seen, key), merge is merge_inserts
+    with Scratch(replica.spark, "changes") as scratch:
+        if partitions.can_prune:
+            changes = scratch.save(changes)
+        touched = partitions.holding(changes) if within is None else within
+        held = replica.read_parts(touched, seen.schema)
+        rows = (missing_rows if only_adds else merge)(held, changes, key)
+        return partitions.write(conformed(rows, seen.schema)), () if only_adds else touched
 
 
 def merge_batch(
@@ -124,62 +124,3 @@ def _apply_relayed(replica: StoredTable, relay: StoredFeed, key: Key) -> None:
     progress = f"relayed-{relay.current().identity}"
     for version in range(replica.note(progress, 0) + 1, (relay.head() or 0) + 1):
         merge_into(replica, relay.read(version, version), key, replay, **{progress: version})
-
-
-def _merge_touched_files(
-    replica: StoredTable,
-    seen: Generation,
-    parts: Sequence[Part],
-    changes: DataFrame,
-    key: Key,
-    merge: Merge,
-) -> tuple[list[Part], list[Part]]:
-    """Rewrite the files that may hold a changed key; returns the parts to add and to remove."""
-    stored = replica.read_parts(parts, seen.schema)
-    located = stored.withColumn("_file", F.col("_metadata.file_path"))
-    hits = _by_key_hash(located, changes, key, "left_semi")
-    if merge in GUARDED_MERGES:
-        # Every sync reads the commit at its mark again. That must not rewrite its rows again.
-        hits = materialize(hits.select(*key.columns, ROW_VERSION, "_file").distinct(), "hits")
-        changes = materialize(drop_stale_changes(hits, changes, key), "changes")
-        if changes.isEmpty():
-            return [], []
-        hits = _by_key_hash(hits, changes, key, "left_semi")
-    touched = {plain_path(row[0]) for row in hits.select("_file").distinct().collect()}
-
-    rows = replica.read_parts([Part(path) for path in sorted(touched)], seen.schema)
-    merged = merge(_by_key_hash(rows, changes, key, "left_semi"), changes, key)
-    unchanged = _by_key_hash(rows, changes, key, "left_anti")
-    written = replica.write(unchanged.union(conformed(merged, seen.schema)))
-    reopened = _parts_holding(parts, touched)
-    spared = [
-        part._replace(path=path)
-        for part in reopened
-        for path in map(plain_path, replica.read_parts([part], seen.schema).inputFiles())
-        if path not in touched
-    ]
-    return [*spared, *written], reopened
-
-
-def _by_key_hash(rows: DataFrame, changes: DataFrame, key: Key, how: str) -> DataFrame:
-    """Pick or drop the rows that may have a change, given changes counted to be few enough.
-
-    A hash collision only sends an unchanged row through the merge, which compares real keys.
-    """
-    hashed = key_hash(rows, key.columns)
-    changed = F.broadcast(changes.select(hashed.alias("_changed")))
-    return rows.join(changed, hashed == F.col("_changed"), how)
-
-
-def _parts_holding(parts: Sequence[Part], files: Collection[str]) -> list[Part]:
-    places = set()
-    for path in files:
-        while path and path not in places:
-            places.add(path)
-            path = path.rpartition("/")[0]
-    return [part for part in parts if part.path in places]
-
-
-def _exceeds(spark: SparkSession, parts: Sequence[Part], limit: int) -> bool:
-    sizes = (Files(spark, part.path).size(part.path) for part in parts)
-    return any(total > limit for total in accumulate(sizes))

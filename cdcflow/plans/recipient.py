@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cdcflow.audits.replicas import compare_checksums, range_checksums
+from cdcflow.audits.replicas import compare_checksums, range_checksums, sync_conflicts
 from cdcflow.operators.compaction import (
     compact_changes,
     dedupe_replica,
@@ -17,10 +18,14 @@ from cdcflow.operators.compaction import (
     final_changes,
 )
 from cdcflow.operators.feed import high_water_mark, normalize_change_type, normalize_changes
-from cdcflow.operators.joins import salted_join
-from cdcflow.operators.merge import merge_literally, merge_unguarded, merge_with_tombstones
+from cdcflow.operators.merge import (
+    merge_changes,
+    merge_literally,
+    merge_unguarded,
+    merge_with_tombstones,
+)
 from cdcflow.operators.snapshots import one_row_per_key
-from cdcflow.plans.merges import merge_into
+from cdcflow.plans.merges import Merge, merge_into
 from cdcflow.schema import (
     CHANGE_TYPE,
     DELETE,
@@ -29,12 +34,13 @@ from cdcflow.schema import (
     POSTIMAGE,
     ROW_VERSION,
     TRAFFIC_SCHEMA,
+    VERSION,
     Key,
     replica_schema,
 )
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.scratch import materialize
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.scratch import Scratch
+from cdcflow.sources.tables import PartitionedTable, StoredTable
 
 CHANGES_VIEW = "replica_changes"
 
@@ -87,40 +93,51 @@ def full_refresh(published: DataFrame, copy: StoredTable) -> None:
 
 
 def refresh_ranges(
-    published: DataFrame, published_checksums: DataFrame, copy: StoredTable, key_range: Column
-) -> int:
-    """Refresh only the key ranges whose checksums differ, and return how many those are.
+    published: PartitionedTable, published_checksums: DataFrame, copy: PartitionedTable
+) -> list[object]:
+    """Refetch only the key ranges whose checksums differ, and return those ranges.
 
-    The sender computes ``published_checksums`` once for all recipients, with the same
-    ``key_range``. If they all match, the snapshot is not read and the copy is not written. If
-    the snapshot is partitioned by ``key_range``, only the differing partitions need be read.
+    Both tables are partitioned by the same range, which is never null, and the sender computes
+    ``published_checksums`` of it once for all recipients. A range that matches is neither read
+    from the sender nor written again.
     """
-    held = copy.read()
-    compared = compare_checksums(published_checksums, range_checksums(held, key_range))
-    stale = materialize(compared.where(~F.col("in_sync")).select("key_range"), "ranges")
-    if ranges := stale.count():
-        kept, fetched = (
-            salted_join(rows.withColumn("key_range", key_range), stale, ["key_range"], how)
-            for rows, how in ((held, "left_anti"), (published, "left_semi"))
-        )
-        copy.overwrite(kept.unionByName(fetched).drop("key_range"))
-    return ranges
+    (key_range,) = copy.labels.values()
+    offered = published.current()
+    copy.create(offered.schema)
+    seen = copy.current()
+    held = range_checksums(copy.read_parts(seen.parts, seen.schema), key_range)
+    differing = compare_checksums(published_checksums, held).where(~F.col("in_sync"))
+    if stale := sorted(row.key_range for row in differing.select("key_range").collect()):
+        copy.replace_partitions(seen, stale, published.read_partitions(offered, stale))
+    return stale
 
 
 def incremental_sync(
-    feed: StoredFeed, replica: StoredTable, key: Key, view: str | None = CHANGES_VIEW
+    feed: StoredFeed,
+    replica: StoredTable,
+    key: Key,
+    view: str | None = CHANGES_VIEW,
+    *,
+    staging: StoredTable | None = None,
+    through: int | None = None,
 ) -> SyncReport:
     """Merge the newest change per key since the replica's mark, where it is newer than the row.
 
     The replica is created if it is absent. The merged changes stay available to SQL as the
-    temporary ``view``.
+    temporary ``view``, and overwrite ``staging`` if that is given. ``through`` ends the sync at a
+    version before the feed's head.
     """
-    report, backlog = _backlog(feed, replica)
-    changes = compact_changes(backlog, key)
+    sync = _Sync(feed, replica, key, through)
+    changes = compact_changes(sync.backlog, key)
+    if staging is None:
+        sync.merge_news(lambda news: compact_changes(news, key), merge_changes)
+    else:
+        staging.overwrite(changes)
+        changes = staging.read()
+        sync.merge_news(lambda _: changes, merge_changes)
     if view is not None:
         changes.createOrReplaceTempView(view)
-    merge_into(replica, changes, key, **report.progress())
-    return report
+    return sync.report
 
 
 def unguarded_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncReport:
@@ -128,11 +145,14 @@ def unguarded_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncRepo
 
     A key whose newest change is of an unknown type is left alone.
     """
-    report, backlog = _backlog(feed, replica)
-    known = final_changes(backlog, key).where(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE, DELETE))
-    changes = normalize_change_type(known)
-    merge_into(replica, changes, key, merge_unguarded, **report.progress())
-    return report
+
+    def known_changes(news: DataFrame) -> DataFrame:
+        is_known = F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE, DELETE)
+        return normalize_change_type(final_changes(news, key).where(is_known))
+
+    sync = _Sync(feed, replica, key)
+    sync.merge_news(known_changes, merge_unguarded)
+    return sync.report
 
 
 def oldest_first_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncReport:
@@ -141,23 +161,31 @@ def oldest_first_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncR
     This is what a hand-written sync does if it ranks by ascending version. It is right only
     while each key changes once between syncs, and is here to reproduce replicas built that way.
     """
-    report, backlog = _backlog(feed, replica)
-    changes = earliest_change_per_key(normalize_changes(backlog), key)
-    staged = materialize(changes, "changes")
-    merge_into(replica, staged, key, merge_literally, **report.progress())
-    return report
+    sync = _Sync(feed, replica, key)
+    changes = earliest_change_per_key(normalize_changes(sync.backlog), key)
+    with Scratch(feed.spark, "changes") as scratch:
+        merge_into(replica, scratch.save(changes), key, merge_literally, **sync.report.progress())
+    return sync.report
 
 
 def soft_delete_sync(feed: StoredFeed, replica: StoredTable, key: Key) -> SyncReport:
     """Sync, keeping deleted keys as rows flagged ``is_deleted``. The first run adds that column."""
-    report, backlog = _backlog(feed, replica)
-    changes = final_changes(backlog, key)
+    sync = _Sync(feed, replica, key)
     if IS_DELETED in replica.current().schema.names:
-        merge_into(replica, changes, key, merge_with_tombstones, **report.progress())
+        sync.merge_news(lambda news: final_changes(news, key), merge_with_tombstones)
     else:
         flagged = replica.read().withColumn(IS_DELETED, F.lit(False))
-        replica.overwrite(merge_with_tombstones(flagged, changes, key), **report.progress())
-    return report
+        merged = merge_with_tombstones(flagged, final_changes(sync.backlog, key), key)
+        replica.overwrite(merged, **sync.report.progress())
+    return sync.report
+
+
+def check_conflicts(
+    feed: StoredFeed, replica: StoredTable, key: Key, conflicts: StoredTable
+) -> None:
+    """Overwrite ``conflicts`` with the keys whose row is not what their next change expects."""
+    held = replica.read()
+    conflicts.overwrite(sync_conflicts(held, feed.read(high_water_mark(held)), key))
 
 
 def stage_changes(
@@ -207,18 +235,46 @@ def remove_duplicates(replica: StoredTable, key: Key) -> DataFrame:
     return replica.read_parts(written, kept.schema)
 
 
-def _backlog(feed: StoredFeed, replica: StoredTable) -> tuple[SyncReport, DataFrame]:
-    """Where a sync stands, and the raw feed rows from the replica's mark to the head."""
-    replica.create(replica_schema(feed.current().schema))
-    notes = replica.current().notes
-    report = SyncReport(high_water_mark(replica.read()), feed.head(), feed.lineage())
-    feed.check_continuity(max(report.mark, notes.get("synced_through") or 0), notes.get("follows"))
-    if report.mark_beyond_head:
-        log.warning("%s is beyond its feed and may need a rebuild: %s", replica.path, report)
-    else:
-        log.info("syncing %s: %s", replica.path, report)
-
-    start = report.mark
-    if (snapshot_version := notes.get("snapshot_version")) is not None:
-        start = max(start, snapshot_version + 1)
-    return report, feed.read(start, report.head)
+class _Sync:
+    """Where a replica stands against its feed, and the raw ``backlog`` from its mark on."""
+
+    def __init__(
+        self, feed: StoredFeed, replica: StoredTable, key: Key, through: int | None = None
+    ) -> None:
+        self._feed, self._replica, self._key, self._offered = feed, replica, key, feed.current()
+        replica.create(replica_schema(self._offered.schema))
+        notes = replica.current().notes
+        report = SyncReport(high_water_mark(replica.read()), feed.head(), feed.lineage())
+        position = max(report.mark, notes.get("synced_through") or 0)
+        feed.check_continuity(position, notes.get("follows"))
+        if report.mark_beyond_head:
+            log.warning("%s is beyond its feed and may need a rebuild: %s", replica.path, report)
+        else:
+            log.info("syncing %s: %s", replica.path, report)
+        if through is not None and through < (report.head or 0):
+            report = replace(report, head=through)
+
+        self.report, self._start = report, report.mark
+        if (snapshot_version := notes.get("snapshot_version")) is not None:
+            self._start = max(self._start, snapshot_version + 1)
+        self.backlog = feed.read(self._start, report.head)
+
+    def merge_news(self, reduce: Callable[[DataFrame], DataFrame], merge: Merge) -> None:
+        """Reduce the backlog to changes and merge them, leaving out commits that can do nothing.
+
+        Those are the ones that the same kind of sync has applied, if the replica is as it left it
+        and they have gained no late rows. If there is no other commit, nothing is written.
+        """
+
+        def sync_through(version: int | None) -> str:
+            rows = self._feed.fingerprint(version, self._offered)
+            return f"{merge.__name__} by {self._key} of {rows}"
+
+        seen, head, news = self._replica.current(), self.report.head, self.backlog
+        if seen.outcome_of == sync_through(synced := seen.notes.get("synced_through")):
+            if synced == head:
+                return
+            if synced is not None:
+                news = self._feed.read(max(self._start, synced + 1), head)
+        progress = {**self.report.progress(), "outcome_of": sync_through(head)}
+        merge_into(self._replica, reduce(news), self._key, merge, **progress)

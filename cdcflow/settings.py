@@ -1,6 +1,6 @@
-"""The sizes at which jobs change strategy. Each can be set in the Spark session's configuration.
+"""The sizes by which jobs divide their work. Each can be set in the Spark session's configuration.
 
-None of them affects a result.
+They decide which task and which folder a row goes to, not which rows a table holds.
 """
 
 from __future__ import annotations
@@ -22,9 +22,5 @@ class Setting(NamedTuple):
 SKEW_CHECK_BYTES = Setting("spark.cdcflow.skew.checkFromBytes", 128 * 1024**2)
 # A key with more rows than this is spread over several tasks of a join.
 SKEW_ROWS_PER_TASK = Setting("spark.cdcflow.skew.rowsPerTask", 1_000_000)
-# A merge into a larger replica rewrites only the files that hold changed keys.
-LARGE_REPLICA_BYTES = Setting("spark.cdcflow.merge.largeReplicaBytes", 1024**3)
-# The most changed keys whose 8-byte hashes are broadcast to find those files.
-MAX_BROADCAST_KEYS = Setting("spark.cdcflow.merge.maxBroadcastKeys", 5_000_000)
-# A stream's batches are added beside a larger table, instead of each rewriting it.
-LARGE_FOLD_BYTES = Setting("spark.cdcflow.stream.largeTableBytes", 256 * 1024**2)
+# A replica is stored in key-hash partitions of up to about this size.
+PARTITION_BYTES = Setting("spark.cdcflow.merge.partitionBytes", 512 * 1024**2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cdcflow.errors import RebuildRequiredError
 from cdcflow.operators.feed import changes_between, greatest_value
 from cdcflow.schema import FEED_VERSION
+from cdcflow.sources.files import Files
 from cdcflow.sources.frames import conformed
 from cdcflow.sources.tables import Generation, Part, StoredTable, clustered
 
@@ -29,6 +31,7 @@ class StoredFeed(StoredTable):
     ) -> None:
         super().__init__(spark, path)
         self.versions_per_folder = versions_per_folder
+        self._scanned_head: tuple[str, int | None] = ("", None)
 
     def read(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """The rows of versions ``start`` to ``end``, both inclusive and both optional."""
@@ -40,6 +43,13 @@ class StoredFeed(StoredTable):
         """The last committed version, even if that commit has no rows; None before the first."""
         return self._head(self.current())
 
+    def fingerprint(self, end: int | None = None, as_of: Generation | None = None) -> str:
+        """A token that changes whenever the rows up to version ``end`` may have. None is read."""
+        parts = parts_between(as_of or self.current(), None, end)
+        # Adopted folders, which cover no known versions, are the only ones that can grow.
+        sizes = [Files(self.spark, part.path).size(part.path) for part in parts if not part.covers]
+        return hashlib.sha256(repr((end, parts, sizes)).encode()).hexdigest()
+
     def lineage(self) -> str | None:
         """A token that copies of this feed share and a restarted feed does not; None if unknown."""
         return self.note("lineage")
@@ -89,7 +99,8 @@ class StoredFeed(StoredTable):
 
     def write(self, rows: DataFrame) -> list[Part]:
         span, version = self.versions_per_folder, F.col(FEED_VERSION)
-        parts = self._write_split(rows, {"from_version": version - F.pmod(version, F.lit(span))})
+        label = {"from_version": version - F.pmod(version, F.lit(span))}
+        parts = self.write_split(rows, label, gather=False)
         return [Part(path, (int(first), int(first) + span - 1)) for path, (first,), _ in parts]
 
     def pack(self, seen: Generation, parts: Sequence[Part], files: int) -> None:
@@ -104,9 +115,13 @@ class StoredFeed(StoredTable):
     def _head(self, generation: Generation) -> int | None:
         if (head := generation.notes.get("head")) is not None:
             return head
-        newest = max((part.covers[0] for part in generation.parts if part.covers), default=None)
-        rows = self.read_parts(parts_between(generation, newest, None), generation.schema)
-        return greatest_value(rows, FEED_VERSION) if generation.parts else None
+        scanned, state = self._scanned_head, self.fingerprint(as_of=generation)
+        if scanned[0] != state:
+            newest = max((part.covers[0] for part in generation.parts if part.covers), default=None)
+            rows = self.read_parts(parts_between(generation, newest, None), generation.schema)
+            head = greatest_value(rows, FEED_VERSION) if generation.parts else None
+            scanned = self._scanned_head = state, head
+        return scanned[1]
 
 
 def parts_between(generation: Generation, start: int | None, end: int | None) -> list[Part]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 
 # A local rename checks for its target and then moves, so threads have to take turns.
 _RENAME_LOCK = threading.Lock()
+BLOCK_BYTES = 16 * 1024
 
 
 class Usage(NamedTuple):
@@ -80,6 +82,20 @@ class Files:
         finally:
             stream.close()
 
+    def lines_from_end(self, path: str) -> Iterator[str]:
+        """A file's non-empty lines, the last one first. Only as much is read as is asked for."""
+        end, rest = self.size(path), b""
+        while end > 0:
+            start = max(0, end - BLOCK_BYTES)
+            stream = self._fs.open(self._path(path))
+            try:
+                stream.seek(start)
+                lines = (bytes(stream.readNBytes(end - start)) + rest).split(b"\n")
+            finally:
+                stream.close()
+            end, rest = start, lines.pop(0) if start else b""
+            yield from (line.decode() for line in reversed(lines) if line)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file under a name that is not taken."""
         stream = self._fs.create(self._path(path), False)
@@ -105,6 +121,10 @@ class Files:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def modified(self, path: str) -> int:
+        """When a file was last written, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 

@@ -7,8 +7,10 @@ pointer file, written last, names the folders that make up the table::
     <table>/data/<random>/part-*.parquet
     <table>/_generations/000000000007.json
 
-A stopped job leaves the previous generation in force, and a DataFrame that was read earlier keeps
-its rows. No data is ever deleted here; :meth:`StoredTable.unused_files` says what may go.
+A pointer names folders, never their files. A stopped job leaves the previous generation in force,
+and a DataFrame that was read earlier keeps its rows.
+
+No data is ever deleted here; :meth:`StoredTable.unused_files` says what may go.
 """
 
 from __future__ import annotations
@@ -50,18 +52,23 @@ class Generation:
     """One state of a table.
 
     ``identity`` changes when the table is dropped and created again. ``notes`` hold the progress
-    of the jobs that write the table, which therefore always matches its rows.
+    of the jobs that write the table, which therefore always matches its rows. ``outcome_of`` lets
+    the job that wrote this very generation recognise it; unlike notes, it is not passed on.
     """
 
     identity: str
     schema: StructType
     parts: tuple[Part, ...] = ()
     notes: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    outcome_of: str | None = None
 
 
 class StoredTable:
     """A table at a path. Several jobs may append to it, and one at a time may rewrite it."""
 
+    # The most key-hash partitions that merges divide the table into, which bounds its pointer.
+    max_partitions = 4096
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.files = Files(spark, path)
@@ -91,6 +98,9 @@ class StoredTable:
         generation = self.current()
         return self.read_parts(generation.parts, generation.schema)
 
+    def refresh(self) -> None:
+        """Let the session's other readers see what a stream has added. By path they always do."""
+
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """The rows of some parts. Columns that their files lack are null."""
         frames = [
@@ -163,6 +173,7 @@ class StoredTable:
         add: Iterable[Part] = (),
         remove: Iterable[Part] = (),
         schema: StructType | None = None,
+        outcome_of: str | None = None,
         **notes: Any,
     ) -> None:
         """Start a new generation with some parts, notes or the schema changed.
@@ -181,7 +192,8 @@ class StoredTable:
             ):
                 raise ConcurrentChangeError(f"another job changed {self.path}; run this one again")
             parts = (*(part for part in now.parts if part not in remove), *add)
-            after = Generation(now.identity, schema or now.schema, parts, {**now.notes, **notes})
+            noted = {**now.notes, **notes}
+            after = Generation(now.identity, schema or now.schema, parts, noted, outcome_of)
             if self._point(number + 1, after):
                 return
 
@@ -191,16 +203,23 @@ class StoredTable:
         Running readers and writers may still need the recent ones, so whoever removes them
         should wait until the jobs that were running at the time of this listing have ended.
         """
-        in_use = [(path,) for path in self.read().inputFiles()] if self.exists() else []
-        same_path = F.parse_url("file_path", F.lit("PATH")) == F.parse_url("used", F.lit("PATH"))
-        return data_files(self.spark, self.files.find(self.path, "data")).join(
-            local_frame(self.spark, in_use, "used string"), same_path, "left_anti"
-        )
-
-    def _write_split(self, rows: DataFrame, labels: Mapping[str, Column]) -> list[Part]:
-        """Write one folder per combination of labels; all columns stay inside the files."""
-        folder = self._new_folder()
-        rows.withColumns(dict(labels)).write.partitionBy(*labels).parquet(folder)
+        in_use = [part.path for part in self.current().parts] if self.exists() else []
+        is_unused = F.lit(True)
+        for depth in {path.count("/") + 1 for path in in_use}:
+            is_unused &= ~F.substring_index("path", "/", depth).isin(in_use)
+        return data_files(self.spark, self.files.find(self.path, "data"), is_unused)
+
+    def write_split(
+        self, rows: DataFrame, labels: Mapping[str, Column], gather: bool = True
+    ) -> list[Part]:
+        """:meth:`write` with a folder per combination of labels; the files keep all columns.
+
+        Unless rows are gathered by label first, every task writes a file to every folder.
+        """
+        folder, rows = self._new_folder(), rows.withColumns(dict(labels))
+        if gather:
+            rows = rows.hint("rebalance", *labels)
+        rows.write.partitionBy(*labels).parquet(folder)
         paths = self.files.find(folder, "/".join(f"{name}=*" for name in labels))
         return [
             Part(path, tuple(map(_label_value, path.split("/")[-len(labels) :]))) for path in paths
@@ -224,11 +243,17 @@ class StoredTable:
             raise ConcurrentChangeError(f"another job changed {self.path}; run this one again")
 
     def _latest(self) -> tuple[int, Generation | None]:
-        name = self.files.last_name(f"{self.path}/_generations", "*.json")
-        if name is None:
-            return 0, None
+        """The newest pointer. Once one is known, only the names after it are looked up."""
         latest = self._last_read
-        if (number := int(name.removesuffix(".json"))) != latest[0]:
+        number = latest[0]
+        if not (number and self.files.exists(self._pointer(number))):
+            name = self.files.last_name(f"{self.path}/_generations", "*.json")
+            if name is None:
+                return 0, None
+            number = int(name.removesuffix(".json"))
+        while self.files.exists(self._pointer(number + 1)):
+            number += 1
+        if number != latest[0]:
             latest = number, self._parse(self.files.read_text(self._pointer(number)))
             self._last_read = latest
         return latest
@@ -262,24 +287,34 @@ class StoredTable:
             for path, covers, own_layout in fields["parts"]
         )
         schema = StructType.fromJson(fields["schema"])
-        return Generation(fields["identity"], schema, parts, fields["notes"])
+        return Generation(**{**fields, "schema": schema, "parts": parts})
 
 
 class PartitionedTable(StoredTable):
-    """A table with one folder per value of the ``by`` columns.
+    """A table with one folder per value of the ``by`` columns, instead of per hash of its key.
 
     Partitions are addressed by the text of the first column, and can be read and replaced
-    without touching the others.
+    without touching the others. ``computed`` defines those of ``by`` that the table does not hold.
+    ``gather`` is for :meth:`write_split`, and not worth its shuffle for two or three partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str]) -> None:
+    max_partitions = 1
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        by: Sequence[str],
+        computed: Mapping[str, Column] | None = None,
+        gather: bool = True,
+    ) -> None:
         super().__init__(spark, path)
-        self.by = tuple(by)
+        self.by, self.gather = tuple(by), gather
+        self.labels = {name: (computed or {}).get(name, F.col(name)) for name in by}
 
     def write(self, rows: DataFrame) -> list[Part]:
-        texts = {name for name, data_type in rows.dtypes if data_type == "string"}
-        labels = {f"for_{n}": F.url_encode(n) if n in texts else F.col(n) for n in self.by}
-        return self._write_split(rows, labels)
+        labels = {f"for_{n}": F.url_encode(v.cast("string")) for n, v in self.labels.items()}
+        return self.write_split(rows, labels, self.gather)
 
     def pack(self, seen: Generation, parts: Sequence[Part], files: int) -> None:
         self.replace(seen, parts, clustered(self.read_parts(parts, seen.schema), self.by, files))
@@ -309,13 +344,16 @@ def clustered(rows: DataFrame, columns: Sequence[str], pieces: int) -> DataFrame
     return pieced.drop("_row_id").sortWithinPartitions(*columns)
 
 
-def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The ``file_path`` and ``file_size`` of every data file below some folders."""
+def data_files(
+    spark: SparkSession, folders: Sequence[str], condition: Column | str = "true"
+) -> DataFrame:
+    """``file_path`` and ``file_size`` of the data files below some folders, by their ``path``."""
     if not folders:
         return local_frame(spark, [], "file_path string, file_size long")
     return (
         spark.read.format("binaryFile")
         .load([literal_path(folder) for folder in folders], recursiveFileLookup=True)
+        .where(condition)
         .select("_metadata.file_path", "_metadata.file_size")
     )
 

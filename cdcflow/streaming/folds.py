@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.changes import EXACT_TOTAL, exact_amount, row_sign
-from cdcflow.operators.compaction import as_replica_rows, latest_change_per_key
+from cdcflow.functions.changes import EXACT_TOTAL, exact_amount, is_delete, row_sign
 from cdcflow.operators.feed import effective_changes
 from cdcflow.operators.snapshots import one_row_per_key
+from cdcflow.plans.merges import merge_into, write_merge
 from cdcflow.schema import (
     CHANGE_TYPE,
     FEED_TIME,
@@ -24,43 +24,39 @@ from cdcflow.schema import (
     FEED_VERSION,
     POSTIMAGE,
     PREIMAGE,
-    TIME,
+    ROW_VERSION,
     VERSION,
     Key,
+    data_columns,
 )
-from cdcflow.settings import LARGE_FOLD_BYTES
+from cdcflow.session import run_together
+from cdcflow.sources.partitions import HashPartitions
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.journal import apply_batches
 from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
-MAX_ADDED_SHARE = 0.25
-MAX_ADDED_PARTS = 32
+IS_SHOWN = "_is_shown"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Fold:
-    """How a stream becomes a table.
+    """How a stream becomes a table with one row per ``key``.
 
-    ``prepare`` turns each stream row into a row of the stored layout. ``combine`` reduces such
-    rows to one per key, with the same result in any order and grouping. ``present`` turns the
-    stored layout into the one that readers see.
+    ``prepare`` turns each stream row into a row of the table. ``combine`` reduces such rows to one
+    per key, with the same result in any order and grouping. If ``combine`` also ignores repeats,
+    the rows may have a flag ``_is_shown``. Those without it count but stay out of the table.
     """
 
+    key: Key
     prepare: Step
     combine: Step
-    present: Step = lambda rows: rows
 
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A stored table that a :class:`Fold` keeps current.
-
-    While the table is small, every batch is merged into all of it. Once it is large, a batch is
-    reduced and added beside it, and the table is rewritten only when the additions reach a
-    quarter of its size, so the work stays in proportion to the stream.
-    """
+    """A stored table into whose touched partitions a :class:`Fold` merges each batch."""
 
     table: StoredTable
     fold: Fold
@@ -74,41 +70,58 @@ class FoldedTable:
     ) -> None:
         """Create the table if it is absent, and bring each batch of ``stream`` into it."""
         prepared = self.fold.prepare(stream)
-        self.table.create(prepared.schema)
-        apply_batches(prepared, self.table, checkpoint, self._absorb, trigger_seconds, stop)
+        self.table.create(prepared.drop(IS_SHOWN).schema)
+        absorb = self._absorb_flagged if IS_SHOWN in prepared.columns else self._absorb
+        apply_batches(prepared, self.table, checkpoint, absorb, trigger_seconds, stop)
 
     def read(self) -> DataFrame:
         """The table as of the last applied batch."""
-        seen = self.table.current()
-        rows = self.table.read_parts(seen.parts, seen.schema)
-        return self.fold.present(self.fold.combine(rows) if len(seen.parts) > 1 else rows)
+        return self.table.read()
 
     def _absorb(self, batch: DataFrame, notes: Mapping[str, object]) -> None:
-        seen = self.table.current()
-        base, *added = [self.table.files.size(part.path) for part in seen.parts] or [0]
-        if base <= LARGE_FOLD_BYTES.get(self.table.spark) or sum(added) >= MAX_ADDED_SHARE * base:
-            merged = seen.parts
-        else:
-            merged = seen.parts[1:] if len(added) >= MAX_ADDED_PARTS else ()
-        rows = self.table.read_parts(merged, seen.schema).unionByName(batch)
-        self.table.replace(seen, merged, self.fold.combine(rows), **notes)
+        merge_into(self.table, batch, self.fold.key, self._combined, **notes)
+
+    def _absorb_flagged(self, batch: DataFrame, notes: Mapping[str, object]) -> None:
+        """Rows that are not shown go to a table of their own, which has the batch first."""
+        table, key, seen = self.table, self.fold.key, self.table.current()
+        hidden = StoredTable(table.spark, f"{table.path}/hidden-{seen.identity}")
+        hidden.create(batch.schema)
+        touched = HashPartitions(hidden, hidden.current(), key).holding(batch)
+        remembered = hidden.read_parts(touched, batch.schema)
+
+        def shown(rows: DataFrame, new: DataFrame, key: Key) -> DataFrame:
+            known = rows.withColumn(IS_SHOWN, F.lit(True)).unionByName(remembered)
+            return self._combined(known, new, key).where(IS_SHOWN)
+
+        (add, remove), _ = run_together(
+            table.spark,
+            lambda: write_merge(table, seen, batch, key, shown),
+            lambda: merge_into(hidden, batch.where(~F.col(IS_SHOWN)), key, self._combined),
+        )
+        table.switch(seen, add=add, remove=remove, **notes)
+
+    def _combined(self, rows: DataFrame, new: DataFrame, key: Key) -> DataFrame:
+        return self.fold.combine(rows.unionByName(new))
 
 
 def replica_fold(key: Key) -> Fold:
     """A replica of a feed whose changes may come late, out of order or twice.
 
-    Deletes are stored and hidden, so that an older insert arriving later cannot undo them.
+    Deletes are remembered, so that an older insert arriving later cannot undo them.
     """
-    return Fold(
-        prepare=lambda feed: effective_changes(feed).drop(TIME),
-        combine=lambda changes: latest_change_per_key(changes, key),
-        present=as_replica_rows,
-    )
+
+    def prepare(feed: DataFrame) -> DataFrame:
+        return effective_changes(feed).select(
+            *data_columns(feed), F.col(VERSION).alias(ROW_VERSION), (~is_delete()).alias(IS_SHOWN)
+        )
+
+    newest = Key(key.columns, (ROW_VERSION, IS_SHOWN, *key.tiebreak))
+    return Fold(key, prepare, lambda rows: one_row_per_key(rows, newest))
 
 
 def latest_row_fold(key: Key) -> Fold:
     """Each key's greatest row by the key's tiebreak columns, for streams without versions."""
-    return Fold(prepare=lambda rows: rows, combine=lambda rows: one_row_per_key(rows, key))
+    return Fold(key, prepare=lambda rows: rows, combine=lambda rows: one_row_per_key(rows, key))
 
 
 def totals_fold(key: Key, measure: str) -> Fold:
@@ -127,11 +140,12 @@ def totals_fold(key: Key, measure: str) -> Fold:
         sums = [F.sum(name).alias(name) for name in ("row_count", total)]
         return rows.groupBy(*key.columns).agg(*sums)
 
-    return Fold(prepare, combine)
+    return Fold(key, prepare, combine)
 
 
 def hourly_rates_fold() -> Fold:
     """A feed's ``change_rows`` and range of versions per hour of commit time and raw type."""
+    hour_and_type = Key(("window_start", CHANGE_TYPE))
 
     def prepare(feed: DataFrame) -> DataFrame:
         return feed.select(
@@ -143,13 +157,13 @@ def hourly_rates_fold() -> Fold:
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", CHANGE_TYPE).agg(
+        return rows.groupBy(*hour_and_type.columns).agg(
             F.sum("change_rows").alias("change_rows"),
             F.min("first_version").alias("first_version"),
             F.max("last_version").alias("last_version"),
         )
 
-    return Fold(prepare, combine)
+    return Fold(hour_and_type, prepare, combine)
 
 
 def update_pairs_fold(key: Key, columns: Sequence[str]) -> Fold:
@@ -159,7 +173,7 @@ def update_pairs_fold(key: Key, columns: Sequence[str]) -> Fold:
     is ``before_only`` or ``after_only`` rather than ``both``.
     """
     sides = {"old": PREIMAGE, "new": POSTIMAGE}
-    update = [*key.columns, VERSION]
+    update = key.per(VERSION)
 
     def prepare(feed: DataFrame) -> DataFrame:
         is_side = {side: F.col(FEED_TYPE) == image for side, image in sides.items()}
@@ -168,20 +182,13 @@ def update_pairs_fold(key: Key, columns: Sequence[str]) -> Fold:
             for name in columns
             for side in sides
         ]
-        flags = [is_side[side].alias(f"has_{side}") for side in sides]
+        pairing = F.when(is_side["old"], "before_only").otherwise("after_only").alias("pairing")
         images = feed.where(F.col(FEED_TYPE).isin(PREIMAGE, POSTIMAGE))
-        return images.select(*key.columns, F.col(FEED_VERSION).alias(VERSION), *values, *flags)
+        return images.select(*key.columns, F.col(FEED_VERSION).alias(VERSION), *values, pairing)
 
     def combine(rows: DataFrame) -> DataFrame:
-        known = [F.max(name).alias(name) for name in rows.columns if name not in update]
-        return rows.groupBy(*update).agg(*known)
-
-    def present(rows: DataFrame) -> DataFrame:
-        pairing = (
-            F.when(~F.col("has_new"), "before_only")
-            .when(~F.col("has_old"), "after_only")
-            .otherwise("both")
-        )
-        return rows.withColumn("pairing", pairing).drop("has_old", "has_new")
+        known = [F.max(name).alias(name) for name in rows.drop(*update.columns, "pairing").columns]
+        pairing = F.when(F.min("pairing") == F.max("pairing"), F.min("pairing")).otherwise("both")
+        return rows.groupBy(*update.columns).agg(*known, pairing.alias("pairing"))
 
-    return Fold(prepare, combine, present)
+    return Fold(update, prepare, combine)

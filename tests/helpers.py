@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -106,6 +107,29 @@ def deliver(inbox: Path, name: str, rows: DataFrame) -> None:
     os.utime(path, (modified, modified))
 
 
+def skip_batches(
+    checkpoint: Path,
+    sink: Path,
+    batches: int,
+    started_at_ms: int = 0,
+    earlier_files: Sequence[str] = (),
+) -> None:
+    """Make a stream that has run one batch look as if it had run ``batches``, a multiple of ten."""
+    offsets = (checkpoint / "offsets/0").read_text()
+    offsets = re.sub(r'(?<="batchTimestampMs":)\d+', str(started_at_ms), offsets)
+    for batch in (batches - 2, batches - 1):
+        (checkpoint / f"offsets/{batch}").write_text(offsets)
+        (checkpoint / f"commits/{batch}").write_text((checkpoint / "commits/0").read_text())
+    version, *entries = (sink / "_spark_metadata/0").read_text().splitlines()
+    earlier = [re.sub(r'(?<="path":")[^"]+', path, entries[0]) for path in earlier_files]
+    log = sink / f"_spark_metadata/{batches - 1}.compact"
+    log.write_text("\n".join([version, *earlier, *entries]))
+
+
+def data_files_in(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """Rows whose computation fails inside a task."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())

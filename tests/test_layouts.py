@@ -45,7 +45,7 @@ def as_text(rows):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_syncing_equals_a_full_refresh(spark, tmp_path, configure, layout, large):
     if large:
-        configure({"spark.cdcflow.merge.largeReplicaBytes": 0})
+        configure({"spark.cdcflow.merge.partitionBytes": 500})
         configure({"spark.cdcflow.skew.checkFromBytes": 0})
     columns, key, *states, differing = LAYOUTS[layout]
     times = [(version, time_of(version)) for version in (1, 2)]

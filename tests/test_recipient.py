@@ -1,25 +1,28 @@
 """The recipient's jobs across several runs, stops and resets."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cdcflow.audits.replicas import range_checksums
 from cdcflow.errors import ConcurrentChangeError, RebuildRequiredError
-from cdcflow.operators.merge import merge_changes
-from cdcflow.plans import maintenance, recipient
+from cdcflow.operators.merge import merge_changes, merge_inserts
+from cdcflow.plans import maintenance, recipient, sender
 from cdcflow.plans.catch_up import catch_up
 from cdcflow.plans.merges import merge_and_relay, merge_batch, merge_rejecting_ambiguous
-from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA, feed_schema
+from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA, Key, feed_schema
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.publication import Publication
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.tables import PartitionedTable, StoredTable
 from tests.helpers import (
     POST,
     PRE,
     bag,
     changes_of,
     commit,
-    failing,
+    data_files_in,
+    feed_of,
     replica_of,
     stopped_before_switch,
     stored,
@@ -107,14 +110,23 @@ def test_a_stopped_refresh_leaves_the_old_copy(spark, replica):
     assert bag(replica) == bag([("a", 1), ("a", 1)])
 
 
-def test_only_ranges_with_other_checksums_are_refreshed(spark, replica):
-    replica.overwrite(table_of(spark, [("a1", 1), ("b1", 1), ("c1", 1), (None, 1)]))
-    source = table_of(spark, [("a1", 1), ("b1", 1), ("b1", 1), (None, 2)])
-    initial = F.substring("origin", 1, 1)
-    checksums = range_checksums(source, initial)
-    assert recipient.refresh_ranges(source, checksums, replica, initial) == 3
-    assert recipient.refresh_ranges(failing(source), checksums, replica, initial) == 0
-    assert bag(replica) == bag(source)
+def test_ranges_with_equal_checksums_are_neither_refetched_nor_rewritten(spark, tmp_path):
+    initial = F.coalesce(F.substring("origin", 1, 1), F.lit("none"))
+    source, copy = (
+        PartitionedTable(spark, str(tmp_path / name), ["initial"], {"initial": initial})
+        for name in ("source", "copy")
+    )
+    rows = [("a1", 1), ("b1", 1), ("b1", 1), (None, 2)]
+    source.overwrite(table_of(spark, rows))
+    copy.overwrite(table_of(spark, [("a1", 1), ("b1", 1), ("c1", 1), (None, 1)]))
+    checksums, matching = range_checksums(table_of(spark, rows), initial), copy.current().parts[0]
+    # The test corrupts the matching range, so that reading it would fail.
+    for path in tmp_path.glob("source/data/*/for_initial=a/*.parquet"):
+        path.write_text("unreadable")
+
+    assert recipient.refresh_ranges(source, checksums, copy) == ["b", "c", "none"]
+    assert recipient.refresh_ranges(source, checksums, copy) == []
+    assert bag(copy) == bag(rows) and copy.parts_of(copy.current(), ["a"]) == [matching]
 
 
 def test_reset_works_on_nothing_and_drops_the_view(spark, feed, replica, tmp_path):
@@ -127,11 +139,11 @@ def test_reset_works_on_nothing_and_drops_the_view(spark, feed, replica, tmp_pat
     assert copy.read().dtypes == [("origin", "string"), ("amount", "bigint")]
 
 
-@pytest.mark.parametrize("large_from", [0, 10**9])
+@pytest.mark.parametrize("partition_bytes", [500, 10**9])
 def test_a_tombstone_advances_the_mark_and_a_newer_write_revives_it(
-    feed, replica, configure, large_from
+    feed, replica, configure, partition_bytes
 ):
-    configure({"spark.cdcflow.merge.largeReplicaBytes": large_from})
+    configure({"spark.cdcflow.merge.partitionBytes": partition_bytes})
     recipient.soft_delete_sync(feed, replica, ORIGIN_KEY)
     commit(feed, [("a", 99, "delete", 3)])
     recipient.soft_delete_sync(feed, replica, ORIGIN_KEY)
@@ -227,35 +239,82 @@ def test_a_relay_publishes_a_batch_once_even_if_stopped_halfway(spark, replica,
     assert bag(downstream) == bag([("a", 5, 1), ("c", 1, 2)])
 
 
-def test_a_large_replica_has_only_its_touched_files_rewritten(spark, tmp_path, configure):
-    configure({"spark.cdcflow.merge.largeReplicaBytes": 0})
-    rows = [(f"key {n:02d}", n, 1) for n in range(40)]
-    replica = stored(replica_of(spark, rows).repartitionByRange(4, "origin"), tmp_path / "a b")
-    before = set(replica.read().inputFiles())
-
-    merge_batch(replica, changes_of(spark, [("new", 1, "insert", 2)]), ORIGIN_KEY)
-    assert before < set(replica.read().inputFiles())
-    merge_batch(replica, changes_of(spark, [("key 00", 0, "delete", 3)]), ORIGIN_KEY)
-    assert len(before & set(replica.read().inputFiles())) == 3
-    merge_batch(replica, changes_of(spark, [("key 39", 0, "update", 4)]), ORIGIN_KEY)
-    assert len(before & set(replica.read().inputFiles())) == 2
-
-    configure({"spark.cdcflow.merge.maxBroadcastKeys": 0})
-    merge_batch(replica, changes_of(spark, [("new", 2, "update", 5)]), ORIGIN_KEY)
-    assert not before & set(replica.read().inputFiles())
-    assert bag(replica) == bag([*rows[1:-1], ("key 39", 0, 4), ("new", 2, 5)])
-
-
-def test_rereading_the_commit_at_the_mark_rewrites_nothing_of_a_large_replica(
-    feed, replica, configure
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, configure):
+    rows = [(f"key {n}", n, 1) for n in range(2000)]
+    replica = stored(replica_of(spark, rows).repartition(40), tmp_path / "a b")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_folders = set(shared.iterdir())
+
+    def parts_replaced_by(*change):
+        before = set(replica.current().parts)
+        merge_batch(replica, changes_of(spark, [change]), ORIGIN_KEY)
+        return len(before - set(replica.current().parts))
+
+    configure({"spark.cdcflow.merge.partitionBytes": replica.files.size(replica.path) // 3})
+    assert parts_replaced_by("new", 1, "insert", 2) == 1 and len(replica.current().parts) == 4
+    assert parts_replaced_by("key 0", 0, "delete", 3) == 1 and len(replica.current().parts) == 4
+    configure({"spark.cdcflow.merge.partitionBytes": 3000})
+    assert parts_replaced_by("key 1", 9, "update", 4) == 1 and len(replica.current().parts) > 4
+    assert parts_replaced_by("key 1", 8, "update", 5) == parts_replaced_by("new", 2, "update", 5) == 1
+    assert bag(replica) == bag([*rows[2:], ("key 1", 8, 5), ("new", 2, 5)])
+    assert len(replica.read().inputFiles()) == len(replica.current().parts)
+    assert set(shared.iterdir()) == working_folders
+
+
+def test_a_merge_by_another_key_looks_into_every_partition(spark, tmp_path, configure):
+    configure({"spark.cdcflow.merge.partitionBytes": 500})
+    replica = stored(replica_of(spark, [(key, 1, 1) for key in "abcdef"]).coalesce(1), tmp_path)
+    merge_batch(replica, changes_of(spark, [("g", 2, "insert", 2)]), ORIGIN_KEY)
+    merge_batch(replica, changes_of(spark, [("any", 1, "delete", 3)]), Key(("amount",)))
+    assert bag(replica) == bag([("g", 2, 2)])
+
+
+def test_a_merge_of_only_inserts_appends(spark, tmp_path):
+    replica = stored(replica_of(spark, [("a", 1, 1)]), tmp_path)
+    (held,) = replica.current().parts
+    batch = changes_of(spark, [("a", 2, "insert", 2), ("b", 2, "insert", 2)])
+    merge_batch(replica, batch, ORIGIN_KEY, merge_inserts)
+    assert held in replica.current().parts and bag(replica) == bag([("a", 1, 1), ("b", 2, 2)])
+
+
+@pytest.mark.parametrize("sync", [recipient.incremental_sync, recipient.unguarded_sync])
+def test_a_sync_with_no_news_writes_nothing(spark, feed, replica, tmp_path, sync):
+    sync(feed, replica, ORIGIN_KEY)
+    written = data_files_in(tmp_path)
+    sync(feed, replica, ORIGIN_KEY)
+    assert data_files_in(tmp_path) == written
+
+    feed.append(feed_of(spark, [("late", 4, "insert", 2)]))
+    sync(feed, replica, ORIGIN_KEY)
+    replica.overwrite(replica.read().where("origin = 'late'"))
+    sync(feed, replica, ORIGIN_KEY)
+    assert bag(replica) == bag([("a", 3, 2), ("late", 4, 2)])
+
+
+def test_a_table_is_replicated_in_stages_through_updates_deletes_and_reinserts(
+    spark, replica, tmp_path
 ):
-    configure({"spark.cdcflow.merge.largeReplicaBytes": 0})
-    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
-    before = replica.current().parts
-    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
-    assert replica.current().parts == before
-
-    commit(feed, [("b", 5, "insert", 3)])
-    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
-    assert set(before) < set(replica.current().parts)
-    assert bag(replica) == bag([("a", 3, 2), (None, 2, 1), ("b", 5, 3)])
+    inserts = [(f"o{key}", key, "insert", 1 + key % 2) for key in (1, 3, 5, 10)]
+    later = [("o3", 3, PRE, 3), ("o3", 103, POST, 3), ("o5", 5, "delete", 4)]
+    later += [("o10", 10, "delete", 4), ("o10", 7, "insert", 5)]
+    feed = StoredFeed(spark, str(tmp_path / "orders"))
+    sender.replicate_in_stages(feed_of(spark, inserts + later), [3, 5], feed, replica, ORIGIN_KEY)
+    assert bag(feed) == bag(inserts + later)
+    assert bag(replica) == bag([("o1", 1, 2), ("o3", 103, 3), ("o10", 7, 5)])
+
+
+def test_conflicts_are_found_in_each_keys_next_commit_only(spark, replica, tmp_path):
+    held = [("edited", 9, 2), ("twice", 1, 1), ("fine", None, 1), ("ahead", 5, 2)]
+    replica.overwrite(replica_of(spark, held))
+    changes = [("edited", 1, PRE, 3), ("edited", 2, POST, 3), ("twice", 1, "insert", 2)]
+    changes += [("lost", 1, POST, 2), ("fine", None, "delete", 2), ("fine", 8, "delete", 3)]
+    feed = stored_feed(spark, tmp_path / "own", [*changes, ("ahead", 4, "delete", 2)])
+    conflicts = StoredTable(spark, str(tmp_path / "conflicts"))
+    recipient.check_conflicts(feed, replica, ORIGIN_KEY, conflicts)
+    assert bag(replica) == bag(held) and bag(conflicts) == bag(
+        [
+            ("edited", "amount_differs", 3, 9, 1),
+            ("twice", "insert_exists", 2, 1, None),
+            ("lost", "update_missing", 2, None, None),
+        ]
+    )

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cdcflow.audits.feeds import integrity_problems
+from cdcflow.functions.text import folded_spelling
 from cdcflow.operators import merge
 from cdcflow.operators.compaction import earliest_change_per_key, latest_change_per_key, live_rows
 from cdcflow.operators.feed import normalize_changes
 from cdcflow.operators.history import values_at_commit_time
 from cdcflow.operators.retention import purge_deleted_keys
 from cdcflow.operators.shares import changes_from_marks
+from cdcflow.plans.derived import JoinedView
 from cdcflow.queries import (
     audits,
     estimates,
@@ -20,16 +23,16 @@ from cdcflow.queries import (
     recipient,
     shares,
 )
-from cdcflow.schema import ORIGIN_KEY
+from cdcflow.schema import ORIGIN_KEY, Key
 from cdcflow.sources.datasets import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import executed_plan
+from tests.helpers import bag, executed_plan, table_of
 
 ROWS = 60_000
 
 
-@pytest.fixture(params=["varied rows", "identical copies"])
-def skewed_feed(spark, configure, request):
+@pytest.fixture(params=["varied rows", "identical copies", "copies in one file"])
+def skewed_feed(spark, configure, request, tmp_path):
     """A feed with a third of its rows on one key, in a session that takes it for a huge one.
 
     Adaptive execution must split varied rows by itself. Copies compress too well for it to
@@ -46,16 +49,20 @@ def skewed_feed(spark, configure, request):
         }
     )
     number = F.col("id")
-    if request.param == "identical copies":
+    if request.param != "varied rows":
         configure({"spark.cdcflow.skew.checkFromBytes": 0, "spark.cdcflow.skew.rowsPerTask": 1000})
         number = F.when(number % 3 == 0, 0).otherwise(number)
-    return spark.range(0, ROWS, 1, 12).select(
+    feed = spark.range(0, ROWS, 1, 12).select(
         F.when(number % 3 == 0, "hot").otherwise(number.cast("string")).alias("origin"),
         F.xxhash64(number).alias("amount"),
         F.when(number % 10 == 1, "delete").otherwise("insert").alias("_change_type"),
         F.lit(1).cast("long").alias("_commit_version"),
         F.lit("2024-01-01").cast("timestamp_ntz").alias("_commit_timestamp"),
     )
+    if request.param == "copies in one file":
+        feed.repartition(12, "origin").write.parquet(str(tmp_path / "feed"))
+        return spark.read.parquet(str(tmp_path / "feed"))
+    return feed
 
 
 def largest_task_share(rows):
@@ -97,6 +104,40 @@ def test_a_feeds_hot_key_is_split_over_tasks(skewed_feed, operator):
     assert largest_task_share(operator(skewed_feed)) < 0.1
 
 
+def test_a_joined_views_hot_lookup_is_split_over_tasks(spark, skewed_feed, tmp_path):
+    view = JoinedView(spark, str(tmp_path / "view"), Key(("route",)), ORIGIN_KEY, ["origin"])
+    facts = skewed_feed.withColumn("route", F.col("amount"))
+    view.refresh(facts.limit(0), skewed_feed)
+    assert largest_task_share(view.joined(normalize_changes(facts))) < 0.1
+
+
+def test_a_hot_row_with_times_of_its_own_is_reduced_before_the_integrity_window(spark):
+    own_time = F.expr("TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND")
+    feed = spark.range(ROWS).select(
+        F.lit("hot").alias("origin"),
+        F.lit("delete").alias("_change_type"),
+        (F.col("id") % 3).alias("_commit_version"),
+        own_time.alias("_commit_timestamp"),
+    )
+    problems = integrity_problems(feed, ORIGIN_KEY)
+    below_window = executed_plan(problems).partition("Window")[2]
+    assert "_commit_timestamp" not in below_window.partition("HashAggregate")[2].splitlines()[0]
+    assert bag(problems) == bag(("hot", v, "unknown_before", ROWS // 3) for v in range(3))
+
+
+def test_a_merge_reads_the_replica_once(spark, small_data):
+    replica = read_table(spark, small_data, "sync_replica")
+    changes = latest_change_per_key(read_table(spark, small_data, "staged_changes"), ORIGIN_KEY)
+    assert executed_plan(merge.merge_changes(replica, changes, ORIGIN_KEY)).count("FileScan") == 2
+
+
+def test_only_spellings_that_are_not_ascii_reach_python(spark):
+    keys = table_of(spark, [("  Pine   UPPER ", 1), ("E\u0301  A", 2), (None, 3)]).repartition(1)
+    folded = keys.select(folded_spelling(F.col("origin")))
+    assert bag(folded) == bag([("pine upper",), ("\xe9 a",), (None,)])
+    assert "fold_batch(CASE WHEN NOT (length(origin" in executed_plan(folded)
+
+
 def test_compaction_filters_in_the_scan_and_reduces_before_its_one_shuffle(
     spark, small_data, configure
 ):
@@ -126,7 +167,7 @@ def test_only_needed_columns_and_versions_are_read(spark, small_data, configure)
         (audits.column_change_audit, 1),
         (audits.feed_snapshot_audit, 1),
         (audits.source_key_check, 2),
-        (audits.feed_integrity_check, 3),
+        (audits.feed_integrity_check, 4),
         (landing.landing_file_audit, 2),
         (estimates.approx_hot_origins, 2),
         (estimates.approx_snapshot_profile, 1),
@@ -165,7 +206,7 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, small_data, query, shuffle
 def test_the_paths_for_large_inputs_give_the_same_rows(spark, awkward_data, configure, query, sql):
     configure(
         {
-            "spark.cdcflow.merge.largeReplicaBytes": 0,
+            "spark.cdcflow.merge.partitionBytes": 1000,
             "spark.cdcflow.skew.checkFromBytes": 0,
             "spark.cdcflow.skew.rowsPerTask": 2,
         }

@@ -1,9 +1,11 @@
 """Jobs over many shared tables, and tables derived from feeds."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from cdcflow.plans import shares
+from cdcflow.plans import derived, shares
 from cdcflow.plans.derived import History, JoinedView
 from cdcflow.queries.history import VALIDITY_PERIODS_SQL
 from cdcflow.queries.shares import ROUTES_WITH_PLACES_SQL, WIDENED_REPLICAS_SQL
@@ -13,7 +15,7 @@ from cdcflow.sources.datasets import TABLES
 from cdcflow.sources.deliveries import Deliveries
 from cdcflow.sources.frames import local_frame
 from tests.comparison import assert_matches_sql
-from tests.helpers import bag, stopped_before_switch
+from tests.helpers import bag, stopped_before_switch, stored_feed
 
 
 @pytest.fixture
@@ -109,6 +111,22 @@ def test_a_history_loaded_in_many_runs_keeps_its_closed_rows_in_place(spark, wor
     assert_matches_sql(history.read(), work.data_dir, VALIDITY_PERIODS_SQL)
 
 
+def test_only_the_open_rows_of_changed_keys_pass_through_a_historys_window(spark, tmp_path):
+    rows = [("a", 1, "insert", 1), ("b", 1, "insert", 1), ("b", 1, "delete", 2)]
+    feed, history = stored_feed(spark, tmp_path, rows), History(spark, f"{tmp_path}/h", ORIGIN_KEY)
+    history.load(feed, through=1)
+    with mock.patch.object(derived, "validity_periods", wraps=derived.validity_periods) as window:
+        history.load(feed)
+    assert bag(window.call_args.args[2].select("origin")) == bag([("b",)])
+    assert bag(history.read().select("origin", "to_version")) == bag([("a", None), ("b", 2)])
+
+
+def test_many_tasks_write_one_file_per_small_table(work, replicas, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    replicas.overwrite(work.read("route_replica").repartition(32))
+    assert len(replicas.read().inputFiles()) == len(replicas.current().parts)
+
+
 def test_a_joined_view_takes_changes_in_any_order_and_more_than_once(spark, work):
     view = JoinedView(spark, work.path("view"), ROUTE_KEY, ORIGIN_KEY, ["origin", "destination"])
     routes = work.read("route_feed").drop("fare", "carrier", "stops", "remark")
