@@ -1,4 +1,4 @@
-"""Conditions that stop a job and need a decision from whoever runs it."""
+"""Conditions that need a decision from whoever runs a job."""
 
 
 class CdcFlowError(Exception):
@@ -19,3 +19,7 @@ class CheckpointMismatchError(CdcFlowError):
 
 class RebuildRequiredError(CdcFlowError):
     """The feed was started over, or has dropped changes that a replica has yet to see."""
+
+
+class HiddenUploadWarning(UserWarning):
+    """A landed file has a name that Spark's readers pass over. It is read once it is renamed."""

@@ -26,9 +26,10 @@ from cdcflow.schema import (
     feed_schema,
 )
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.landing import FILE_ID, file_id, parse_lines, read_csv
+from cdcflow.sources.landing import FILE_ID, parse_lines, read_csv
 from cdcflow.sources.ledger import UploadLedger, entries_frame
 from cdcflow.sources.publication import Publication
+from cdcflow.sources.scratch import materialize
 from cdcflow.sources.tables import StoredTable
 
 
@@ -42,10 +43,11 @@ def backfill(
     """Append a backlog's well-formed lines to ``table`` and the others to ``quarantine``.
 
     Each table takes a given ``load_name`` once, so a stopped load can be run again. Returns
-    every data line with its fields and ``verdict``.
+    every data line with its fields and ``verdict``, and its text if it was set aside.
     """
-    parsed = parse_lines(lines, schema)
     is_ok = F.col("verdict") == "ok"
+    parsed = parse_lines(lines, schema).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    parsed = materialize(parsed, "backfill")
     accepted = parsed.where(is_ok).select(*schema.names)
     rejected = parsed.where(~is_ok).select("file_path", "line_no", "line_text", "verdict")
     loaded = f"loaded-{load_name}"
@@ -77,8 +79,7 @@ def publish_upserts(
         return
     commits = entries_frame(table.spark, pending).drop("file_path")
     upserts = (
-        read_csv(table.spark, [entry.location for entry in pending], schema)
-        .select("*", file_id())
+        read_csv(table.spark, [entry.location for entry in pending], schema, with_file_id=True)
         .join(commits, FILE_ID)
         .select(*schema.names, FEED_VERSION)
     )

@@ -1,9 +1,12 @@
 """Reading the CSV files in a sender's landing folder.
 
-Each file starts with a header, which is skipped: fields bind by position to the declared schema.
-Blank lines are skipped, fields are not trimmed, and a quoted field may hold commas and ``\\"``.
-Missing, empty and ill-typed fields are null, and extra ones are ignored. A record never spans
-lines, which lets Spark split a large file over many tasks.
+Each file's first line is its header and is skipped, whatever it holds: fields bind by position to
+the declared schema. Lines that are empty or all spaces are skipped, fields are not trimmed, and a
+quoted field may hold commas and ``\\"``. Missing, empty and ill-typed fields are null, and extra
+ones are ignored. A record never spans lines, which lets Spark split a large file over many tasks.
+
+Spark's CSV file reader takes the first line that is not blank for the header, drops lines of tabs
+and fails on very wide ones. So files are read as text, and each line is then parsed as CSV.
 
 An *upload* is one file, or a folder ``<name>.csv`` of ``part-*`` files that each have the header,
 as distributed writers leave it. Uploads must be moved into the landing folder complete.
@@ -11,36 +14,70 @@ as distributed writers leave it. Uploads must be moved into the landing folder c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cdcflow.errors import HiddenUploadWarning
 from cdcflow.functions.text import typed_field
+from cdcflow.sources.files import Files
 
 FILE_ID = "landing_file_id"
 
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
-CSV_FILES = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+MAX_COLUMNS = 20_000
+CSV_DIALECT = {
+    "sep": ",",
+    "quote": '"',
+    "escape": "\\",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
+    "maxColumns": str(MAX_COLUMNS),
+}
+CSV_FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 
 # By default a file stream ignores a file dated a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """The typed rows of CSV files or folders, with the hidden ``_metadata`` column available."""
-    return _typed(spark.read.schema(_as_text(schema)).options(**CSV_FILES).csv(paths), schema)
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, with_file_id: bool = False
+) -> DataFrame:
+    """The typed rows of a landing folder or of a list of CSV files."""
+    if isinstance(paths, str):
+        report_hidden_uploads(spark, paths)
+    rows = _records(spark.read.text(paths, recursiveFileLookup=True), schema)
+    return rows if with_file_id else rows.drop(FILE_ID)
 
 
 def stream_csv(
     spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1
 ) -> DataFrame:
-    """:func:`read_csv` as a stream that takes new files oldest first, however late they land."""
-    reader = spark.readStream.schema(_as_text(schema)).options(
-        **CSV_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-    )
-    return _typed(reader.csv(landing), schema)
+    """Typed rows and their file's id, as a stream that takes new files oldest first."""
+    report_hidden_uploads(spark, landing)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _records(reader.text(landing, recursiveFileLookup=True), schema)
+
+
+def report_hidden_uploads(spark: SparkSession, landing: str) -> list[str]:
+    """Warn of the uploads that Spark cannot read, and return them.
+
+    Spark passes over every name that begins with an underscore. It does so for a dot too, but such
+    names are by convention uploads in progress, as is everything in a ``_temporary`` folder.
+    """
+    files, hidden, folders = Files(spark, landing), [], ""
+    while files.last_name(landing, f"{folders}*") is not None:
+        for name in ("_*.[cC][sS][vV]", "_*/*.[cC][sS][vV]"):
+            hidden += files.find(landing, folders + name)
+        folders += "*/"
+    if hidden := [path for path in hidden if "/_temporary/" not in path]:
+        message = f"{len(hidden)} uploads are not read until they lose their leading underscore"
+        warnings.warn(f"{message}: {', '.join(hidden[:10])}", HiddenUploadWarning, stacklevel=2)
+    return hidden
 
 
 def stream_parquet(
@@ -53,23 +90,24 @@ def stream_parquet(
     return reader.parquet(inbox)
 
 
-def file_id() -> Column:
-    """A 64-bit hash of the path of a row's file, which is cheaper to carry than the path."""
-    return F.xxhash64("_metadata.file_path").alias(FILE_ID)
-
-
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Each landed file's ``file_path``, id, ``upload`` and ``modified_ms``. No file is opened."""
-    path = F.col("_metadata.file_path")
+    """Each landed file's ``file_path``, id, ``upload`` and ``modified_ms``. No file is opened.
+
+    A scan has no row for a file of zero bytes, so the names come from Spark's listing, without
+    leaving the JVM. Such a file's ``modified_ms`` is null.
+    """
+    scan = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    times = scan.select(
+        _canonical("_metadata.file_path").alias("file_path"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
+    )
     return (
-        spark.read.format("binaryFile")
-        .load(landing, recursiveFileLookup=True)
-        .select(
-            path.alias("file_path"),
-            file_id(),
-            F.regexp_replace(path, r"(?<=\.csv)/part-[^/]*\z", "").alias("upload"),
-            F.unix_millis("modificationTime").alias("modified_ms"),
-        )
+        listed.select(_canonical("value").alias("file_path"), _file_id("value"))
+        .join(times, "file_path", "left")
+        .withColumn("upload", F.regexp_replace("file_path", r"(?<=\.csv)/part-[^/]*\z", ""))
     )
 
 
@@ -79,6 +117,7 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     A large file is read by many tasks. Each numbers its own block, and the sizes of the blocks
     before it, from a first pass, turn that into the line's number in the file.
     """
+    report_hidden_uploads(spark, landing)
     lines = spark.read.text(landing, recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
@@ -102,7 +141,7 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def is_data_line() -> Column:
     """Whether a raw line holds a record: it is neither the header nor blank."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    return (F.col("line_no") != 1) & _is_filled()
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -111,27 +150,61 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The verdict is ``field_count`` if the line has too few or too many fields, ``bad_<column>``
     for the first field that holds something other than its type, and otherwise ``ok``.
     """
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_malformed"}
-    layout = _as_text(schema).add("_malformed", StringType())
-    fields = F.col("_fields")
+    return _parsed(lines.where(is_data_line()), schema)
+
+
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+    layout = StructType([StructField(name, StringType()) for name in [*schema.names, "_malformed"]])
+    fields, line = F.col("_fields"), F.col("line_text")
     values = {field.name: typed_field(fields[field.name], field.dataType) for field in schema}
     verdict = F.when(fields["_malformed"].isNotNull(), "field_count")
     for name in schema.names:
         verdict = verdict.when((fields[name] != "") & F.col(name).isNull(), f"bad_{name}")
+    # A line that might exceed the parser's columns ends with the comma after the last wanted field.
+    narrowed = F.regexp_replace(line, rf"(?s)\A((?:{CSV_FIELD},){{{len(schema)}}}).*", "$1")
+    line = F.when(F.octet_length(line) < MAX_COLUMNS, line).otherwise(narrowed)
     # Behind a generator the line is parsed once, not again for every use in a later filter.
-    parsed_once = F.explode(F.array(F.from_csv("line_text", layout.toDDL(), options)))
+    parsed_once = F.explode(F.array(F.from_csv(line, layout.toDDL(), CSV_DIALECT)))
     return (
-        lines.where(is_data_line())
-        .withColumn("_fields", parsed_once)
+        lines.withColumn("_fields", parsed_once)
         .withColumns(values)
         .withColumn("verdict", verdict.otherwise("ok"))
         .drop("_fields")
     )
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _records(text: DataFrame, schema: StructType) -> DataFrame:
+    """The typed rows and file ids of a scan or stream of text files.
+
+    A stream has no expression for a row's position, so headers are dropped from Arrow batches. A
+    task gets each block of a file in order, and the header opens the block that starts at 0.
+    """
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in filter(len, batches):
+            starting = batch["starting"]
+            before = pa.concat_arrays([pa.array([current], pa.int64()), starting[:-1]])
+            continues = pc.equal(starting, before).fill_null(False)
+            current = starting[-1].as_py()
+            yield batch.drop_columns("starting").filter(pc.or_(starting.is_null(), continues))
+
+    file_id = _file_id("_metadata.file_path")
+    starting = F.when(F.col("_metadata.file_block_start") == 0, file_id).alias("starting")
+    lines = text.select(starting, file_id, F.col("value").alias("line_text"))
+    lines = lines.mapInArrow(drop_headers, f"{FILE_ID} long, line_text string")
+    return _parsed(lines.where(_is_filled()), schema).select(*schema.names, FILE_ID)
+
+
+def _is_filled() -> Column:
+    return F.trim("line_text") != ""
+
+
+def _canonical(uri: str) -> Column:
+    """One of the two spellings that Spark has for a URI without a host."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
 
 
-def _typed(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.withColumns({f.name: typed_field(F.col(f.name), f.dataType) for f in schema})
+def _file_id(uri: str) -> Column:
+    """A 64-bit hash of a file's path, which is cheaper to carry than the path."""
+    return F.xxhash64(_canonical(uri)).alias(FILE_ID)

@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from cdcflow.schema import FEED_TIME, FEED_VERSION
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.files import literal_path, plain_path
+from cdcflow.sources.files import Files, literal_path, plain_path
 from cdcflow.sources.frames import local_frame
 from cdcflow.sources.landing import FILE_ID, list_files
 from cdcflow.sources.tables import StoredTable
 
 LEDGER_COLUMNS = f"file_path string, {FILE_ID} long, {FEED_VERSION} long, {FEED_TIME} timestamp_ntz"
 EPOCH = datetime(1970, 1, 1)
+MAX_LEDGER_PARTS = 32
+ENTRIES_PER_FILE = 1_000_000
 
 
 class Entry(NamedTuple):
@@ -40,7 +42,7 @@ class UploadLedger:
     """Numbers a feed's uploads from 1, by landing time and then by path.
 
     A number is stored before any row carries it, so restarts and late files never change one.
-    Uploads with a header and no rows get a number too. A commit's time is its upload's landing
+    Uploads without rows, or even bytes, get a number too. A commit's time is its upload's landing
     time, or the previous commit's if that is later.
     """
 
@@ -75,7 +77,7 @@ class UploadLedger:
         uploads = defaultdict(list)
         for row in landed:
             uploads[row.upload].append(row)
-        order = sorted((max(r.modified_ms for r in rows), name) for name, rows in uploads.items())
+        order = sorted((max(map(self._modified, rows)), name) for name, rows in uploads.items())
 
         seen = self._table.current()
         version = max(head, seen.notes.get("last_version", 0))
@@ -88,8 +90,16 @@ class UploadLedger:
                 entries.append(Entry(row.file_path, row[FILE_ID], version, committed_at))
         rows = entries_frame(self._table.spark, entries).coalesce(1)
         self._table.replace(seen, (), rows, last_version=version, last_millis=clock)
+        if len(seen.parts) >= MAX_LEDGER_PARTS:
+            self._table.pack(seen, seen.parts, files=version // ENTRIES_PER_FILE + 1)
         return entries
 
+    def _modified(self, listed: Row) -> int:
+        if listed.modified_ms is not None:
+            return listed.modified_ms
+        path = plain_path(listed.file_path)
+        return Files(self._table.spark, path).modified(path)
+
 
 def entries_frame(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
     """Ledger entries as a DataFrame to join on the file id."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -22,7 +23,8 @@ MIN_PART_LINES, MAX_PART_LINES = 100_000, 5_000_000
 class Arrivals:
     """Files that wait in working space to be moved into ``inbox``, oldest first.
 
-    ``folders`` maps the original name of each landing folder to its place below ``inbox``.
+    ``folders`` maps the original name of each landing folder to its place below ``inbox``, and
+    ``landed_at`` has the files' original times, if they had any.
     """
 
     files: Files
@@ -30,6 +32,7 @@ class Arrivals:
     moves: Sequence[tuple[str, str]]
     file_count: int
     folders: Mapping[str, str] = field(default_factory=dict)
+    landed_at: Sequence[datetime] = ()
 
     def files_per_batch(self, batches: int) -> int:
         """The batch size at which a stream takes about ``batches`` batches for everything."""
@@ -37,19 +40,25 @@ class Arrivals:
 
     def waves(self, count: int) -> Iterator[int]:
         """Let the files arrive in ``count`` waves, yielding after each how many have arrived."""
-        arrived = 0
-        for wave in range(1, count + 1):
-            due = len(self.moves) * wave // count
-            for source, target in self.moves[arrived:due]:
-                self.files.move(source, target)
-            arrived = due
-            yield arrived
+        return self._arrive(len(self.moves) * wave // count for wave in range(1, count + 1))
+
+    def waves_around(self, instant: datetime) -> Iterator[int]:
+        """Two :meth:`waves`: the files that first landed before a UTC instant, and the rest."""
+        return self._arrive([bisect_left(self.landed_at, instant), len(self.moves)])
 
     def all_at_once(self) -> str:
         """Let every file arrive, and return the inbox."""
         next(self.waves(1))
         return self.inbox
 
+    def _arrive(self, totals: Iterable[int]) -> Iterator[int]:
+        arrived = 0
+        for due in totals:
+            for source, target in self.moves[arrived:due]:
+                self.files.move(source, target)
+            arrived = due
+            yield arrived
+
 
 def replay_deliveries(rows: DataFrame, deliveries: int) -> Arrivals:
     """Deal rows out over Parquet deliveries, without a shuffle and regardless of their order."""
@@ -69,10 +78,11 @@ def replay_landing(
 ) -> Arrivals:
     """Restore archived lines (``file_path, modified_at, line_no, line_text``) as CSV uploads.
 
-    A file of more than ``lines_per_part`` lines, by default about half a core's share, becomes a
-    folder of parts, so that no task has to write all of it. No path is taken from the archive:
-    uploads are named by their place in the order of landing time and original path. With
-    ``by_folder``, each of the archive's top folders gets a folder of its own.
+    Lines are written as they are. A file of more than ``lines_per_part`` of them, by default about
+    half a core's share, becomes a folder of parts that each begin with its first line, so that no
+    task has to write all of it. No path is taken from the archive: uploads are named by their
+    place in the order of landing time and original path. With ``by_folder``, each of the archive's
+    top folders gets a folder of its own.
     """
     spark = lines.sparkSession
     if lines_per_part is None:
@@ -93,7 +103,8 @@ def replay_landing(
         folder = folders.get(name.partition("/")[0], inbox)
         moves.append((_assemble(files, uploads[name]), f"{folder}/upload-{number:09d}.csv"))
     file_count = sum(len(upload.parts) for upload in uploads.values())
-    return Arrivals(files, inbox, moves, file_count, folders)
+    landed_at = [uploads[name].landed_at for name in order]
+    return Arrivals(files, inbox, moves, file_count, folders, landed_at)
 
 
 @dataclass
@@ -103,8 +114,7 @@ class _Upload:
     digest: str
     folder: str
     landed_at: datetime
-    # A CSV reader takes the first line that is not blank for the header, so it needs some text.
-    header: str = "header"
+    header: str = ""
     parts: set[int] = field(default_factory=set)
 
 
@@ -121,7 +131,7 @@ def _write_parts(lines: DataFrame, lines_per_part: int, folder: str) -> dict[str
         upload = uploads.setdefault(name, _Upload(digest, f"{folder}/digest={digest}", modified_at))
         upload.landed_at = max(upload.landed_at, modified_at)
         upload.parts.add(part)
-        if first_line and max(first_line) > " ":
+        if first_line is not None:
             upload.header = first_line
 
     headers = local_frame(
@@ -129,11 +139,8 @@ def _write_parts(lines: DataFrame, lines_per_part: int, folder: str) -> dict[str
         [(u.digest, part, None, u.header) for u in uploads.values() for part in u.parts],
         "digest string, part long, line_no long, line_text string",
     )
-    # A CSV reader would also skip a line of only tabs. In quotes it is the same field, and stays.
-    text = F.regexp_replace("line_text", r"\A(?! *\z)[\x00- ]+\z", '"$0"')
-    body = lines.where(line_no != 1).withColumn("line_text", text)
     (
-        headers.union(body.select(*headers.columns))
+        headers.union(lines.where(line_no != 1).select(*headers.columns))
         .repartition("digest", "part")
         .sortWithinPartitions("digest", "part", line_no.asc_nulls_first())
         .drop("line_no")

@@ -5,23 +5,31 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cdcflow.errors import CheckpointMismatchError
+from cdcflow.plans.recipient import full_refresh
 from cdcflow.schema import FEED_TYPE, INSERT, TRAFFIC_SCHEMA, feed_schema
+from cdcflow.session import run_together
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files
-from cdcflow.sources.frames import conformed
-from cdcflow.sources.landing import FILE_ID, file_id, read_csv, stream_csv
+from cdcflow.sources.frames import conformed, empty_frame
+from cdcflow.sources.landing import FILE_ID, read_csv, report_hidden_uploads, stream_csv
 from cdcflow.sources.ledger import Entry, UploadLedger, entries_frame
 from cdcflow.sources.tables import Generation, Part, StoredTable
-from cdcflow.streaming.sinks import TRIGGER_SECONDS, files_by_partition, start_file_sink, watch
+from cdcflow.streaming.sinks import (
+    TRIGGER_SECONDS,
+    Position,
+    finished_batches,
+    start_file_sink,
+    watch,
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +55,10 @@ class Ingest:
         """Create the table if it is absent, and start appending every landed line exactly once."""
         return self._start(by_file=False)
 
+    def run(self, stop: threading.Event | None = None) -> None:
+        """Run the stream until it has run out or ``stop`` is set."""
+        watch(self.start(), self._after_batches, stop)
+
     def run_with_feed(self, feed: StoredFeed, stop: threading.Event | None = None) -> None:
         """Run the stream, and publish each upload it has taken in as one commit of inserts.
 
@@ -55,8 +67,18 @@ class Ingest:
         producer.
         """
         feed.create(feed_schema(self._table_schema()))
-        ledger = UploadLedger(feed)
-        watch(self._start(by_file=True), lambda: self._commit_ready(feed, ledger), stop)
+        self.table.create(self._table_schema())
+        committer = _Committer(self, self._sink(), feed)
+
+        def publish() -> None:
+            committer.commit_ready()
+            self._after_batches()
+
+        watch(self._start(by_file=True), publish, stop)
+
+    def _after_batches(self) -> None:
+        self.table.refresh()
+        report_hidden_uploads(self.table.spark, self.landing)
 
     def _start(self, by_file: bool) -> StreamingQuery:
         self.table.create(self._table_schema())
@@ -65,9 +87,7 @@ class Ingest:
         rows = stream_csv(self.table.spark, self.landing, self.schema, self.files_per_batch)
         rows = rows.withColumns({name: F.lit(text) for name, text in self.labels.items()})
         layout = _with_file_id(seen.schema) if by_file else seen.schema
-        rows = conformed(rows.select("*", file_id()), layout)
-        partition_by = FILE_ID if by_file else None
-        return start_file_sink(rows, sink, checkpoint, self.trigger_seconds, partition_by)
+        return start_file_sink(conformed(rows, layout), sink, checkpoint, self.trigger_seconds)
 
     def _attach(self, seen: Generation, sink: str, by_file: bool) -> str:
         """Make the stream's output a part of the table, and return the one checkpoint for it."""
@@ -83,37 +103,6 @@ class Ingest:
             raise CheckpointMismatchError(f"{self.table.path} was overwritten; reset it to ingest")
         return checkpoint
 
-    def _commit_ready(self, feed: StoredFeed, ledger: UploadLedger) -> None:
-        spark = self.table.spark
-        pending = ledger.pending(self.landing)
-        layout = _with_file_id(self.table.current().schema)
-        taken = spark.read.schema(layout).parquet(self._sink())
-        if ready := self._ready(pending, files_by_partition(taken)):
-            inserts = (
-                taken.where(F.col(FILE_ID).isin([entry.file_id for entry in ready]))
-                .join(entries_frame(spark, ready).drop("file_path"), FILE_ID)
-                .withColumn(FEED_TYPE, F.lit(INSERT))
-            )
-            feed.commit(inserts, through=ready[-1].version)
-
-    def _ready(self, pending: Sequence[Entry], taken: Collection[int]) -> list[Entry]:
-        """The leading uploads whose files have all been taken in or have no rows to wait for."""
-
-        def is_done(entry: Entry) -> bool:
-            return (
-                entry.file_id in taken
-                or read_csv(self.table.spark, entry.location, self.schema).isEmpty()
-            )
-
-        ready = []
-        for _, files in groupby(pending, key=lambda entry: entry.version):
-            upload = list(files)
-            if not all(map(is_done, upload)):
-                log.info("commit %d waits for %s", upload[0].version, upload[0].file_path)
-                break
-            ready += upload
-        return ready
-
     def _table_schema(self) -> StructType:
         labels = [StructField(name, StringType()) for name in self.labels]
         return StructType([*labels, *self.schema])
@@ -124,6 +113,77 @@ class Ingest:
         return f"{self.table.path}/data/stream-{stream.hex}"
 
 
+class _Committer:
+    """Turns the rows that a stream has written, each with its landed file's id, into commits."""
+
+    def __init__(self, ingest: Ingest, sink: str, feed: StoredFeed) -> None:
+        self._ingest, self._sink, self._feed = ingest, sink, feed
+        self._ledger, self._note = UploadLedger(feed), sink.rpartition("/")[2]
+        self._position = Position(*feed.note(self._note, ()))
+        self._written_to: dict[int, tuple[str, ...]] = {}
+        self._has_rows: dict[int, bool] = {}
+        self._has_run = False
+
+    def commit_ready(self) -> None:
+        """Commit the leading uploads that are in. Without a new batch this starts no job."""
+        spark = self._feed.spark
+        batches = dict(finished_batches(spark, self._sink, self._position))
+        if self._has_run and not batches:
+            return
+        self._has_run, self._position = True, max(batches, default=self._position)
+        written = tuple(path for paths in batches.values() for path in paths)
+        taken, pending = run_together(
+            spark,
+            lambda: _file_ids(self._read(written)),
+            lambda: self._ledger.pending(self._ingest.landing),
+        )
+        self._written_to |= {entry.file_id: written for entry in pending if entry.file_id in taken}
+        if ready := self._ready(pending):
+            self._commit(ready)
+
+    def _ready(self, pending: Sequence[Entry]) -> list[Entry]:
+        """The leading uploads whose files have all been taken in or have no rows to wait for."""
+        absent = [entry for entry in pending if entry.file_id not in self._written_to]
+        self._look_into([entry for entry in absent if entry.file_id not in self._has_rows])
+        awaited = next((entry for entry in absent if self._has_rows[entry.file_id]), None)
+        if awaited is None:
+            return list(pending)
+        log.info("commit %d waits for %s", awaited.version, awaited.file_path)
+        return [entry for entry in pending if entry.version < awaited.version]
+
+    def _look_into(self, entries: Sequence[Entry]) -> None:
+        """Find out, in one job, which of some landed files have rows."""
+        if entries:
+            paths, schema = [entry.location for entry in entries], self._ingest.schema
+            filled = _file_ids(read_csv(self._feed.spark, paths, schema, with_file_id=True))
+            self._has_rows |= {entry.file_id: entry.file_id in filled for entry in entries}
+
+    def _commit(self, entries: Sequence[Entry]) -> None:
+        groups = {}
+        for entry in entries:
+            self._has_rows.pop(entry.file_id, None)
+            if paths := self._written_to.pop(entry.file_id, ()):
+                groups[paths[0]] = paths
+        inserts = (
+            self._read([path for paths in groups.values() for path in paths])
+            .join(entries_frame(self._feed.spark, entries).drop("file_path"), FILE_ID)
+            .withColumn(FEED_TYPE, F.lit(INSERT))
+        )
+        # A restart has to find the rows of uploads that came early and still wait.
+        notes = {} if self._written_to else {self._note: list(self._position)}
+        self._feed.commit(inserts, through=entries[-1].version, **notes)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        spark, layout = self._feed.spark, _with_file_id(self._ingest.table.current().schema)
+        return spark.read.schema(layout).parquet(*paths) if paths else empty_frame(spark, layout)
+
+
+def ingest_and_refresh(ingest: Ingest, copy: StoredTable) -> None:
+    """Work off the files that have landed, and then overwrite ``copy`` with the source table."""
+    replace(ingest, trigger_seconds=None).run()
+    full_refresh(ingest.table.read(), copy)
+
+
 def start_folders(
     folders: Mapping[str, str], table: StoredTable, checkpoint: str, **options
 ) -> dict[str, StreamingQuery]:
@@ -143,5 +203,9 @@ def start_folders(
     return queries
 
 
+def _file_ids(rows: DataFrame) -> set[int]:
+    return {row[0] for row in rows.select(FILE_ID).distinct().collect()}
+
+
 def _with_file_id(schema: StructType) -> StructType:
     return StructType([*schema, StructField(FILE_ID, LongType())])

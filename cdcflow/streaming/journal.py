@@ -1,11 +1,8 @@
-"""Applying a stream to a stored table batch by batch, each batch exactly once.
+"""Applying each of a stream's batches to a stored table exactly once.
 
-The stream lands its rows in a journal through Spark's file sink, which owns the offsets and the
-exactly-once delivery. Ordinary batch jobs then apply the finished batches, and the table notes
-each one along with its rows, so a stop at any point neither loses nor repeats a batch.
-
-Unlike ``foreachBatch`` this needs no callback port in the Python process, and a slow merge does
-not hold up the intake.
+This is ``foreachBatch`` without the callback port that it opens in the Python process. Spark
+schedules the batches, numbers them and commits them to its file sink. The table notes the number of
+the last one applied along with its rows, so a stop at any point neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
@@ -14,17 +11,11 @@ import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cdcflow.errors import CheckpointMismatchError
-from cdcflow.sources.files import Files, literal_path
+from cdcflow.sources.files import Files
 from cdcflow.sources.tables import StoredTable
-from cdcflow.streaming.sinks import files_by_partition, start_file_sink, watch
-
-BATCH = "batch_time"
-# Batches are known by their start time. Noting several tolerates a clock that is set back.
-REMEMBERED_BATCHES = 256
+from cdcflow.streaming.sinks import Position, finished_batches, start_file_sink, watch
 
 ApplyBatch = Callable[[DataFrame, Mapping[str, object]], None]
 
@@ -39,28 +30,21 @@ def apply_batches(
 ) -> None:
     """Call ``apply(rows, notes)`` for each batch of ``stream`` that ``table`` has not had.
 
-    ``apply`` must store ``notes`` in the same write as the batch's effect. The journal lies
-    below ``checkpoint``; its data files are not read again once they have been applied.
+    ``apply`` must store ``notes`` in the same write as the batch's effect. The sink lies below
+    ``checkpoint``; its data files are not read again once they have been applied.
     """
     spark = table.spark
     files = Files(spark, checkpoint)
     home = f"{files.qualified(checkpoint)}/{table.current().identity}"
     if (used := table.note("checkpoint")) and not (used == home and files.exists(home)):
         raise CheckpointMismatchError(f"{table.path} can only be continued from {used}")
-    journal = f"{home}/journal"
-    layout = StructType([*stream.schema, StructField(BATCH, LongType())])
+    sink = f"{home}/journal"
 
     def apply_new_batches() -> None:
-        applied = table.note("batches", [])
-        oldest = applied[0] if len(applied) == REMEMBERED_BATCHES else 0
-        finished = files_by_partition(spark.read.schema(layout).parquet(journal))
-        for batch, paths in sorted(finished.items()):
-            if batch > oldest and batch not in applied:
-                applied = sorted([*applied, batch])[-REMEMBERED_BATCHES:]
-                rows = spark.read.schema(stream.schema).parquet(*map(literal_path, paths))
-                apply(rows, {"batches": applied, "checkpoint": home})
+        for position, paths in finished_batches(spark, sink, Position(*table.note("position", ()))):
+            if paths:
+                rows = spark.read.schema(stream.schema).parquet(*paths)
+                apply(rows, {"position": list(position), "checkpoint": home})
 
-    # In a stream the current time is the batch's, and is the same again if it is retried.
-    stamped = stream.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
-    query = start_file_sink(stamped, journal, f"{home}/progress", trigger_seconds, BATCH)
+    query = start_file_sink(stream, sink, f"{home}/progress", trigger_seconds)
     watch(query, apply_new_batches, stop)

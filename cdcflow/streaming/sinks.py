@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import json
 import threading
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.errors import CheckpointMismatchError
-from cdcflow.sources.files import Files, plain_path
+from cdcflow.sources.files import Files, literal_path, plain_path
 
 TRIGGER_SECONDS = 30.0
 WATCH_SECONDS = 1.0
+SINK_LOG = "_spark_metadata"
+
+
+class Position(NamedTuple):
+    """How far a sink's output has been read: Spark's number of the next batch, and the last file."""
+
+    next_batch: int = 0
+    last_file: str | None = None
 
 
 def start_file_sink(
-    rows: DataFrame,
-    folder: str,
-    checkpoint: str,
-    trigger_seconds: float | None,
-    partition_by: str | None = None,
+    rows: DataFrame, folder: str, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Start appending a stream to ``folder``, each row once across failures and restarts."""
     spark = rows.sparkSession
     # With a fresh checkpoint the sink would take the first batches for retries and skip them.
-    has_batches = Files(spark, folder).last_name(f"{folder}/_spark_metadata", "[0-9]*")
+    has_batches = Files(spark, folder).last_name(f"{folder}/{SINK_LOG}", "[0-9]*")
     if has_batches and not Files(spark, checkpoint).exists(checkpoint):
         raise CheckpointMismatchError(f"{folder} has rows, but {checkpoint} is gone")
 
@@ -35,15 +41,34 @@ def start_file_sink(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-    return writer.start(folder, partitionBy=partition_by, checkpointLocation=checkpoint)
+    return writer.start(folder, checkpointLocation=checkpoint)
+
+
+def finished_batches(
+    spark: SparkSession, sink: str, position: Position
+) -> Iterator[tuple[Position, list[str]]]:
+    """Each batch that Spark has committed to a sink since ``position``: its end, and its files.
+
+    Spark logs a batch's files under its number. Now and then it writes all files so far instead,
+    and later removes the logs before that one. Logs are therefore read from their end, and only
+    back to the last file that is known already.
+    """
+    files, log = Files(spark, sink), f"{sink}/{SINK_LOG}"
 
+    def first_log_from(batch: int) -> tuple[int, str] | None:
+        if files.exists(f"{log}/{batch}"):
+            return batch, f"{log}/{batch}"
+        totals = files.find(log, "[0-9]*.compact")
+        numbered = ((int(path.rpartition("/")[2].partition(".")[0]), path) for path in totals)
+        return min((entry for entry in numbered if entry[0] >= batch), default=None)
 
-def files_by_partition(written: DataFrame) -> dict[int, list[str]]:
-    """The files of a sink's finished batches by the number in its one partition column."""
-    partitions = defaultdict(list)
-    for path in map(plain_path, written.inputFiles()):
-        partitions[int(path.split("/")[-2].partition("=")[2])].append(path)
-    return dict(partitions)
+    while found := first_log_from(position.next_batch):
+        batch, path = found
+        entries = (json.loads(line) for line in files.lines_from_end(path) if line[0] == "{")
+        logged = (plain_path(entry["path"]) for entry in entries)
+        new = list(takewhile(lambda name: name != position.last_file, logged))
+        position = Position(batch + 1, new[0] if new else position.last_file)
+        yield position, [literal_path(name) for name in new]
 
 
 def watch(

@@ -1,26 +1,39 @@
 """The sender's stream and batch loads on real files. The malformed lines are made up."""
 
+import os
 import threading
 import time
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from cdcflow.errors import CheckpointMismatchError
+from cdcflow.errors import CheckpointMismatchError, HiddenUploadWarning
 from cdcflow.plans import sender
 from cdcflow.queries.landing import REPLICA_OF_FILES_SQL, VERSIONED_FEED_SQL, live_publish_and_poll
 from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA
 from cdcflow.session import run_together
 from cdcflow.sources.datasets import read_table
 from cdcflow.sources.feeds import StoredFeed
+from cdcflow.sources.files import Files, plain_path
 from cdcflow.sources.landing import parse_lines, read_csv, read_lines
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.replay import replay_landing
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.ingest import Ingest, start_folders
 from tests.comparison import assert_matches_sql, connect
-from tests.helpers import POST, PRE, bag, land, records, stopped_before_switch
+from tests.helpers import (
+    POST,
+    PRE,
+    bag,
+    executed_plan,
+    land,
+    records,
+    skip_batches,
+    stopped_before_switch,
+)
 
 LINES = {
     '"Pine, Upper",12': ("Pine, Upper", 12, "ok"),
@@ -74,6 +87,84 @@ def test_files_and_raw_lines_parse_alike(spark, landing):
     )
 
 
+def test_the_stream_and_the_backfill_agree_on_awkward_files(
+    spark, ingest, landing, table, feed, tmp_path
+):
+    contents = {
+        "blank first line.csv": "\nA,1\nB,2\n",
+        "zero bytes.csv": "",
+        "tab.csv": "origin,amount\r\n\t\r\n",
+        "wide.csv": 'origin,amount\n"C, \\"c\\"",3' + ",x" * 21_000,
+        "_x.csv": "origin,amount\nD,4",
+    }
+    for number, (name, text) in enumerate(contents.items()):
+        (landing / name).write_bytes(text.encode())
+        os.utime(landing / name, (1_704_067_200 + number,) * 2)
+    commits = [("A", 1, 1), ("B", 2, 1), ("\t", None, 3), ('C, "c"', 3, 4)]
+
+    with pytest.warns(HiddenUploadWarning, match="_x.csv"):
+        ingest.run_with_feed(feed)
+    assert bag(feed.read().drop("_change_type")) == bag(commits)
+    with pytest.warns(HiddenUploadWarning, match="_x.csv"):
+        lines = read_lines(spark, str(landing))
+    targets = (StoredTable(spark, str(tmp_path / name)) for name in ("loaded", "quarantine"))
+    parsed = sender.backfill(lines, *targets, "all")
+    assert bag(parsed.select("origin", "amount")) == bag(table) == bag(c[:2] for c in commits)
+    assert "from_csv" not in executed_plan(parsed)
+
+    (landing / "_x.csv").rename(landing / "x.csv")
+    ingest.run_with_feed(feed)
+    assert bag(feed.read(5)) == bag([("D", 4, "insert", 5)])
+
+
+def test_only_the_first_line_goes_when_files_are_split_and_share_tasks(spark, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    sizes = {"a": 400, "b": 6, "c": 0, "d": 13}
+    for name, size in sizes.items():
+        land(landing, f"{name}.csv", [f"{name},{number}" for number in range(size)])
+    expected = bag((name, number) for name, size in sizes.items() for number in range(size))
+    assert bag(read_csv(spark, str(landing), TRAFFIC_SCHEMA)) == expected
+
+
+def test_a_replay_changes_no_line(spark, awkward_data):
+    inbox = replay_landing(read_table(spark, awkward_data, "landing_lines")).all_at_once()
+    archived = bag((r["line_no"], r["line_text"]) for r in records(awkward_data, "landing_lines"))
+    restored = bag(read_lines(spark, inbox).select("line_no", "line_text"))
+    assert restored == archived + bag([(1, "")])
+
+
+def test_a_trigger_after_thousands_of_commits_costs_only_what_is_new(
+    spark, ingest, landing, feed, tmp_path
+):
+    land(landing, "first.csv", ["a,1"])
+    ingest.run_with_feed(feed)
+    (sink,), (checkpoint,) = tmp_path.glob("*/data/stream-*"), tmp_path.glob("checkpoints/*")
+    earlier = [f"{sink.as_uri()}/part-old-{n}.parquet" for n in range(3000)]
+    skip_batches(checkpoint, sink, 3000, earlier_files=earlier)
+    *_, pointer = sorted((tmp_path / "feed/_generations").glob("*.json"))
+    for number in range(int(pointer.stem) + 1, 3000):
+        pointer.with_stem(f"{number:012d}").write_text(pointer.read_text())
+    feed = StoredFeed(spark, feed.path)
+    assert feed.head() == 1
+
+    for number in range(20):
+        land(landing, f"header only {number}.csv", [], day=1)
+    land(landing, "last.csv", ["b,2"], day=2)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    with (
+        mock.patch("cdcflow.streaming.sinks.WATCH_SECONDS", 600),
+        mock.patch("cdcflow.streaming.sinks.plain_path", side_effect=plain_path) as fetched,
+        mock.patch.object(Files, "_matches", autospec=True, side_effect=Files._matches) as globbed,
+    ):
+        replace(ingest, files_per_batch=100).run_with_feed(feed)
+    assert len(set(tracker.getJobIdsForGroup()) - jobs_before) < 20
+    assert not any("part-old" in call.args[0] for call in fetched.call_args_list)
+    assert not any(Path(call.args[1]).match("feed/_generations") for call in globbed.call_args_list)
+    assert bag(feed.read(2)) == bag([("b", 2, "insert", 22)])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, landing, configure):
     configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
     for name in ("1.csv", "2.csv"):
@@ -92,7 +183,7 @@ def test_each_file_is_one_batch_and_a_restart_takes_only_new_files(ingest, landi
     land(landing, "2.csv", ["b,2"], day=21)
     query = ingest.start()
     query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [2, 1]
+    assert [progress.numInputRows for progress in query.recentProgress] == [1 + 2, 1 + 1]
 
     land(landing, "three weeks late.csv", ["c,3"], day=0)
     for _ in range(2):

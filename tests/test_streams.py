@@ -1,5 +1,7 @@
 """Stream consumers with late rows, repeats, stops and restarts."""
 
+import os
+
 import pytest
 
 from cdcflow.errors import CheckpointMismatchError
@@ -7,9 +9,10 @@ from cdcflow.plans.shares import per_table
 from cdcflow.schema import ORIGIN_KEY, ROUTE_KEY
 from cdcflow.sources.datasets import declared_schema, read_table
 from cdcflow.sources.landing import stream_parquet
+from cdcflow.sources.opening import open_rows
 from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming import dedupe, folds
-from tests.helpers import POST, PRE, bag, deliver, feed_of, stopped_before_switch
+from tests.helpers import POST, PRE, bag, deliver, feed_of, skip_batches, stopped_before_switch
 
 
 class Consumer:
@@ -27,7 +30,7 @@ class Consumer:
         inbox = str(self.folder / "inbox")
         stream = stream_parquet(self.spark, inbox, declared_schema("change_feed"))
         self.target.follow(stream, str(self.folder / checkpoint), trigger_seconds=None)
-        return bag(self.target.read())
+        return bag(open_rows(self.spark, self.target.table.path))
 
 
 def test_an_old_insert_does_not_undo_a_delete_from_an_earlier_run(spark, tmp_path):
@@ -67,26 +70,47 @@ def test_a_waiting_image_survives_a_restart(spark, tmp_path):
     assert pairs.run() == bag([("a", 3, None, 2, "both")])
 
 
-def test_small_batches_are_added_beside_a_large_table_until_they_add_up(
-    spark, tmp_path, monkeypatch, configure
+def test_a_large_table_holds_the_same_rows_and_keeps_its_untouched_partitions(
+    spark, tmp_path, configure
 ):
-    configure({"spark.cdcflow.stream.largeTableBytes": 0})
-    monkeypatch.setattr(folds, "MAX_ADDED_PARTS", 2)
+    configure({"spark.cdcflow.merge.partitionBytes": 2000})
+    replica = Consumer(spark, tmp_path, folds.replica_fold(ORIGIN_KEY))
+    table = replica.target.table
+    replica.send(*((f"key {n}", n, "delete" if n % 2 else "insert", 2) for n in range(1000)))
+    replica.send(("key 0", 7, POST, 3), ("key 2", 2, "delete", 3))
+    replica.run()
+    before = set(table.current().parts)
+
+    replica.send(("key 1", 1, "insert", 1), ("key 4", 4, "delete", 4))
+    assert replica.run() == bag([("key 0", 7, 3), *((f"key {n}", n, 2) for n in range(6, 1000, 2))])
+    assert table.read().columns == ["origin", "amount", "latest_version"]
+    assert len(before) >= 4 and len(before - set(table.current().parts)) <= 2
+
+
+def test_no_batch_is_lost_after_hundreds_of_them_or_with_the_clock_set_back(spark, tmp_path):
     totals = Consumer(spark, tmp_path, folds.totals_fold(ORIGIN_KEY, "amount"))
-    table, bulk = totals.target.table, [(f"key {n}", n, "insert", 1) for n in range(5000)]
-    totals.send(*bulk)
+    totals.send(("a", 1, "insert", 1))
     totals.run()
-    (base,) = table.current().parts
+    (home,) = (tmp_path / "check points").iterdir()
+    skip_batches(home / "progress", home / "journal", 300, started_at_ms=4_102_444_800_000)
+    totals.send(("a", 2, "insert", 2))
+    assert totals.run() == totals.run() == bag([("a", 2, 3)])
+    assert totals.target.table.note("position")[0] == 301
 
-    for _ in range(3):
-        totals.send(("key 0", 10, "insert", 2))
-    assert totals.run() == bag([("key 0", 4, 30), *((key, 1, n) for key, n, *_ in bulk[1:])])
-    assert table.current().parts[0] == base and len(table.current().parts) == 2
-
-    totals.send(*bulk)
-    totals.send(("key 0", 10, "delete", 3))
-    assert totals.run() == bag([("key 0", 4, 20), *((key, 2, 2 * n) for key, n, *_ in bulk[1:])])
-    assert len(table.current().parts) == 1
+
+def test_batches_whose_own_logs_spark_has_removed_are_still_applied(spark, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSink.log.compactInterval": 3})
+    totals = Consumer(spark, tmp_path, folds.totals_fold(ORIGIN_KEY, "amount"))
+    totals.send(("a", 1, "insert", 1))
+    totals.run()
+    for amount in (10, 100, 1000):
+        totals.send(("a", amount, "insert", 1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cdcflow.streaming.journal.finished_batches", lambda *_: [])
+        totals.run()
+    for log in tmp_path.glob("check points/*/journal/_spark_metadata/[01]"):
+        os.remove(log)
+    assert totals.run() == bag([("a", 4, 1111)])
 
 
 @pytest.mark.parametrize("max_listed", [dedupe.MAX_LISTED_COMMITS, 1])
