@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.errors import ConcurrentChangeError
+from cdcflow.errors import CdcFlowError, ConcurrentChangeError
 from cdcflow.functions.changes import utc_now
 from cdcflow.operators.multiset import correcting_changes, undoing_changes
 from cdcflow.operators.retention import collapse_history, purge_deleted_keys
@@ -69,34 +69,29 @@ def restore_version(feed: StoredFeed, version: int) -> int:
     """Append one commit that undoes all those after ``version``, and return its number."""
     feed.check_continuity(version)
     head = feed.head() or 0
-    return _commit_after(feed, head, undoing_changes(feed.read(version + 1, head)))
+    undoing = _stamped(undoing_changes(feed.read(version + 1, head)), head + 1)
+    if not feed.commit(undoing, through=head + 1):
+        raise ConcurrentChangeError(f"another job committed to {feed.path}; run this one again")
+    return head + 1
 
 
-def correct_from_snapshot(feed: StoredFeed, snapshot: DataFrame, version: int) -> int:
-    """Append one commit that makes up for rows lost or repeated up to a trusted snapshot.
+def correct_from_snapshot(
+    feed: StoredFeed, snapshot: DataFrame, version: int, corrections: StoredTable
+) -> None:
+    """Overwrite ``corrections`` with what makes up for rows lost or repeated up to a snapshot.
 
-    Replaying the feed as a bag of rows then gives the snapshot plus the commits after
-    ``version``. Earlier corrections are taken into account, so a repeat commits no rows. Returns
-    the commit's number. It is for consumers that count rows; one that keeps the newest change
-    per key would take a correction for news.
+    They are feed rows of the snapshot's ``version``. Replaying them together with the feed, as a
+    bag of rows, gives the snapshot plus the later commits. They never enter the feed itself,
+    where a keyed sync would take them for a key's newest change.
     """
     feed.check_continuity(version)
-    head, earlier = feed.head() or 0, feed.note("corrections", [])
-    if version > head or any(corrected > version for corrected, _ in earlier):
-        raise ValueError(f"snapshot {version} is beyond the feed or older than its last correction")
-    replayed = feed.read(end=version)
-    for _, commit in earlier:
-        if commit > version:
-            replayed = replayed.union(feed.read(commit, commit))
-    changes = correcting_changes(replayed, snapshot)
-    return _commit_after(feed, head, changes, corrections=[*earlier, [version, head + 1]])
-
-
-def _commit_after(feed: StoredFeed, head: int, changes: DataFrame, **notes: object) -> int:
-    stamp = {FEED_VERSION: F.lit(head + 1).cast("long"), FEED_TIME: utc_now()}
-    if not feed.commit(changes.withColumns(stamp), through=head + 1, **notes):
-        raise ConcurrentChangeError(f"another job committed to {feed.path}; run this one again")
-    return head + 1
+    if version > (head := feed.head() or 0):
+        raise CdcFlowError(f"snapshot {version} is beyond the feed's last version, {head}")
+    corrections.overwrite(_stamped(correcting_changes(feed.read(end=version), snapshot), version))
+
+
+def _stamped(changes: DataFrame, version: int) -> DataFrame:
+    return changes.withColumns({FEED_VERSION: F.lit(version).cast("long"), FEED_TIME: utc_now()})
 
 
 def _shortened(feed: StoredFeed, seen: Generation, cutoff: int) -> dict[str, int | None]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.compare import rows_checksum
-from cdcflow.operators.feed import greatest_value
+from cdcflow.operators.feed import distinct_versions, greatest_value
 from cdcflow.operators.snapshots import snapshot_at
 from cdcflow.plans import maintenance
 from cdcflow.queries.sql import ORIGIN_PRECEDENCE, SIGNED_FEED, origin_winners
@@ -76,20 +78,25 @@ shortfall AS (
     SELECT origin, amount, -sign FROM {SIGNED_FEED}
     WHERE _commit_version <= (SELECT version FROM trusted))
 SELECT origin, amount, if(net > 0, 'insert', 'delete') AS _change_type,
-       (SELECT version + 1 FROM head) AS _commit_version
+       (SELECT version FROM trusted) AS _commit_version
 FROM (
     SELECT origin, amount, sum(copies) AS net, unnest(range(CAST(abs(sum(copies)) AS BIGINT)))
     FROM shortfall GROUP BY origin, amount)"""
 
 
 def feed_correcting_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commit that makes up for the rows that the feed lost or repeated before its snapshot."""
+    """The changes, kept beside the feed, that make up for the rows it lost or repeated.
+
+    They come from the newest snapshot that the feed has reached. A later one causes a warning.
+    """
     work = Workspace(spark, data_dir)
-    feed = work.change_feed()
-    snapshots = work.read("source_snapshots").where(F.col(SNAPSHOT_VERSION) <= (feed.head() or 0))
-    version = greatest_value(snapshots, SNAPSHOT_VERSION, default=-1)
-    commit = maintenance.correct_from_snapshot(feed, snapshot_at(snapshots, version), version)
-    return feed.read(start=commit).drop(FEED_TIME)
+    feed, snapshots = work.change_feed(), work.read("source_snapshots")
+    head, versions = feed.head() or 0, distinct_versions(snapshots, SNAPSHOT_VERSION)
+    if beyond := [version for version in versions if version > head]:
+        warnings.warn(f"snapshots {beyond} are beyond the feed, which ends at {head}", stacklevel=2)
+    version, corrections = max(set(versions) - set(beyond), default=-1), work.new_table("fixes")
+    maintenance.correct_from_snapshot(feed, snapshot_at(snapshots, version), version, corrections)
+    return corrections.read().drop(FEED_TIME)
 
 
 def compact_streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:

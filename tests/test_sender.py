@@ -4,9 +4,9 @@ from unittest import mock
 
 import pytest
 
-from cdcflow.errors import RebuildRequiredError
+from cdcflow.errors import CdcFlowError, RebuildRequiredError
 from cdcflow.operators.multiset import replay_without_key
-from cdcflow.plans import maintenance, sender
+from cdcflow.plans import maintenance, recipient, sender
 from cdcflow.queries.maintenance import compact_streamed_files
 from cdcflow.schema import ORIGIN_KEY
 from cdcflow.sources.feeds import StoredFeed
@@ -85,7 +85,7 @@ def test_compaction_leaves_well_sized_files_alone(feed):
 def test_plain_and_partitioned_tables_are_compacted_too(spark, tmp_path):
     rows = table_of(spark, [(origin, n) for origin in "ab" for n in range(6)]).repartition(3)
     plain = StoredTable(spark, str(tmp_path / "plain"))
-    partitioned = PartitionedTable(spark, str(tmp_path / "partitioned"), by=["origin"])
+    partitioned = PartitionedTable(spark, str(tmp_path / "partitioned"), ["origin"], gather=False)
     for table, files in ((plain, 1), (partitioned, 2)):
         table.overwrite(rows)
         assert maintenance.compact_files(table) >= 3
@@ -128,14 +128,18 @@ def test_a_restore_appends_one_commit_and_leaves_the_others(feed):
     assert not bag(feed.read(maintenance.restore_version(feed, 4)))
 
 
-def test_a_correction_makes_the_feed_agree_with_a_snapshot_once(spark, feed):
-    snapshot = [("key 1", 1), ("lost", None), ("lost", None)]
-    assert maintenance.correct_from_snapshot(feed, table_of(spark, snapshot), 2) == 7
-    assert maintenance.correct_from_snapshot(feed, table_of(spark, snapshot), 2) == 8
-    assert not bag(feed.read(8))
-    assert bag(replay_without_key(feed.read())) == bag(snapshot + [row[:2] for row in INSERTS[2:]])
-    with pytest.raises(ValueError, match="snapshot 1"):
-        maintenance.correct_from_snapshot(feed, table_of(spark, []), 1)
+def test_a_correction_mends_the_replay_and_changes_no_keyed_replica(spark, feed, tmp_path):
+    snapshot = [("key 1", 1), ("key 6", 0), ("lost", None), ("lost", None)]
+    corrections, replica = (StoredTable(spark, str(tmp_path / name)) for name in ("c", "r"))
+    for _ in range(2):
+        maintenance.correct_from_snapshot(feed, table_of(spark, snapshot), 2, corrections)
+    replayed = replay_without_key(feed.read().union(corrections.read()))
+    assert bag(replayed) == bag(snapshot + [row[:2] for row in INSERTS[2:]])
+
+    recipient.incremental_sync(feed, replica, ORIGIN_KEY)
+    assert bag(replica) == bag((key, amount, version) for key, amount, _, version in INSERTS)
+    with pytest.raises(CdcFlowError, match="snapshot 7 is beyond"):
+        maintenance.correct_from_snapshot(feed, table_of(spark, []), 7, corrections)
 
 
 def test_compacting_an_empty_feed_reports_nothing_in_each_stage(spark, empty_data):
