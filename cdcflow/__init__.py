@@ -5,9 +5,10 @@ replicas current by full refresh or by merging the newest change per key.
 """
 
 from cdcflow.schema import Key
+from cdcflow.sources.catalog import CatalogTable
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.tables import PartitionedTable, StoredTable
 
-__all__ = ["Key", "PartitionedTable", "Publication", "StoredFeed", "StoredTable"]
-__version__ = "0.1.0"
+__all__ = ["CatalogTable", "Key", "PartitionedTable", "Publication", "StoredFeed", "StoredTable"]
+__version__ = "0.2.0"

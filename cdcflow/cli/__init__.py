@@ -14,7 +14,7 @@ from cdcflow.cli import receiving, reports, sending, sharing, upkeep
 from cdcflow.cli.registry import COMMANDS, add_options
 from cdcflow.errors import CdcFlowError
 from cdcflow.session import build_session
-from cdcflow.sources.opening import CATALOG_PREFIX
+from cdcflow.sources.opening import CATALOG_PREFIX, open_table
 
 ROLES = [module.__name__ for module in (sending, receiving, sharing, upkeep, reports)]
 
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = COMMANDS[name].run.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
         add_options(options, COMMANDS[name])
-        options.add_argument("--output", help="new Parquet folder or table:<name> for the rows")
+        options.add_argument("--output", help="new Parquet folder, or table:<name> to overwrite")
     return parser
 
 
@@ -56,6 +56,6 @@ def _emit(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)
     elif output.startswith(CATALOG_PREFIX):
-        rows.write.saveAsTable(output.removeprefix(CATALOG_PREFIX))
+        open_table(rows.sparkSession, output).overwrite(rows)
     else:
         rows.write.parquet(output)

@@ -11,9 +11,8 @@ from cdcflow.plans.merges import merge_and_relay, merge_batch, merge_rejecting_a
 from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.landing import stream_parquet
-from cdcflow.sources.opening import open_feed, open_rows
+from cdcflow.sources.opening import open_feed, open_rows, open_table
 from cdcflow.sources.publication import Publication
-from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.folds import FoldedTable, replica_fold
 from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
@@ -36,31 +35,39 @@ MERGE_CLAUSES = {
 @command("setup")
 def _setup(spark, replica, copy, schema=TRAFFIC_SCHEMA):
     """Create a recipient's incremental replica and full copy, if they are absent."""
-    recipient.setup_replicas(StoredTable(spark, replica), StoredTable(spark, copy), schema)
+    recipient.setup_replicas(open_table(spark, replica), open_table(spark, copy), schema)
 
 
 @command("reset")
 def _reset(spark, replica, copy, schema=TRAFFIC_SCHEMA):
     """Drop a recipient's incremental replica and full copy, and create them empty."""
-    recipient.reset_replicas(StoredTable(spark, replica), StoredTable(spark, copy), schema)
+    recipient.reset_replicas(open_table(spark, replica), open_table(spark, copy), schema)
 
 
 @command("refresh")
 def _refresh(spark, source, copy):
     """Overwrite the full copy with the source's current snapshot."""
-    recipient.full_refresh(open_rows(spark, source), StoredTable(spark, copy))
+    recipient.full_refresh(open_rows(spark, source), open_table(spark, copy))
 
 
 @command("sync", mode=SYNC_MODES)
 def _sync(spark, feed, replica, key=ORIGIN_KEY, mode="guarded"):
     """Merge the changes since the replica's high-water mark into it."""
-    return SYNC_MODES[mode](open_feed(spark, feed), StoredTable(spark, replica), key)
+    return SYNC_MODES[mode](open_feed(spark, feed), open_table(spark, replica), key)
+
+
+@command("conflicts")
+def _conflicts(spark, feed, replica, destination, key=ORIGIN_KEY):
+    """Before a sync, write the keys whose replica row is not what their next change expects."""
+    found = open_table(spark, destination)
+    recipient.check_conflicts(open_feed(spark, feed), open_table(spark, replica), key, found)
+    return found.read()
 
 
 @command("rebuild")
 def _rebuild(spark, feed, staging, replica, key=ORIGIN_KEY):
     """Discard the replica and replay the whole feed."""
-    tables = StoredTable(spark, staging), StoredTable(spark, replica)
+    tables = open_table(spark, staging), open_table(spark, replica)
     return recipient.rebuild_replica(open_feed(spark, feed), *tables, key)
 
 
@@ -70,14 +77,14 @@ def _bootstrap(spark, share, replica, key=ORIGIN_KEY):
     edition = Publication(spark, share).open()
     if edition.feed is None or edition.version is None:
         raise TableNotFoundError(f"{share} is published without its feed or its version")
-    target = StoredTable(spark, replica)
+    target = open_table(spark, replica)
     return recipient.bootstrap_replica(edition.snapshot, edition.version, edition.feed, target, key)
 
 
 @command("catch-up")
 def _catch_up(spark, feed, replica, key=ORIGIN_KEY, commits_per_step=25):
     """Work off a long backlog in bounded steps, storing the replica after each."""
-    return catch_up(open_feed(spark, feed), StoredTable(spark, replica), key, commits_per_step)
+    return catch_up(open_feed(spark, feed), open_table(spark, replica), key, commits_per_step)
 
 
 @command("follow")
@@ -86,7 +93,7 @@ def _follow(
 ):
     """Keep a replica current from feed files that may come late, out of order or twice."""
     schema = spark.read.parquet(inbox, recursiveFileLookup=True).schema
-    target = FoldedTable(StoredTable(spark, replica), replica_fold(key))
+    target = FoldedTable(open_table(spark, replica), replica_fold(key))
     target.follow(stream_parquet(spark, inbox, schema, files_per_batch), checkpoint, trigger)
     return target.read()
 
@@ -94,14 +101,14 @@ def _follow(
 @command("merge", clauses=MERGE_CLAUSES)
 def _merge(spark, staging, replica, key=ORIGIN_KEY, clauses="all"):
     """Merge a staged batch of changes into a replica."""
-    merge_batch(StoredTable(spark, replica), open_rows(spark, staging), key, MERGE_CLAUSES[clauses])
+    merge_batch(open_table(spark, replica), open_rows(spark, staging), key, MERGE_CLAUSES[clauses])
 
 
 @command("merge-sql")
 def _merge_sql(spark, staging, replica, rejects, key=ORIGIN_KEY):
     """Merge an unreduced batch as SQL would, and set its ambiguous changes aside."""
-    batch, rejected = open_rows(spark, staging), StoredTable(spark, rejects)
-    merge_rejecting_ambiguous(StoredTable(spark, replica), batch, key, rejected)
+    batch, rejected = open_rows(spark, staging), open_table(spark, rejects)
+    merge_rejecting_ambiguous(open_table(spark, replica), batch, key, rejected)
     return rejected.read()
 
 
@@ -116,7 +123,7 @@ def _dry_run(spark, staging, replica, key=ORIGIN_KEY):
 def _relay(spark, staging, replica, feed, key=ORIGIN_KEY):
     """Merge a staged batch, and publish its effect as a commit of the replica's own feed."""
     batch, own_feed = open_rows(spark, staging), StoredFeed(spark, feed)
-    version = merge_and_relay(StoredTable(spark, replica), batch, key, own_feed)
+    version = merge_and_relay(open_table(spark, replica), batch, key, own_feed)
     return "nothing changed" if version is None else f"committed version {version}"
 
 

@@ -27,13 +27,13 @@ def _trigger(text: str) -> float | None:
 OPTIONS = {
     "landing": {"help": "folder that CSV files land in"},
     "inbox": {"help": "folder that Parquet files of feed rows are delivered to"},
-    "table": {"help": "path of the table"},
+    "table": {"help": "path of the table, or table:<name>"},
     "feed": {"help": "path of the change feed; to read, also a publication or plain Parquet"},
     "share": {"help": "path of the publication"},
     "source": {"help": "the current snapshot: a publication, stored table or plain Parquet"},
-    "replica": {"help": "path of the incremental replica"},
-    "copy": {"help": "path of the full copy"},
-    "staging": {"help": "path of the staged changes"},
+    "replica": {"help": "path of the incremental replica, or table:<name>"},
+    "copy": {"help": "path of the full copy, or table:<name>"},
+    "staging": {"help": "path of the staged changes, or table:<name>"},
     "quarantine": {"help": "path of the table for malformed lines"},
     "rejects": {"help": "path of the table for ambiguous changes"},
     "checkpoint": {"help": "folder for the stream's progress, on shared storage"},

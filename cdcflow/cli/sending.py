@@ -7,9 +7,8 @@ from cdcflow.plans import sender
 from cdcflow.schema import ORIGIN_KEY, TRAFFIC_SCHEMA
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.landing import read_lines
-from cdcflow.sources.opening import open_feed, open_rows
+from cdcflow.sources.opening import open_feed, open_rows, open_table
 from cdcflow.sources.publication import Publication
-from cdcflow.sources.tables import StoredTable
 from cdcflow.streaming.ingest import Ingest
 from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
@@ -26,10 +25,10 @@ def _ingest(
     trigger=TRIGGER_SECONDS,
 ):
     """Stream landing CSV files into a table and, with --feed, as one commit each into its feed."""
-    target = StoredTable(spark, table)
+    target = open_table(spark, table)
     ingest = Ingest(landing, target, checkpoint, schema, files_per_batch, trigger)
     if feed is None:
-        ingest.start().awaitTermination()
+        ingest.run()
     else:
         ingest.run_with_feed(StoredFeed(spark, feed))
 
@@ -37,13 +36,13 @@ def _ingest(
 @command("ingest-upserts")
 def _ingest_upserts(spark, landing, table, feed, schema=TRAFFIC_SCHEMA, key=ORIGIN_KEY):
     """Publish new landing files by key, so that a known key becomes an update in the feed."""
-    sender.publish_upserts(landing, StoredTable(spark, table), StoredFeed(spark, feed), key, schema)
+    sender.publish_upserts(landing, open_table(spark, table), StoredFeed(spark, feed), key, schema)
 
 
 @command("backfill")
 def _backfill(spark, landing, table, quarantine, name, schema=TRAFFIC_SCHEMA):
     """Load a backlog of landing files once under --name, and set malformed lines aside."""
-    targets = StoredTable(spark, table), StoredTable(spark, quarantine)
+    targets = open_table(spark, table), open_table(spark, quarantine)
     sender.backfill(read_lines(spark, landing), *targets, name, schema)
     return targets[1].read()
 
@@ -71,7 +70,7 @@ def _publish_commits(spark, feed, share):
 @command("publish-filtered")
 def _publish_filtered(spark, feed, visible, destination, key=ORIGIN_KEY):
     """Write the changes for a recipient who may only see some rows."""
-    changes, shared = open_feed(spark, feed).read(), StoredTable(spark, destination)
+    changes, shared = open_feed(spark, feed).read(), open_table(spark, destination)
     sender.publish_filtered(changes, key, F.expr(visible), shared)
 
 
@@ -80,4 +79,4 @@ def _reset_source(spark, table, share=None, feed=None, schema=TRAFFIC_SCHEMA):
     """Withdraw and recreate a source table, so that the next ingest reloads every file."""
     publication = None if share is None else Publication(spark, share)
     own_feed = None if feed is None else StoredFeed(spark, feed)
-    sender.reset_source(StoredTable(spark, table), publication, own_feed, schema)
+    sender.reset_source(open_table(spark, table), publication, own_feed, schema)

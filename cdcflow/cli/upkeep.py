@@ -4,7 +4,7 @@ from cdcflow.cli.registry import command
 from cdcflow.plans import maintenance, recipient
 from cdcflow.schema import ORIGIN_KEY
 from cdcflow.sources.feeds import StoredFeed
-from cdcflow.sources.opening import open_rows, plain_parquet
+from cdcflow.sources.opening import open_feed, open_rows, open_table, plain_parquet
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.tables import StoredTable
 
@@ -41,17 +41,17 @@ def _restore(spark, feed, version):
 
 
 @command("correct")
-def _correct(spark, feed, source, version):
-    """Append a commit that makes up for rows lost or repeated up to snapshot --version."""
-    snapshot = open_rows(spark, source)
-    commit = maintenance.correct_from_snapshot(StoredFeed(spark, feed), snapshot, version)
-    return f"committed version {commit}"
+def _correct(spark, feed, source, version, destination):
+    """Write what makes up for rows lost or repeated up to snapshot --version, beside the feed."""
+    snapshot, corrections = open_rows(spark, source), open_table(spark, destination)
+    maintenance.correct_from_snapshot(open_feed(spark, feed), snapshot, version, corrections)
+    return corrections.read()
 
 
 @command("dedupe")
 def _dedupe(spark, replica, key=ORIGIN_KEY):
     """Keep only each key's newest row in a replica, and list the keys that had more."""
-    return recipient.remove_duplicates(StoredTable(spark, replica), key).where("removed_rows > 0")
+    return recipient.remove_duplicates(open_table(spark, replica), key).where("removed_rows > 0")
 
 
 @command("unused-files")

@@ -7,6 +7,7 @@ The streaming queries let them land in two waves and restart from the checkpoint
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from cdcflow.sources.datasets import TRAFFIC, read_table
 from cdcflow.sources.landing import read_csv
 from cdcflow.sources.publication import Publication
 from cdcflow.sources.replay import Arrivals, replay_landing
-from cdcflow.streaming.ingest import Ingest, start_folders
+from cdcflow.streaming.ingest import Ingest, ingest_and_refresh, start_folders
 from cdcflow.streaming.live import LiveRun, Poller
 from cdcflow.streaming.sinks import TRIGGER_SECONDS
 
@@ -77,6 +78,25 @@ def sender_reset_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+SECOND_RUN = datetime(2024, 1, 16)
+
+COPY_AFTER_EACH_RUN_SQL = f"""
+SELECT 1 AS run_no, origin, amount FROM {_NUMBERED_ROWS} WHERE landed_at < '{SECOND_RUN}'
+UNION ALL SELECT 2, origin, amount FROM {_PARSED_LINES}"""
+
+
+def catalog_publish_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds in a named copy of a named, streamed source table after each of two runs."""
+    work = Workspace(spark, data_dir)
+    arrivals, ingest = _ingest(work)
+    source, copy = work.new_catalog_table("source"), work.new_catalog_table("copy")
+    runs = []
+    for run_no, _ in enumerate(arrivals.waves_around(SECOND_RUN), 1):
+        ingest_and_refresh(replace(ingest, table=source), copy)
+        runs.append(spark.sql(f"SELECT {run_no} AS run_no, * FROM {copy.name}"))
+    return runs[0].union(runs[1])
+
+
 ROWS_BY_FOLDER_SQL = f"""
 SELECT split_part(file_path, '/', 1) AS folder, origin, amount FROM {_PARSED_LINES}"""
 

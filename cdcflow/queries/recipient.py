@@ -30,7 +30,7 @@ from cdcflow.queries.sql import (
 from cdcflow.queries.workspace import Workspace
 from cdcflow.schema import ORIGIN_KEY, ROW_VERSION, SNAPSHOT_VERSION
 from cdcflow.session import run_together
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.tables import PartitionedTable, StoredTable
 
 _BACKLOG = origin_winners(f"_commit_version >= {REPLICA_MARK}")
 
@@ -43,12 +43,26 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.read()
 
 
+KEY_RANGES = 32
+
+
 def refresh_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full copy after refetching just the ranges of origins whose checksums were off."""
+    """The full copy after refetching just the ranges of origins whose checksums were off.
+
+    Both sides are first laid out by range, as they would be once and for all.
+    """
     work = Workspace(spark, data_dir)
-    snapshot = newest_snapshot(work.read("source_snapshots"))
-    copy, key_range = work.table_from("refresh_replica"), F.substring("origin", 1, 2)
-    recipient.refresh_ranges(snapshot, range_checksums(snapshot, key_range), copy, key_range)
+    key_range = F.pmod(F.xxhash64(F.substring("origin", 1, 2)), F.lit(KEY_RANGES))
+    published, copy = (
+        PartitionedTable(spark, work.path(name), ["key_range"], {"key_range": key_range})
+        for name in ("published", "copy")
+    )
+    run_together(
+        spark,
+        lambda: published.overwrite(newest_snapshot(work.read("source_snapshots"))),
+        lambda: copy.overwrite(work.read("refresh_replica")),
+    )
+    recipient.refresh_ranges(published, range_checksums(published.read(), key_range), copy)
     return copy.read()
 
 
@@ -63,6 +77,70 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read()
 
 
+FIRST_SYNC_THROUGH = 100
+
+_FIRST_BACKLOG = origin_winners(f"_commit_version BETWEEN {REPLICA_MARK} AND {FIRST_SYNC_THROUGH}")
+_SECOND_BACKLOG = origin_winners(
+    "_commit_version >= (SELECT coalesce(max(latest_version), 0) FROM synced)"
+)
+REPLICA_AFTER_EACH_STAGE_SQL = f"""
+WITH synced AS {merged_replica(_FIRST_BACKLOG)}
+SELECT 'first' AS stage, * FROM synced
+UNION ALL SELECT 'second', * FROM {merged_replica(_SECOND_BACKLOG, "synced")}
+UNION ALL SELECT 'rebuilt', * FROM {live_origins("_commit_version >= 0")}"""
+
+
+def catalog_sync_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds in a named replica after each of two syncs, and after a reset and a third."""
+    work = Workspace(spark, data_dir)
+    replica, staging = work.new_catalog_table("replica"), work.new_catalog_table("staging")
+    feed, stages = work.change_feed(), []
+
+    def record(stage: str) -> None:
+        stages.append(spark.sql(f"SELECT '{stage}' AS stage, * FROM {replica.name}"))
+
+    replica.overwrite(work.read("sync_replica"))
+    for stage, through in (("first", FIRST_SYNC_THROUGH), ("second", None)):
+        recipient.incremental_sync(feed, replica, ORIGIN_KEY, staging=staging, through=through)
+        record(stage)
+    recipient.rebuild_replica(feed, staging, replica, ORIGIN_KEY)
+    record("rebuilt")
+    return reduce(DataFrame.union, stages)
+
+
+SYNC_CONFLICTS_SQL = f"""
+WITH held AS (
+    SELECT *, TRUE AS is_held FROM sync_replica
+    QUALIFY row_number() OVER (
+        PARTITION BY origin ORDER BY latest_version DESC NULLS LAST, amount DESC NULLS LAST) = 1),
+upcoming AS (
+    SELECT f.*, is_held, h.amount AS held_amount,
+           _change_type IN ('delete', 'update_preimage') AS is_before
+    FROM change_feed f LEFT JOIN held h ON f.origin IS NOT DISTINCT FROM h.origin
+    WHERE _change_type IS NOT NULL AND _commit_version >= {REPLICA_MARK}
+      AND coalesce(_commit_version > latest_version, TRUE)
+    QUALIFY rank() OVER (PARTITION BY f.origin ORDER BY _commit_version) = 1)
+SELECT origin,
+       CASE WHEN is_held IS NULL THEN if(
+                bool_or(_change_type IN ('update_preimage', 'update_postimage')),
+                'update_missing', NULL)
+            WHEN bool_and(_change_type = 'insert') THEN 'insert_exists'
+            WHEN bool_and(amount IS DISTINCT FROM held_amount) FILTER (is_before)
+                THEN 'amount_differs' END AS "conflict",
+       _commit_version AS commit_version, held_amount,
+       max(amount) FILTER (is_before) AS expected_amount
+FROM upcoming GROUP BY origin, is_held, _commit_version, held_amount
+HAVING "conflict" IS NOT NULL"""
+
+
+def sync_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origins for which the next sync would overwrite a local edit or hide a lost change."""
+    work = Workspace(spark, data_dir)
+    replica, conflicts = work.table_from("sync_replica"), work.new_table("conflicts")
+    recipient.check_conflicts(work.change_feed(), replica, ORIGIN_KEY, conflicts)
+    return conflicts.read()
+
+
 _IS_WRITE = "c.change_type IN ('insert', 'update_postimage')"
 UNGUARDED_REPLICA_SQL = "SELECT * FROM " + merged_replica(
     _BACKLOG, update=_IS_WRITE, delete="c.change_type = 'delete'", insert=_IS_WRITE

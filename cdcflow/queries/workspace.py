@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdcflow.sources.catalog import CatalogTable
 from cdcflow.sources.datasets import declared_schema, read_table, table_path
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.scratch import work_folder
@@ -30,6 +32,10 @@ class Workspace:
         """A place for a table that does not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
+    def new_catalog_table(self, name: str) -> CatalogTable:
+        """A catalog name of this run's own, for a table whose files lie in the working folder."""
+        return CatalogTable(self.spark, f"{name}_{uuid.uuid4().hex}", self.path(name))
+
     def new_feed(self, name: str = "feed") -> StoredFeed:
         """A place for a feed that does not exist yet."""
         return StoredFeed(self.spark, self.path(name))

@@ -1,4 +1,4 @@
-"""Reading from a path that may hold a publication, a stored table or plain Parquet."""
+"""Opening a place that may hold a publication, a stored or catalog table, or plain Parquet."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.errors import TableNotFoundError
 from cdcflow.schema import FEED_VERSION
+from cdcflow.sources.catalog import CatalogTable
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.files import Files
 from cdcflow.sources.publication import Publication
@@ -27,6 +28,13 @@ def open_rows(spark: SparkSession, path: str) -> DataFrame:
     return plain_parquet(spark, path)
 
 
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table to write at a path, or as ``table:<name>`` in the catalog. It need not exist."""
+    if path.startswith(CATALOG_PREFIX):
+        return CatalogTable(spark, path.removeprefix(CATALOG_PREFIX))
+    return StoredTable(spark, path)
+
+
 def open_feed(spark: SparkSession, path: str) -> StoredFeed:
     """The feed at a path, for reading. Plain Parquet may be partitioned by ``_commit_version``."""
     if (publication := Publication(spark, path)).was_created():

@@ -88,7 +88,7 @@ def test_another_schema_and_a_composite_key(run, rows_at, tmp_path):
 def test_a_followed_replica_shows_no_deleted_keys(spark, run, rows_at, tmp_path):
     deliver(tmp_path / "in", "1", feed_of(spark, [("a", 1, "insert", 1), ("b", 1, "delete", 2)]))
     run("follow --inbox ~/in --replica ~/r --checkpoint ~/c --trigger once --output ~/out")
-    assert rows_at("out") == bag([("a", 1, 1)])
+    assert rows_at("r") == rows_at("out") == bag([("a", 1, 1)])
 
 
 def test_commands_on_plain_parquet(spark, run, rows_at, awkward_data, tmp_path):
@@ -124,7 +124,10 @@ def test_upkeep_of_adopted_tables(run):
     assert "change_type" in run("merge-sql --staging @staged_changes --replica ~/r --rejects ~/no")
 
     run("adopt --source @change_feed --table ~/f")
-    assert "version 121" in run("correct --feed ~/f --source @refresh_replica --version 100")
+    correct = "correct --feed ~/f --source @refresh_replica --destination ~/corrections"
+    assert "_change_type" in run(f"{correct} --version 100")
+    assert "beyond the feed" in run(f"{correct} --version 500", status=1)
+    assert "held_amount" in run("conflicts --feed ~/f --replica ~/r --destination ~/conflicts")
     assert "there is no table" in run("sync --feed ~/nowhere --replica ~/r", status=1)
 
 
@@ -139,6 +142,22 @@ def test_upkeep_of_shared_tables(spark, run, awkward_data, tmp_path):
 
 
 def test_rows_go_to_and_come_from_catalog_tables(spark, run, rows_at):
-    run("show --table @refresh_replica --output table:traffic_copy")
+    for table in ("@sync_replica", "@refresh_replica", "table:traffic_copy"):
+        run(f"show --table {table} --output table:traffic_copy")
     run("refresh --source table:traffic_copy --copy ~/copy")
     assert rows_at("copy") == bag(spark.table("traffic_copy")) != bag([])
+
+
+def test_named_tables_hold_exactly_the_current_rows_after_every_job(spark, run, tmp_path):
+    def selected(name):
+        return bag(spark.sql(f"SELECT * FROM {name}"))
+
+    for day in (1, 2):
+        land(tmp_path / "in", f"{day}.csv", [f"Oak,{day}"], day=day)
+        run("ingest --landing ~/in --table table:sent --feed ~/f --checkpoint ~/c --trigger once")
+        run("refresh --source table:sent --copy table:refreshed")
+        run("sync --feed ~/f --replica table:synced")
+        assert selected("sent") == selected("refreshed") == bag([("Oak", 1), ("Oak", 2)][:day])
+        assert selected("synced") == bag([("Oak", day, day)])
+    run("reset --replica table:synced --copy table:refreshed")
+    assert not selected("synced") and spark.table("synced").columns[-1] == "latest_version"

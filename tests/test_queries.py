@@ -28,6 +28,7 @@ CASES = [
     (landing.sender_reset_reingest, landing.LANDED_ROWS_SQL),
     (landing.stream_multi_folder_ingest, landing.ROWS_BY_FOLDER_SQL),
     (landing.files_to_replica, landing.REPLICA_OF_FILES_SQL),
+    (landing.catalog_publish_and_refresh, landing.COPY_AFTER_EACH_RUN_SQL),
     (landing.csv_backfill_quarantine, landing.LINE_VERDICTS_SQL),
     (landing.landing_file_audit, landing.FILE_AUDIT_SQL),
     (publishing.snapshot_scan, publishing.CURRENT_SNAPSHOT_SQL),
@@ -49,6 +50,8 @@ CASES = [
     (recipient.incremental_sync, recipient.SYNCED_REPLICA_SQL),
     (recipient.incremental_sync_unguarded, recipient.UNGUARDED_REPLICA_SQL),
     (recipient.incremental_sync_oldest_first, recipient.OLDEST_FIRST_REPLICA_SQL),
+    (recipient.catalog_sync_and_query, recipient.REPLICA_AFTER_EACH_STAGE_SQL),
+    (recipient.sync_conflict_check, recipient.SYNC_CONFLICTS_SQL),
     (recipient.soft_delete_sync, recipient.REPLICA_WITH_TOMBSTONES_SQL),
     (recipient.replica_rebuild, recipient.REBUILT_REPLICA_SQL),
     (recipient.recipient_setup_reset, recipient.REPLICA_STAGES_SQL),

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from cdcflow.errors import CdcFlowError, ConcurrentChangeError, TableNotFoundError
 from cdcflow.schema import TRAFFIC_SCHEMA
 from cdcflow.session import run_together
+from cdcflow.sources.catalog import CatalogTable
 from cdcflow.sources.feeds import StoredFeed
 from cdcflow.sources.opening import open_feed, open_rows
 from cdcflow.sources.publication import Publication
-from cdcflow.sources.scratch import materialize, work_folder
+from cdcflow.sources.scratch import Scratch, materialize, work_folder
 from cdcflow.sources.tables import PartitionedTable, StoredTable
 from tests.helpers import (
     bag,
     commit,
+    data_files_in,
     executed_plan,
     failing,
     feed_of,
@@ -174,6 +176,39 @@ def test_what_is_not_shared_cannot_be_opened(spark, tmp_path):
         open_rows(spark, str(tmp_path))
 
 
+def test_a_catalog_tables_location_holds_its_rows_and_a_failed_write_changes_nothing(
+    spark, tmp_path
+):
+    table = CatalogTable(spark, "moving", str(tmp_path / "odd place's"))
+    table.overwrite(table_of(spark, [("a", 1)]), progress=1)
+    table.append(table_of(spark, [("b", 2)]), progress=2)
+    with pytest.raises(PySparkException):
+        table.overwrite(failing(table.read()), progress=3)
+    (location,) = (part.path for part in table.current().parts)
+    assert bag(spark.read.parquet(location)) == bag([("a", 1), ("b", 2)])
+    assert bag(spark.sql("SELECT * FROM moving")) == bag(table) and table.note("progress") == 2
+
+
+def test_a_table_that_sql_made_is_taken_over_and_dropped_without_losing_its_files(spark):
+    spark.sql("CREATE TABLE theirs USING parquet AS SELECT 'a' AS origin, 1L AS amount")
+    table, files = CatalogTable(spark, "theirs"), spark.table("theirs").inputFiles()
+    table.append(table_of(spark, [("b", 2)]))
+    spark.sql("INSERT INTO theirs VALUES ('c', 3)")
+    table.append(table_of(spark, [("d", 4)]))
+    assert bag(spark.table("theirs")) == bag([("a", 1), ("b", 2), ("c", 3), ("d", 4)])
+    table.drop()
+    assert not spark.catalog.tableExists("theirs") and spark.read.parquet(*files).count() == 1
+
+
+def test_a_jobs_intermediate_results_go_when_it_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = data_files_in(shared)
+    with Scratch(spark, "example") as scratch:
+        assert bag(scratch.save(table_of(spark, [("a", 1)]))) == bag([("a", 1)])
+        assert data_files_in(shared) > before
+    assert data_files_in(shared) == before
+
+
 def test_working_space_lies_in_the_sessions_shared_folder(spark):
     (path,) = materialize(table_of(spark, [("a", 1)]), "example").inputFiles()
     assert path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
