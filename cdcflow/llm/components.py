@@ -37,14 +37,14 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hand each node's larger neighbours over to its least one."""
-    least = scratch.save(edges.groupBy("node").agg(F.min("root")).toDF("root", "least"))
+    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
     moved = salted_join(edges, least, ["root"], "left")
     return scratch.save(moved.selectExpr("node", "coalesce(least, root) AS root"))
 
 
 def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hand each node's smaller neighbours over to its least one."""
-    least = scratch.save(edges.groupBy("node").agg(F.min("root").alias("least")))
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = salted_join(edges, least, ["node"], "inner")
     return scratch.save(
         moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()

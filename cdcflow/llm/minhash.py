@@ -92,14 +92,14 @@ def _judge(docs: DataFrame, similarity: Similarity, banding: Banding) -> DataFra
         candidates = sets.select("node", *KEY).join(_nodes_of(meetings), "node")
         texts = corpus.join(candidates, KEY).dropDuplicates(KEY).select("node", "text")
         texts = scratch.save(texts)
-        links = similarity.confirmed(scratch.save(_likeliest(meetings)), texts)
+        links = similarity.confirmed(_likeliest(meetings), texts)
         components = connected_components(links, scratch)
         undecided = scratch.save(texts.join(_in_divided_buckets(meetings, components), "node"))
         components = similarity.settled(undecided, components, scratch)
 
-        roots = scratch.save(with_roots(sets.select("node", "digest"), components).drop("node"))
+        roots = with_roots(sets.select("node", "digest"), components).drop("node")
         members = salted_join(sketches.drop("halves"), roots, ["digest"], "left").drop("digest")
-        return materialize(_with_first_members(scratch.save(members), scratch), "near-copies")
+        return materialize(_with_first_members(scratch.save(members)), "near-copies")
 
 
 def _sketch(similarity: Similarity, banding: Banding, batch: pa.RecordBatch) -> Columns:
@@ -115,7 +115,7 @@ def _sketch(similarity: Similarity, banding: Banding, batch: pa.RecordBatch) ->
 def _meetings(sets: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
     """In how many ``tables`` each ``node`` is in a bucket whose first member is ``partner``."""
     halves = sets.select("node", F.posexplode("halves").alias("number", "half"))
-    common = scratch.save(halves.groupBy("half").count().where("count > 1").select("half"))
+    common = halves.groupBy("half").count().where("count > 1").select("half")
     is_left = F.col("number") < banding.half_keys
     shared = scratch.save(
         salted_join(halves, common, ["half"], "inner")
@@ -132,7 +132,7 @@ def _meetings(sets: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
         .select("node", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("partner"), F.count("*").alias("n"))
-    firsts = scratch.save(buckets.where("n > 1").drop("n"))
+    firsts = buckets.where("n > 1").drop("n")
     met = salted_join(entries, firsts, ["bucket"], "inner").where("node != partner")
     return scratch.save(met.groupBy("node", "partner").agg(F.count("*").alias("tables")))
 
@@ -156,12 +156,12 @@ def _in_divided_buckets(meetings: DataFrame, components: DataFrame) -> DataFrame
     return _nodes_of(salted_join(meetings, divided, ["partner"], "inner"))
 
 
-def _with_first_members(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_first_members(members: DataFrame) -> DataFrame:
     own = F.struct(*KEY, "doc_id")
     grouped = members.where("root IS NOT NULL").groupBy("root")
     firsts = grouped.agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1")
     first = F.coalesce("first", own)
-    return salted_join(members, scratch.save(firsts), ["root"], "left").select(
+    return salted_join(members, firsts, ["root"], "left").select(
         "doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),

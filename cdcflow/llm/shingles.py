@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.arrays import (
@@ -24,8 +24,8 @@ from cdcflow.llm.corpus import Columns, map_batches, map_texts
 from cdcflow.operators.joins import salted_join
 from cdcflow.sources.scratch import Scratch
 
-# How many of a group's documents probe it in the first round, and by what factor that grows.
-PROBES = 16
+# How many of a group's outsiders probe it in the first round, and by what factor that grows.
+FIRST_PROBES, PROBE_GROWTH = 4, 64
 
 
 class Similarity(NamedTuple):
@@ -52,42 +52,36 @@ class Similarity(NamedTuple):
         return common > 0 and 100 * common >= self.percent * (len(left) + len(right) - common)
 
     def confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs of ``node`` and ``partner`` whose texts are similar."""
+        """The rows of ``pairs`` whose ``node`` and ``partner`` have similar texts."""
+        columns = pairs.columns
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 both = zip(batch["text"], batch["partner_text"])
                 similar = [self.holds(one.as_py(), other.as_py()) for one, other in both]
-                yield batch.select(["node", "partner"]).filter(pa.array(similar, "bool")).columns
+                yield batch.select(columns).filter(pa.array(similar, "bool")).columns
 
         partners = texts.selectExpr("node AS partner", "text AS partner_text")
         with_partner = salted_join(pairs, partners, ["partner"], "inner")
         with_both = salted_join(with_partner, texts, ["node"], "inner")
-        return map_batches(with_both, confirm, "node long, partner long")
+        return map_batches(with_both, confirm, pairs.schema.toNullable().toDDL())
 
     def settled(self, texts: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
         """``components``, merged wherever two of ``texts`` are similar.
 
-        Documents are grouped by their rarest shingles, and only those outside a group's largest
-        component probe it. They do so in growing rounds, a few at first: a group that belongs
-        together is then merged early, and its remaining pairs never arise.
+        Documents are grouped by their rarest shingles. In each round a group is probed by its most
+        typical member, which in a family of variants is close to the original, and by some of
+        those outside its largest component: a few at first, then many more. A group that belongs
+        together is thus merged early, and its remaining pairs never arise.
         """
-        entries, probes = self._rare_shingles(texts, scratch), PROBES
+        entries, probes = self._rare_shingles(texts, scratch), FIRST_PROBES
         while not entries.isEmpty():
-            entries = scratch.save(with_roots(entries, components))
-            divided = scratch.save(_divided_groups(entries))
-            if divided.isEmpty():
-                break
-            turn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("outsiders")
-            probing = (F.col("root") != F.col("main")) & (turn < probes)
-            entries = salted_join(entries, divided, ["shingle"], "inner")
-            entries = scratch.save(entries.withColumn("probing", probing))
-            pairs = scratch.save(self._within_reach(entries))
-            if not (links := scratch.save(self.confirmed(pairs, texts))).isEmpty():
+            entries = scratch.save(self._in_play(with_roots(entries, components), probes))
+            links = self.confirmed(self._within_reach(entries), texts).select("root", "partner_root")
+            if not (links := scratch.save(links)).isEmpty():
                 components = connected_components(components.union(links), scratch)
-            waiting = ~F.col("probing") & (F.col("outsiders") > probes)
-            entries = entries.where(waiting).select("node", "size", "shingle", "rest")
-            probes *= PROBES
+            entries = entries.where("waiting").select("node", "size", "shingle", "rest")
+            probes *= PROBE_GROWTH
         return components
 
     def _full_set(self, text: bytes) -> set[tuple[bytes, ...]]:
@@ -108,7 +102,7 @@ class Similarity(NamedTuple):
 
         sets = map_texts(texts, list_shingles, "size long, shingles array<long>", keep=["node"])
         rows = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        common = scratch.save(rows.groupBy("shingle").count().where("count > 1"))
+        common = rows.groupBy("shingle").count().where("count > 1")
         needed = F.expr(f"(size * {self.percent} + 99) div 100")
         rarest = F.slice("shared.shingle", 1, (F.size("shared") - needed + 1).cast("int"))
         return scratch.save(
@@ -120,28 +114,47 @@ class Similarity(NamedTuple):
             .selectExpr("node", "size", "col AS shingle", "shared - pos AS rest")
         )
 
+    def _in_play(self, entries: DataFrame, probes: int) -> DataFrame:
+        """The entries that may still gain a link: ``probing`` now, or ``waiting`` for a round."""
+        groups = (
+            entries.withColumn("typical", F.col("rest") / F.col("size"))
+            .groupBy("shingle", "root")
+            .agg(F.count("*").alias("members"), *_extremes())
+            .groupBy("shingle")
+            .agg(
+                F.max_by("root", "members").alias("main"),
+                (F.sum("members") - F.max("members")).alias("outsiders"),
+                *_extremes(),
+            )
+            .selectExpr("shingle", "main", "outsiders", "node AS model", "size AS smallest")
+        )
+        turn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("outsiders")
+        probing = F.expr("node = model") | F.expr("root != main") & (turn < probes)
+        return (
+            salted_join(entries, groups.where("outsiders > 0"), ["shingle"], "inner")
+            .where(self._suffices("rest", "size + smallest"))
+            .withColumns({"probing": probing, "waiting": ~probing & (F.col("outsiders") > probes)})
+            .select(*entries.columns, "probing", "waiting")
+        )
+
     def _within_reach(self, entries: DataFrame) -> DataFrame:
         """Pairs of a probe and a set of another component, if enough of both is left to match."""
         probe, other = entries.where("probing").alias("probe"), entries.alias("other")
-        reach = f"least(probe.rest, other.rest) * {100 + self.percent}L"
         return (
             other.join(probe, "shingle")
             .where("probe.root != other.root AND (NOT other.probing OR probe.node < other.node)")
-            .where(f"{reach} >= {self.percent} * (probe.size + other.size)")
-            .selectExpr("other.node AS node", "probe.node AS partner")
+            .where(self._suffices("least(probe.rest, other.rest)", "probe.size + other.size"))
+            .select("other.node", "other.root", "probe.node", "probe.root")
+            .toDF("node", "root", "partner", "partner_root")
             .distinct()
         )
 
+    def _suffices(self, common: str, both_sizes: str) -> Column:
+        """Whether two sets with that many shingles in common are similar."""
+        return F.expr(common) * (100 + self.percent) >= F.expr(both_sizes) * self.percent
 
-def _divided_groups(entries: DataFrame) -> DataFrame:
-    """The shingles of several components: the largest one, and the number of sets outside it."""
-    return (
-        entries.groupBy("shingle", "root")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("root", "count").alias("main"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where("outsiders > 0")
-    )
+
+def _extremes() -> list[Column]:
+    """Aggregates to the most ``typical`` node and the least size, under their own names."""
+    model = F.max_by("node", "typical").alias("node")
+    return [model, F.max("typical").alias("typical"), F.min("size").alias("size")]
