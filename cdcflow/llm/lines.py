@@ -44,22 +44,16 @@ def remove_repeated_line_chunks(
             F.filter(cut, lambda chunk: _filled_lines(chunk) >= min_lines),
             lambda chunk: F.struct(chunk.alias("chunk"), _chunk_hash(chunk).alias("hash")),
         )
-        chunks = scratch.save(_each(corpus, hashed))
+        chunks = scratch.save(_each(corpus, hashed).drop("doc_id"))
         repeated = scratch.save(chunks.groupBy("hash").count().where("count > 1"))
-        suspects = _per_document(salted_join(chunks, repeated, ["hash"], "left_semi"))
+        suspects = _per_document(salted_join(chunks, repeated, ["hash"], "left_semi"), "suspects")
+        suspects = materialize(suspects, "line-chunks")
 
-        fetched = F.transform(
-            "chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(chunk).alias("content"))
-        )
-        contents = scratch.save(_each(corpus.join(suspects, KEY), fetched))
-        place = F.struct(*KEY, "chunk")
-        groups = contents.groupBy("content").agg(F.min(place).alias("first"), F.max(place))
-        groups = scratch.save(groups.toDF("content", "first", "last").where("first != last"))
-        copies = salted_join(contents, groups, ["content"], "inner")
-        if keep_first:
-            copies = copies.where(place != F.col("first"))
-        removed = materialize(_per_document(copies), "line-chunks")
-    return _cut_out(corpus.join(removed, KEY, "left"))
+    # Lists per document grow with the corpus, so they are never broadcast. Both uses of the
+    # marked documents need the same columns, and so share one shuffle of the texts.
+    marked = corpus.join(suspects.hint("merge"), KEY, "left")
+    staying = _per_document(_staying(marked, keep_first), "staying")
+    return _cut_out(marked.join(staying.hint("merge"), KEY, "left"))
 
 
 def line_chunks(lines: Column, average_lines: int, rolling_lines: int) -> Column:
@@ -114,19 +108,30 @@ def _chunk_hash(chunk: Column) -> Column:
 
 def _each(documents: DataFrame, chunks: Column) -> DataFrame:
     """A row per chunk. The outer form keeps Spark from computing the array again as a filter."""
-    return documents.select(*KEY, F.inline_outer(chunks)).where("chunk IS NOT NULL")
+    return documents.select("doc_id", *KEY, F.inline_outer(chunks)).where("chunk IS NOT NULL")
+
 
+def _per_document(chunks: DataFrame, name: str) -> DataFrame:
+    return chunks.groupBy(*KEY).agg(F.sort_array(F.collect_set("chunk")).alias(name))
 
-def _per_document(chunks: DataFrame) -> DataFrame:
-    distinct = chunks.select(*KEY, "chunk").distinct()
-    return distinct.groupBy(*KEY).agg(F.sort_array(F.collect_list("chunk")).alias("chunks"))
+
+def _staying(marked: DataFrame, keep_first: bool) -> DataFrame:
+    """The suspects that stay, by comparing bytes. Each task reduces equal ones to one place."""
+    fetched = F.transform(
+        "suspects", lambda chunk: F.struct(chunk.alias("chunk"), _content(chunk).alias("content"))
+    )
+    place = F.struct(*KEY, "chunk", "doc_id")
+    groups = _each(marked, fetched).groupBy("content")
+    groups = groups.agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return (groups if keep_first else groups.where("first = last")).select("first.*")
 
 
 def _cut_out(documents: DataFrame) -> DataFrame:
+    suspects, staying = (F.coalesce(name, F.array()) for name in ("suspects", "staying"))
     starts = F.concat(F.array(F.lit(0)), "chunks.end")
     ends = F.concat("chunks.start", F.array(F.size("lines")))
     return (
-        documents.withColumn("chunks", F.coalesce("chunks", F.array()))
+        documents.withColumn("chunks", F.array_except(suspects, staying))
         .withColumn("kept", F.flatten(F.zip_with(starts, ends, _lines_between)))
         .select(
             "doc_id",

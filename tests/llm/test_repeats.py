@@ -110,12 +110,22 @@ def test_repeated_line_chunks_go_only_if_their_bytes_agree(spark, monkeypatch, k
     found = by_id(result, "n_lines", "n_removed", "text")
     assert found == dict(without_repeated_chunks(corpus, keep_first))
     assert all(found[doc_id][1] > len(block) / 2 for doc_id in range(1, 9))
-    assert not any(node in executed_plan(result) for node in ("Python", "Arrow", "Pandas"))
+
+
+def test_line_chunks_stay_in_the_jvm_and_shuffle_the_texts_once(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    plan = executed_plan(remove_repeated_line_chunks(docs))
+    assert "ReusedExchange [doc_id" in plan
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
 
 
 @pytest.mark.parametrize(
     ("remove", "least_share"),
-    [(remove_repeated_passages, 1), (remove_repeated_bytes, 0.5), (remove_repeated_line_chunks, 0.4)],
+    [
+        (remove_repeated_passages, 1),
+        (remove_repeated_bytes, 0.5),
+        (remove_repeated_line_chunks, 0.4),
+    ],
 )
 def test_a_very_long_text_is_searched_to_its_end(spark, remove, least_share):
     half = "".join(f"line{number}\n" for number in range(120_000))
