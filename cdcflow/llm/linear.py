@@ -27,6 +27,8 @@ from cdcflow.sources.scratch import Scratch
 FEATURE_BITS = 22
 
 Featurizer = Callable[[pa.Array], Ragged]
+# For each kind of feature, the rows in which one occurs and its hashes.
+Kinds = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 class SampleBound(NamedTuple):
@@ -108,34 +110,36 @@ def grams(tokens: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[length - 1 :][within], hashes[within]
 
 
-def indicators(
-    sizes: np.ndarray, kinds: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float] = ()
-) -> Ragged:
-    """The distinct features of texts of some ``sizes``, from rows and hashes of each kind.
+def indicators(count: int, kinds: Kinds) -> Ragged:
+    """The distinct features of ``count`` texts."""
+    return _by_row(count, distinct(_keys(kinds)))
 
-    A feature that recurs in a text brings another for each of the ``rates`` per token it reaches.
+
+def indicators_with_rates(sizes: np.ndarray, kinds: Kinds, rates: Iterable[float]) -> Ragged:
+    """:func:`indicators` of texts of some ``sizes``, numbered evenly, and odd ones for recurrence.
+
+    A feature that recurs in a text brings one for each of the ``rates`` per token that it reaches.
     """
-    keys = np.sort(np.concatenate([_keys(*found, kind) for kind, found in enumerate(kinds)]))
+    keys = np.sort(_keys(kinds) & ~1)
     firsts = np.flatnonzero(first_of_equals(keys))
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
     rows, features = np.divmod(keys[counts > 1], 2**FEATURE_BITS)
-    recurrence = (counts[counts > 1] - 1) / sizes[rows]
-    for kind, rate in enumerate(rates):
-        often = recurrence >= rate
-        keys = np.append(keys, _keys(rows[often], mixed(features[often].view(np.uint64)), kind))
-    keys = distinct(keys) if len(keys) > len(firsts) else keys
-    bounds = np.searchsorted(keys, np.arange(len(sizes) + 1) << FEATURE_BITS)
-    return Ragged((keys & 2**FEATURE_BITS - 1).astype(np.int32), bounds)
+    hashes, recurrence = mixed(features.view(np.uint64)), (counts[counts > 1] - 1) / sizes[rows]
+    frequent = [(rows[recurrence >= rate], hashes[recurrence >= rate]) for rate in rates]
+    return _by_row(len(sizes), distinct(np.append(keys, _keys(frequent) | 1)))
 
 
 def class_counts(features: Ragged, chosen: np.ndarray) -> np.ndarray:
     """In how many of the chosen rows each feature occurs."""
-    return np.bincount(features.values[np.repeat(chosen, features.sizes)], None, 2**FEATURE_BITS)
+    counts = np.zeros(2**FEATURE_BITS, np.int32)
+    np.add.at(counts, features.values[np.repeat(chosen, features.sizes)], np.int32(1))
+    return counts
 
 
 def row_sums(features: Ragged, weights: np.ndarray) -> np.ndarray:
-    values = np.append(weights.take(features.values).astype(np.float64), 0)
-    return np.where(features.sizes > 0, np.add.reduceat(values, features.bounds)[:-1], 0)
+    sums, filled = np.zeros(len(features.sizes)), np.flatnonzero(features.sizes)
+    sums[filled] = np.add.reduceat(weights[features.values], features.bounds[filled])
+    return sums
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -149,6 +153,16 @@ def prior_model(featurize: Featurizer, labels: np.ndarray) -> LinearModel:
     return LinearModel(featurize, np.zeros(2**FEATURE_BITS, np.float32), float(bias))
 
 
-def _keys(rows: np.ndarray, hashes: np.ndarray, kind: int) -> np.ndarray:
-    """A row and the number of a feature, as one number."""
-    return rows << FEATURE_BITS | ((hashes + kind) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
+def _keys(kinds: Kinds) -> np.ndarray:
+    """Each occurrence's row and feature, as one number."""
+    return np.concatenate(
+        [
+            rows << FEATURE_BITS | ((hashes + kind) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
+            for kind, (rows, hashes) in enumerate(kinds)
+        ]
+    )
+
+
+def _by_row(count: int, keys: np.ndarray) -> Ragged:
+    bounds = np.searchsorted(keys, np.arange(count + 1) << FEATURE_BITS)
+    return Ragged((keys % 2**FEATURE_BITS).astype(np.int32), bounds)

@@ -85,14 +85,14 @@ def quality_features(texts: pa.Array) -> Ragged:
     outline = _BYTE_CLASS[words.data[words.starts]] << 8 | _BYTE_CLASS[words.data[words.ends - 1]]
     shapes = Ragged((outline << 1 | (words.ends - words.starts < 4)) << 1 | repeats, words.bounds)
     kinds = [*(grams(hashes, n) for n in (1, 2)), *(grams(shapes, n) for n in (1, 2, 3))]
-    return indicators(hashes.sizes, kinds)
+    return indicators(len(texts), kinds)
 
 
 def log_count_ratios(
     features: Ragged, positive: np.ndarray, negative: np.ndarray, smoothing: float
 ) -> np.ndarray:
     """The log of each feature's share among positive rows over its share among negative ones."""
-    above, below = (class_counts(features, rows).astype(np.float32) for rows in (positive, negative))
+    above, below = class_counts(features, positive), class_counts(features, negative)
     seen = np.flatnonzero(above + below)
     above, below = above[seen] + smoothing, below[seen] + smoothing
     ratios = np.zeros(2**FEATURE_BITS, np.float32)

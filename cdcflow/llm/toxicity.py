@@ -25,7 +25,7 @@ from cdcflow.llm.linear import (
     LinearModel,
     SampleBound,
     class_counts,
-    indicators,
+    indicators_with_rates,
     labelled_sample,
     logistic,
     prior_model,
@@ -50,6 +50,8 @@ STEM_BYTES = (4, 5, 6)
 INSISTENT_RATES = (1 / 1024, 1 / 256, 1 / 64)
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 MAX_COUNTERFACTUALS = 100_000
+# The price of doubt for a stem's mere presence, which a long text makes likelier, and for its rate.
+PRICES_OF_DOUBT = np.array([25, 10])
 MAX_EPOCHS = 200
 TOLERANCE = 1e-3
 
@@ -67,9 +69,9 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic; null and contradictory labels are ignored.
     ``pairing`` weighs a counterfactual against a labelled document. The model picks from the
-    ``max_features`` features that lean most towards toxic texts, at a price of ``sparsity`` per
-    unit of weight. Without examples of both classes there is a warning, and every text gets the
-    same score.
+    ``max_features`` features that lean most towards toxic texts, and ``sparsity`` scales the
+    price of their weights. Without examples of both classes there is a warning, and every text
+    gets the same score.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = labelled_sample(docs, labels, bound, scratch)
@@ -82,11 +84,12 @@ def fit_toxicity(
         commonest = counted.orderBy(counted["count"].desc(), "lost", "gained")
         effects = commonest.limit(MAX_COUNTERFACTUALS).toArrow()
 
-    chosen = _telling_features(features, is_toxic, max_features)
+    chosen, prices = _telling_features(features, is_toxic, max_features)
     number = np.full(2**FEATURE_BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
     penalty = pairing * _pairing_matrix(effects, number, len(chosen))
-    fitted, bias = _descend(_columns(features, number, len(chosen)), is_toxic, penalty, sparsity)
+    columns = _columns(features, number, len(chosen))
+    fitted, bias = _descend(columns, is_toxic, penalty, sparsity * prices)
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     weights[chosen] = fitted
     return LinearModel(toxicity_features, weights, bias)
@@ -102,7 +105,7 @@ def toxicity_features(texts: pa.Array) -> Ragged:
         long = np.flatnonzero(words.ends - words.starts >= size)
         starts = words.starts[long]
         kinds.append((owners[long], slice_hashes(words.data, starts, starts + size)))
-    return indicators(hashes.sizes, kinds, INSISTENT_RATES)
+    return indicators_with_rates(hashes.sizes, kinds, INSISTENT_RATES)
 
 
 def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -133,14 +136,22 @@ def _differences(left: list[np.ndarray], right: list[np.ndarray]) -> pa.Array:
     return list_column(np.concatenate(rows), bounds_of([len(row) for row in rows]))
 
 
-def _telling_features(features: Ragged, labels: np.ndarray, count: int) -> np.ndarray:
-    """The features whose texts are toxic most surprisingly often, by likelihood ratio."""
+def _telling_features(
+    features: Ragged, labels: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts are toxic most surprisingly often, and their relative prices.
+
+    Small weights add up in a long text. So a feature is dearer the more harmless texts have it,
+    and the further its likelihood ratio falls short of what chance gives one of so many features.
+    """
     toxic, harmless = class_counts(features, labels), class_counts(features, ~labels)
     leaning = np.flatnonzero(toxic * (~labels).sum() > harmless * labels.sum())
     toxic, harmless, share = toxic[leaning], harmless[leaning], labels.mean()
     own = toxic / (toxic + harmless)
     surprise = toxic * np.log(own / share) + harmless * np.log((1 - own).clip(1e-12) / (1 - share))
-    return leaning[np.argsort(-surprise, kind="stable")[:count]]
+    doubt = (1 - surprise / np.log(len(leaning) + 2)).clip(0)
+    best = np.argsort(-surprise, kind="stable")[:count]
+    return leaning[best], (np.sqrt(1 + harmless) + PRICES_OF_DOUBT[leaning % 2] * doubt)[best]
 
 
 def _columns(features: Ragged, number: np.ndarray, count: int) -> list[np.ndarray]:
@@ -163,14 +174,12 @@ def _pairing_matrix(effects: pa.Table, number: np.ndarray, count: int) -> np.nda
 
 
 def _descend(
-    columns: list[np.ndarray], labels: np.ndarray, penalty: np.ndarray, sparsity: float
+    columns: list[np.ndarray], labels: np.ndarray, penalty: np.ndarray, prices: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing penalty and price by a Newton step in one weight at a time.
 
-    No weight is negative, so that harmless words cannot talk a toxic one away. A feature's price
-    grows with the harmless texts that have it, which keeps common words from adding up.
+    No weight is negative, so that harmless words cannot talk a toxic one away.
     """
-    prices = [sparsity * np.sqrt(1 + np.count_nonzero(~labels[rows])) for rows in columns]
     weights, bias = np.zeros(len(columns)), float(np.log(labels.sum() / (~labels).sum()))
     margins = np.full(len(labels), bias)
 
