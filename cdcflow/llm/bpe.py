@@ -40,7 +40,7 @@ class Vocabulary:
 
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """The file ``<name>.tiktoken`` in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+        """The file ``<name>.tiktoken`` in ``folder``, by default in ``$TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"]) / f"{name}.tiktoken")
 
     def __getstate__(self) -> dict:

@@ -38,6 +38,7 @@ from cdcflow.llm.corpus import (
     texts_of,
     without,
 )
+from cdcflow.sources.frames import local_frame
 from cdcflow.sources.scratch import Scratch, materialize
 
 # Characters searched at a time, and the q-gram hits beyond which such a tile is halved.
@@ -61,7 +62,8 @@ class Tolerance(NamedTuple):
     min_chars: int = 24
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
-        return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(int), length // self.q - 1)
+        wanted = np.floor(length * self.error_rate + 1e-9).astype(int)
+        return np.minimum(wanted, length // self.q - 1)
 
     def passages(self, item: np.ndarray) -> Iterator[np.ndarray]:
         last = max(0, len(item) - self.passage_chars)
@@ -106,8 +108,8 @@ class PassageIndex:
         for at in range(0, len(bands), BANDS_PER_ALIGNMENT):
             passages, numbers = np.divmod(bands[at : at + BANDS_PER_ALIGNMENT], 2**BAND_BITS)
             distances, ends = self._align(line, passages, (numbers - 1) * self.step)
-            rows = np.searchsorted(starts, ends) - 1
-            found.append(np.stack([rows, passages, distances])[:, distances <= self.edits[passages]])
+            aligned = np.stack([np.searchsorted(starts, ends) - 1, passages, distances])
+            found.append(aligned[:, distances <= self.edits[passages]])
         return np.concatenate(found, axis=1)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
@@ -212,8 +214,8 @@ def _leaks(
 ) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            items = folded(batch["text"].to_pylist()).rows()
-            pieces = [[piece.tobytes() for piece in tolerance.passages(item[:-1])] for item in items]
+            items = (row[:-1] for row in folded(batch["text"].to_pylist()).rows())
+            pieces = [[piece.tobytes() for piece in tolerance.passages(item)] for item in items]
             rows = np.repeat(np.arange(len(batch)), [len(own) for own in pieces])
             yield [batch["doc_id"].take(rows), [piece for own in pieces for piece in own]]
 
@@ -222,7 +224,7 @@ def _leaks(
     schema = f"{KEY_SCHEMA}, item_id {id_type}, edits int"
     with Scratch(spark, "contamination") as scratch:
         passages = map_batches(items, cut, f"item_id {id_type}, passage binary").distinct()
-        passages, found = scratch.save(passages), [spark.createDataFrame([], schema).limit(0)]
+        passages, found = scratch.save(passages), [local_frame(spark, [], schema)]
         blocks = -(-passages.count() // block_passages)
         for number in range(blocks):
             in_block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number

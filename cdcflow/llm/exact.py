@@ -57,15 +57,15 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
 
 def _judge(docs: DataFrame) -> DataFrame:
-    text = F.col("text").cast("string")
+    corpus, text = keyed(docs), F.col("text").cast("string")
     bare = reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
-    corpus = keyed(docs).select("doc_id", *KEY, F.length(text).alias("size"), bare.alias("bare"))
+    described = ["doc_id", *KEY, F.length(text).alias("size"), bare.alias("bare")]
     digests = {"text_sha256": F.sha2("bare", 256), "fingerprint": _fingerprint(F.col("bare"))}
     with Scratch(docs.sparkSession, "exact") as scratch:
-        rows = scratch.save(corpus.withColumns(digests).drop("size", "bare"))
+        rows = scratch.save(corpus.select(*described).withColumns(digests).drop("size", "bare"))
         repeated = scratch.save(repeated_fingerprints(rows))
         suspects = salted_join(rows, repeated, ["fingerprint"], "left_semi").select(*KEY)
-        texts = scratch.save(corpus.join(suspects.distinct(), KEY))
+        texts = scratch.save(corpus.join(suspects.distinct().hint("merge"), KEY).select(*described))
 
         best = F.min(F.struct(-F.col("size"), *KEY, "doc_id"))
         groups = texts.groupBy("bare").agg(best.alias("best"), F.count("*").alias("group_size"))

@@ -31,7 +31,7 @@ placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS content
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS content
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
@@ -71,7 +71,8 @@ shingles AS (
     WHERE len(words) > 0
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ),
 shared AS (
     SELECT one.doc_id, other.doc_id AS partner, count(*) AS common
@@ -155,7 +156,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of their ids and of the bytes they decode to."""
+    """Each document's number of tokens, and digests of their ids and of their decoded bytes."""
     vocabulary = bpe.Vocabulary.named(VOCABULARY)
     encoded = bpe.encode(_read(spark, data_dir, "documents"), vocabulary, decode_again=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")

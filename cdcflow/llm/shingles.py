@@ -77,8 +77,8 @@ class Similarity(NamedTuple):
         entries, probes = self._rare_shingles(texts, scratch), FIRST_PROBES
         while not entries.isEmpty():
             entries = scratch.save(self._in_play(with_roots(entries, components), probes))
-            links = self.confirmed(self._within_reach(entries), texts).select("root", "partner_root")
-            if not (links := scratch.save(links)).isEmpty():
+            links = self.confirmed(self._within_reach(entries), texts)
+            if not (links := scratch.save(links.select("root", "partner_root"))).isEmpty():
                 components = connected_components(components.union(links), scratch)
             entries = entries.where("waiting").select("node", "size", "shingle", "rest")
             probes *= PROBE_GROWTH

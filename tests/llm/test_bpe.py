@@ -24,7 +24,9 @@ def rank_file():
 def whole(rank_file):
     pairs = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("chunk_chars", [1, 3, 10])

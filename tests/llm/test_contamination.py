@@ -46,8 +46,8 @@ def test_the_filter_loses_no_match_and_the_band_gives_the_true_distance(
     passages = [row[:-1] for row in folded(map(str.encode, items)).rows()]
     docs = folded(map(str.encode, texts))
 
-    found = {}
-    for row, number, edits in PassageIndex([p.tobytes() for p in passages], tolerance).search(docs).T:
+    index, found = PassageIndex([passage.tobytes() for passage in passages], tolerance), {}
+    for row, number, edits in index.search(docs).T:
         found[row, number] = min(edits, found.get((row, number), edits))
     expected = {
         (row, number): edits
