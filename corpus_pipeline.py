@@ -7,6 +7,8 @@ rows in the second. An empty table passes through as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cdcflow.llm.exact import drop_exact_copies
 from cdcflow.llm.language import fit_languages, keep_identified
 from cdcflow.llm.minhash import drop_near_copies
 from cdcflow.llm.queries import VOCABULARY
+from cdcflow.session import build_session
 from cdcflow.sources.datasets import table_path
 from cdcflow.sources.scratch import Scratch
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous = Scratch(spark, name)
             docs = previous.save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    paths = parser.parse_args()
+    run(build_session("corpus pipeline"), paths.data).write.parquet(paths.output)
