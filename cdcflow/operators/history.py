@@ -21,7 +21,6 @@ from cdcflow.operators.joins import as_of_join
 from cdcflow.schema import (
     CHANGE_TYPE,
     DELETE,
-    FEED_TIME,
     FEED_VERSION,
     INSERT,
     TIME,

@@ -34,7 +34,6 @@ from cdcflow.schema import (
     POSTIMAGE,
     ROW_VERSION,
     TRAFFIC_SCHEMA,
-    VERSION,
     Key,
     replica_schema,
 )

@@ -127,9 +127,9 @@ def compact_streamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_summary(stage: str, rows: DataFrame) -> DataFrame:
-    return rows.select(
+    return rows.withColumn("_file", F.input_file_name()).select(
         F.lit(stage).alias("stage"),
-        F.lit(len(rows.inputFiles())).cast("long").alias("files"),
+        F.count_distinct("_file").alias("files"),
         F.count("*").alias("feed_rows"),
         F.min(FEED_VERSION).alias("first_version"),
         F.max(FEED_VERSION).alias("last_version"),

@@ -20,7 +20,7 @@ SINK_LOG = "_spark_metadata"
 
 
 class Position(NamedTuple):
-    """How far a sink's output has been read: Spark's number of the next batch, and the last file."""
+    """How far a sink has been read: Spark's number of the next batch, and the last file."""
 
     next_batch: int = 0
     last_file: str | None = None

@@ -255,7 +255,8 @@ def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, confi
     assert parts_replaced_by("key 0", 0, "delete", 3) == 1 and len(replica.current().parts) == 4
     configure({"spark.cdcflow.merge.partitionBytes": 3000})
     assert parts_replaced_by("key 1", 9, "update", 4) == 1 and len(replica.current().parts) > 4
-    assert parts_replaced_by("key 1", 8, "update", 5) == parts_replaced_by("new", 2, "update", 5) == 1
+    assert parts_replaced_by("key 1", 8, "update", 5) == 1
+    assert parts_replaced_by("new", 2, "update", 5) == 1
     assert bag(replica) == bag([*rows[2:], ("key 1", 8, 5), ("new", 2, 5)])
     assert len(replica.read().inputFiles()) == len(replica.current().parts)
     assert set(shared.iterdir()) == working_folders

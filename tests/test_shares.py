@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cdcflow.operators.history import validity_periods
 from cdcflow.plans import derived, shares
 from cdcflow.plans.derived import History, JoinedView
 from cdcflow.queries.history import VALIDITY_PERIODS_SQL
@@ -115,9 +116,15 @@ def test_only_the_open_rows_of_changed_keys_pass_through_a_historys_window(spark
     rows = [("a", 1, "insert", 1), ("b", 1, "insert", 1), ("b", 1, "delete", 2)]
     feed, history = stored_feed(spark, tmp_path, rows), History(spark, f"{tmp_path}/h", ORIGIN_KEY)
     history.load(feed, through=1)
-    with mock.patch.object(derived, "validity_periods", wraps=derived.validity_periods) as window:
+    windowed = []
+
+    def periods(news, key, still_open):
+        windowed.extend(row.origin for row in still_open.collect())
+        return validity_periods(news, key, still_open)
+
+    with mock.patch.object(derived, "validity_periods", periods):
         history.load(feed)
-    assert bag(window.call_args.args[2].select("origin")) == bag([("b",)])
+    assert windowed == ["b"]
     assert bag(history.read().select("origin", "to_version")) == bag([("a", None), ("b", 2)])
 
 
