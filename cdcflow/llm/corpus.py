@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -143,7 +144,7 @@ def _ship_library(spark: SparkSession) -> None:
             sources.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
     folder = work_folder(spark, "library")
     files = Files(spark, folder)
-    target = files.qualified(f"{folder}/{package.name}-sources.zip")
+    target = files.qualified(f"{folder}/{package.name}-{uuid.uuid4().hex}.zip")
     files.write_bytes(target, archive.getvalue())
     context.addPyFile(target)
     _shipped_to.add(context)

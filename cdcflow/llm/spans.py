@@ -52,6 +52,6 @@ def cut_spans(
         merged = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         return [sizes, removed, list_column(merged, bounds), kept]
 
-    lists = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    lists = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = "n_tokens long, n_removed long, spans array<struct<start:long,end:long>>, text binary"
     return map_texts(corpus.join(materialize(lists, "spans"), KEY, "left"), cut, schema)
