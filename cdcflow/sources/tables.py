@@ -192,8 +192,8 @@ class StoredTable:
             ):
                 raise ConcurrentChangeError(f"another job changed {self.path}; run this one again")
             parts = (*(part for part in now.parts if part not in remove), *add)
-            noted = {**now.notes, **notes}
-            after = Generation(now.identity, schema or now.schema, parts, noted, outcome_of)
+            noted, outcome = {**now.notes, **notes}, outcome_of if now == seen else None
+            after = Generation(now.identity, schema or now.schema, parts, noted, outcome)
             if self._point(number + 1, after):
                 return
 

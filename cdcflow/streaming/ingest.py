@@ -74,7 +74,9 @@ class Ingest:
             committer.commit_ready()
             self._after_batches()
 
-        watch(self._start(by_file=True), publish, stop)
+        # A backlog's batches follow each other without a pause, so several are published at once.
+        pause = TRIGGER_SECONDS if self.trigger_seconds is None else 0
+        watch(self._start(by_file=True), publish, stop, pause)
 
     def _after_batches(self) -> None:
         self.table.refresh()

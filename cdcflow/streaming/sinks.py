@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 from typing import NamedTuple
@@ -72,19 +73,22 @@ def finished_batches(
 
 
 def watch(
-    query: StreamingQuery, after_batches: Callable[[], object], stop: threading.Event | None = None
+    query: StreamingQuery,
+    after_batches: Callable[[], object],
+    stop: threading.Event | None = None,
+    pause_seconds: float = 0,
 ) -> None:
     """Call ``after_batches`` whenever the stream has advanced, and once more when it has ended.
 
-    Returns when the stream runs out or ``stop`` is set. If either side fails the stream is
-    stopped and the error raised.
+    Until then, calls are at least ``pause_seconds`` apart. Returns when the stream runs out or
+    ``stop`` is set. If either side fails the stream is stopped and the error raised.
     """
-    handled = None
+    handled, due = None, time.monotonic() + pause_seconds
     try:
         while not query.awaitTermination(WATCH_SECONDS) and not (stop and stop.is_set()):
             progress = query.lastProgress
-            if progress is not None and progress.timestamp != handled:
-                handled = progress.timestamp
+            if progress is not None and progress.timestamp != handled and time.monotonic() >= due:
+                handled, due = progress.timestamp, time.monotonic() + pause_seconds
                 after_batches()
     finally:
         query.stop()

@@ -154,7 +154,6 @@ def test_a_trigger_after_thousands_of_commits_costs_only_what_is_new(
     tracker = spark.sparkContext.statusTracker()
     jobs_before = set(tracker.getJobIdsForGroup())
     with (
-        mock.patch("cdcflow.streaming.sinks.WATCH_SECONDS", 600),
         mock.patch("cdcflow.streaming.sinks.plain_path", side_effect=plain_path) as fetched,
         mock.patch.object(Files, "_matches", autospec=True, side_effect=Files._matches) as globbed,
     ):
