@@ -7,9 +7,9 @@ A half key that no other document has cannot be part of a shared key, so most do
 table at all.
 
 No bucket is expanded into its pairs. Documents with equal shingle sets enter as one; the others
-are compared with the first members of their buckets, which connects nearly everything; and the
-buckets that still hold several components are settled exactly. Every link is confirmed on the
-full shingle sets.
+are compared with the leaders of their buckets, which connects nearly everything; and the buckets
+that still hold several components are settled exactly. Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -113,46 +113,54 @@ def _sketch(similarity: Similarity, banding: Banding, batch: pa.RecordBatch) ->
 
 
 def _meetings(sets: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
-    """In how many ``tables`` each ``node`` is in a bucket whose first member is ``partner``."""
+    """In how many ``tables`` each ``node`` is in a bucket that ``partner`` leads, by its ``rank``.
+
+    A bucket's leader is the member whose half keys are the most common. In a family of variants
+    that is one close to the original, so few leaders serve all of the family's buckets.
+    """
     halves = sets.select("node", F.posexplode("halves").alias("number", "half"))
-    common = halves.groupBy("half").count().where("count > 1").select("half")
-    is_left = F.col("number") < banding.half_keys
+    is_left, tiebreak = F.col("number") < banding.half_keys, F.xxhash64("node") / 2.0**64
     shared = scratch.save(
-        salted_join(halves, common, ["half"], "inner")
+        salted_join(halves, halves.groupBy("half").count().where("count > 1"), ["half"], "inner")
         .groupBy("node")
         .agg(
             F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
             F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
+            (F.sum("count") + tiebreak).alias("rank"),
         )
         .where("size(lefts) > 0 AND size(rights) > 0")
     )
     entries = (
         shared.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
-        .select("node", F.xxhash64("left", "right").alias("bucket"))
+        .select("node", "rank", F.xxhash64("left", "right").alias("bucket"))
+    )
+    leader = F.max_by("node", "rank").alias("partner"), F.max("rank").alias("rank")
+    leaders = entries.groupBy("bucket").agg(*leader, F.count("*").alias("n"))
+    return scratch.save(
+        salted_join(entries.drop("rank"), leaders.where("n > 1"), ["bucket"], "inner")
+        .where("node != partner")
+        .groupBy("node", "partner", "rank")
+        .agg(F.count("*").alias("tables"))
     )
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("partner"), F.count("*").alias("n"))
-    firsts = buckets.where("n > 1").drop("n")
-    met = salted_join(entries, firsts, ["bucket"], "inner").where("node != partner")
-    return scratch.save(met.groupBy("node", "partner").agg(F.count("*").alias("tables")))
 
 
-def _nodes_of(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+def _nodes_of(meetings: DataFrame) -> DataFrame:
+    return meetings.select("node").union(meetings.select("partner")).distinct()
 
 
 def _likeliest(meetings: DataFrame) -> DataFrame:
-    """Two partners per node: the one met most often, and the least, on which a group agrees."""
-    partners = F.array_distinct(F.array(F.max_by("partner", "tables"), F.min("partner")))
+    """Two partners per node: the one met most often, and the highest, on which a group agrees."""
+    partners = F.array_distinct(F.array(F.max_by("partner", "tables"), F.max_by("partner", "rank")))
     chosen = meetings.groupBy("node").agg(partners.alias("partners"))
     return chosen.select("node", F.explode("partners").alias("partner"))
 
 
 def _in_divided_buckets(meetings: DataFrame, components: DataFrame) -> DataFrame:
-    """All nodes that met a first member who is not yet connected to all that met it."""
-    ends = meetings.select("partner", F.explode(F.array("node", "partner")).alias("node"))
-    roots = with_roots(ends, components).groupBy("partner")
-    divided = roots.agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
+    """The leaders that are not yet connected to all who met them, and all who did."""
+    met = with_roots(meetings, components).groupBy("partner").agg(F.min("root"), F.max("root"))
+    leaders = with_roots(met.toDF("node", "least", "greatest"), components)
+    divided = leaders.where("least != root OR greatest != root").selectExpr("node AS partner")
     return _nodes_of(salted_join(meetings, divided, ["partner"], "inner"))
 
 
