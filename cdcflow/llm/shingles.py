@@ -122,7 +122,7 @@ class Similarity(NamedTuple):
             .agg(F.count("*").alias("members"), *_extremes())
             .groupBy("shingle")
             .agg(
-                F.max_by("root", "members").alias("main"),
+                F.max(F.struct("members", "root"))["root"].alias("main"),
                 (F.sum("members") - F.max("members")).alias("outsiders"),
                 *_extremes(),
             )
