@@ -80,7 +80,8 @@ def test_held_out_accuracy(spark, large_data, query, table, truth, answer, fold,
 def test_every_odd_row_gets_a_result_and_repeated_rows_the_same(spark, tmp_path, query):
     docs = [(1, prose("one"), "en")] * 3 + [(2, prose("two"), "de"), (2, prose("other"), None)]
     docs += [(None, prose("two"), "de"), (None, None, None), (3, "", "en"), (4, None, "fr")]
-    labels = [(1, 1, 0), (1, 1, 0), (2, 0, 1), (3, 0, 1), (4, None, None), (None, 1, 1)]
+    docs += [(5, " ".join(f"word{number}" for number in range(200_000)), "en")]
+    labels = [(1, 1, 0), (1, 1, 0), (2, 0, 1), (3, 0, 1), (4, None, None), (None, 1, 1), (5, 1, 0)]
     data = write_corpus(tmp_path, docs, labels, [(None, None), (7, prose("two", 12))])
     rows = query(spark, data).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc[0] for doc in docs)
