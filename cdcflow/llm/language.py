@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.arrays import Ragged, folded_bytes, ranges
@@ -99,23 +99,22 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 48 * 1024) -> Lang
     the middle of randomly chosen documents, and less if all would exceed :data:`MAX_MODEL_BYTES`.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).count()
-    if languages > MAX_LANGUAGES:
+    counts = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} values")
-    size = min(reference_bytes, MAX_MODEL_BYTES // max(1, languages))
+    if not counts:
+        return LanguageModel({})
+    size = min(reference_bytes, MAX_MODEL_BYTES // len(counts))
 
+    # Each language's documents are drawn at the rate that yields twice the excerpts it needs.
+    documents = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     middle = F.greatest(F.lit(1), ((F.length("text") - EXCERPT_CHARS) / 2).cast("int"))
-    excerpts = usable.select(
-        "lang",
-        F.substring("text", middle, EXCERPT_CHARS).cast("binary").alias("excerpt"),
-        F.xxhash64("doc_id").alias("draw"),
-    )
-    # Spark applies a limit of under a thousand ranks in each task, before the shuffle.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    wanted = min(999, 2 * size // EXCERPT_CHARS + 1)
-    drawn = excerpts.withColumn("rank", rank).where(F.col("rank") <= wanted).collect()
+    excerpt = F.substring("text", middle, EXCERPT_CHARS).cast("binary")
+    drawn = usable.where(draw * documents[F.col("lang")] <= max(32, 2 * size // EXCERPT_CHARS))
+    drawn = drawn.select(draw.alias("draw"), "lang", excerpt.alias("excerpt")).distinct()
     by_language = defaultdict(list)
-    for row in sorted(drawn, key=lambda row: row["rank"]):
+    for row in sorted(drawn.collect()):
         by_language[row.lang].append(bytes(row.excerpt))
     return LanguageModel(
         {
