@@ -1,14 +1,16 @@
 """Removing repeated blocks of lines, found by content-defined chunking. All of it is Spark SQL.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. A block that
-several documents share is thus cut at the same lines in each, wherever it stands, and the chunks
-inside it come out equal. Chunks are counted by hash; only those with a repeated hash are fetched
-and compared byte by byte.
+A rolling hash runs over the hashes of the last few lines, and a chunk ends where it has a local
+minimum. A block that several documents share is thus cut at the same lines in each, wherever it
+stands, and the chunks inside it come out equal. Minima cannot be neighbours, so no line is left
+between two chunks. Chunks are counted by hash; only those with a repeated hash are fetched and
+compared byte by byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +22,12 @@ from cdcflow.sources.scratch import Scratch, materialize
 
 
 def remove_repeated_line_chunks(
-    docs: DataFrame,
-    average_lines: int = 3,
-    rolling_lines: int = 2,
-    min_lines: int = 2,
-    keep_first: bool = True,
+    docs: DataFrame, min_lines: int = 2, rolling_lines: int = 2, keep_first: bool = True
 ) -> DataFrame:
     """Remove the chunks of lines that occur more than once in the corpus.
 
-    Lines end at line feeds. A chunk counts only if ``min_lines`` of its lines are not blank. With
+    Lines end at line feeds. A chunk has at least ``min_lines`` lines that are not blank, and on
+    average one less than twice as many. A text with fewer has no chunk and stays whole. With
     ``keep_first`` one occurrence stays: that in the document with the smallest id, furthest up.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed`` (lines), the removed ``chunks`` (half-open line
@@ -39,9 +38,8 @@ def remove_repeated_line_chunks(
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array())
     corpus = keyed(docs).select("doc_id", *KEY, lines.alias("lines"))
     with Scratch(docs.sparkSession, "lines") as scratch:
-        cut = line_chunks(F.col("lines"), average_lines, rolling_lines)
         hashed = F.transform(
-            F.filter(cut, lambda chunk: _filled_lines(chunk) >= min_lines),
+            line_chunks(F.col("lines"), min_lines, rolling_lines),
             lambda chunk: F.struct(chunk.alias("chunk"), _chunk_hash(chunk).alias("hash")),
         )
         chunks = scratch.save(_each(corpus, hashed).drop("doc_id"))
@@ -56,20 +54,15 @@ def remove_repeated_line_chunks(
     return _cut_out(marked.join(staying.hint("merge"), KEY, "left"))
 
 
-def line_chunks(lines: Column, average_lines: int, rolling_lines: int) -> Column:
-    """The ``start`` and ``end`` of each chunk of an array of lines."""
+def line_chunks(lines: Column, min_lines: int, rolling_lines: int) -> Column:
+    """The ``start`` and ``end`` of each chunk of an array of lines. Blank lines move no cut."""
 
-    def is_boundary(hashes: Column, end: Column) -> Column:
-        # A cyclic polynomial: each line's hash is rotated by its age, and all are xor-ed.
-        window = (
-            _rotated(F.coalesce(F.get(hashes, end - 1 - age), F.lit(0)), age)
-            for age in range(rolling_lines)
-        )
-        rolling = reduce(lambda left, right: left.bitwiseXOR(right), window)
-        return (end == 0) | (end == F.size(hashes)) | (F.pmod(rolling, F.lit(average_lines)) == 0)
-
-    def boundaries(hashes: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), F.size(hashes)), lambda end: is_boundary(hashes, end))
+    def boundaries(filled: Column) -> Column:
+        hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
+        rolled = _once(hashes, lambda own: _rolling_hashes(own, rolling_lines))
+        inner = F.transform(_once(rolled, lambda own: _cuts(own, min_lines)), lambda at: filled[at])
+        ends = F.when(F.size(filled) >= min_lines, F.array_append(inner, F.size(lines)))
+        return F.array_prepend(F.coalesce(ends, F.array()), 0)
 
     def between(cuts: Column) -> Column:
         return F.transform(
@@ -77,8 +70,38 @@ def line_chunks(lines: Column, average_lines: int, rolling_lines: int) -> Column
             lambda end, number: F.struct(cuts[number].alias("start"), end.alias("end")),
         )
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return _once(_once(hashes, boundaries), between)
+    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number))
+    return _once(_once(F.array_compact(numbers), boundaries), between)
+
+
+def _rolling_hashes(hashes: Column, length: int) -> Column:
+    """A cyclic polynomial: the last ``length`` hashes are rotated by their age and xor-ed."""
+
+    def ending_at(_: Column, at: Column) -> Column:
+        window = (F.coalesce(F.get(hashes, at - age), F.lit(0)) for age in range(length))
+        aged = (_rotated(value, age) for age, value in enumerate(window))
+        return reduce(lambda left, right: left.bitwiseXOR(right), aged)
+
+    return F.transform(hashes, ending_at)
+
+
+def _cuts(rolled: Column, gap: int) -> Column:
+    """The positions after local minima, which lie ``gap`` or more from each other and both ends.
+
+    A line repeated over and over has no minimum, and is cut at every ``gap``-th position instead.
+    """
+
+    def is_cut(end: Column) -> Column:
+        def holds(compare: Callable[[Column, Column], Column], steps: Iterable[int]) -> Column:
+            own, others = F.get(rolled, end - 1), (F.get(rolled, end - 1 + step) for step in steps)
+            return reduce(operator.and_, (compare(own, other) for other in others), F.lit(True))
+
+        falls = holds(operator.lt, range(1 - gap, 0))
+        is_level = (end % gap == 0) & holds(operator.eq, range(-gap, 0))
+        has_room = end.between(gap, F.size(rolled) - gap)
+        return has_room & holds(operator.le, range(1, gap)) & (falls | is_level)
+
+    return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -94,10 +117,6 @@ def _lines_between(start: Column, end: Column) -> Column:
     return F.slice("lines", start + 1, end - start)
 
 
-def _filled_lines(chunk: Column) -> Column:
-    return F.size(F.filter(_lines_between(chunk.start, chunk.end), lambda line: line.rlike(r"\S")))
-
-
 def _content(chunk: Column) -> Column:
     return F.array_join(_lines_between(chunk.start, chunk.end), "\n")
 

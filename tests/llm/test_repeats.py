@@ -57,15 +57,16 @@ def without_earlier_bytes(corpus, size):
 
 def chunks_of(text):
     own = text.split("\n") if text else []
-    hashes = [xxhash.xxh64_intdigest(line, seed=42) for line in own]
-    chunk = []
-    for line, now, before in zip(own, hashes, [0, *hashes]):
-        chunk.append(line)
-        rolling = now ^ (before << 1 | before >> 63) % 2**64
-        if (rolling - 2**64 * (rolling >> 63)) % 3 == 0:
-            yield tuple(chunk)
-            chunk = []
-    yield tuple(chunk)
+    filled = [number for number, line in enumerate(own) if line.encode().strip()]
+    hashes = [xxhash.xxh64_intdigest(own[number], seed=42) for number in filled]
+    rolled = [now ^ (last << 1 | last >> 63) % 2**64 for now, last in zip(hashes, [0, *hashes])]
+    rolled, cuts = [value - 2**64 * (value >> 63) for value in rolled], [0]
+    for end in range(2, len(filled) - 1):
+        before, here, after = rolled[end - 2 : end + 1]
+        is_level = end % 2 == 0 and end > 2 and rolled[end - 3] == before == here
+        if here <= after and (here < before or is_level):
+            cuts.append(filled[end])
+    return [tuple(own[start:end]) for start, end in zip(cuts, [*cuts[1:], len(own)])]
 
 
 def without_repeated_chunks(corpus, keep_first):
@@ -106,12 +107,23 @@ def test_repeated_line_chunks_go_only_if_their_bytes_agree(spark, monkeypatch, k
     block = [*words(rng, 15), "", " ", "", *words(rng, 25)]
     texts = ["\n".join([*words(rng, rng.randint(0, 7)), *block, *words(rng, 3)]) for _ in range(9)]
     corpus = dict(enumerate([*texts, "\n".join(block * 3) + "\n", "\n" * 40, *ODD_TEXTS]))
+    corpus |= {100: "again\n" * 31, 101: "once\n" + "again\n" * 8}
     result = remove_repeated_line_chunks(documents(spark, corpus.items()), keep_first=keep_first)
     found = by_id(result, "n_lines", "n_removed", "text")
     assert found == dict(without_repeated_chunks(corpus, keep_first))
     assert all(found[doc_id][1] > len(block) / 2 for doc_id in range(1, 9))
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 4])
+def test_no_line_of_a_copy_and_few_of_a_refrain_are_left(spark, min_lines):
+    text = "".join(f"line {number}" + "\n" * (1 + number % 3) for number in range(60))
+    short = "\n\n".join(["short"] * (min_lines - 1))
+    corpus = enumerate([text, text, "again\n" * 500, short, short])
+    found = by_id(remove_repeated_line_chunks(documents(spark, corpus), min_lines), "text")
+    assert [found[doc_id][0] for doc_id in (0, 1, 3, 4)] == [text, "", short, short]
+    assert 1 <= found[2][0].count("again") <= 6 * min_lines
+
+
 def test_line_chunks_stay_in_the_jvm_and_shuffle_the_texts_once(spark, small_data):
     docs = spark.read.parquet(f"{small_data}/documents.parquet")
     plan = executed_plan(remove_repeated_line_chunks(docs))
@@ -124,7 +136,7 @@ def test_line_chunks_stay_in_the_jvm_and_shuffle_the_texts_once(spark, small_dat
     [
         (remove_repeated_passages, 1),
         (remove_repeated_bytes, 0.5),
-        (remove_repeated_line_chunks, 0.4),
+        (remove_repeated_line_chunks, 0.499),
     ],
 )
 def test_a_very_long_text_is_searched_to_its_end(spark, remove, least_share):
