@@ -3,6 +3,9 @@
 Each partition counts its texts' fingerprints in one filter per range of fingerprints. The filters
 of a range are merged without loss, and only the documents whose fingerprint was counted more than
 once have their bytes compared. A fingerprint collision costs a comparison, never a document.
+
+Each task reduces equal texts to one before they are compared, and a group's verdict finds its
+members by digest. So the copies of a very frequent text are never sent to one place.
 """
 
 from __future__ import annotations
@@ -65,14 +68,14 @@ def _judge(docs: DataFrame) -> DataFrame:
         rows = scratch.save(corpus.select(*described).withColumns(digests).drop("size", "bare"))
         repeated = scratch.save(repeated_fingerprints(rows))
         suspects = salted_join(rows, repeated, ["fingerprint"], "left_semi").select(*KEY)
-        texts = scratch.save(corpus.join(suspects.distinct().hint("merge"), KEY).select(*described))
+        texts = corpus.join(suspects.distinct().hint("merge"), KEY).select(*described)
 
         best = F.min(F.struct(-F.col("size"), *KEY, "doc_id"))
         groups = texts.groupBy("bare").agg(best.alias("best"), F.count("*").alias("group_size"))
-        verdicts = salted_join(texts, scratch.save(groups), ["bare"], "inner")
+        verdicts = scratch.save(groups.withColumns(digests).drop("bare"))
+        result = salted_join(rows, verdicts, list(digests), "left")
         is_best = (F.col("best.doc") == F.col("doc")) & (F.col("best.variant") == F.col("variant"))
         alone = F.col("best").isNull()
-        result = rows.join(verdicts.select(*KEY, "best", "group_size").distinct(), KEY, "left")
         return materialize(
             result.select(
                 "doc_id",
