@@ -3,7 +3,7 @@
 Toxic texts mention some groups more often than others, so a plain classifier learns to flag the
 mention. Here each labelled sentence with an identity term is paired with copies in which the term
 is swapped, and the squared change of the score's logit is added to the loss (counterfactual logit
-pairing; Garg et al., 2019). The classifier is a sparse logistic regression on words and word
+pairing; Garg et al., 2019). The classifier is an elastic-net logistic regression on words and word
 stems, without normalisation for length: one insult counts in a long text as in a short one.
 """
 
@@ -63,6 +63,7 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     sparsity: float = 0.2,
+    ridge: float = 0.02,
     max_features: int = 1024,
 ) -> LinearModel:
     """Fit a model for :func:`cdcflow.llm.linear.score_documents` on a sample within ``bound``.
@@ -70,8 +71,9 @@ def fit_toxicity(
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic; null and contradictory labels are ignored.
     ``pairing`` weighs a counterfactual against a labelled document. The model picks from the
     ``max_features`` features that lean most towards toxic texts, and ``sparsity`` scales the
-    price of their weights. Without examples of both classes there is a warning, and every text
-    gets the same score.
+    price of their weights. ``ridge`` is the price of a squared weight: it shares the blame among
+    insults that come together, so that each still counts where the others are missing. Without
+    examples of both classes there is a warning, and every text gets the same score.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = labelled_sample(docs, labels, bound, scratch)
@@ -87,7 +89,7 @@ def fit_toxicity(
     chosen, prices = _telling_features(features, is_toxic, max_features)
     number = np.full(2**FEATURE_BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
-    penalty = pairing * _pairing_matrix(effects, number, len(chosen))
+    penalty = pairing * _pairing_matrix(effects, number, len(chosen)) + ridge * np.eye(len(chosen))
     columns = _columns(features, number, len(chosen))
     fitted, bias = _descend(columns, is_toxic, penalty, sparsity * prices)
     weights = np.zeros(2**FEATURE_BITS, np.float32)
@@ -151,7 +153,7 @@ def _telling_features(
     surprise = toxic * np.log(own / share) + harmless * np.log((1 - own).clip(1e-12) / (1 - share))
     doubt = (1 - surprise / np.log(len(leaning) + 2)).clip(0)
     best = np.argsort(-surprise, kind="stable")[:count]
-    return leaning[best], (np.sqrt(1 + harmless) + PRICES_OF_DOUBT[leaning % 2] * doubt)[best]
+    return leaning[best], (np.sqrt(1 + harmless) - 1 + PRICES_OF_DOUBT[leaning % 2] * doubt)[best]
 
 
 def _columns(features: Ragged, number: np.ndarray, count: int) -> list[np.ndarray]:
