@@ -99,19 +99,22 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 48 * 1024) -> Lang
     the middle of randomly chosen documents, and less if all would exceed :data:`MAX_MODEL_BYTES`.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    languages = usable.groupBy("lang").agg(F.count("*"), F.min(draw)).take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} values")
-    if not counts:
+    if not languages:
         return LanguageModel({})
-    size = min(reference_bytes, MAX_MODEL_BYTES // len(counts))
+    size = min(reference_bytes, MAX_MODEL_BYTES // len(languages))
 
     # Each language's documents are drawn at the rate that yields twice the excerpts it needs.
-    documents = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
-    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    # Repeated rows share one draw, so the rate is raised where it would otherwise yield none.
+    wanted = max(32, 2 * size // EXCERPT_CHARS)
+    rates = [(name, max(wanted / count, least)) for name, count, least in languages]
+    rate = F.create_map(*(F.lit(value) for entry in rates for value in entry))[F.col("lang")]
     middle = F.greatest(F.lit(1), ((F.length("text") - EXCERPT_CHARS) / 2).cast("int"))
     excerpt = F.substring("text", middle, EXCERPT_CHARS).cast("binary")
-    drawn = usable.where(draw * documents[F.col("lang")] <= max(32, 2 * size // EXCERPT_CHARS))
+    drawn = usable.where(draw <= rate)
     drawn = drawn.select(draw.alias("draw"), "lang", excerpt.alias("excerpt")).distinct()
     by_language = defaultdict(list)
     for row in sorted(drawn.collect()):
