@@ -79,6 +79,13 @@ def test_languages_are_told_apart_by_the_whole_text(spark):
     assert bag(kept) == bag(docs.where("doc_id % 3 = 2 AND doc_id < 30"))
 
 
+def test_a_language_is_learned_from_one_row_however_often_it_is_repeated(spark):
+    rows = [(1, " ".join(syllables), name) for name, syllables in LANGUAGES.items()]
+    docs = local_frame(spark, rows, "doc_id long, text string, lang string")
+    repeated = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    assert fit_languages(repeated).references == fit_languages(docs).references
+
+
 def test_junk_is_told_from_prose_in_words_never_seen(spark):
     rng = random.Random(2)
     junk = [
@@ -125,6 +132,15 @@ def test_counterfactuals_stop_neutral_mentions_from_being_flagged(spark):
     assert flagged.tolist() == [False] * 4 + [True] * len(toxic)
 
 
+def test_insults_that_were_learned_in_company_count_without_it(spark):
+    rng, insults = random.Random(4), ["scum", "moron", "clown", "loser"]
+    examples = [([*words(rng, 9), "idiot", *rng.sample(insults, 3)], 1) for _ in range(80)]
+    examples += [(words(rng, 12), 0) for _ in range(300)]
+    model = fit_toxicity(*labelled(spark, [(" ".join(own), label) for own, label in examples]))
+    texts = [" ".join([*words(rng, 9), *own]) for own in (insults[:3], insults[1:], [])]
+    assert (scores_of(spark, model, texts) >= 0.3).tolist() == [True, True, False]
+
+
 def test_a_sample_keeps_to_its_bounds_and_to_clear_labels(spark):
     docs = documents(spark, [(n, "x" * 10) for n in [*range(60), 1, 1, None]] + [(60, "x" * 999)])
     odd = [(0, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)]
