@@ -7,6 +7,7 @@ point at one estimates the document's cross entropy, and the language with the l
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import cached_property
@@ -21,6 +22,7 @@ from cdcflow.llm.corpus import KEY, Columns, keyed, map_texts, texts_of, without
 from cdcflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 EXCERPT_CHARS = 256
 MAX_LANGUAGES = 512
 # All languages' reference texts together; the automata take up to 2 KiB of memory per byte.
@@ -98,7 +100,7 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 48 * 1024) -> Lang
     The sample is bounded: a language's reference is at most ``reference_bytes`` of excerpts from
     the middle of randomly chosen documents, and less if all would exceed :data:`MAX_MODEL_BYTES`.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     languages = usable.groupBy("lang").agg(F.count("*"), F.min(draw)).take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
@@ -142,7 +144,14 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows whose language is clear enough and is one of ``languages``, by default any."""
+    """The rows whose language is clear enough and is one of ``languages``, by default any.
+
+    A model without languages cannot tell what is clear. Unless ``languages`` are asked for, there
+    is then a warning and every text with a letter stays.
+    """
+    if not model.references and languages is None:
+        warnings.warn("no language was learned, so every text with a letter is kept", stacklevel=2)
+        return docs.where(docs["text"].rlike(LETTER))
     wanted = F.col("lang_pred").isin(*(model.references if languages is None else languages))
     accepted = wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     rejected = _identified(keyed(docs), model, KEY).where(~accepted)

@@ -90,13 +90,43 @@ def test_every_odd_row_gets_a_result_and_repeated_rows_the_same(spark, tmp_path,
     assert first.get("n_removed", 0) == 0 and first.get("kept", True)
 
 
-@pytest.mark.filterwarnings("ignore:a class has no labelled example")
+@pytest.mark.filterwarnings("ignore:a class has no labelled example", "ignore:no language was")
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     result = query(spark, write_corpus(tmp_path, []))
     assert result.columns[0] == "doc_id" and not result.collect()
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [3, 4, None]),
+        ("exact_dedup", [1, 4, None, None]),
+        ("near_dedup", [1, None]),
+        ("decontamination", [2, None]),
+        ("tokenization", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, dropped):
+    rows = [(1, prose("one"), "en")] * 2 + [(2, prose("two"), None), (None, prose("two"), "en")]
+    rows += [(3, "", "en"), (4, None, "en"), (None, None, None)]
+    rows += [(5, " ".join(f"word{number}" for number in range(200_000)), "en")]
+    data = write_corpus(tmp_path, rows, items=[(None, None), (6, ""), (7, prose("two", 20))])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data)
+    left = Counter(doc_id for doc_id, *_ in rows) - Counter(dropped)
+    assert Counter(row.doc_id for row in result.select("doc_id").collect()) == left
+    assert name == "tokenization" or result.dtypes == docs.dtypes
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tmp_path):
+    data = write_corpus(tmp_path, [(1, prose("one"), None), (2, "12 34", None), (3, None, None)])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    with pytest.warns(UserWarning, match="no language was learned"):
+        kept = corpus_pipeline.language_id(spark, docs, data)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_each_stage_of_the_pipeline_drops_what_it_should(spark, tmp_path):
     texts = {
         1: prose("one"),
