@@ -1,8 +1,9 @@
 """From raw documents to training tokens: language, copies, near copies, benchmark leaks, BPE.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on what the one before it kept. All but the
-last return rows of their input unchanged. Null and blank texts go in the first stage, and repeated
-rows in the second. An empty table passes through as an empty table.
+last return rows of their input unchanged, with any further columns, whatever their names. In every
+stage texts of any length are read whole, a null id counts as the largest, and an empty table passes
+through as an empty table.
 """
 
 from __future__ import annotations
@@ -24,27 +25,45 @@ from cdcflow.sources.scratch import Scratch
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that ``lang`` names."""
+    """Keep the documents that are clearly in one of the languages that ``lang`` names.
+
+    Null texts and those without a letter go. A row without ``lang`` is judged like any other; if no
+    row has one, there is a warning and every text with a letter stays. Repeated rows fare alike.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, and among those the smallest id. Null, empty and blank texts are copies of
+    each other. A repeated row stays at most once.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    The smallest id stays. Null, empty and blank texts resemble nothing and all stay. A repeated row
+    stays at most once.
+    """
     return drop_near_copies(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the dataset's benchmark."""
+    """Keep the documents that hold no passage of the dataset's benchmark.
+
+    Null and empty texts, of documents or of the benchmark, match nothing. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and a digest of the bytes that they decode to."""
+    """Each document's token ids, and a digest of the bytes that they decode to.
+
+    There is one row per input row, repeated ones too. A null or empty text has no tokens.
+    """
     return bpe.encode(docs, bpe.Vocabulary.named(VOCABULARY), decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
