@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cdcflow.llm.arrays import Ragged, Words, bounds_of, folded_bytes, list_column, slice_hashes
-from cdcflow.llm.corpus import Columns, map_batches, text_slices
+from cdcflow.llm.arrays import Ragged, Words, bounds_of, folded_bytes, slice_hashes
+from cdcflow.llm.corpus import Columns, map_batches
 from cdcflow.llm.linear import (
     FEATURE_BITS,
     LinearModel,
@@ -29,7 +29,6 @@ from cdcflow.llm.linear import (
     labelled_sample,
     logistic,
     prior_model,
-    ragged_of,
     training_data,
 )
 from cdcflow.sources.scratch import Scratch
@@ -49,7 +48,8 @@ STEM_BYTES = (4, 5, 6)
 # Some words are harmless once and abusive when harped on. These are repeats per word of text.
 INSISTENT_RATES = (1 / 1024, 1 / 256, 1 / 64)
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
-MAX_COUNTERFACTUALS = 100_000
+# The sentences whose counterfactuals a task holds at a time, unless one is longer.
+CHARS_PER_STEP = 2**15
 # The price of doubt for a stem's mere presence, which a long text makes likelier, and for its rate.
 PRICES_OF_DOUBT = np.array([25, 10])
 MAX_EPOCHS = 200
@@ -80,18 +80,11 @@ def fit_toxicity(
         features, is_toxic = training_data(sample, toxicity_features)
         if is_toxic.all() or not is_toxic.any():
             return prior_model(toxicity_features, is_toxic)
-        swap = partial(_swap_effects, identity_terms)
-        effects = map_batches(sample, swap, "lost array<int>, gained array<int>")
-        counted = effects.groupBy("lost", "gained").count()
-        commonest = counted.orderBy(counted["count"].desc(), "lost", "gained")
-        effects = commonest.limit(MAX_COUNTERFACTUALS).toArrow()
+        chosen, prices = _telling_features(features, is_toxic, max_features)
+        changes = pairing_matrix(sample, identity_terms, chosen)
 
-    chosen, prices = _telling_features(features, is_toxic, max_features)
-    number = np.full(2**FEATURE_BITS, -1, np.int32)
-    number[chosen] = np.arange(len(chosen))
-    penalty = pairing * _pairing_matrix(effects, number, len(chosen)) + ridge * np.eye(len(chosen))
-    columns = _columns(features, number, len(chosen))
-    fitted, bias = _descend(columns, is_toxic, penalty, sparsity * prices)
+    penalty = pairing * changes + ridge * np.eye(len(chosen))
+    fitted, bias = _descend(_columns(features, chosen), is_toxic, penalty, sparsity * prices)
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     weights[chosen] = fitted
     return LinearModel(toxicity_features, weights, bias)
@@ -121,21 +114,45 @@ def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple
                 yield sentence, re.sub(rf"\b{re.escape(term)}\b", other, sentence)
 
 
-def _swap_effects(
-    terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """The features that each counterfactual loses and gains."""
-    for batch in text_slices(batches):
-        for text in batch["text"].to_pylist():
-            if pairs := list(counterfactuals(text.decode(errors="replace"), terms)):
-                sides = (pa.array(side, pa.binary()) for side in zip(*pairs))
-                before, after = (toxicity_features(side).rows() for side in sides)
-                yield [_differences(before, after), _differences(after, before)]
+def pairing_matrix(
+    texts: DataFrame, terms: Sequence[Sequence[str]], chosen: np.ndarray
+) -> np.ndarray:
+    """The matrix whose quadratic form in some features' weights sums the squared changes of logit.
+
+    Every counterfactual of ``texts`` counts. Each task adds up its own, so what is shuffled and
+    fetched is bounded by the size of the matrix, however many there are.
+    """
+    cells = map_batches(texts, partial(_sum_changes, terms, chosen), "cell long, value double")
+    cells, values = (column.to_numpy() for column in cells.groupBy("cell").sum("value").toArrow())
+    matrix = np.zeros((len(chosen), len(chosen)))
+    matrix.flat[cells] = values
+    return matrix
 
 
-def _differences(left: list[np.ndarray], right: list[np.ndarray]) -> pa.Array:
-    rows = [np.setdiff1d(one, other, assume_unique=True) for one, other in zip(left, right)]
-    return list_column(np.concatenate(rows), bounds_of([len(row) for row in rows]))
+def _sum_changes(
+    terms: Sequence[Sequence[str]], chosen: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    number, matrix = _numbering(chosen), np.zeros((len(chosen), len(chosen)))
+    texts = (text.as_py().decode(errors="replace") for batch in batches for text in batch["text"])
+    for pairs in _in_steps(pair for text in texts for pair in counterfactuals(text, terms)):
+        changes = np.zeros((len(pairs), len(chosen)), np.float32)
+        for sign, sentences in zip((-1, 1), zip(*pairs)):
+            changes[_numbered(toxicity_features(pa.array(sentences, pa.binary())), number)] += sign
+        moved = np.flatnonzero(changes.any(axis=0))
+        matrix[np.ix_(moved, moved)] += changes[:, moved].T @ changes[:, moved]
+    cells = np.flatnonzero(matrix)
+    yield [cells, matrix.flat[cells]]
+
+
+def _in_steps(pairs: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
+    held, chars = [], 0
+    for pair in pairs:
+        held.append(pair)
+        if (chars := chars + len(pair[0])) >= CHARS_PER_STEP:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
 
 
 def _telling_features(
@@ -156,23 +173,24 @@ def _telling_features(
     return leaning[best], (np.sqrt(1 + harmless) - 1 + PRICES_OF_DOUBT[leaning % 2] * doubt)[best]
 
 
-def _columns(features: Ragged, number: np.ndarray, count: int) -> list[np.ndarray]:
-    """The rows that have each of the numbered features."""
+def _numbering(chosen: np.ndarray) -> np.ndarray:
+    """Each feature's place among the chosen ones, or -1."""
+    number = np.full(2**FEATURE_BITS, -1, np.int32)
+    number[chosen] = np.arange(len(chosen))
+    return number
+
+
+def _numbered(features: Ragged, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of each feature that has one."""
     numbers = number.take(features.values)
-    rows, numbers = features.owners()[numbers >= 0], numbers[numbers >= 0]
-    sizes = np.bincount(numbers, minlength=count)
-    return Ragged(rows[np.argsort(numbers, kind="stable")], bounds_of(sizes)).rows()
+    return features.owners()[numbers >= 0], numbers[numbers >= 0]
 
 
-def _pairing_matrix(effects: pa.Table, number: np.ndarray, count: int) -> np.ndarray:
-    """The matrix whose quadratic form in the weights sums the squared changes of the logit."""
-    matrix = np.zeros((count, count))
-    lost, gained = ragged_of(effects["lost"]).rows(), ragged_of(effects["gained"]).rows()
-    for before, after, times in zip(lost, gained, effects["count"].to_pylist()):
-        numbers = number[np.concatenate([before, after])]
-        signs = np.repeat([-1.0, 1.0], [len(before), len(after)])[numbers >= 0]
-        matrix[np.ix_(*[numbers[numbers >= 0]] * 2)] += times * np.outer(signs, signs)
-    return matrix
+def _columns(features: Ragged, chosen: np.ndarray) -> list[np.ndarray]:
+    """The rows that have each of the chosen features."""
+    rows, numbers = _numbered(features, _numbering(chosen))
+    sizes = np.bincount(numbers, minlength=len(chosen))
+    return Ragged(rows[np.argsort(numbers, kind="stable")], bounds_of(sizes)).rows()
 
 
 def _descend(

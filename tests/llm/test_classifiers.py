@@ -11,10 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcflow.llm.arrays import Ragged, bounds_of, text_bytes
+from cdcflow.llm.corpus import texts_of
 from cdcflow.llm.language import SuffixAutomaton, fit_languages, identify_languages, keep_identified
 from cdcflow.llm.linear import SampleBound, labelled_sample, score_documents
 from cdcflow.llm.quality import fit_hinge, fit_quality
-from cdcflow.llm.toxicity import fit_toxicity
+from cdcflow.llm.toxicity import (
+    IDENTITY_TERMS,
+    counterfactuals,
+    fit_toxicity,
+    pairing_matrix,
+    toxicity_features,
+)
 from cdcflow.sources.frames import local_frame
 from cdcflow.sources.scratch import Scratch
 from tests.helpers import bag
@@ -132,6 +139,24 @@ def test_counterfactuals_stop_neutral_mentions_from_being_flagged(spark):
     assert flagged.tolist() == [False] * 4 + [True] * len(toxic)
 
 
+def test_the_pairing_penalty_is_the_sum_over_every_counterfactual(spark):
+    rng, terms = random.Random(5), [term for row in IDENTITY_TERMS for term in row]
+    sentences = [" ".join([*words(rng, 20), *rng.sample(terms, 2)]) for _ in range(600)]
+    texts = [". ".join(sentences[:400]), *sentences[400:], " ".join(["women", *words(rng, 9000)])]
+    chosen = np.unique(toxicity_features(pa.array(terms, pa.binary())).values)[::-2]
+    weights = {feature: rng.random() for feature in chosen.tolist()}
+
+    def logit(sentence):
+        features = toxicity_features(pa.array([sentence], pa.binary())).values.tolist()
+        return sum(weights.get(feature, 0) for feature in features)
+
+    pairs = [pair for text in texts for pair in counterfactuals(text, IDENTITY_TERMS)]
+    docs = texts_of(documents(spark, enumerate([*texts, None, ""])))
+    vector = np.array(list(weights.values()))
+    penalty = vector @ pairing_matrix(docs, IDENTITY_TERMS, chosen) @ vector
+    assert penalty == pytest.approx(sum((logit(one) - logit(other)) ** 2 for one, other in pairs))
+
+
 def test_insults_that_were_learned_in_company_count_without_it(spark):
     rng, insults = random.Random(4), ["scum", "moron", "clown", "loser"]
     examples = [([*words(rng, 9), "idiot", *rng.sample(insults, 3)], 1) for _ in range(80)]
@@ -150,6 +175,13 @@ def test_a_sample_keeps_to_its_bounds_and_to_clear_labels(spark):
             assert labelled_sample(docs, labels, SampleBound(*bound), scratch).count() == size
 
 
+@pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
+@pytest.mark.parametrize("text", [None, "the same women"])
+def test_classes_that_no_feature_tells_apart_get_even_odds(spark, fit, text):
+    model = fit(*labelled(spark, [(text, number % 2) for number in range(12)]))
+    assert scores_of(spark, model, [text, "other"]) == pytest.approx(0.5, abs=0.1)
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_with_one_class_there_is_a_warning_and_one_score(spark, fit):
     docs, labels = labelled(spark, [("a", 1), (None, 1), ("b", None)])
