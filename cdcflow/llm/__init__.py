@@ -9,4 +9,6 @@ rules, and each states its own for empty texts and ties:
 * There is one result row per input row. Rows that agree in id and text are one document, and all
   get its result. Rows that share only the id are different documents, ordered by a hash of their
   texts. A null id comes after all others.
+* A filter of copies returns a document once. If its rows differ in further columns, that is the row
+  whose values sort first as text.
 """

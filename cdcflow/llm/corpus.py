@@ -50,9 +50,13 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each key of ``wanted``, however often the row is repeated."""
+    """One row of ``docs`` for each key of ``wanted``, however often the row is repeated.
+
+    Of rows that differ only in further columns, the one whose values sort first as text stays.
+    """
     key = (column.alias(name) for name, column in zip(KEY, _key_of(docs)))
-    rows = docs.select(*key, F.struct("*").alias("row")).dropDuplicates(KEY)
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    rows = docs.select(*key, F.struct("*").alias("row")).groupBy(*KEY).agg(first)
     return rows.join(wanted, KEY, "left_semi").select("row.*")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.llm import exact, shingles
 from cdcflow.llm.components import connected_components
-from cdcflow.llm.minhash import Banding, near_copies
+from cdcflow.llm.minhash import Banding, drop_near_copies, near_copies
 from cdcflow.llm.quotient_filter import QuotientFilter
 from cdcflow.llm.shingles import Similarity
 from cdcflow.sources.frames import local_frame
@@ -53,6 +53,15 @@ def test_exact_copies_are_decided_by_their_bytes(spark, monkeypatch, colliding):
     assert by_id(result, "keep_id", "group_size", "kept", "text_sha256") == expected
 
 
+@pytest.mark.parametrize("drop", [exact.drop_exact_copies, drop_near_copies])
+def test_of_rows_that_differ_only_in_further_columns_the_first_by_value_stays(spark, drop):
+    rows = [(1, "one", source, {source: 1}) for source in "abc"]
+    rows += [(2, "two", source, {source: 1}) for source in "cba"]
+    docs = local_frame(spark, rows, "doc_id long, text string, row string, tags map<string,int>")
+    kept = by_id(drop(docs.coalesce(1)), "row", "tags")
+    assert kept == dict.fromkeys([1, 2], ("a", {"a": 1}))
+
+
 @pytest.mark.parametrize("bits", [44, 64])
 def test_quotient_filters_merge_and_travel_without_loss(bits):
     rng = random.Random(bits)
