@@ -20,12 +20,14 @@ from cdcflow.llm.arrays import (
     text_bytes,
 )
 from cdcflow.llm.components import connected_components, with_roots
-from cdcflow.llm.corpus import Columns, map_batches, map_texts
+from cdcflow.llm.corpus import Columns, map_batches, map_texts, shuffle_partitions
 from cdcflow.operators.joins import salted_join
 from cdcflow.sources.scratch import Scratch
 
 # How many of a group's outsiders probe it in the first round, and by what factor that grows.
 FIRST_PROBES, PROBE_GROWTH = 4, 64
+# A group meets its probes in pieces of about this many members, which are dealt over the tasks.
+MEMBERS_PER_PIECE = 1024
 
 
 class Similarity(NamedTuple):
@@ -115,7 +117,10 @@ class Similarity(NamedTuple):
         )
 
     def _in_play(self, entries: DataFrame, probes: int) -> DataFrame:
-        """The entries that may still gain a link: ``probing`` now, or ``waiting`` for a round."""
+        """The entries that may still gain a link: ``probing`` now, or ``waiting`` for a round.
+
+        ``pieces`` is the number into which an entry's group has to be cut.
+        """
         groups = (
             entries.withColumn("typical", F.col("rest") / F.col("size"))
             .groupBy("shingle", "root")
@@ -124,9 +129,10 @@ class Similarity(NamedTuple):
             .agg(
                 F.max(F.struct("members", "root"))["root"].alias("main"),
                 (F.sum("members") - F.max("members")).alias("outsiders"),
+                F.ceil(F.sum("members") / MEMBERS_PER_PIECE).alias("pieces"),
                 *_extremes(),
             )
-            .selectExpr("shingle", "main", "outsiders", "node AS model", "size AS smallest")
+            .withColumnsRenamed({"node": "model", "size": "smallest"})
         )
         turn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("outsiders")
         probing = F.expr("node = model") | F.expr("root != main") & (turn < probes)
@@ -134,14 +140,21 @@ class Similarity(NamedTuple):
             salted_join(entries, groups.where("outsiders > 0"), ["shingle"], "inner")
             .where(self._suffices("rest", "size + smallest"))
             .withColumns({"probing": probing, "waiting": ~probing & (F.col("outsiders") > probes)})
-            .select(*entries.columns, "probing", "waiting")
+            .select(*entries.columns, "probing", "waiting", "pieces")
         )
 
     def _within_reach(self, entries: DataFrame) -> DataFrame:
-        """Pairs of a probe and a set of another component, if enough of both is left to match."""
-        probe, other = entries.where("probing").alias("probe"), entries.alias("other")
+        """Pairs of a probe and a set of another component, if enough of both is left to match.
+
+        Each member lies in one piece of its group and the probes go to all of them, so no task
+        gets a whole large group.
+        """
+        place, tasks = ["shingle", "piece"], shuffle_partitions(entries.sparkSession)
+        every_piece = F.expr("explode(sequence(0, pieces - 1))")
+        probe = entries.where("probing").withColumn("piece", every_piece).alias("probe")
+        other = entries.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces")).alias("other")
         return (
-            other.join(probe, "shingle")
+            probe.join(other.repartition(tasks, *place).hint("merge"), place)
             .where("probe.root != other.root AND (NOT other.probing OR probe.node < other.node)")
             .where(self._suffices("least(probe.rest, other.rest)", "probe.size + other.size"))
             .select("other.node", "other.root", "probe.node", "probe.root")

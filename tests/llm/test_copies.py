@@ -85,7 +85,9 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark):
     assert found[601] == (6, 600, False) and found[603] == (1, 602, False)
 
 
-def test_probing_in_rounds_finds_every_link_by_itself(spark, monkeypatch):
+@pytest.mark.parametrize("members_per_piece", [2, shingles.MEMBERS_PER_PIECE])
+def test_probing_in_rounds_finds_every_link_by_itself(spark, monkeypatch, members_per_piece):
+    monkeypatch.setattr(shingles, "MEMBERS_PER_PIECE", members_per_piece)
     monkeypatch.setattr(shingles, "PROBE_GROWTH", 4)
     corpus = loose_family(2, 40)
     texts = local_frame(spark, corpus.items(), "node long, text binary").coalesce(1)
