@@ -64,6 +64,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shares(spark: SparkSession, total: int, size: int) -> int:
+    """Into how many shares of ``size`` some rows fall, or more if tasks would be left idle."""
+    return max(shuffle_partitions(spark), total // size)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -78,9 +83,13 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, by: str, work: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, by: str, tasks: int, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Turn each group into the given columns. The caller has to bound the groups' sizes."""
+    """Turn each group into the given columns. The caller has to bound the groups' sizes.
+
+    The integer column ``by`` numbers the groups, which are dealt to ``tasks`` in turn. By hash,
+    some tasks would get several times their share and others nothing.
+    """
     _ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -88,7 +97,7 @@ def map_groups(
         (whole,) = group.combine_chunks().to_batches()
         return pa.Table.from_batches([_batch(work(whole), layout)])
 
-    return rows.groupBy(by).applyInArrow(run, schema)
+    return rows.repartitionById(tasks, by).groupBy(by).applyInArrow(run, schema)
 
 
 def map_texts(

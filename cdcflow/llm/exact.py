@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.arrays import first_of_equals
-from cdcflow.llm.corpus import KEY, Columns, keyed, map_batches, one_row_each, shuffle_partitions
+from cdcflow.llm.corpus import KEY, Columns, keyed, map_batches, one_row_each, shares
 from cdcflow.llm.quotient_filter import QuotientFilter
 from cdcflow.operators.joins import salted_join
 from cdcflow.sources.scratch import Scratch, materialize
@@ -51,8 +51,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """The values of the 64-bit column ``fingerprint`` that occur more than once."""
-    total, spark = fingerprints.count(), fingerprints.sparkSession
-    tasks = max(shuffle_partitions(spark), total // FILTER_CAPACITY)
+    tasks = shares(fingerprints.sparkSession, fingerprints.count(), FILTER_CAPACITY)
     range_bits = min(MAX_RANGE_BITS, tasks.bit_length())
     build, merge = partial(_build_filters, range_bits), partial(_merge_filters, range_bits)
     filters = map_batches(fingerprints.select("fingerprint"), build, "range int, filter binary")

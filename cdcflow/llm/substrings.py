@@ -32,7 +32,7 @@ from cdcflow.llm.corpus import (
     keys_at,
     map_batches,
     map_groups,
-    shuffle_partitions,
+    shares,
     text_slices,
 )
 from cdcflow.llm.seeds import Windows
@@ -41,7 +41,7 @@ from cdcflow.operators.joins import salted_join
 from cdcflow.sources.scratch import Scratch
 
 PASSAGE_SCHEMA = f"{KEY_SCHEMA}, start int, windows int, seed long, passage binary"
-PASSAGES_PER_BATCH = 20_000
+PASSAGES_PER_BATCH, PASSAGES_PER_TASK = 20_000, 500_000
 
 
 def remove_repeated_passages(
@@ -62,16 +62,16 @@ def remove_repeated_passages(
         cut = map_batches(marked, partial(_cut_passages, windows), PASSAGE_SCHEMA)
         passages = _split_crowded(scratch.save(cut), window_words, block_passages, scratch)
 
-        place = F.xxhash64(*KEY, "start")
-        blocks = max(shuffle_partitions(spark), passages.count() // block_passages)
+        place, total = F.xxhash64(*KEY, "start"), passages.count()
+        blocks, tasks = (shares(spark, total, size) for size in (block_passages, PASSAGES_PER_TASK))
         reference = (
             passages.groupBy("seed", "passage_id", "passage")
             .agg((F.min(place) != F.max(place)).alias("repeated"))
-            .withColumn("block", F.pmod(F.xxhash64("seed"), F.lit(blocks)))
+            .withColumn("block", F.pmod(F.xxhash64("seed"), F.lit(blocks)).cast("int"))
         )
         parse = partial(_parse_block, window_words)
         schema = "seed long, passage_id long, first int, last int"
-        factors = scratch.save(map_groups(reference, "block", parse, schema))
+        factors = scratch.save(map_groups(reference, "block", tasks, parse, schema))
         spans = salted_join(passages, factors, ["seed", "passage_id"], "inner").selectExpr(
             *KEY, "start + first AS start", "start + last AS end"
         )

@@ -32,7 +32,7 @@ from cdcflow.llm.corpus import (
     keys_at,
     map_batches,
     map_groups,
-    shuffle_partitions,
+    shares,
     text_slices,
 )
 from cdcflow.llm.quicksort import multikey_ranks
@@ -42,7 +42,7 @@ from cdcflow.sources.scratch import Scratch
 
 SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
 PASSAGE_COLUMNS = [*KEY, "start", "lead", "passage"]
-PASSAGES_PER_BATCH = 50_000
+PASSAGES_PER_BATCH, PASSAGES_PER_TASK = 50_000, 500_000
 SUFFIXES_PER_SORT = 400_000
 SAMPLES_PER_BUCKET = 32
 # These bound what is collected and broadcast. Beyond them buckets grow instead of multiplying.
@@ -68,10 +68,14 @@ def remove_repeated_bytes(
         cut = scratch.save(map_batches(marked, partial(_cut_passages, windows), schema))
         passages = cut.where("lead IS NOT NULL").select(*PASSAGE_COLUMNS)
 
-        splitters = spark.sparkContext.broadcast(_splitters(passages, windows, bucket_passages))
+        total = passages.count()
+        buckets = min(MAX_BUCKETS, shares(spark, total, bucket_passages))
+        tasks = min(buckets, shares(spark, total, PASSAGES_PER_TASK))
+        splitters = spark.sparkContext.broadcast(_splitters(passages, total, windows, buckets))
         schema = f"bucket int, {KEY_SCHEMA}, start long, lead int, passage binary"
         dealt = map_batches(passages, partial(_deal, windows, splitters), schema)
-        later = map_groups(dealt, "bucket", partial(_sort_bucket, windows, splitters), SPAN_SCHEMA)
+        sort = partial(_sort_bucket, windows, splitters)
+        later = map_groups(dealt, "bucket", tasks, sort, SPAN_SCHEMA)
         spans = later.union(cut.where("lead IS NULL").select(*later.columns))
         result = cut_spans(corpus, spans, bytes, b"".join)
         splitters.unpersist()
@@ -195,10 +199,7 @@ def _cut_passages(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield [*place, pa.nulls(len(rest)), lead, text]
 
 
-def _splitters(passages: DataFrame, windows: Windows, bucket_passages: int) -> Splitters:
-    total = passages.count()
-    wanted = max(shuffle_partitions(passages.sparkSession), total // bucket_passages)
-    buckets = min(MAX_BUCKETS, wanted)
+def _splitters(passages: DataFrame, total: int, windows: Windows, buckets: int) -> Splitters:
     share = min(MAX_SAMPLES, SAMPLES_PER_BUCKET * buckets) / max(total, 1)
     skipped = F.pmod(F.hash(*KEY, "start"), F.length("passage") - windows.length + 1)
     one_suffix = {

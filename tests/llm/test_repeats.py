@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from cdcflow.llm import lines, seeds
 from cdcflow.llm.arrays import Octets, Ragged, bounds_of, text_bytes
+from cdcflow.llm.corpus import map_groups
 from cdcflow.llm.lines import remove_repeated_line_chunks
 from cdcflow.llm.quicksort import multikey_ranks
 from cdcflow.llm.substrings import ReferenceBlock, remove_repeated_passages
 from cdcflow.llm.suffixes import remove_repeated_bytes
-from tests.helpers import executed_plan
+from tests.helpers import bag, executed_plan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, repetitive_corpus, words
 
 many_examples = settings(deadline=None, suppress_health_check=list(HealthCheck))
@@ -99,6 +100,13 @@ def test_repeated_bytes_stay_only_where_they_come_first(spark, configure, window
     assert by_id(result, "n_bytes", "n_removed", "spans", "kept") == expected
 
 
+def test_numbered_groups_are_dealt_evenly_in_one_shuffle(spark):
+    rows = spark.range(600).select((F.col("id") % 12).cast("int").alias("bucket"))
+    sizes = map_groups(rows, "bucket", 4, lambda group: [[len(group)]], "size long")
+    assert "hashpartitioning" not in executed_plan(sizes)
+    assert bag(sizes.withColumn("task", F.spark_partition_id())) == {(50, n): 3 for n in range(4)}
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_line_chunks_go_only_if_their_bytes_agree(spark, monkeypatch, keep_first):
     if not keep_first:
