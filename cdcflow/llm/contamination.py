@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at
 least ``m + 1 - q * (k + 1)`` character q-grams with the text there, all on ``k + 1`` neighbouring
-diagonals. Shared q-grams are counted in overlapping bands of diagonals, and only the bands that
-reach this bound are aligned. The filter loses no match.
+diagonals. An item's shared q-grams are counted in overlapping bands of diagonals, for a window at
+every offset of the item, and only the windows that reach this bound are aligned. The filter loses
+no match.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from cdcflow.llm.arrays import (
     first_of_equals,
     folded,
     gram_hashes,
+    merge_intervals,
     ranges,
 )
 from cdcflow.llm.corpus import (
@@ -43,51 +45,67 @@ from cdcflow.sources.scratch import Scratch, materialize
 
 # Characters searched at a time, and the q-gram hits beyond which such a tile is halved.
 TILE_CHARS, TILE_HITS = 2**16, 2**21
-BANDS_PER_ALIGNMENT = 2048
-BAND_BITS = 32
+WINDOWS_AT_A_TIME, WINDOWS_PER_ALIGNMENT = 2**17, 2048
+# A long item is indexed in sections, each with the windows that begin at so many offsets.
+SECTION_OFFSETS = 2048
 
 
 class Tolerance(NamedTuple):
     """What counts as a leak. Case, punctuation and spacing never matter.
 
-    An item is searched whole, or if it is longer than ``passage_chars``, in passages of that length
-    that overlap by half. A passage may have ``error_rate`` edits per character, or fewer where the
-    lemma would then promise no shared q-gram. Items under ``min_chars`` prove nothing and are
-    not searched.
+    A document holds an item if it holds a window of ``excerpt_chars`` or of ``passage_chars`` from
+    any offset of it; an item shorter than a window is taken whole. A window may have ``error_rate``
+    edits per character, or fewer where the lemma would then promise no shared q-gram. So the short
+    window finds brief quotes, and the long one bears edits that lie close together. Items under
+    ``min_chars`` prove nothing and are not searched.
     """
 
     error_rate: float = 0.1
     q: int = 7
     passage_chars: int = 120
     min_chars: int = 24
+    excerpt_chars: int = 64
+
+    @property
+    def windows(self) -> tuple[int, int]:
+        return self.excerpt_chars, self.passage_chars
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         wanted = np.floor(length * self.error_rate + 1e-9).astype(int)
         return np.minimum(wanted, length // self.q - 1)
 
-    def passages(self, item: np.ndarray) -> Iterator[np.ndarray]:
-        last = max(0, len(item) - self.passage_chars)
+    def sections(self, item: np.ndarray) -> Iterator[np.ndarray]:
+        """Pieces of an item that overlap so far that every window lies whole in one of them."""
+        overlap = max(self.windows) - 1
         if len(item) >= max(self.min_chars, self.q):
-            for start in [*range(0, last, -(-self.passage_chars // 2)), last]:
-                yield item[start : start + self.passage_chars]
+            for start in range(0, max(1, len(item) - overlap), SECTION_OFFSETS):
+                yield item[start : start + SECTION_OFFSETS + overlap]
 
 
 class PassageIndex:
-    """The q-grams of some passages, each given as its code points' bytes."""
+    """The q-grams of some passages, each given as its code points' bytes.
 
-    def __init__(self, passages: Sequence[bytes], tolerance: Tolerance) -> None:
-        self.q = tolerance.q
-        self.lengths = np.array([len(passage) // 4 for passage in passages])
-        self.edits = tolerance.edits(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.edits + 1)
-        self.longest, self.step = self.lengths.max(), self.edits.max() + 1
-        points = np.frombuffer(b"".join(passages), np.uint32)
-        self.points = np.zeros((len(passages), self.longest), np.uint32)
-        self.points[np.arange(self.longest) < self.lengths[:, None]] = points
+    A passage is searched whole, or if lengths of ``windows`` are given, by those at every offset.
+    """
 
+    def __init__(
+        self, passages: Sequence[bytes], tolerance: Tolerance, windows: Sequence[int] = ()
+    ) -> None:
+        self.q, self.edits = tolerance.q, tolerance.edits
+        self.lengths = np.array([len(passage) // 4 for passage in passages])
+        self.windows = np.minimum.outer(windows or [self.lengths.max()], self.lengths)
+        self.needed = self.windows + 1 - self.q * (self.edits(self.windows) + 1)
+        self.least_needed = self.needed.min(axis=0)
+        self.longest, self.step = self.windows.max(), self.edits(self.windows).max() + 1
+        self.points = np.frombuffer(b"".join(passages), np.uint32)
+        self.bounds = bounds_of(self.lengths)
+
+        # A place is a passage, a band and an offset in the passage, as one number.
+        self.offset_bits = int(self.lengths.max() + self.longest).bit_length()
+        self.band_bits = 62 - self.offset_bits - len(passages).bit_length()
         grams = self.lengths - self.q + 1
         self.slot_bits = min(24, int(grams.sum()).bit_length() + 5)
-        slots = self._slots(points)[ranges(bounds_of(self.lengths)[:-1], grams)]
+        slots = self._slots(self.points)[ranges(self.bounds[:-1], grams)]
         order = np.argsort(slots)
         self.directory = bounds_of(np.bincount(slots, minlength=2**self.slot_bits)).astype(np.int32)
         self.used = np.diff(self.directory) > 0
@@ -95,28 +113,35 @@ class PassageIndex:
         self.offset_of = ranges(0, grams)[order]
 
     def search(self, texts: Ragged) -> np.ndarray:
-        """Text, passage and edit distance of the matches, some of them more than once."""
-        # Texts are laid out with gaps that no alignment can afford to cross.
-        margin = self.longest + 4 * self.step
-        starts = margin + bounds_of(texts.sizes + self.step)
+        """Text, passage and edit distance of the matches, the closest of each pair among them."""
+        # Texts are laid out with gaps as wide as an alignment's band, which so serves one text.
+        gap = 4 * self.step
+        margin = self.lengths.max() + gap
+        starts = margin + bounds_of(texts.sizes + gap)
         line = np.zeros(starts[-1] + margin, np.uint32)
         for start, text in zip(starts.tolist(), texts.rows()):
             line[start : start + len(text)] = text
 
-        tiles = [self._bands(line, at, TILE_CHARS) for at in range(0, starts[-1], TILE_CHARS)]
-        bands, found = distinct(np.concatenate(tiles)), [np.zeros((3, 0), np.int64)]
-        for at in range(0, len(bands), BANDS_PER_ALIGNMENT):
-            passages, numbers = np.divmod(bands[at : at + BANDS_PER_ALIGNMENT], 2**BAND_BITS)
-            distances, ends = self._align(line, passages, (numbers - 1) * self.step)
-            aligned = np.stack([np.searchsorted(starts, ends) - 1, passages, distances])
-            found.append(aligned[:, distances <= self.edits[passages]])
-        return np.concatenate(found, axis=1)
+        found, waiting, borders = [np.zeros((3, 0), np.int64)], [], starts[1:] - gap // 2
+        for at in range(0, starts[-1], TILE_CHARS):
+            for places in self._shared(line, at, TILE_CHARS):
+                waiting.extend(self._candidates(places))
+                if sum(own.shape[1] for own in waiting) >= WINDOWS_AT_A_TIME:
+                    found.append(self._closest(line, borders, np.hstack(waiting)))
+                    waiting = []
+        if waiting:
+            found.append(self._closest(line, borders, np.hstack(waiting)))
+        return np.hstack(found)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         return (gram_hashes(points, self.q) >> (64 - self.slot_bits)).view(np.int64)
 
-    def _bands(self, line: np.ndarray, start: int, size: int) -> np.ndarray:
-        """Passage and band, as one number, wherever a match may begin in a tile of the line.
+    def _split(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bands, offsets = np.divmod(places, 2**self.offset_bits)
+        return *np.divmod(bands, 2**self.band_bits), offsets
+
+    def _shared(self, line: np.ndarray, start: int, size: int) -> Iterator[np.ndarray]:
+        """The sorted places of a tile's shared q-grams, in the bands with enough for a window.
 
         Band ``b`` is the ``2 * step`` diagonals from ``b * step`` on.
         """
@@ -125,34 +150,80 @@ class PassageIndex:
         firsts = self.directory.take(slots[at])
         counts = self.directory.take(slots[at] + 1) - firsts
         if counts.sum() > TILE_HITS and size > self.longest:
-            halves = (self._bands(line, at, size // 2) for at in (start, start + size // 2))
-            return np.concatenate(list(halves))
+            for half in (start, start + size // 2):
+                yield from self._shared(line, half, size // 2)
+            return
         hits = ranges(firsts, counts)
-        diagonals = np.repeat(at + start, counts) - self.offset_of.take(hits)
-        halves = np.sort((self.passage_of.take(hits) << BAND_BITS) + diagonals.clip(0) // self.step)
+        offsets = self.offset_of.take(hits)
+        diagonals = np.repeat(at + start, counts) - offsets
+        halves = (self.passage_of.take(hits) << self.band_bits) + diagonals.clip(0) // self.step
+        places = np.sort((halves << self.offset_bits) + offsets)
+        halves = places >> self.offset_bits
         opens = np.flatnonzero(first_of_equals(halves))
         halves, shared = halves[opens], np.diff(opens, append=len(halves))
         shared[:-1] += shared[1:] * (np.diff(halves) == 1)
-        return halves[shared >= self.needed[halves >> BAND_BITS]]
+        if len(full := np.flatnonzero(shared >= self.least_needed[halves >> self.band_bits])):
+            offsets = places[ranges(opens[full], shared[full])] % 2**self.offset_bits
+            yield distinct(np.repeat(halves[full] << self.offset_bits, shared[full]) + offsets)
+
+    def _candidates(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        """Place, length and fewest possible edits of each window that holds enough ``places``."""
+        passages, _, offsets = self._split(places)
+        origins = places - offsets
+        for windows, needed in zip(self.windows, self.needed):
+            # The windows that hold a q-gram and as many of the next as are needed form a range.
+            lengths, lasts = windows[passages], np.arange(len(places)) + needed[passages] - 1
+            lows = np.maximum(places.take(lasts, mode="clip") + self.q - lengths, origins)
+            highs = np.minimum(places, origins + self.lengths[passages] - lengths) + 1
+            fits = (lasts < len(places)) & (lows < highs)
+            lows, highs = merge_intervals(lows[fits], highs[fits])
+            starts = ranges(lows, highs - lows)
+            lengths = windows[self._split(starts)[0]]
+            grams = lengths - self.q + 1
+            shared = np.searchsorted(places, starts + grams) - np.searchsorted(places, starts)
+            yield np.stack([starts, lengths, -((shared - grams) // self.q)])
+
+    def _closest(self, line: np.ndarray, borders: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Text, passage and least edit distance of the candidates that match.
+
+        The most promising windows of a text and passage go first, and the others are aligned
+        unless the lemma rules out that they are closer.
+        """
+        places, lengths, fewest = candidates
+        passages, bands, offsets = self._split(places)
+        firsts, lows = self.bounds[passages] + offsets, (bands - 1) * self.step + offsets
+        rows = np.searchsorted(borders, lows + 2 * self.step + lengths // 2)
+        pairs, pair_of = np.unique(rows * len(self.lengths) + passages, return_inverse=True)
+        least, left, turns = np.full(len(pairs), self.step), np.lexsort((fewest, pair_of)), 1
+        while len(left):
+            is_due = ranges(0, np.bincount(pair_of[left])) < turns
+            due, left, turns = left[is_due], left[~is_due], 16 * turns
+            for at in range(0, len(due), WINDOWS_PER_ALIGNMENT):
+                own = due[at : at + WINDOWS_PER_ALIGNMENT]
+                distances = self._align(line, firsts[own], lengths[own], lows[own])
+                matches = distances <= self.edits(lengths[own])
+                np.minimum.at(least, pair_of[own[matches]], distances[matches])
+            left = left[fewest[left] < least[pair_of[left]]]
+        return np.stack([*np.divmod(pairs, len(self.lengths)), least])[:, least < self.step]
 
     def _align(
-        self, line: np.ndarray, passages: np.ndarray, lows: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The least edit distance of each passage in its band, and where that match ends.
+        self, line: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, lows: np.ndarray
+    ) -> np.ndarray:
+        """The least edit distance of each window in its band.
 
         The band is widened by a step on both sides, for edits outside the shared q-grams.
         """
-        width, lows, lengths = 4 * self.step, lows.clip(0), self.lengths[passages]
-        lows = np.minimum(lows, len(line) - self.longest - width)
-        text = sliding_window_view(line, self.longest + width)[lows].T.copy()
+        width, longest = 4 * self.step, lengths.max()
+        lows = lows.clip(0, len(line) - longest - width)
+        text = sliding_window_view(line, longest + width)[lows].T.copy()
         slope = np.arange(width, dtype=np.int16)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int16)
-        for row, wanted in enumerate(self.points[passages].T.copy()):
-            moved = costs + (text[row : row + width] != wanted)
+        costs, final = np.zeros((2, width, len(firsts)), np.int16)
+        for row in range(longest):
+            moved = costs + (text[row : row + width] != self.points.take(firsts + row, mode="clip"))
             np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
             costs = _running_minimum(moved - slope, self.step) + slope
             final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        return final.min(axis=0), lows + lengths + final.argmin(axis=0)
+        return final.min(axis=0)
 
 
 def find_contamination(
@@ -163,11 +234,11 @@ def find_contamination(
 ) -> DataFrame:
     """Search every document for every item (``item_id``, ``text``) of a benchmark.
 
-    The benchmark is broadcast about ``block_passages`` passages at a time, with one pass over the
-    documents for each block. Null texts on either side match nothing.
+    The benchmark is broadcast in blocks about as long as ``block_passages`` passages, with one pass
+    over the documents for each block. Null texts on either side match nothing.
 
     Returns ``doc_id``, ``contaminated``, the sorted ``item_ids`` found, and ``min_edits``, the
-    edit distance of the closest passage or null. For odd rows, see :mod:`cdcflow.llm`.
+    edit distance of the closest window or null. For odd rows, see :mod:`cdcflow.llm`.
     """
     leaks = _leaks(docs, benchmark, tolerance, block_passages)
     return (
@@ -200,7 +271,8 @@ class _Block:
 
     @cached_property
     def index(self) -> PassageIndex:
-        return PassageIndex(self.passages["passage"].to_pylist(), self.tolerance)
+        passages = self.passages["passage"].to_pylist()
+        return PassageIndex(passages, self.tolerance, self.tolerance.windows)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids = self.passages["item_id"].combine_chunks()
@@ -215,7 +287,7 @@ def _leaks(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             items = (row[:-1] for row in folded(batch["text"].to_pylist()).rows())
-            pieces = [[piece.tobytes() for piece in tolerance.passages(item)] for item in items]
+            pieces = [[piece.tobytes() for piece in tolerance.sections(item)] for item in items]
             rows = np.repeat(np.arange(len(batch)), [len(own) for own in pieces])
             yield [batch["doc_id"].take(rows), [piece for own in pieces for piece in own]]
 
@@ -225,7 +297,8 @@ def _leaks(
     with Scratch(spark, "contamination") as scratch:
         passages = map_batches(items, cut, f"item_id {id_type}, passage binary").distinct()
         passages, found = scratch.save(passages), [local_frame(spark, [], schema)]
-        blocks = -(-passages.count() // block_passages)
+        weight = F.greatest(F.length("passage") / (4 * tolerance.passage_chars), F.lit(1))
+        blocks = passages.select(F.ceil(F.sum(weight) / block_passages)).first()[0] or 0
         for number in range(blocks):
             in_block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number
             if len(own := passages.where(in_block).toArrow()):

@@ -78,3 +78,56 @@ def test_whole_edited_and_partial_items_are_found_in_any_block(spark):
     )
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id >= 10"))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_a_verbatim_excerpt_is_found_at_every_offset(spark):
+    # A made-up item, long enough to be indexed in more than one section.
+    item = " ".join(words(random.Random(2), 450, ["ka", "lo", "mi", "ne", "su", "ra", "ti"]))
+    benchmark = local_frame(spark, [(1, item)], "item_id long, text string")
+    quotes = {at: f"xyzzy {item[at : at + 64]} xyzzy" for at in range(len(item) - 63)}
+    docs = documents(spark, [*quotes.items(), (-1, f"xyzzy {item[100:150]} xyzzy")])
+    found = by_id(find_contamination(docs, benchmark), "item_ids", "min_edits")
+    assert found == dict.fromkeys(quotes, ([1], 0)) | {-1: ([], None)}
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [-1]
+    assert len(item) > contamination.SECTION_OFFSETS + 200
+
+
+def test_edits_too_close_for_an_excerpt_do_not_hide_a_passage(spark):
+    # Made-up text, with the middle of each quote deliberately corrupted.
+    item = "".join(random.Random(3).choices("abcdefgh", k=200))
+    benchmark = local_frame(spark, [(1, item)], "item_id long, text string")
+    quotes = {at: item[at : at + 54] + "z" * 12 + item[at + 66 : at + 120] for at in range(81)}
+    found = by_id(find_contamination(documents(spark, quotes.items()), benchmark), "min_edits")
+    assert found == dict.fromkeys(quotes, (12,))
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefghé"])
+def test_windows_match_as_if_each_were_aligned_in_full(monkeypatch, letters):
+    monkeypatch.setattr(contamination, "TILE_CHARS", 1024)
+    monkeypatch.setattr(contamination, "TILE_HITS", 500)
+    monkeypatch.setattr(contamination, "WINDOWS_AT_A_TIME", 1000)
+    rng, tolerance = random.Random(len(letters)), Tolerance()
+    # Made-up items, and excerpts of them that are deliberately corrupted.
+    items, texts = ["".join(rng.choices(letters, k=size)) for size in (24, 64, 75, 140)], [""]
+    for item in items * 10:
+        excerpt = item[rng.randint(0, max(0, len(item) - 60)) :][: rng.randint(55, 140)]
+        before, after = ("".join(rng.choices(letters, k=rng.choice([0, 45]))) for _ in range(2))
+        texts.append(before + with_typos(rng, excerpt, rng.randint(0, len(excerpt) // 6)) + after)
+    passages = [row[:-1] for row in folded(map(str.encode, items)).rows()]
+    docs = folded(map(str.encode, texts))
+
+    index = PassageIndex([passage.tobytes() for passage in passages], tolerance, tolerance.windows)
+    found, expected = {}, {}
+    for row, number, edits in index.search(docs).T:
+        found[row, number] = min(edits, found.get((row, number), edits))
+    windows = [
+        (number, passage[at : at + size])
+        for number, passage in enumerate(passages)
+        for size in (64, 120)
+        for at in range(max(1, len(passage) - size + 1))
+    ]
+    for row, text in enumerate(docs.rows()):
+        for number, window in windows:
+            if (edits := least_edits(window, text)) <= tolerance.edits(len(window)):
+                expected[row, number] = min(edits, expected.get((row, number), edits))
+    assert found == expected and len(expected) > 15
