@@ -1,17 +1,14 @@
-"""Removing repeated blocks of lines, found by content-defined chunking. All of it is Spark SQL.
+"""Removing repeated blocks of lines. All of it is Spark SQL.
 
-A rolling hash runs over the hashes of the last few lines, and a chunk ends where it has a local
-minimum. A block that several documents share is thus cut at the same lines in each, wherever it
-stands, and the chunks inside it come out equal. Minima cannot be neighbours, so no line is left
-between two chunks. Chunks are counted by hash; only those with a repeated hash are fetched and
-compared byte by byte.
+A chunk of a few lines begins at every line that is not blank. Since chunks overlap, a block that
+several documents share is covered by equal chunks from its first line to its last, wherever it
+stands and whatever surrounds it. Chunks are counted by hash; only those with a repeated hash are
+fetched and compared byte by byte.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +19,25 @@ from cdcflow.sources.scratch import Scratch, materialize
 
 
 def remove_repeated_line_chunks(
-    docs: DataFrame, min_lines: int = 2, rolling_lines: int = 2, keep_first: bool = True
+    docs: DataFrame, min_lines: int = 2, *, keep_first: bool = True
 ) -> DataFrame:
-    """Remove the chunks of lines that occur more than once in the corpus.
+    """Remove the blocks of lines that occur more than once in the corpus.
 
-    Lines end at line feeds. A chunk has at least ``min_lines`` lines that are not blank, and on
-    average one less than twice as many. A text with fewer has no chunk and stays whole. With
-    ``keep_first`` one occurrence stays: that in the document with the smallest id, furthest up.
+    Lines end at line feeds. A block has at least ``min_lines`` lines that are not blank, so a text
+    with fewer stays whole. Blank lines beside a removed block go too, unless they adjoin text that
+    stays. With ``keep_first`` a block goes only where it has occurred before: in a document with a
+    smaller id, or further up.
 
-    Returns ``doc_id``, ``n_lines``, ``n_removed`` (lines), the removed ``chunks`` (half-open line
-    numbers from 0) and the remaining ``text``. A null or empty text has no lines and comes back
-    empty. For odd rows, see :mod:`cdcflow.llm`.
+    Returns ``doc_id``, ``n_lines``, ``n_removed`` (lines), the removed ``chunks`` (maximal ranges,
+    as half-open line numbers from 0) and the remaining ``text``. A null or empty text has no lines
+    and comes back empty. For odd rows, see :mod:`cdcflow.llm`.
     """
     text = F.col("text").cast("string")
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array())
     corpus = keyed(docs).select("doc_id", *KEY, lines.alias("lines"))
     with Scratch(docs.sparkSession, "lines") as scratch:
         hashed = F.transform(
-            line_chunks(F.col("lines"), min_lines, rolling_lines),
+            line_chunks(F.col("lines"), min_lines),
             lambda chunk: F.struct(chunk.alias("chunk"), _chunk_hash(chunk).alias("hash")),
         )
         chunks = scratch.save(_each(corpus, hashed).drop("doc_id"))
@@ -54,54 +52,15 @@ def remove_repeated_line_chunks(
     return _cut_out(marked.join(staying.hint("merge"), KEY, "left"))
 
 
-def line_chunks(lines: Column, min_lines: int, rolling_lines: int) -> Column:
-    """The ``start`` and ``end`` of each chunk of an array of lines. Blank lines move no cut."""
+def line_chunks(lines: Column, min_lines: int) -> Column:
+    """The ``start`` and ``end`` of every ``min_lines`` consecutive lines, blank ones aside."""
 
-    def boundaries(filled: Column) -> Column:
-        hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
-        rolled = _once(hashes, lambda own: _rolling_hashes(own, rolling_lines))
-        inner = F.transform(_once(rolled, lambda own: _cuts(own, min_lines)), lambda at: filled[at])
-        ends = F.when(F.size(filled) >= min_lines, F.array_append(inner, F.size(lines)))
-        return F.array_prepend(F.coalesce(ends, F.array()), 0)
+    def chunks(filled: Column) -> Column:
+        lasts = F.slice(filled, min_lines, F.size(filled))
+        return F.transform(lasts, lambda last, number: _span(filled[number], last + 1))
 
-    def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts) - 1),
-            lambda end, number: F.struct(cuts[number].alias("start"), end.alias("end")),
-        )
-
-    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number))
-    return _once(_once(F.array_compact(numbers), boundaries), between)
-
-
-def _rolling_hashes(hashes: Column, length: int) -> Column:
-    """A cyclic polynomial: the last ``length`` hashes are rotated by their age and xor-ed."""
-
-    def ending_at(_: Column, at: Column) -> Column:
-        window = (F.coalesce(F.get(hashes, at - age), F.lit(0)) for age in range(length))
-        aged = (_rotated(value, age) for age, value in enumerate(window))
-        return reduce(lambda left, right: left.bitwiseXOR(right), aged)
-
-    return F.transform(hashes, ending_at)
-
-
-def _cuts(rolled: Column, gap: int) -> Column:
-    """The positions after local minima, which lie ``gap`` or more from each other and both ends.
-
-    A line repeated over and over has no minimum, and is cut at every ``gap``-th position instead.
-    """
-
-    def is_cut(end: Column) -> Column:
-        def holds(compare: Callable[[Column, Column], Column], steps: Iterable[int]) -> Column:
-            own, others = F.get(rolled, end - 1), (F.get(rolled, end - 1 + step) for step in steps)
-            return reduce(operator.and_, (compare(own, other) for other in others), F.lit(True))
-
-        falls = holds(operator.lt, range(1 - gap, 0))
-        is_level = (end % gap == 0) & holds(operator.eq, range(-gap, 0))
-        has_room = end.between(gap, F.size(rolled) - gap)
-        return has_room & holds(operator.le, range(1, gap)) & (falls | is_level)
-
-    return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut)
+    numbers = F.transform(lines, lambda line, number: F.when(_is_filled(line), number))
+    return _once(F.array_compact(numbers), chunks)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -109,8 +68,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _rotated(number: Column, bits: int) -> Column:
-    return F.shiftleft(number, bits).bitwiseOR(F.shiftrightunsigned(number, 64 - bits))
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _lines_between(start: Column, end: Column) -> Column:
@@ -145,18 +108,31 @@ def _staying(marked: DataFrame, keep_first: bool) -> DataFrame:
     return (groups if keep_first else groups.where("first = last")).select("first.*")
 
 
+def _gaps(starts: Column, ends: Column) -> Column:
+    """The ranges of lines outside some ranges, which may overlap but rise in start and end."""
+    gaps = F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.size("lines")), _span)
+    return F.filter(gaps, lambda gap: gap.start < gap.end)
+
+
 def _cut_out(documents: DataFrame) -> DataFrame:
-    suspects, staying = (F.coalesce(name, F.array()) for name in ("suspects", "staying"))
-    starts = F.concat(F.array(F.lit(0)), "chunks.end")
-    ends = F.concat("chunks.start", F.array(F.size("lines")))
+    def removed(edge: str) -> Column:
+        # Either edge identifies a chunk, and Spark subtracts numbers by hash but structs in pairs.
+        edges = (F.coalesce(f"{name}.{edge}", F.array()) for name in ("suspects", "staying"))
+        return F.array_except(*edges)
+
+    def stays(gap: Column) -> Column:
+        is_whole = gap.end - gap.start == F.size("lines")
+        return is_whole | F.exists(_lines_between(gap.start, gap.end), _is_filled)
+
+    starts, ends = F.col("left.start"), F.col("left.end")
     return (
-        documents.withColumn("chunks", F.array_except(suspects, staying))
+        documents.withColumn("left", F.filter(_gaps(removed("start"), removed("end")), stays))
         .withColumn("kept", F.flatten(F.zip_with(starts, ends, _lines_between)))
         .select(
             "doc_id",
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
-            "chunks",
+            _gaps(starts, ends).alias("chunks"),
             F.array_join("kept", "\n").alias("text"),
         )
     )

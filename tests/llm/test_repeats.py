@@ -2,12 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -56,31 +55,23 @@ def without_earlier_bytes(corpus, size):
         yield doc_id, (len(text), len(gone), maximal_spans(gone), kept)
 
 
-def chunks_of(text):
-    own = text.split("\n") if text else []
+def blocks_of(own):
     filled = [number for number, line in enumerate(own) if line.encode().strip()]
-    hashes = [xxhash.xxh64_intdigest(own[number], seed=42) for number in filled]
-    rolled = [now ^ (last << 1 | last >> 63) % 2**64 for now, last in zip(hashes, [0, *hashes])]
-    rolled, cuts = [value - 2**64 * (value >> 63) for value in rolled], [0]
-    for end in range(2, len(filled) - 1):
-        before, here, after = rolled[end - 2 : end + 1]
-        is_level = end % 2 == 0 and end > 2 and rolled[end - 3] == before == here
-        if here <= after and (here < before or is_level):
-            cuts.append(filled[end])
-    return [tuple(own[start:end]) for start, end in zip(cuts, [*cuts[1:], len(own)])]
+    return [(first, tuple(own[first : last + 1])) for first, last in combinations(filled, 2)]
 
 
 def without_repeated_chunks(corpus, keep_first):
-    counts, seen = Counter(chunk for text in corpus.values() for chunk in chunks_of(text)), set()
-    for doc_id in sorted(corpus):
-        kept, total = [], 0
-        for chunk in chunks_of(corpus[doc_id]):
-            repeated = chunk in seen if keep_first else counts[chunk] > 1
-            if not repeated or sum(bool(line.encode().strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-            total += len(chunk)
-        yield doc_id, (total, total - len(kept), "\n".join(kept))
+    split = {doc_id: text.split("\n") if text else [] for doc_id, text in corpus.items()}
+    counts, seen = Counter(block for own in split.values() for _, block in blocks_of(own)), set()
+    for doc_id, own in sorted(split.items()):
+        gone = set()
+        for first, block in blocks_of(own):
+            if block in seen if keep_first else counts[block] > 1:
+                gone.update(range(first, first + len(block)))
+            seen.add(block)
+        runs = (own[start:end] for start, end in maximal_spans(set(range(len(own))) - gone))
+        kept = [line for run in runs if not gone or "".join(run).encode().strip() for line in run]
+        yield doc_id, (len(own), len(own) - len(kept), "\n".join(kept))
 
 
 @pytest.mark.parametrize(("window", "block_passages"), [(35, 4000), (6, 5)])
@@ -122,6 +113,20 @@ def test_repeated_line_chunks_go_only_if_their_bytes_agree(spark, monkeypatch, k
     assert all(found[doc_id][1] > len(block) / 2 for doc_id in range(1, 9))
 
 
+def test_a_shared_block_of_any_length_goes_to_its_edges(spark):
+    corpus, expected = {}, {}
+    for number in range(80):
+        block = [f"shared {number} {line}" for line in range(1 + number % 10)]
+        for doc_id in (number, 100 + number):
+            own = [f"own {doc_id} {line}" for line in range(6)]
+            corpus[doc_id] = "\n".join([*own[:3], *block, *own[3:]])
+            is_copy = doc_id >= 100 and len(block) > 1
+            cut = ([(3, 3 + len(block))], "\n".join(own))
+            expected[doc_id] = cut if is_copy else ([], corpus[doc_id])
+    result = remove_repeated_line_chunks(documents(spark, corpus.items()))
+    assert by_id(result, "chunks", "text") == expected
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 4])
 def test_no_line_of_a_copy_and_few_of_a_refrain_are_left(spark, min_lines):
     text = "".join(f"line {number}" + "\n" * (1 + number % 3) for number in range(60))
